@@ -52,9 +52,9 @@ def within_days(column: str, first: date, last: date) -> Column:
     return (instant >= F.lit(day_start(first))) & (instant < F.lit(day_end(last)))
 
 
-def within_hours(earlier: str, later: str, hours: int) -> Column:
-    """Whether at most ``hours`` of real time, whatever the clocks did, lie between two instants."""
-    return F.unix_micros(later) - F.unix_micros(earlier) <= hours * SECONDS_PER_HOUR * 1_000_000
+def hours_later(instant: Column | str, hours: int) -> Column:
+    """An instant plus elapsed time. Adding an interval would follow the session's clock changes."""
+    return F.timestamp_micros(F.unix_micros(instant) + hours * SECONDS_PER_HOUR * 1_000_000)
 
 
 def format_day(instant: Column | str) -> Column:

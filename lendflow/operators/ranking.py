@@ -13,19 +13,21 @@ from lendflow.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``position`` from 1.
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "position"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in column ``name``.
 
     Spark applies the limit inside every input partition before it shuffles, so a group arrives
     with at most ``k`` rows per partition, however large it is.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    return rows.withColumn(name, position).where(F.col(name) <= k)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
-    return top_k(rows, keys, order, 1).drop("position")
+    return top_k(rows, keys, order, 1, "_rank").drop("_rank")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

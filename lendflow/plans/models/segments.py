@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from lendflow.catalog import records
 from lendflow.catalog.records import BIB, ITEM, PATRON
 from lendflow.operators.joins import lookup
-from lendflow.plans.models.training import SEED
+from lendflow.plans.models.training import k_means
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
@@ -52,8 +51,7 @@ def patron_segments(
         segmented = patrons.withColumn("segment", F.lit(0))
     else:
         points = patrons.withColumn("features", array_to_vector("shares"))
-        model = KMeans(k=SEGMENTS, seed=SEED, tol=0.01, predictionCol="segment").fit(points)
-        segmented = model.transform(points).drop("features")
+        segmented = k_means(SEGMENTS, "segment").fit(points).transform(points).drop("features")
     mean_shares = F.array(*(F.avg(F.col("shares")[index]) for index in range(N_SHARES)))
     profiles = segmented.groupBy("segment").agg(
         F.count("*").alias("n_patrons"), mean_shares.alias("mean_shares")

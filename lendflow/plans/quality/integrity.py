@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendflow.operators.multisets import stack
 from lendflow.scratch import materialize
 from lendflow.sinks.outputs import OutputFolder
+from lendflow.sources.literals import literal_table
 from lendflow.sources.tables import Source, Tables
 
 # The places where an id can be on record, as bits of one number.
@@ -70,7 +71,10 @@ def reference_integrity_audit(
     )
     findings = outcomes.where("missing_id IS NOT NULL").drop("is_null")
     OutputFolder(spark, out).write_table("integrity_findings", findings)
-    return outcomes.groupBy("check_name").agg(
+    # A check of an empty table still gets its row.
+    zeros = literal_table(spark, [(name, 0) for name in CHECKS], "check_name string, n_rows bigint")
+    by_check = stack([outcomes, zeros]).groupBy("check_name")
+    return by_check.agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.expr("if(is_null, n_rows, 0)")).alias("n_null"),
         F.sum(F.expr("if(missing_id IS NULL, 0, n_rows)")).alias("n_dangling"),

@@ -134,7 +134,7 @@ class OutputFolder:
         path = self.current(name)
         return self._read_parquet([path] if path else [], schema)
 
-    def read_tables(self, schema: StructType | str, names: list[str] | None = None) -> DataFrame:
+    def read_tables(self, schema: StructType | str, names: set[str] | None = None) -> DataFrame:
         """The Parquet outputs in this folder, or only the named ones, as one table."""
         listing = self.listing()
         paths = [path for name, path in listing.items() if names is None or name in names]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.functions.dates import within_hours
+from lendflow.functions.dates import hours_later, latest_instant
 from lendflow.settings import Settings
 from lendflow.sources.schemas import SCHEMAS
 
@@ -21,7 +23,15 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 def is_on_time(event_time: str, settings: Settings) -> Column:
     """Whether a row was recorded soon enough after its event; null if the event has no time."""
-    return within_hours(event_time, "recorded_gmt", settings.lateness_hours)
+    return F.col("recorded_gmt") <= hours_later(event_time, settings.lateness_hours)
+
+
+def horizon_after(batch: DataFrame, settings: Settings, margin: timedelta = timedelta()) -> Column:
+    """The earliest time that an on-time event in any later batch can have, less a ``margin``."""
+    now = latest_instant(batch, "recorded_gmt")
+    if now is None:
+        return F.lit(datetime.min.replace(tzinfo=UTC))
+    return F.lit(now - timedelta(hours=settings.lateness_hours) - margin)
 
 
 def on_time_events(stream: DataFrame, event_time: str, settings: Settings) -> DataFrame:

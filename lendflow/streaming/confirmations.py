@@ -11,94 +11,89 @@ from pyspark.sql.streaming import StreamingQuery
 from lendflow.catalog import fields, holds
 from lendflow.catalog.records import PATRON
 from lendflow.concurrency import run_together
+from lendflow.operators.joins import lookup
+from lendflow.operators.multisets import stack
 from lendflow.plans.notices import confirmations
 from lendflow.plans.notices.confirmations import CONFIRMATION_COLUMNS, CONFIRMATION_SCHEMA
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.schemas import SCHEMAS
 from lendflow.sources.tables import Source, Tables
-from lendflow.streaming.arrivals import is_on_time, on_time_events
+from lendflow.streaming.arrivals import horizon_after, is_on_time
 from lendflow.streaming.job import BatchLog, StreamJob
 from lendflow.streaming.replay import replay
 
 
-class ConfirmationJob(StreamJob):
-    """A job that acts on each distinct hold confirmation once."""
+def _titled_targets(tables: Tables) -> DataFrame:
+    titled = fields.with_counted_notice_titles(holds.numbered_targets(tables), tables)
+    return titled.select("record_id", "bib_num", "title")
 
-    streamed = ("hold_request",)
-
-    def _new_confirmations(self, tables: Tables) -> DataFrame:
-        """Equal confirmations have the same time, so the watermark bounds what is remembered."""
 
-        def titles() -> DataFrame:
-            titled = fields.with_counted_notice_titles(holds.numbered_targets(tables), tables)
-            return titled.select("record_id", "bib_num", "title")
+class NewHolds(StreamJob):
+    """Appends each distinct confirmation to a table once, and too late holds to a side table.
 
-        targets, emails = run_together(
-            tables.spark,
-            [
-                partial(self._prepared, "titles", titles),
-                partial(self._prepared, "emails", partial(confirmations.patron_emails, tables)),
-            ],
-        )
-        return (
-            on_time_events(holds.local_holds(tables), "placed_gmt", self.settings)
-            .join(emails, PATRON)
-            .join(targets, "record_id")
-            .select(*CONFIRMATION_COLUMNS)
-            .dropDuplicates()
-        )
+    Equal confirmations have the same time, so one is remembered only until the horizon passes it.
+    """
 
+    name = "new_holds"
+    streamed = ("hold_request",)
 
-class NewHolds(ConfirmationJob):
-    """Appends each confirmation to a table, and the holds that came too late to a side table."""
+    @property
+    def too_late(self) -> BatchLog:
+        """The holds that arrived too late to be confirmed."""
+        return self._log("too_late", SCHEMAS["hold_request"])
 
-    name = "new_holds"
+    @property
+    def _confirmed(self) -> BatchLog:
+        return self._log("confirmations", f"{CONFIRMATION_SCHEMA}, is_new boolean, is_open boolean")
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
-        local = tables["hold_request"].where("is_ill = false")
-        return [
-            self._append_to("confirmations", self._new_confirmations(tables)),
-            self._append_to("too_late", local.where(~is_on_time("placed_gmt", self.settings))),
-        ]
+        targets, emails = self._lookups(tables, _titled_targets, confirmations.patron_emails)
+        on_time = is_on_time("placed_gmt", self.settings)
+
+        def confirm(batch: DataFrame, batch_id: int) -> None:
+            resolved = lookup(lookup(batch.where(on_time), emails, PATRON), targets, "record_id")
+            remembered = self._confirmed.read_previous(batch_id).where("is_open")
+            merged = (
+                stack([resolved.select(*CONFIRMATION_COLUMNS), remembered])
+                .groupBy(*CONFIRMATION_COLUMNS)
+                .agg((F.count("batch_id") == 0).alias("is_new"))
+                .withColumn("is_open", F.col("placed_gmt") >= horizon_after(batch, self.settings))
+            )
+            stored = self._confirmed.write(merged.where("is_new OR is_open"), batch_id)
+            self._pass_on(stored.where("is_new"), batch_id)
+
+        def set_aside(batch: DataFrame, batch_id: int) -> None:
+            self.too_late.write(batch.where(~on_time), batch_id)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            steps = [partial(step, batch, batch_id) for step in (confirm, set_aside)]
+            run_together(batch.sparkSession, steps)
+
+        return [self._for_each_batch(tables["hold_request"].where("is_ill = false"), handle)]
 
     def result(self) -> DataFrame:
-        return self._read_appended("confirmations", CONFIRMATION_SCHEMA)
+        return self._confirmed.read().where("is_new").select(*CONFIRMATION_COLUMNS)
 
-    def set_aside(self) -> DataFrame:
-        """The holds that arrived too late to be confirmed."""
-        return self._read_appended("too_late", SCHEMAS["hold_request"])
+    def _pass_on(self, new_confirmations: DataFrame, batch_id: int) -> None:
+        """What else is done with a batch's confirmations, once they are stored."""
 
 
-class HoldDigests(ConfirmationJob):
-    """Queues one message per address and batch, and records the lines that went into them."""
+class HoldDigests(NewHolds):
+    """Also queues one message per address for the confirmations that each batch adds."""
 
     name = "hold_digests"
 
     @property
     def outbox(self) -> BatchLog:
         """The messages, by batch."""
-        schema = "email string, n_holds bigint, subject string, body string"
-        return BatchLog(self.outputs.folder("outbox"), schema)
-
-    @property
-    def _lines(self) -> BatchLog:
-        return BatchLog(self.outputs.folder("outbox_lines"), f"{CONFIRMATION_SCHEMA}, line string")
-
-    def start(self, tables: Tables) -> list[StreamingQuery]:
-        lines = confirmations.deliverable(self._new_confirmations(tables)).withColumn(
-            "line", confirmations.confirmation_line(self.settings)
-        )
-
-        def queue(batch: DataFrame, batch_id: int) -> None:
-            stored = self._lines.write(batch, batch_id)
-            self.outbox.write(confirmations.compose_digests(stored, self.settings), batch_id)
-
-        return [self._for_each_batch(lines, queue)]
+        return self._log("outbox", "email string, n_holds bigint, subject string, body string")
 
     def result(self) -> DataFrame:
+        """How often each line went into a queued message to each address."""
+        lines = confirmations.deliverable(self._confirmed.read().where("is_new"))
         return (
-            self._lines.read()
-            .groupBy("email", "line")
+            lookup(lines, self.outbox.read(), ["email", "batch_id"], "left_semi")
+            .groupBy("email", confirmations.confirmation_line(self.settings).alias("line"))
             .agg(
                 F.count("*").alias("n_times"),
                 F.min("placed_gmt").alias("first_placed_gmt"),
@@ -106,6 +101,9 @@ class HoldDigests(ConfirmationJob):
             )
         )
 
+    def _pass_on(self, new_confirmations: DataFrame, batch_id: int) -> None:
+        self.outbox.write(confirmations.compose_digests(new_confirmations, self.settings), batch_id)
+
 
 def stream_new_holds(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None

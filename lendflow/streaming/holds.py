@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lendflow.catalog import records
 from lendflow.catalog.holds import local_holds, title_targets
 from lendflow.catalog.records import BIB, ITEM, PATRON
-from lendflow.functions.dates import utc_day, within_hours
+from lendflow.functions.dates import SECONDS_PER_HOUR, hours_later, period_index, utc_day
+from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
 from lendflow.operators.ranking import top_k
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.tables import Source, Tables
-from lendflow.streaming.arrivals import on_time_events
+from lendflow.streaming.arrivals import horizon_after, is_on_time
 from lendflow.streaming.job import BatchLog, StreamJob
 from lendflow.streaming.replay import replay
 
@@ -22,6 +25,10 @@ TREND_DAYS = 7
 TRENDING_TITLES = 10
 # A loan satisfies a hold on the same title if it follows within this time.
 SATISFIED_WITHIN_HOURS = 720
+MATCH_SCHEMA = (
+    f"hold_id bigint, {ITEM} bigint, {PATRON} bigint, {BIB} bigint, placed_gmt timestamp, "
+    "checkout_gmt timestamp"
+)
 
 
 class HoldLimitAlerts(StreamJob):
@@ -37,8 +44,8 @@ class HoldLimitAlerts(StreamJob):
 
     @property
     def _tallies(self) -> BatchLog:
-        return BatchLog(
-            self.outputs.folder("tallies"),
+        return self._log(
+            "tallies",
             f"{PATRON} bigint, n_holds int, hold_id bigint, reached_gmt timestamp, "
             "first_gmt timestamp",
         )
@@ -80,75 +87,116 @@ class HoldLimitAlerts(StreamJob):
 class TrendingTitles(StreamJob):
     """Keeps the most reserved titles of every sliding week.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the titles whose
-    count a batch changed. The other counts stay in the state store and are never re-read.
+    The state is a count per title and day, for the days in a window that can still change. Only
+    the windows that a batch touches are ranked again.
     """
 
     name = "trending_titles"
     streamed = ("hold_request",)
 
-    def start(self, tables: Tables) -> list[StreamingQuery]:
-        counts = (
-            on_time_events(local_holds(tables), "placed_gmt", self.settings)
-            .join(self._prepared("targets", lambda: title_targets(tables)), "record_id")
-            .groupBy(F.window("placed_gmt", f"{TREND_DAYS} days", "1 day"), BIB)
-            .agg(F.count("*").alias("n_holds"))
-            .select(F.date_sub(utc_day("window.end"), 1).alias("last_day"), BIB, "n_holds")
-        )
+    @property
+    def _daily(self) -> BatchLog:
+        return self._log("daily", f"day date, {BIB} bigint, n_holds bigint, is_open boolean")
 
-        def leaders(rows: DataFrame) -> DataFrame:
-            return top_k(rows, ["last_day"], [F.desc("n_holds"), BIB], TRENDING_TITLES)
+    @property
+    def _rankings(self) -> BatchLog:
+        return self._log("rankings", f"last_day date, position int, {BIB} bigint, n_holds bigint")
 
-        def rerank(changed: DataFrame, _batch_id: int) -> None:
-            contenders = (
-                stack([leaders(changed), self.result()])
-                .repartition("last_day")
-                .groupBy("last_day", BIB)
-                .agg(F.max("n_holds").alias("n_holds"))
+    def start(self, tables: Tables) -> list[StreamingQuery]:
+        (targets,) = self._lookups(tables, title_targets)
+        total = F.sum("n_holds").alias("n_holds")
+
+        def count(batch: DataFrame, batch_id: int) -> None:
+            horizon = horizon_after(batch, self.settings, timedelta(days=TREND_DAYS - 1))
+            named = batch.groupBy("record_id", utc_day("placed_gmt").alias("day"))
+            arrived = lookup(named.agg(F.count("*").alias("n_holds")), targets, "record_id")
+            daily = (
+                stack([arrived, self._daily.read_previous(batch_id).where("is_open")])
+                .groupBy("day", BIB)
+                .agg(total, F.bool_or(F.isnull("batch_id")).alias("touched"))
+                .withColumn("is_open", F.col("day") >= utc_day(horizon))
+            )
+            in_windows = self._daily.write(daily, batch_id).withColumn(
+                "last_day", F.explode(F.array(*(F.date_add("day", n) for n in range(TREND_DAYS))))
             )
-            self.outputs.write_table("ranking", leaders(contenders))
+            touched = in_windows.where("touched").select("last_day").distinct()
+            weekly = lookup(in_windows, touched, "last_day").groupBy("last_day", BIB).agg(total)
+            leaders = top_k(weekly, ["last_day"], [F.desc("n_holds"), BIB], TRENDING_TITLES)
+            self._rankings.write(leaders, batch_id)
 
-        return [self._for_each_batch(counts, rerank, "update")]
+        arriving = local_holds(tables).where(is_on_time("placed_gmt", self.settings))
+        return [self._for_each_batch(arriving, count)]
 
     def result(self) -> DataFrame:
-        schema = f"last_day date, position int, {BIB} bigint, n_holds bigint"
-        return self.outputs.read_table("ranking", schema)
+        return self._rankings.read_current(["last_day", "position"])
 
 
 class SatisfiedHolds(StreamJob):
-    """Joins the hold and loan streams. The time bound lets Spark forget rows that cannot match."""
+    """Matches arriving holds and loans with each other and with those that are still open.
+
+    A hold stays open while a loan could still follow it in time, and a loan while a late hold
+    could still precede it. Each match is made in the batch that brings the second of the two.
+    """
 
     name = "satisfied_holds"
     streamed = ("hold_request", "checkout")
 
+    @property
+    def _events(self) -> BatchLog:
+        return self._log("events", f"{MATCH_SCHEMA}, is_open boolean")
+
+    @property
+    def _matches(self) -> BatchLog:
+        return self._log("matches", MATCH_SCHEMA)
+
     def start(self, tables: Tables) -> list[StreamingQuery]:
-        holds = on_time_events(tables["hold_request"], "placed_gmt", self.settings).selectExpr(
-            "id AS hold_id", f"{PATRON} AS holder", "record_id", "placed_gmt"
-        )
-        loans = (
-            on_time_events(tables["checkout"], "checkout_gmt", self.settings)
-            .join(records.primary_links(tables), ITEM)
-            .select(ITEM, PATRON, BIB, "checkout_gmt")
-        )
-        # An interval follows the session's clock changes. So the interval, a day wider than needed,
-        # only bounds the state, and the exact test is made on the elapsed time.
-        could_match = F.expr(
-            f"holder = {PATRON} AND record_id = {BIB} AND checkout_gmt >= placed_gmt "
-            f"AND checkout_gmt <= placed_gmt + INTERVAL {SATISFIED_WITHIN_HOURS + 24} HOURS"
-        )
-        matches = (
-            holds.join(loans, could_match)
-            .where(within_hours("placed_gmt", "checkout_gmt", SATISFIED_WITHIN_HOURS))
-            .select("hold_id", ITEM, PATRON, BIB, "placed_gmt", "checkout_gmt")
-        )
-        return [self._append_to("matches", matches)]
+        holds = tables["hold_request"].where(is_on_time("placed_gmt", self.settings))
+        holds = holds.selectExpr("id hold_id", PATRON, "record_id", "placed_gmt", "recorded_gmt")
+        loans = tables["checkout"].where(is_on_time("checkout_gmt", self.settings))
+        loans = loans.select(ITEM, PATRON, "checkout_gmt", "recorded_gmt")
+        last_chance = F.coalesce("checkout_gmt", hours_later("placed_gmt", SATISFIED_WITHIN_HOURS))
+
+        def match(batch: DataFrame, batch_id: int) -> None:
+            events = stack(
+                [
+                    batch.where(F.isnotnull("hold_id")).withColumnRenamed("record_id", BIB),
+                    lookup(batch.drop("record_id"), records.primary_links(tables), ITEM),
+                    self._events.read_previous(batch_id).where("is_open"),
+                ]
+            )
+            is_open = last_chance >= horizon_after(batch, self.settings)
+            events = events.withColumns({"is_new": F.isnull("batch_id"), "is_open": is_open})
+            self._matches.write(_new_matches(self._events.write(events, batch_id)), batch_id)
+
+        return [self._for_each_batch(stack([holds, loans]).where(F.isnotnull(PATRON)), match)]
 
     def result(self) -> DataFrame:
-        return self._read_appended(
-            "matches",
-            f"hold_id bigint, {ITEM} bigint, {PATRON} bigint, {BIB} bigint, "
-            "placed_gmt timestamp, checkout_gmt timestamp",
-        )
+        return self._matches.read().drop("batch_id")
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """The pairs of a hold and a loan that satisfies it, of which at least one ``is_new``."""
+    # A loan can only match holds of its own or the previous period. Joining on the period keeps a
+    # patron's long history with one title from being compared with itself.
+    seconds = SATISFIED_WITHIN_HOURS * SECONDS_PER_HOUR
+    lent_in = period_index("checkout_gmt", seconds)
+    holds = (
+        events.where(F.isnotnull("hold_id"))
+        .selectExpr(PATRON, BIB, "hold_id", "placed_gmt", "is_new AS new_hold")
+        .withColumn("period", period_index("placed_gmt", seconds))
+    )
+    loans = (
+        events.where(F.isnotnull(ITEM))
+        .selectExpr(PATRON, BIB, ITEM, "checkout_gmt", "is_new AS new_loan")
+        .withColumn("period", F.explode(F.array(lent_in - 1, lent_in)))
+    )
+    deadline = hours_later("placed_gmt", SATISFIED_WITHIN_HOURS)
+    return (
+        lookup(loans, holds, [PATRON, BIB, "period"])
+        .where("new_hold OR new_loan")
+        .where(F.col("checkout_gmt").between(F.col("placed_gmt"), deadline))
+        .select("hold_id", ITEM, PATRON, BIB, "placed_gmt", "checkout_gmt")
+    )
 
 
 def stream_hold_limit_alerts(

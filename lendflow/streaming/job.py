@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendflow.concurrency import run_together
+from lendflow.operators.ranking import first_per_key
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
@@ -29,7 +32,7 @@ class StreamJob(ABC):
     def __init__(self, outputs: OutputFolder, settings: Settings = DEFAULTS):
         self.outputs = outputs
         self.settings = settings
-        self._lookups: dict[str, DataFrame] = {}
+        self._built: list[DataFrame] | None = None
 
     @abstractmethod
     def start(self, tables: Tables) -> list[StreamingQuery]:
@@ -39,14 +42,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def _prepared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A lookup table from the static tables, built once for this object and not per batch.
+    def _log(self, name: str, schema: str) -> BatchLog:
+        return BatchLog(self.outputs.folder(name), schema)
+
+    def _lookups(self, tables: Tables, *builders: Callable[[Tables], DataFrame]) -> list[DataFrame]:
+        """The job's lookup tables, built from the static tables once and not in every batch.
 
         To pick up newer static tables, stop the job and start a new object on the same folder.
         """
-        if name not in self._lookups:
-            self._lookups[name] = materialize(build())
-        return self._lookups[name]
+
+        def store(build: Callable[[Tables], DataFrame]) -> DataFrame:
+            return materialize(build(tables))
+
+        if self._built is None:
+            self._built = run_together(tables.spark, [partial(store, build) for build in builders])
+        return self._built
 
     def _for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -79,15 +89,20 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` the one that is being processed."""
-        return self.folder.read_tables(self.schema, self._parts(before))
+        parts = [p for p in self.folder.listing() if before is None or p < _part_name(before)]
+        return self.folder.read_tables(self.schema, set(parts))
+
+    def read_previous(self, batch_id: int) -> DataFrame:
+        """The rows of the batch just before ``batch_id``; none for the first."""
+        return self.folder.read_table(_part_name(batch_id - 1), self.schema)
 
-    def read_last(self, before: int | None = None) -> DataFrame:
-        """The rows of only the latest batch among those that ``read`` covers."""
-        return self.folder.read_tables(self.schema, self._parts(before)[-1:])
+    def read_last(self) -> DataFrame:
+        """The rows of the latest stored batch."""
+        return self.folder.read_tables(self.schema, set(list(self.folder.listing())[-1:]))
 
-    def _parts(self, before: int | None) -> list[str]:
-        names = self.folder.listing()
-        return [name for name in names if before is None or name < _part_name(before)]
+    def read_current(self, keys: Sequence[str]) -> DataFrame:
+        """For a log of updates: the row of each key from the latest batch that changed it."""
+        return first_per_key(self.read(), keys, [F.desc("batch_id")]).drop("batch_id")
 
 
 def _part_name(batch_id: int) -> str:

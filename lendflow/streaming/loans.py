@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendflow.catalog import records
 from lendflow.catalog.records import ITEM, PATRON
-from lendflow.functions.dates import SECONDS_PER_HOUR, period_index
+from lendflow.functions.dates import period_index
 from lendflow.operators.multisets import stack
-from lendflow.operators.ranking import first_per_key
 from lendflow.plans.circulation.utilization import with_pct_out
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.literals import literal_table
 from lendflow.sources.schemas import SCHEMAS
 from lendflow.sources.tables import Source, Tables
-from lendflow.streaming.arrivals import is_on_time, on_time_events
+from lendflow.streaming.arrivals import horizon_after, is_on_time, on_time_events
 from lendflow.streaming.job import BatchLog, StreamJob
 from lendflow.streaming.replay import replay
 
@@ -24,6 +25,11 @@ from lendflow.streaming.replay import replay
 VISIT_GAP_SECONDS = 30 * 60
 
 
+def _stock(tables: Tables) -> DataFrame:
+    items = records.items(tables).where("location_code IS NOT NULL")
+    return items.groupBy("location_code").agg(F.count("*").alias("total_items"))
+
+
 class LocationUtilization(StreamJob):
     """Republishes the table of items on loan per location after every batch."""
 
@@ -31,25 +37,29 @@ class LocationUtilization(StreamJob):
     streamed = ("checkout",)
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
-        items = records.items(tables).where("location_code IS NOT NULL")
-        stock = self._prepared(
-            "stock", lambda: items.groupBy("location_code").agg(F.count("*").alias("total_items"))
-        )
+        (stock,) = self._lookups(tables, _stock)
         totals = (
             tables["checkout"]
-            .join(items, ITEM)
+            .join(records.items(tables).where("location_code IS NOT NULL"), ITEM)
             .groupBy("location_code")
-            .agg(
-                F.count("*").alias("checked_out"), F.max("checkout_gmt").alias("last_checkout_gmt")
-            )
+            .agg(F.count("*").alias("loans"), F.max("checkout_gmt").alias("latest"))
         )
 
-        def publish(lent: DataFrame, _batch_id: int) -> None:
-            every_location = lent.join(stock, "location_code", "right").fillna(0, ["checked_out"])
+        def publish(lent: DataFrame, _batch_id: int | None = None) -> None:
+            # A join could skip partitions of the batch, whose state would then not be committed.
+            every_location = (
+                stack([lent, stock])
+                .groupBy("location_code")
+                .agg(
+                    F.max("total_items").alias("total_items"),
+                    F.coalesce(F.max("loans"), F.lit(0)).alias("checked_out"),
+                    F.max("latest").alias("last_checkout_gmt"),
+                )
+            )
             self.outputs.write_table("utilization", with_pct_out(every_location))
 
         if self.outputs.current("utilization") is None:
-            publish(literal_table(tables.spark, [], totals.schema.toDDL()), -1)
+            publish(literal_table(tables.spark, [], totals.schema.toDDL()))
         return [self._for_each_batch(totals, publish, "complete")]
 
     def result(self) -> DataFrame:
@@ -73,8 +83,7 @@ class HourlyCheckouts(StreamJob):
 
     @property
     def _updates(self) -> BatchLog:
-        schema = "hour_start timestamp, desk int, loans bigint, patrons bigint"
-        return BatchLog(self.outputs.folder("counts"), schema)
+        return self._log("counts", "hour_start timestamp, desk int, loans bigint, patrons bigint")
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
         loans = (
@@ -96,8 +105,7 @@ class HourlyCheckouts(StreamJob):
         ]
 
     def result(self) -> DataFrame:
-        latest = first_per_key(self._updates.read(), ["hour_start", "desk"], [F.desc("batch_id")])
-        return latest.drop("batch_id")
+        return self._updates.read_current(["hour_start", "desk"])
 
     def set_aside(self) -> DataFrame:
         """The loans that have no time or arrived too late to be counted."""
@@ -117,10 +125,10 @@ class CheckoutVisits(StreamJob):
 
     @property
     def _visits(self) -> BatchLog:
-        return BatchLog(
-            self.outputs.folder("visits"),
+        return self._log(
+            "visits",
             f"{PATRON} bigint, first_gmt timestamp, last_gmt timestamp, n_loans bigint, "
-            "first_due_gmt timestamp, closed boolean",
+            "first_due_gmt timestamp, is_open boolean",
         )
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
@@ -138,18 +146,16 @@ class CheckoutVisits(StreamJob):
         return [self._for_each_batch(single_loan_visits, self._absorb)]
 
     def result(self) -> DataFrame:
-        closed = self._visits.read().where("closed")
-        still_open = self._visits.read_last().where("NOT closed")
-        return closed.unionByName(still_open).drop("closed", "batch_id")
+        closed = self._visits.read().where("NOT is_open")
+        still_open = self._visits.read_last().where("is_open")
+        return closed.unionByName(still_open).drop("is_open", "batch_id")
 
     def _absorb(self, loans: DataFrame, batch_id: int) -> None:
-        (now,) = loans.agg(F.unix_seconds(F.max("recorded_gmt"))).first()
-        reach = self.settings.lateness_hours * SECONDS_PER_HOUR + VISIT_GAP_SECONDS
-        closed = F.lit(False) if now is None else F.unix_seconds("last_gmt") < now - reach
+        horizon = horizon_after(loans, self.settings, timedelta(seconds=VISIT_GAP_SECONDS))
         # Loans within one gap-long slot are certainly one visit. Merging them before the shuffle
         # leaves at most 48 rows a day for any patron.
         slots = _merge_visits(loans, period_index("first_gmt", VISIT_GAP_SECONDS))
-        pieces = stack([slots, self._visits.read_last(before=batch_id).where("NOT closed")])
+        pieces = stack([slots, self._visits.read_previous(batch_id).where("is_open")])
 
         in_order = Window.partitionBy(PATRON).orderBy("first_gmt")
         ended = F.max("last_gmt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -158,7 +164,7 @@ class CheckoutVisits(StreamJob):
             "visit", F.count_if("opens").over(in_order)
         )
         visits = _merge_visits(numbered, F.col("visit"))
-        self._visits.write(visits.withColumn("closed", closed), batch_id)
+        self._visits.write(visits.withColumn("is_open", F.col("last_gmt") >= horizon), batch_id)
 
 
 def _merge_visits(pieces: DataFrame, key: Column) -> DataFrame:

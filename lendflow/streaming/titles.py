@@ -25,8 +25,8 @@ class NewestTitles(StreamJob):
 
     @property
     def _lists(self) -> BatchLog:
-        return BatchLog(
-            self.outputs.folder("lists"),
+        return self._log(
+            "lists",
             f"category string, position int, {BIB} bigint, title string, "
             "cataloging_date_gmt timestamp",
         )
@@ -35,17 +35,17 @@ class NewestTitles(StreamJob):
         recent = published_in(self.settings.publication_years)
         classifier = Classifier(load_rules(tables), recent)
 
-        def recent_evidence() -> DataFrame:
-            evidence = classifier.evidence(tables).where(classifier.has(recent))
-            return evidence.join(records.best_titles(tables), BIB, "left")
+        def recent_evidence(static: Tables) -> DataFrame:
+            evidence = classifier.evidence(static).where(classifier.has(recent))
+            return evidence.join(records.best_titles(static), BIB, "left")
 
-        profiles = classifier.profiles(tables, self._prepared("evidence", recent_evidence))
+        profiles = classifier.profiles(tables, *self._lookups(tables, recent_evidence))
         eligible = profiles.where(classifier.has(recent) & F.isnotnull("cataloging_date_gmt"))
         columns = ["category", BIB, "title", "cataloging_date_gmt"]
         newest_first = [F.desc("cataloging_date_gmt"), F.desc(BIB)]
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            contenders = stack([batch, self._lists.read_last(before=batch_id).select(*columns)])
+            contenders = stack([batch, self._lists.read_previous(batch_id).select(*columns)])
             newest = top_k(contenders, ["category"], newest_first, self.settings.list_length)
             self._lists.write(newest, batch_id)
 

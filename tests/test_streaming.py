@@ -8,14 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendflow.definitions import definition
+from lendflow.jobs import STREAM_JOBS
 from lendflow.settings import DEFAULTS
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Tables
 from lendflow.streaming.confirmations import HoldDigests, NewHolds
 from lendflow.streaming.holds import HoldLimitAlerts, SatisfiedHolds, TrendingTitles
-from lendflow.streaming.loans import CheckoutVisits, HourlyCheckouts, LocationUtilization
+from lendflow.streaming.job import BatchLog
+from lendflow.streaming.loans import CheckoutVisits, HourlyCheckouts
 from lendflow.streaming.replay import Loads, replay, running
-from lendflow.streaming.titles import NewestTitles
 from tests.comparing import assert_matches_sql, rows
 from tests.library import at
 
@@ -30,18 +31,7 @@ def feed(job, loads, *numbers):
         return queries[0].recentProgress
 
 
-@pytest.mark.parametrize(
-    "job_type",
-    [
-        HoldDigests,
-        HoldLimitAlerts,
-        TrendingTitles,
-        LocationUtilization,
-        HourlyCheckouts,
-        CheckoutVisits,
-        NewestTitles,
-    ],
-)
+@pytest.mark.parametrize("job_type", STREAM_JOBS.values())
 def test_a_batch_that_was_stored_but_not_committed_counts_once(
     spark, awkward, outputs, monkeypatch, job_type
 ):
@@ -75,7 +65,7 @@ def test_a_future_dated_hold_does_not_make_later_ones_late(spark, library, outpu
     job = NewHolds(outputs)
     feed(job, Loads(Tables(spark, library.save()), job.streamed, 6), *range(6))
     assert rows(job.result(), "placed_gmt") == [(at(0),), (at(1),), (at(500),)]
-    assert rows(job.set_aside(), "id") == [(too_late,)]
+    assert rows(job.too_late.read(), "id") == [(too_late,)]
 
 
 def test_each_batch_gets_its_own_message_without_repeating_a_line(spark, library, outputs):
@@ -107,19 +97,46 @@ def test_loans_that_cannot_be_counted_are_set_aside(spark, library, outputs):
     assert rows(job.set_aside(), "item_record_id") == [(2,), (3,)]
 
 
-@pytest.mark.parametrize("job_type", [NewHolds, TrendingTitles, SatisfiedHolds, HourlyCheckouts])
-def test_state_is_dropped_as_time_passes(spark, library, outputs, job_type):
+@pytest.fixture
+def months_apart(spark, library):
+    """Three holds and loans, each long after the one before."""
     library.patron(1, "one@x.example")
     library.bib(2)
     for item, day in enumerate([-200, -100, 0], start=10):
         library.item(item, 2)
         library.hold(1, 2, placed=at(day))
         library.loan(item, 1, out=at(day))
-    job = job_type(outputs)
-    progress = feed(job, Loads(Tables(spark, library.save()), job.streamed, 3), 0, 1, 2)
-    for operator in zip(*(report.stateOperators for report in progress), strict=True):
-        assert sum(batch.numRowsRemoved for batch in operator) > 0
-        assert sum(batch.numRowsDroppedByWatermark for batch in operator) == 0
+    return Tables(spark, library.save())
+
+
+def test_the_state_store_is_cleared_as_time_passes(months_apart, outputs):
+    job = HourlyCheckouts(outputs)
+    progress = feed(job, Loads(months_apart, job.streamed, 3), 0, 1, 2)
+    reports = [operator for batch in progress for operator in batch.stateOperators]
+    cleared = {report.operatorName for report in reports if report.numRowsRemoved}
+    assert cleared == {"dedupe", "stateStoreSave"}
+    assert not any(report.numRowsDroppedByWatermark for report in reports)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "log", "rows_per_day"),
+    [
+        (NewHolds, "confirmations", 1),
+        (TrendingTitles, "daily", 1),
+        (SatisfiedHolds, "events", 2),
+        (CheckoutVisits, "visits", 1),
+    ],
+)
+def test_only_recent_rows_are_carried_on(months_apart, outputs, job_type, log, rows_per_day):
+    feed(job_type(outputs), Loads(months_apart, job_type.streamed, 3), 0, 1, 2)
+    state = BatchLog(outputs.folder(log), "is_open boolean").read_last().where("is_open")
+    assert state.count() == rows_per_day
+
+
+@pytest.mark.parametrize("job_type", [NewHolds, TrendingTitles, SatisfiedHolds, CheckoutVisits])
+def test_batch_boundaries_do_not_matter(spark, awkward, job_type):
+    result = replay(job_type, spark, awkward, DEFAULTS, None, loads_per_run=(4, 5))
+    assert_matches_sql(result, awkward, definition(f"stream_{job_type.name}"))
 
 
 def test_a_replay_runs_several_batches_on_one_checkpoint(spark, sample, outputs):
