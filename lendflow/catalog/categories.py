@@ -46,10 +46,14 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions) if conditions else F.lit(False)
 
 
-def _shelved_at(*patterns: str | None) -> Column:
-    """In a location pattern only ``%`` is special."""
+def fits_any(location: Column | str, patterns: Iterable[str | None]) -> Column:
+    """Whether a location fits one of the patterns, in which only ``%`` is special."""
     literal = (p.replace("\\", "\\\\").replace("_", "\\_") for p in patterns if p is not None)
-    return _any(F.like("location_code", F.lit(pattern)) for pattern in literal)
+    return _any(F.like(location, F.lit(pattern)) for pattern in literal)
+
+
+def _shelved_at(*patterns: str | None) -> Column:
+    return fits_any("location_code", patterns)
 
 
 def _code_is(column: str, code: str) -> Column:

@@ -6,15 +6,18 @@ gathered into arrays, so a record with very many rows does not have to fit in me
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.catalog.records import BIB
+from lendflow.concurrency import run_together
 from lendflow.operators.joins import lookup
+from lendflow.scratch import materialize
 from lendflow.sources.tables import Tables
 
 
@@ -81,6 +84,22 @@ def with_fields(rows: DataFrame, tables: Tables, **fields: Field) -> DataFrame:
     return rows
 
 
+def narrowed(tables: Tables, wanted: Sequence[Field], bibs: DataFrame) -> Tables:
+    """The tables with the long ones cut down to the ``wanted`` attributes of some bibs.
+
+    A job that joins many attributes then scans each long table once, not once per attribute.
+    """
+    owners = bibs.selectExpr(f"{BIB} AS record_id").distinct()
+
+    def extract(table: str) -> DataFrame:
+        rows = reduce(or_, (field for field in wanted if field.table == table)).rows(tables)
+        return materialize(lookup(rows, owners, "record_id", "left_semi"))
+
+    names = sorted({field.table for field in wanted})
+    extracts = run_together(tables.spark, [partial(extract, name) for name in names])
+    return tables.replace(**dict(zip(names, extracts, strict=True)))
+
+
 def greatest_values(tables: Tables, **fields: Field) -> DataFrame:
     """One row per record that has any of the attributes, with the greatest text of each."""
     rows = reduce(or_, fields.values()).rows(tables)

@@ -36,11 +36,12 @@ def cleaned_identifier(identifier: Column | str) -> Column:
 
 def _weighted_sum(digits: Column, weights: Sequence[int]) -> Column:
     """Sum of each digit times its weight, with X worth ten."""
-    values = (
-        F.least(F.ascii(F.substring(digits, place, 1)) - ord("0"), F.lit(10)) * weight
-        for place, weight in enumerate(weights, start=1)
-    )
-    return sum(values, F.lit(0))
+
+    def weighted(weight: Column, index: Column) -> Column:
+        return weight * (F.instr(F.lit("0123456789X"), F.substring(digits, index + 1, 1)) - 1)
+
+    products = F.transform(F.lit(list(weights)), weighted)
+    return F.aggregate(products, F.lit(0), lambda total, product: total + product)
 
 
 def is_valid_upc(cleaned: Column) -> Column:

@@ -56,10 +56,13 @@ JOBS = {
         checkouts.checkout_export_backfill,
         collection.collection_export,
         collection.collection_export_exclusions,
+        collection.collection_export_repeats,
         pickup.pickup_notices,
+        pickup.contested_pickup_items,
         loans.overdue_notices,
         loans.renewal_notices,
         loans.overdue_notice_gaps,
+        loans.unreachable_patrons,
         daily_run.notice_run,
         confirmations.new_holds,
         confirmations.hold_confirmation_digests,
@@ -67,6 +70,7 @@ JOBS = {
         polling.missed_hold_confirmations,
         categories.classify_titles,
         categories.category_scorecard,
+        categories.uncategorized_locations,
         search_lists.new_isbn_lists,
         search_lists.new_upc_lists,
         search_lists.search_list_files,

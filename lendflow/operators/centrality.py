@@ -27,7 +27,8 @@ def bipartite_pagerank(
     n_nodes = max(nodes.count(), 1)
 
     def pass_on(scores: DataFrame, sender: str, receiver: str) -> DataFrame:
-        shares = scores.selectExpr(sender, "score / degree AS share")
+        # Shares are unique on their key, so hashing them is safe and spares sorting the edges.
+        shares = scores.selectExpr(sender, "score / degree AS share").hint("shuffle_hash")
         received = F.sum("share").alias("score")
         return lookup(edges, shares, sender).groupBy(receiver).agg(degree, received)
 

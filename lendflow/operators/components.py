@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task merges this many edges at a time, whatever the size of its partition.
 EDGES_PER_MERGE = 4_000_000
+EDGE = ["node", "parent"]
 
 
 def edges_from_shared_keys(
@@ -52,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     forest = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     # After a first merge a node has one edge per task at most, so no shuffle by node is skewed.
-    forest = _merge_within_tasks(forest.where("node <> parent"))
+    # Sorting makes a task that is run again give the very same edges to that shuffle.
+    forest = _merge_within_tasks(forest.where("node <> parent").sortWithinPartitions(*EDGE))
     while True:
         forest = materialize(_merge_within_tasks(forest.hint("rebalance", "node")))
         if _is_all_stars(forest):
@@ -112,4 +114,4 @@ def _as_stars(edges: np.ndarray) -> pa.RecordBatch:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     moved = ids != ids[root]
-    return pa.record_batch([ids[moved], ids[root[moved]]], names=["node", "parent"])
+    return pa.record_batch([ids[moved], ids[root[moved]]], names=EDGE)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.catalog import fields, records
+from lendflow.catalog import records
+from lendflow.catalog.contacts import usable_contacts
 from lendflow.catalog.records import BIB, ITEM, PATRON
 from lendflow.operators.components import (
     connected_components,
@@ -19,7 +18,6 @@ from lendflow.operators.multisets import stack
 from lendflow.scratch import materialize
 from lendflow.sources.tables import Source, Tables
 
-TELEPHONE_DIGITS = 10
 # A contact that more patrons share is a placeholder, such as the library's own number.
 MOST_PATRONS_PER_CONTACT = 10
 
@@ -30,17 +28,8 @@ def patron_households(spark: SparkSession, source: Source) -> DataFrame:
     Addresses are compared without edge spaces or ASCII case, and numbers by their digits.
     """
     tables = Tables.of(spark, source)
-    email = F.translate(F.trim(fields.EMAIL.value), string.ascii_uppercase, string.ascii_lowercase)
-    digits = F.regexp_replace(fields.TELEPHONE.value, "[^0-9]", "")
-    contact = F.when(email.contains("@"), email).when(F.length(digits) == TELEPHONE_DIGITS, digits)
-    contacts = (
-        (fields.EMAIL | fields.TELEPHONE)
-        .rows(tables)
-        .select(F.col("record_id").alias(PATRON), contact.alias("contact"))
-        .dropna()
-        .distinct()
-    )
-    contacts = materialize(lookup(contacts, records.patrons(tables), PATRON, "left_semi"))
+    contacts = lookup(usable_contacts(tables), records.patrons(tables), PATRON, "left_semi")
+    contacts = materialize(contacts)
     edges = edges_from_shared_keys(contacts, PATRON, ["contact"], MOST_PATRONS_PER_CONTACT)
     return with_components(records.patrons(tables), PATRON, edges, "household")
 

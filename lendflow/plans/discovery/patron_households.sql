@@ -1,16 +1,6 @@
-WITH RECURSIVE contacts AS (
-    SELECT owner AS member,
-           translate(trim(value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-               AS shared
-    FROM {{attributes}}
-    WHERE attribute = 'email' AND contains(value, '@')
-    UNION
-    SELECT owner, regexp_replace(value, '[^0-9]', '', 'g') AS digits
-    FROM {{attributes}}
-    WHERE attribute = 'telephone' AND length(digits) = 10
-),
-sharing AS (
-    SELECT member, shared FROM contacts JOIN patron_record ON id = member
+WITH RECURSIVE sharing AS (
+    SELECT id AS member, contact AS shared
+    FROM {{usable_contacts}} JOIN patron_record ON id = patron_record_id
     QUALIFY count(*) OVER (PARTITION BY shared) <= 10
 ),
 neighbours AS (

@@ -37,6 +37,13 @@ HEADER = {
     "lccn": "LCCN",
     "language": "LANG",
 }
+ATTRIBUTES = {
+    "call_number": fields.CALL_NUMBER,
+    "whole_call_number": fields.WHOLE_CALL_NUMBER,
+    "oclc_number": fields.CONTROL_NUMBER,
+    "lccn": fields.LCCN,
+    "whole_lccn": fields.WHOLE_LCCN,
+}
 FOLDER = "checkout_exports"
 STAMP = Stamp("checkouts_")
 RETENTION = timedelta(days=60)
@@ -65,30 +72,26 @@ def checkout_rows(tables: Tables, days: Sequence[date], settings: Settings) -> D
         .join(tables["bib_record_property"], BIB, "left")
         .join(records.bib_numbers(tables), BIB, "left")
     )
-    described = fields.with_fields(
-        lookup(lookup(loans, records.all_links(tables), ITEM), titles, BIB),
-        tables,
-        call_number=fields.CALL_NUMBER,
-        whole_call_number=fields.WHOLE_CALL_NUMBER,
-        oclc_number=fields.CONTROL_NUMBER,
-        lccn=fields.LCCN,
-        whole_lccn=fields.WHOLE_LCCN,
-    )
-    return described.select(
+    linked = lookup(lookup(loans, records.all_links(tables), ITEM), titles, BIB).select(
         record_label("p", "patron_num").alias("patron_record_num"),
         format_minute("checkout_gmt", settings.clock_24_hours).alias("checkout_date"),
         F.col("location_code").alias("item_location"),
         F.col("material_code").alias("material_type"),
         F.col("desk").alias("item_checkout_location"),
         record_label("i", "item_num").alias("item_record_num"),
-        F.coalesce("call_number", "whole_call_number").alias("call_number"),
-        "oclc_number",
         record_label("b", "bib_num").alias("bib_record_number"),
-        F.coalesce("lccn", "whole_lccn").alias("lccn"),
         F.col("language_code").alias("language"),
+        BIB,
         "export_day",
         "late",
     )
+    linked = materialize(linked)
+    attributes = fields.narrowed(tables, list(ATTRIBUTES.values()), linked)
+    return (
+        fields.with_fields(linked, attributes, **ATTRIBUTES)
+        .withColumns({name: F.coalesce(name, f"whole_{name}") for name in ("call_number", "lccn")})
+        .select(*HEADER, "export_day", "late")
+    )
 
 
 def write_export_days(exports: OutputFolder, rows: DataFrame, days: Sequence[date]) -> None:
@@ -120,10 +123,11 @@ def daily_checkout_export(
     A rerun replaces that day's output. Outputs stamped more than 60 days earlier are retired.
     """
     exports = OutputFolder(spark, out).folder(FOLDER)
-    rows = materialize(checkout_rows(Tables.of(spark, source), [settings.as_of], settings))
-    write_export_days(exports, rows, [settings.as_of])
+    rows = checkout_rows(Tables.of(spark, source), [settings.as_of], settings)
+    rows = materialize(rows.select(*HEADER))
+    QUOTED_CSV.write(exports, STAMP.name(settings.as_of), rows.withColumnsRenamed(HEADER))
     exports.retire_before(settings.as_of - RETENTION, STAMP.day)
-    return rows.select(*HEADER)
+    return rows
 
 
 def checkout_export_backfill(

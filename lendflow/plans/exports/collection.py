@@ -37,6 +37,14 @@ CHANGES = Stamp("changes_")
 RETENTION = timedelta(days=100)
 
 
+def _exported_barcodes(tables: Tables, settings: Settings) -> DataFrame:
+    """The full-length barcodes of known items, once per primary bib."""
+    barcodes = fields.BARCODE.values(tables, "barcode", ITEM)
+    barcodes = barcodes.where(F.length("barcode") >= settings.min_barcode_length)
+    barcodes = lookup(barcodes, records.items(tables), ITEM, "left_semi")
+    return lookup(barcodes, records.primary_links(tables), ITEM)
+
+
 def collection_rows(tables: Tables, settings: Settings) -> DataFrame:
     """Each full-length barcode with its title's ISBN, or else UPC, call number and title.
 
@@ -62,11 +70,7 @@ def collection_rows(tables: Tables, settings: Settings) -> DataFrame:
             "title",
         )
     )
-    barcodes = fields.BARCODE.values(tables, "barcode", ITEM)
-    barcodes = barcodes.where(F.length("barcode") >= settings.min_barcode_length)
-    barcodes = lookup(barcodes, records.items(tables), ITEM, "left_semi")
-    copies = lookup(barcodes, records.primary_links(tables), ITEM)
-    return lookup(copies, titles, BIB).select(*HEADER)
+    return lookup(_exported_barcodes(tables, settings), titles, BIB).select(*HEADER)
 
 
 def store_collection(exports: OutputFolder, rows: DataFrame, day: date) -> DataFrame:
@@ -155,3 +159,38 @@ def collection_export_exclusions(
         .select(ITEM, "location_code", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+
+
+def collection_export_repeats(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show which titles swell the collection export through repeated fields, and by how much.
+
+    The rows are counted by multiplying, so this is safe to run before a huge export.
+    """
+    tables = Tables.of(spark, source)
+    coded = {"isbn": fields.ISBN, "upc": fields.UPC, "call": fields.CALL_NUMBER}
+    # An attribute that a bib lacks still takes part, as one null.
+    occurrences = (
+        (fields.ISBN | fields.UPC | fields.CALL_NUMBER)
+        .rows(tables)
+        .groupBy(F.col("record_id").alias(BIB))
+        .agg(
+            *(F.greatest(F.count_if(f.selects), F.lit(1)).alias(name) for name, f in coded.items()),
+            F.count(fields.ISBN.value).alias("filled_isbn"),
+            F.count(fields.UPC.value).alias("filled_upc"),
+        )
+    )
+    whole_calls = fields.WHOLE_CALL_NUMBER.values(tables, "call").groupBy(BIB).count()
+    barcodes = _exported_barcodes(tables, settings).groupBy(BIB).count()
+    identified = "isbn * upc - (isbn - filled_isbn) * (upc - filled_upc)"
+    return (
+        occurrences.join(records.bibs(tables), BIB, "left_semi")
+        .join(barcodes.toDF(BIB, "n_barcodes"), BIB)
+        .join(whole_calls.toDF(BIB, "whole_call"), BIB, "left")
+        .selectExpr(
+            BIB, "n_barcodes", f"({identified}) * call * nvl(whole_call, 1) AS rows_per_barcode"
+        )
+        .withColumn("extra_rows", F.expr("n_barcodes * (rows_per_barcode - 1)"))
+        .where("extra_rows > 0")
+    )

@@ -1 +1 @@
-SELECT * EXCLUDE (item_record_id) FROM {{collection_rows}}
+SELECT * EXCLUDE (bib_record_id, item_record_id) FROM {{collection_rows}}

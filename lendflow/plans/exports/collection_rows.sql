@@ -1,5 +1,6 @@
 WITH attributes AS {{attributes}}
-SELECT copy.item_record_id,
+SELECT copy.bib_record_id,
+       copy.item_record_id,
        sticker.value AS barcode,
        coalesce(book.value, disc.value) AS isbn_field,
        work.call_number,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog import holds, records
-from lendflow.catalog.categories import Classifier, load_rules
+from lendflow.catalog.categories import Classifier, fits_any, load_rules
 from lendflow.catalog.records import BIB, ITEM
 from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
@@ -53,3 +53,24 @@ def category_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("pct_out", F.try_divide(100 * F.col("on_loan"), "n_copies"))
         .withColumn("holds_per_copy", F.try_divide("n_holds", "n_copies"))
     )
+
+
+def uncategorized_locations(spark: SparkSession, source: Source) -> DataFrame:
+    """List the location codes that no rule mentions: new shelves, or typing errors in records.
+
+    ``likely_meant`` is the code without edge spaces and capitals, if a rule would accept that.
+    """
+    tables = Tables.of(spark, source)
+    rules = load_rules(tables)
+    patterns = {p for rule in rules for p in (*(rule.location_like or ()), rule.exempt_like)}
+    patterns = sorted(patterns - {None})
+    code = F.col("location_code")
+    tidied = F.lower(F.trim(code))
+    return (
+        records.items(tables)
+        .where(code.isNotNull())
+        .groupBy(code)
+        .agg(F.count("*").alias("n_items"))
+        .where(~fits_any(code, patterns))
+        .withColumn("likely_meant", F.when(fits_any(tidied, patterns), tidied))
+    )

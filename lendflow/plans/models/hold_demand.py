@@ -11,7 +11,7 @@ from lendflow.catalog import holds, records
 from lendflow.catalog.records import BIB, ITEM
 from lendflow.functions.dates import days_since
 from lendflow.operators.joins import lookup
-from lendflow.plans.models.training import fit_and_publish, held_out
+from lendflow.plans.models.training import SCORE_DECIMALS, fit_and_publish, held_out
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
@@ -83,4 +83,5 @@ def hold_demand_model(
     model = fit_and_publish(stages, training, OutputFolder(spark, out), "hold_demand")
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_HOLDS))
-    return scored.select(BIB, "held_out", "n_holds", F.expm1(bounded).alias("predicted_holds"))
+    predicted = F.round(F.expm1(bounded), SCORE_DECIMALS)
+    return scored.select(BIB, "held_out", "n_holds", predicted.alias("predicted_holds"))

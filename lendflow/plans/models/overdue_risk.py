@@ -12,7 +12,7 @@ from lendflow.catalog import records
 from lendflow.catalog.records import ITEM, PATRON
 from lendflow.functions.dates import day_start
 from lendflow.operators.joins import lookup
-from lendflow.plans.models.training import fit_and_publish, held_out
+from lendflow.plans.models.training import SCORE_DECIMALS, fit_and_publish, held_out
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
@@ -60,5 +60,6 @@ def overdue_risk_model(
     if model is None:
         scored = examples.withColumn("risk", F.lit(0.5))
     else:
-        scored = model.transform(examples).withColumn("risk", 1 - vector_to_array("probability")[0])
+        risk = F.round(1 - vector_to_array("probability")[0], SCORE_DECIMALS)
+        scored = model.transform(examples).withColumn("risk", risk)
     return scored.selectExpr(ITEM, PATRON, "held_out", "label = 1 AS is_overdue", "risk")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog import fields, holds
+from lendflow.catalog.contacts import raw_emails
 from lendflow.catalog.records import PATRON
 from lendflow.functions.links import catalog_link
 from lendflow.functions.text import render, without_edge_punctuation
@@ -21,20 +22,20 @@ CONFIRMATION_COLUMNS = ("bib_num", "placed_gmt", "email", "title")
 CONFIRMATION_SCHEMA = "bib_num bigint, placed_gmt timestamp, email string, title string"
 
 
-def patron_emails(tables: Tables) -> DataFrame:
-    """Each patron's distinct raw e-mail addresses."""
-    return fields.EMAIL.values(tables, "email", PATRON).distinct()
-
-
 def confirmations_since(tables: Tables, since: datetime | None) -> DataFrame:
-    """The distinct confirmations for local holds placed after ``since``, or for all if None."""
+    """The distinct confirmations for local holds placed after ``since``, or for all if None.
+
+    ``recorded_gmt`` is when the first hold behind a confirmation arrived.
+    """
     placed = F.col("placed_gmt")
     is_new = placed.isNotNull() if since is None else placed > F.lit(since)
-    fresh = holds.local_holds(tables).where(is_new).select(PATRON, "record_id", "placed_gmt")
-    addressed = lookup(fresh, patron_emails(tables), PATRON)
+    addressed = lookup(holds.local_holds(tables).where(is_new), raw_emails(tables), PATRON)
     resolved = lookup(addressed, holds.numbered_targets(tables), "record_id")
-    titled = fields.with_counted_notice_titles(resolved, tables)
-    return titled.select(*CONFIRMATION_COLUMNS).distinct()
+    return (
+        fields.with_counted_notice_titles(resolved, tables)
+        .groupBy(*CONFIRMATION_COLUMNS)
+        .agg(F.min("recorded_gmt").alias("recorded_gmt"))
+    )
 
 
 def deliverable(confirmations: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def new_holds(spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 
     A request that was submitted twice gives one row. Patrons without an address give none.
     """
-    return confirmations_since(Tables.of(spark, source), settings.confirm_since)
+    recent = confirmations_since(Tables.of(spark, source), settings.confirm_since)
+    return recent.select(*CONFIRMATION_COLUMNS)
 
 
 def hold_confirmation_digests(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +54,32 @@ def archive_notices(outputs: OutputFolder, day: date) -> None:
     archive.retire_before(day - RETENTION, _run_day)
 
 
-def send_out_notices(tables: Tables, outputs: OutputFolder, settings: Settings) -> None:
-    """Run the notice job for one day. It can be repeated after a stop or a failure.
+class DueNotices:
+    """The notices of the last few days. Each kind is worked out once for all, when first needed."""
+
+    def __init__(self, tables: Tables, settings: Settings, days: int = 1):
+        self._tables = tables
+        self._settings = settings
+        self._days = days
+
+    @cached_property
+    def pickups(self) -> DataFrame:
+        """The pickup notices, which do not depend on the day."""
+        return materialize(pickup.pickup_rows(self._tables))
+
+    def reminders(self, day: date) -> DataFrame:
+        """The loan notices, with ``days_overdue`` as it was on ``day``."""
+        days_ago = (self._settings.as_of - day).days
+        return self._reminders.withColumn("days_overdue", F.col("days_overdue") - days_ago)
+
+    @cached_property
+    def _reminders(self) -> DataFrame:
+        offsets = {n + ago for n in loans.notice_days(self._settings) for ago in range(self._days)}
+        return materialize(loans.loan_notice_rows(self._tables, sorted(offsets), self._settings))
+
+
+def send_out_notices(due: DueNotices, outputs: OutputFolder, settings: Settings) -> None:
+    """Archive earlier outputs and write those of one day. This can be repeated after a stop.
 
     A failed output does not stop the others; ``NoticesIncomplete`` names it at the end.
     """
@@ -63,16 +87,16 @@ def send_out_notices(tables: Tables, outputs: OutputFolder, settings: Settings)
     archive_notices(outputs, day)
 
     def write_pickups() -> None:
-        pickup.write_pickup_notices(outputs, pickup.pickup_rows(tables), day)
+        pickup.write_pickup_notices(outputs, due.pickups, day)
 
     def write_reminders() -> None:
-        rows = materialize(loans.loan_notice_rows(tables, loans.notice_days(settings), settings))
+        rows = due.reminders(day)
         writers = (loans.write_overdue_notices, loans.write_renewal_notices)
-        run_together(tables.spark, [partial(write, outputs, rows, settings) for write in writers])
+        run_together(outputs.spark, [partial(write, outputs, rows, settings) for write in writers])
 
     before = _offered(outputs)
     try:
-        run_together(tables.spark, [write_pickups, write_reminders])
+        run_together(outputs.spark, [write_pickups, write_reminders])
     except Exception as error:
         after = _offered(outputs)
         names = [PICKUP.stamp.name(day), *loans.overdue_names(settings), RENEWAL.stamp.name(day)]
@@ -121,7 +145,7 @@ def notice_run(
 
     The business day's outputs end up in the delivery folders and the earlier ones in the archive.
     """
-    tables, outputs = Tables.of(spark, source), OutputFolder(spark, out)
+    due, outputs = DueNotices(Tables.of(spark, source), settings, days), OutputFolder(spark, out)
     for day in settings.last_days(days):
-        send_out_notices(tables, outputs, replace(settings, as_of=day))
+        send_out_notices(due, outputs, replace(settings, as_of=day))
     return stored_notices(outputs)

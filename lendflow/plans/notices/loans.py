@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog import fields, holds, records
+from lendflow.catalog.contacts import usable_contacts
 from lendflow.catalog.records import BIB, ITEM, PATRON
 from lendflow.functions.dates import days_since, format_day, within_days
 from lendflow.functions.identifiers import record_label
@@ -175,3 +176,21 @@ def overdue_notice_gaps(
         .select(ITEM, PATRON, "days_overdue", reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
+
+
+def unreachable_patrons(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List patrons who are due a loan notice but have no usable address or telephone number.
+
+    Their notices go nowhere, so they need a letter.
+    """
+    tables = Tables.of(spark, source)
+    return (
+        _loans_overdue_by(tables, notice_days(settings), settings)
+        .groupBy(PATRON)
+        .agg(F.count("*").alias("n_loans"), F.max("days_overdue").alias("max_days_overdue"))
+        .join(records.patrons(tables), PATRON)
+        .join(usable_contacts(tables).select(PATRON).distinct(), PATRON, "left_anti")
+        .select(PATRON, "n_loans", "max_days_overdue", cents("owed_amt").alias("money_owed"))
+    )

@@ -21,13 +21,13 @@ from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Source, Tables
 
 
+def _on_pickup_shelf(tables: Tables) -> DataFrame:
+    return records.items(tables).where(F.col("item_status_code") == ON_PICKUP_SHELF)
+
+
 def pickup_rows(tables: Tables) -> DataFrame:
     """One notice per hold that names an item on the pickup shelf, primary bib and title."""
-    shelved = (
-        records.items(tables)
-        .where(F.col("item_status_code") == ON_PICKUP_SHELF)
-        .join(records.item_numbers(tables), ITEM)
-    )
+    shelved = _on_pickup_shelf(tables).join(records.item_numbers(tables), ITEM)
     patrons = records.patrons(tables).join(records.patron_numbers(tables), PATRON)
     ready = lookup(tables["hold_request"].withColumnRenamed("record_id", ITEM), shelved, ITEM)
     linked = lookup(lookup(ready, patrons, PATRON), records.primary_links(tables), ITEM)
@@ -55,3 +55,23 @@ def pickup_notices(
     rows = materialize(pickup_rows(Tables.of(spark, source)))
     write_pickup_notices(OutputFolder(spark, out), rows, settings.as_of)
     return rows
+
+
+def contested_pickup_items(spark: SparkSession, source: Source) -> DataFrame:
+    """Find items on the pickup shelf that several patrons have reserved, and who asked first.
+
+    All of those patrons get a pickup notice, but only one can take the item home.
+    """
+    tables = Tables.of(spark, source)
+    holds = tables["hold_request"].where(F.isnotnull(PATRON)).withColumnRenamed("record_id", ITEM)
+    earliest = F.min(F.struct(F.isnull("placed_gmt"), "placed_gmt", "id", PATRON))
+    return (
+        lookup(holds, _on_pickup_shelf(tables), ITEM, "left_semi")
+        .groupBy(ITEM)
+        .agg(
+            F.count_distinct(PATRON).alias("n_patrons"),
+            earliest["id"].alias("first_hold_id"),
+            earliest[PATRON].alias("first_patron_id"),
+        )
+        .where("n_patrons > 1")
+    )

@@ -16,6 +16,7 @@ from lendflow.plans.notices.confirmations import (
     compose_digests,
     confirmations_since,
 )
+from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Source, Tables
@@ -47,15 +48,14 @@ class HoldPoller:
         record = self.marks.read_record(last)
         return record["run"], record["mark_after"] and datetime.fromisoformat(record["mark_after"])
 
-    def poll(self, tables: Tables, now: datetime) -> None:
-        """Confirm the new holds that were recorded before ``now``, then move the mark."""
-        previous_run, mark = self.saved_mark()
-        run = previous_run + 1
-        arrived = tables["hold_request"].where(F.col("recorded_gmt") < F.lit(now))
-        selected = confirmations_since(tables.replace(hold_request=arrived), mark)
-        selected = self.selections.write_table(_name(run), selected.withColumn("run", F.lit(run)))
-        self.outbox.write_table(_name(run), compose_digests(selected, self.settings))
-        self._save_mark(run, latest_instant(selected, "placed_gmt") or mark)
+    def poll(self, tables: Tables, *times: datetime) -> None:
+        """Run once for each time: confirm the new holds recorded before it, then move the mark.
+
+        Runs that catch up together share one pass over the catalogue.
+        """
+        candidates = materialize(confirmations_since(tables, self.saved_mark()[1]))
+        for now in times:
+            self._run(candidates.where(F.col("recorded_gmt") < F.lit(now)))
 
     def history(self) -> DataFrame:
         """Every confirmation of a finished run, with its ``run`` and the ``mark_after`` it."""
@@ -63,6 +63,14 @@ class HoldPoller:
         marks = self.marks.read_records("run int, mark_after timestamp")
         return selected.join(marks, "run").select("run", *CONFIRMATION_COLUMNS, "mark_after")
 
+    def _run(self, arrived: DataFrame) -> None:
+        previous_run, mark = self.saved_mark()
+        run = previous_run + 1
+        selected = arrived if mark is None else arrived.where(F.col("placed_gmt") > F.lit(mark))
+        selected = self.selections.write_table(_name(run), selected.withColumn("run", F.lit(run)))
+        self.outbox.write_table(_name(run), compose_digests(selected, self.settings))
+        self._save_mark(run, latest_instant(selected, "placed_gmt") or mark)
+
     def _save_mark(self, run: int, mark: datetime | None) -> None:
         self.marks.write_record(_name(run), {"run": run, "mark_after": mark and mark.isoformat()})
 
@@ -75,11 +83,10 @@ def incremental_hold_confirmations(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
 ) -> DataFrame:
     """Poll for new holds at the close of each recent day, and return what each run confirmed."""
-    tables = Tables.of(spark, source)
     poller = HoldPoller(OutputFolder(spark, out), settings)
     poller.start_from(settings.confirm_since)
-    for day in settings.last_days(settings.confirmation_days):
-        poller.poll(tables, day_end(day))
+    closing_times = map(day_end, settings.last_days(settings.confirmation_days))
+    poller.poll(Tables.of(spark, source), *closing_times)
     return poller.history()
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,10 +54,23 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary(self, path: str) -> None:
-        """Make a folder that did not exist before and have it removed when the application ends."""
-        folder = self._path(path)
-        if self._system.exists(folder):
+    def make_folder(self, path: str) -> None:
+        """Make a new folder. An existing one is an error."""
+        if self.exists(path):
             raise FileExistsError(path)
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
+        self._system.mkdirs(self._path(path))
+
+    def make_temporary(self, path: str) -> None:
+        """Make a new folder and have it removed when the application ends."""
+        self.make_folder(path)
+        self._system.deleteOnExit(self._path(path))
+
+    @contextmanager
+    def staging(self, parent: str) -> Iterator[str]:
+        """Yield a free path in a new hidden folder, which is removed after the block."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield f"{folder}/rows"
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
@@ -23,6 +22,7 @@ from pyspark.sql.types import StructType
 from lendflow.concurrency import run_together
 from lendflow.scratch import fresh_path
 from lendflow.sinks.files import Files
+from lendflow.sources.literals import literal_table
 
 COMPLETE = "_COMPLETE"
 RETIRED = "_RETIRED"
@@ -85,19 +85,18 @@ class OutputFolder:
         ``write`` saves rows partitioned by ``OUTPUT_COLUMN`` to the path it is given. A name
         without rows is still replaced, by whatever ``write_empty`` puts there.
         """
-        staging = f"{self.root}/staging-{uuid.uuid4().hex}"
-        self.files.make_temporary(staging)
-        write(f"{staging}/rows")
 
-        def promote(name: str) -> None:
-            written = f"{staging}/rows/{OUTPUT_COLUMN}={name}"
+        def promote(name: str, staged: str) -> None:
+            written = f"{staged}/{OUTPUT_COLUMN}={name}"
             with self.publish(name) as path:
                 if self.files.exists(written):
                     self.files.move(written, path)
                 elif write_empty:
                     write_empty(path)
 
-        run_together(self.spark, [partial(promote, name) for name in names])
+        with self.files.staging(self.root) as staged:
+            write(staged)
+            run_together(self.spark, [partial(promote, name, staged) for name in names])
 
     def retire(self, name: str) -> None:
         """Withdraw an output: it is no longer listed or read, and all its data is obsolete."""
@@ -134,11 +133,9 @@ class OutputFolder:
         path = self.current(name)
         return self._read_parquet([path] if path else [], schema)
 
-    def read_tables(self, schema: StructType | str, names: set[str] | None = None) -> DataFrame:
-        """The Parquet outputs in this folder, or only the named ones, as one table."""
-        listing = self.listing()
-        paths = [path for name, path in listing.items() if names is None or name in names]
-        return self._read_parquet(paths, schema)
+    def read_tables(self, schema: StructType | str) -> DataFrame:
+        """All the Parquet outputs in this folder as one table."""
+        return self._read_parquet(list(self.listing().values()), schema)
 
     def write_record(self, name: str, record: Mapping[str, object]) -> None:
         """Publish one small JSON record, such as a status message or a ledger entry."""
@@ -156,8 +153,9 @@ class OutputFolder:
         return reader.json(list(self.listing().values()))
 
     def _read_parquet(self, paths: list[str], schema: StructType | str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _versions(self, name: str) -> list[str]:
         return sorted(self.files.find(f"{self.root}/{name}", VERSIONS), key=_version_number)

@@ -11,9 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Rows as a table inside the query plan: its size is known and it starts no Python worker."""
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

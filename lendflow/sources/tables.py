@@ -40,7 +40,9 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same bundle with some tables swapped, for example for a stream."""
-        return Tables(self.spark, self.folder, **{**self._given, **frames})
+        swapped = Tables(self.spark, self.folder, **{**self._given, **frames})
+        swapped._opened = {**self._opened, **frames}
+        return swapped
 
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaMismatch`` unless the named tables are stored as declared."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendflow.catalog import fields, holds
+from lendflow.catalog.contacts import raw_emails
 from lendflow.catalog.records import PATRON
 from lendflow.concurrency import run_together
 from lendflow.operators.joins import lookup
@@ -47,7 +48,7 @@ class NewHolds(StreamJob):
         return self._log("confirmations", f"{CONFIRMATION_SCHEMA}, is_new boolean, is_open boolean")
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
-        targets, emails = self._lookups(tables, _titled_targets, confirmations.patron_emails)
+        targets, emails = self._lookups(tables, _titled_targets, raw_emails)
         on_time = is_on_time("placed_gmt", self.settings)
 
         def confirm(batch: DataFrame, batch_id: int) -> None:

@@ -34,9 +34,8 @@ MATCH_SCHEMA = (
 class HoldLimitAlerts(StreamJob):
     """Raises one alert per patron, in the batch that brings them to the hold limit.
 
-    The state is a log of tallies that stops growing for a patron once they reach the limit. A
-    batch is cut down to each patron's first holds before the shuffle, so a flood of holds from
-    one patron does not pile up in one task.
+    The state is one tally per patron. A batch is cut down to each patron's first holds before the
+    shuffle, so a flood of holds from one patron does not pile up in one task.
     """
 
     name = "hold_limit_alerts"
@@ -44,44 +43,44 @@ class HoldLimitAlerts(StreamJob):
 
     @property
     def _tallies(self) -> BatchLog:
-        return self._log(
-            "tallies",
-            f"{PATRON} bigint, n_holds int, hold_id bigint, reached_gmt timestamp, "
-            "first_gmt timestamp",
-        )
+        return self._state("tallies", f"{PATRON} bigint, n_holds int, first_gmt timestamp")
+
+    @property
+    def _alerts(self) -> BatchLog:
+        schema = f"{PATRON} bigint, hold_id bigint, reached_gmt timestamp, first_gmt timestamp"
+        return self._log("alerts", schema)
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
         limit = self.settings.hold_limit
         watched = records.individual_patrons(tables, self.settings)
-        running_count = F.col("position") + F.coalesce("n_before", F.lit(0))
+        in_order = F.sort_array(F.collect_list(F.struct("recorded_gmt", "hold_id")))
 
         def tally(batch: DataFrame, batch_id: int) -> None:
-            so_far = (
-                self._tallies.read(before=batch_id)
-                .groupBy(PATRON)
-                .agg(F.max("n_holds").alias("n_before"), F.min("first_gmt").alias("first_before"))
-            )
             tallies = (
                 top_k(batch, [PATRON], ["recorded_gmt", "hold_id"], limit)
-                .join(watched, PATRON, "left_semi")
-                .join(so_far, PATRON, "left")
-                .where(running_count <= limit)
                 .groupBy(PATRON)
-                .agg(
-                    F.max(running_count).alias("n_holds"),
-                    F.max_by("hold_id", "position").alias("hold_id"),
-                    F.max("recorded_gmt").alias("reached_gmt"),
-                    F.min(F.least("recorded_gmt", "first_before")).alias("first_gmt"),
+                .agg(in_order.alias("arrived"), F.max("position").alias("n_arrived"))
+                .join(watched, PATRON, "left_semi")
+                .join(self._tallies.read_previous(batch_id), PATRON, "full")
+                .fillna(0, ["n_holds", "n_arrived"])
+                .selectExpr(
+                    PATRON,
+                    f"least(n_holds + n_arrived, {limit}) AS n_holds",
+                    "least(first_gmt, arrived[0].recorded_gmt) AS first_gmt",
+                    f"get(arrived, {limit} - n_holds - 1) AS decisive",
                 )
             )
-            self._tallies.write(tallies, batch_id)
+            reached = self._tallies.write(tallies, batch_id).where("decisive IS NOT NULL")
+            alerts = reached.selectExpr(
+                PATRON, "decisive.hold_id", "decisive.recorded_gmt AS reached_gmt", "first_gmt"
+            )
+            self._alerts.write(alerts, batch_id)
 
         arriving = local_holds(tables).select(PATRON, "hold_id", "recorded_gmt")
         return [self._for_each_batch(arriving, tally)]
 
     def result(self) -> DataFrame:
-        alerts = self._tallies.read().where(F.col("n_holds") == self.settings.hold_limit)
-        return alerts.select(PATRON, "hold_id", "reached_gmt", "first_gmt")
+        return self._alerts.read().drop("batch_id")
 
 
 class TrendingTitles(StreamJob):
@@ -96,7 +95,7 @@ class TrendingTitles(StreamJob):
 
     @property
     def _daily(self) -> BatchLog:
-        return self._log("daily", f"day date, {BIB} bigint, n_holds bigint, is_open boolean")
+        return self._state("daily", f"day date, {BIB} bigint, n_holds bigint, is_open boolean")
 
     @property
     def _rankings(self) -> BatchLog:
@@ -143,7 +142,7 @@ class SatisfiedHolds(StreamJob):
 
     @property
     def _events(self) -> BatchLog:
-        return self._log("events", f"{MATCH_SCHEMA}, is_open boolean")
+        return self._state("events", f"{MATCH_SCHEMA}, is_open boolean")
 
     @property
     def _matches(self) -> BatchLog:

@@ -45,6 +45,9 @@ class StreamJob(ABC):
     def _log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.outputs.folder(name), schema)
 
+    def _state(self, name: str, schema: str) -> BatchState:
+        return BatchState(self.outputs.folder(name), schema)
+
     def _lookups(self, tables: Tables, *builders: Callable[[Tables], DataFrame]) -> list[DataFrame]:
         """The job's lookup tables, built from the static tables once and not in every batch.
 
@@ -87,10 +90,9 @@ class BatchLog:
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         return self.folder.write_table(_part_name(batch_id), numbered)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those ``before`` the one that is being processed."""
-        parts = [p for p in self.folder.listing() if before is None or p < _part_name(before)]
-        return self.folder.read_tables(self.schema, set(parts))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.folder.read_tables(self.schema)
 
     def read_previous(self, batch_id: int) -> DataFrame:
         """The rows of the batch just before ``batch_id``; none for the first."""
@@ -98,12 +100,22 @@ class BatchLog:
 
     def read_last(self) -> DataFrame:
         """The rows of the latest stored batch."""
-        return self.folder.read_tables(self.schema, set(list(self.folder.listing())[-1:]))
+        latest = max(self.folder.listing(), default=_part_name(0))
+        return self.folder.read_table(latest, self.schema)
 
     def read_current(self, keys: Sequence[str]) -> DataFrame:
         """For a log of updates: the row of each key from the latest batch that changed it."""
         return first_per_key(self.read(), keys, [F.desc("batch_id")]).drop("batch_id")
 
 
+class BatchState(BatchLog):
+    """A log of which only the latest part matters, and the one before in case of a replay."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id >= 2:
+            self.folder.retire(_part_name(batch_id - 2))
+        return super().write(rows, batch_id)
+
+
 def _part_name(batch_id: int) -> str:
     return f"batch{batch_id:012d}"

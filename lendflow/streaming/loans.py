@@ -59,7 +59,7 @@ class LocationUtilization(StreamJob):
             self.outputs.write_table("utilization", with_pct_out(every_location))
 
         if self.outputs.current("utilization") is None:
-            publish(literal_table(tables.spark, [], totals.schema.toDDL()))
+            publish(literal_table(tables.spark, [], totals.schema))
         return [self._for_each_batch(totals, publish, "complete")]
 
     def result(self) -> DataFrame:

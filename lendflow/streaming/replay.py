@@ -46,7 +46,7 @@ class Loads:
             passed = ((F.expr(ARRIVAL_ORDER[name]) > at).cast("int") for at in cuts or [])
             numbered = tables[name].withColumn("load", sum(passed, F.lit(0)))
             numbered.write.parquet(f"{self._root}/pending/{name}", partitionBy="load")
-            self._files.make_temporary(f"{self._root}/inbox/{name}")
+            self._files.make_folder(f"{self._root}/inbox/{name}")
 
         run_together(spark, [partial(cut, name) for name in names])
         streams = {name: read_inbox(spark, f"{self._root}/inbox", name) for name in names}

@@ -25,7 +25,7 @@ class NewestTitles(StreamJob):
 
     @property
     def _lists(self) -> BatchLog:
-        return self._log(
+        return self._state(
             "lists",
             f"category string, position int, {BIB} bigint, title string, "
             "cataloging_date_gmt timestamp",

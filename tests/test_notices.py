@@ -10,7 +10,7 @@ import pytest
 
 from lendflow.plans.notices import loans, pickup
 from lendflow.plans.notices.confirmations import hold_confirmation_digests
-from lendflow.plans.notices.daily_run import NoticesIncomplete, send_out_notices, stored_notices
+from lendflow.plans.notices.daily_run import NoticesIncomplete, notice_run, stored_notices
 from lendflow.plans.notices.polling import HoldPoller
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.tables import Tables
@@ -62,7 +62,7 @@ def test_each_week_is_sorted_by_patron_across_its_files(spark, sample, outputs,
 def test_old_notices_are_archived_and_then_retired(spark, lending, outputs):
     for name in ("holds053014", "holds053114"):
         outputs.folder("Holds").write_record(name, {})
-    send_out_notices(Tables(spark, lending.save()), outputs, DEFAULTS)
+    notice_run(spark, lending.save(), out=outputs.root, days=1)
     assert list(outputs.folder("archive").listing()) == ["holds053114"]
     assert list(outputs.folder("Holds").listing()) == ["holds063014"]
 
@@ -73,11 +73,11 @@ def test_a_failed_output_is_reported_and_stops_no_other(spark, lending, outputs,
         failing = spark.range(1).selectExpr("string(raise_error('made-up failure')) AS title")
         patch.setattr(pickup, "pickup_rows", lambda _tables: failing)
         with pytest.raises(NoticesIncomplete) as raised:
-            send_out_notices(tables, outputs, DEFAULTS)
+            notice_run(spark, tables, out=outputs.root, days=1)
     assert raised.value.failed == ["holds063014"]
     assert stored_notices(outputs).count() == 8
 
-    send_out_notices(tables, outputs, DEFAULTS)
+    notice_run(spark, tables, out=outputs.root, days=1)
     stored = rows(stored_notices(outputs))
     assert len(stored) == 9
     assert [row for row in stored if row[3]] == [(date(2014, 6, 30), "overdue063014_1", "Overdue", 1, 1)]
