@@ -35,7 +35,8 @@ TEXTS = [
     "one two three four five",
     "one two three four five six",
 ]
-SUMMARIES = [*TEXTS[:12], "x" * 497 + " y", "x" * 498 + " y", "\N{OWL}" * 600, "word " * 150 + "end"]
+LONG_TEXTS = ["x" * 497 + " y", "x" * 498 + " y", "\N{OWL}" * 600, "word " * 150 + "end"]
+SUMMARIES = TEXTS[:12] + LONG_TEXTS
 IDENTIFIERS = [
     "",
     "9780306406157",
@@ -120,7 +121,8 @@ def _add_records(library, dice):
 def _add_fields(library, dice):
     years = ["c2013.", "[2014]", "2012", "12014", ""]
     coded = {"245$a": TEXTS, "092$a": CALLS, "260$c": years, "264$c": years, "520$a": SUMMARIES}
-    rare = {"020$q": IDENTIFIERS, "022$y": ["1"], "010$a": ["n1", " n1 ", "n2", " "], "260$a": years}
+    lccns = ["n1", " n1 ", "n2", " "]
+    rare = {"020$q": IDENTIFIERS, "022$y": ["1"], "010$a": lccns, "260$a": years}
     for bib in BIBS:
         for name, pool in {**coded, "024$a": IDENTIFIERS, "650$a": TEXTS}.items():
             library.subfield(bib, name, *dice.some(pool))
@@ -132,8 +134,8 @@ def _add_fields(library, dice):
             for content in dice.some(whole if marc_tag else TEXTS, (0, 0, 1, 2)):
                 library.add("varfield", bib, dice.maybe("ttb"), marc_tag, content)
     for item in ITEMS:
-        barcodes = [f"3 {item:08d}", f"3{item:08d}", f"3{item - 1:08d} ", "\N{OWL}" * 9, " " * 10, ""]
-        for barcode in dice.some(barcodes):
+        barcodes = [f"3 {item:08d}", f"3{item:08d}", f"3{item - 1:08d} "]
+        for barcode in dice.some([*barcodes, "\N{OWL}" * 9, " " * 10, ""]):
             library.add("varfield", item, "b", None, barcode)
     for patron in PATRONS:
         for code, pool in (("z", EMAILS), ("t", TELEPHONES)):
@@ -181,4 +183,4 @@ def _add_rules(library):
     library.rule("half open", call_test="outside", call_high="791.4573", list_kind="other")
     library.rule("no bound", call_test="prefix")
     library.rule("unknown test", call_test="between", **calls)
-    library.rule("no feed", feed_days=None, exempt_like="%")
+    library.rule("no feed", feed_days=None, exempt_like="m%")

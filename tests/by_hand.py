@@ -41,7 +41,8 @@ def expected_summaries(folder):
 def expected_rss_entries(folder):
     """The entries of all feeds, in order of category and position."""
     database, summaries = connect(folder), expected_summaries(folder)
-    covers = {tuple(row[:3]): row[3] for row in database.sql(definition("usable_covers")).fetchall()}
+    usable = database.sql(definition("usable_covers")).fetchall()
+    covers = {tuple(row[:3]): row[3] for row in usable}
     feed = database.sql(expand("SELECT * EXCLUDE (cataloging_date_gmt) FROM {{new_title_feed}}"))
     entries = []
     for category, position, number, title, author, isbn, upc, summary in feed.fetchall():

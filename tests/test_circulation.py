@@ -36,7 +36,8 @@ def test_utilization_snapshot_is_sorted_and_replaced(spark, library, outputs):
 
 
 def test_hold_limit_log_keeps_one_entry_per_day(spark, library, outputs):
-    for patron, ptype, local, ill in [(1, 1, 14, 1), (2, 1, 15, 0), (3, 15, 15, 0), (4, None, 15, 0)]:
+    patrons = [(1, 1, 14, 1), (2, 1, 15, 0), (3, 15, 15, 0), (4, None, 15, 0)]
+    for patron, ptype, local, ill in patrons:
         library.patron(patron, ptype=ptype)
         for n in range(local + ill):
             library.hold(patron, 9, placed=at(-3 - n), ill=n >= local)
@@ -44,12 +45,14 @@ def test_hold_limit_log_keeps_one_entry_per_day(spark, library, outputs):
     for day in (29, 30, 30):
         hold_limit_patrons(spark, source, replace(DEFAULTS, as_of=date(2014, 6, day)), outputs.root)
     logged = outputs.folder("hold_limit_patrons").listing().values()
-    assert ["".join(stored_text(path)) for path in logged] == ["2014-06-29,2,2\n", "2014-06-30,2,3\n"]
+    entries = ["".join(stored_text(path)) for path in logged]
+    assert entries == ["2014-06-29,2,2\n", "2014-06-30,2,3\n"]
 
 
 def test_summary_is_logged_when_nobody_is_at_the_limit(spark, empty, outputs):
     hold_limit_summary(spark, empty, out=outputs.root)
-    assert stored_text(outputs.folder("hold_limit_summary").current("2014-06-30")) == ["2014-06-30,0,\n"]
+    logged = outputs.folder("hold_limit_summary").current("2014-06-30")
+    assert stored_text(logged) == ["2014-06-30,0,\n"]
 
 
 def test_forecast_equals_handing_out_copies_one_by_one(spark, library):
@@ -112,7 +115,8 @@ def test_rolling_patron_estimates(spark, data, outputs):
         GROUP BY as_of ORDER BY as_of
     """)
     expected = [(*row[:2], *map(close_count, row[2:])) for row in exact.fetchall()]
-    estimates.store_daily_sketches(Tables(spark, data), outputs, date(2014, 1, 1), date(2014, 6, 28))
+    tables = Tables(spark, data)
+    estimates.store_daily_sketches(tables, outputs, date(2014, 1, 1), date(2014, 6, 28))
     assert rows(estimates.approx_rolling_hold_patrons(spark, data, out=outputs.root)) == expected
 
 
@@ -137,7 +141,8 @@ def test_frequent_subjects_are_found_among_more_subjects_than_counters(spark):
                       WHEN id % 300 = 5 THEN 'Below' ELSE string(id) END"""
     subfields = spark.range(n).selectExpr("'650' marc_tag", "'a' tag", f"{subject} AS content")
     blanks = spark.sql("VALUES ('650', 'a', ' . '), ('650', 'a', NULL)")
-    found = estimates.approx_frequent_subjects(spark, Tables(spark, subfield=subfields.union(blanks)))
+    tables = Tables(spark, subfield=subfields.union(blanks))
+    found = estimates.approx_frequent_subjects(spark, tables)
     assert rows(found) == [
         ("At the line", pytest.approx(n / 200, abs=n / 1000), n),
         ("Hot", pytest.approx(n / 3, abs=n / 1000), n),

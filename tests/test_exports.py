@@ -44,7 +44,8 @@ def test_backfill_rewrites_only_days_with_late_loans(spark, stocked, outputs):
     stocked.loan(5, 1, out=at(microseconds=-1), recorded=at())
     three_days = Settings(history_days=3)
     report = checkouts.checkout_export_backfill(spark, stocked.save(), three_days, outputs.root)
-    assert [row[1:] for row in rows(report)] == [(1, 0, False, 1), (1, 1, True, 2), (0, 0, False, 0)]
+    counts = [row[1:] for row in rows(report)]
+    assert counts == [(1, 0, False, 1), (1, 1, True, 2), (0, 0, False, 0)]
     versions = [Path(path).name for path in outputs.folder(checkouts.FOLDER).listing().values()]
     assert versions == ["v000001", "v000002", "v000001"]
 
@@ -68,7 +69,8 @@ def test_reload_quarantines_unreadable_records(spark, outputs):
     # All but the first of these made-up records are deliberately corrupted.
     records = ["p1a,,,,,i2a,,,,,", "p1a,too,few", "p1a,,,,,i2a,,,,,,extra", "oops,,,,,i2a,,,,,"]
     records += ["p1a,,,,,i2a,,,b?a,,", "p1a,,,,desk,i2a,,,,,"]
-    history = checkouts.reload_exports(archive_of(outputs, CHECKOUT_HEADER + "\n".join(records)), outputs)
+    archive = archive_of(outputs, CHECKOUT_HEADER + "\n".join(records))
+    history = checkouts.reload_exports(archive, outputs)
     assert rows(history, "patron_num", "item_num", "bib_num") == [(1, 2, None)]
     rejects = outputs.folder("checkout_quarantine").read_tables("reason string, file_name string")
     assert [(reason, Path(name).name) for reason, name in rows(rejects)] == [
@@ -126,6 +128,7 @@ def test_changes_between_two_collection_exports(spark, library, outputs):
     library.item(3, 1, barcode="new-0000000")
     library.item(4, 1, barcode="new-0000000")
     collection.collection_export(spark, library.save(), Settings(as_of=later), outputs.root)
-    changes = rows(collection.export_changes(exports, earlier, later), "barcode", "change", "n_rows")
-    assert changes == [("gone-000000", "removed", 1), ("new-0000000", "added", 2)]
+    changes = collection.export_changes(exports, earlier, later)
+    expected = [("gone-000000", "removed", 1), ("new-0000000", "added", 2)]
+    assert rows(changes, "barcode", "change", "n_rows") == expected
     assert stored_text(exports.current("changes_20140602"))[0].startswith("itemid\t")

@@ -28,7 +28,8 @@ def test_call_number_ranges_compare_as_text(spark, library):
         library.subfield(bib, "092$a", call)
     library.rule("series", call_test="inside", call_low="791.4572", call_high="791.4573")
     library.rule("other", call_test="outside", call_low="791.4571", call_high="791.4573")
-    assert rows(classify_titles(spark, library.save())) == [("other", 0), ("other", 4), ("series", 2)]
+    found = rows(classify_titles(spark, library.save()))
+    assert found == [("other", 0), ("other", 4), ("series", 2)]
 
 
 def test_more_tests_than_fit_in_one_word_of_bits(spark, library):
@@ -73,7 +74,8 @@ def test_rss_entries_equal_ones_built_by_hand(spark, data):
 
 
 def feed_labels(data):
-    rules = connect(data).sql("SELECT category, feed_label FROM category_rule WHERE feed_days NOTNULL")
+    sql = "SELECT category, feed_label FROM category_rule WHERE feed_days NOTNULL"
+    rules = connect(data).sql(sql)
     return dict(rules.fetchall())
 
 

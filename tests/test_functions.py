@@ -68,8 +68,8 @@ def test_shortening(check):
 
 
 def test_identifier_tokens(check):
-    cases = {"123X (pbk.)": "123X", "(pbk.)": "", "978-1": "978", "12x": "12", "\n1": "", None: None}
-    check(identifiers.search_token, cases)
+    cases = {"123X (pbk.)": "123X", "(pbk.)": "", "978-1": "978", "12x": "12", "\n1": ""}
+    check(identifiers.search_token, {**cases, None: None})
     cases = {"ISBN 0-8044-2957-x (v.1)": "080442957X", "none": None}
     check(identifiers.cleaned_identifier, cases)
 
@@ -140,4 +140,5 @@ def test_escaped_text_survives_parsing(check):
 
     tricky = " <&amp;> ]]> \r\n\t\N{OWL} "
     check(through_xml, {tricky: tricky, f"a\x00\x0b{chr(0xFFFF)}b": "ab", None: ""})
-    check(lambda value: markup.xml_element("a", value), {tricky: f"<a>{markup.escape_xml(tricky)}</a>"})
+    element = f"<a>{markup.escape_xml(tricky)}</a>"
+    check(lambda value: markup.xml_element("a", value), {tricky: element})

@@ -65,7 +65,8 @@ def test_item_master_follows_inserts_updates_and_deletes(spark, library, outputs
         assert rows(master, "id", "location_code", "last_action") == expected
 
     stale = item_changes(Tables(spark, outdated), None).where("id = 2")
-    assert rows(merge_item_changes(outputs, stale), "id", "location_code", "last_action") == expected
+    master = merge_item_changes(outputs, stale)
+    assert rows(master, "id", "location_code", "last_action") == expected
 
 
 def test_audit_stores_the_missing_ids(spark, library, outputs):
@@ -93,16 +94,17 @@ def database(spark, holds, tmp_path):
     system = spark.sparkContext._jvm.java.lang.System
     system.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    stored = holds.withColumns({name: F.unix_micros(name) for name in ("placed_gmt", "recorded_gmt")})
-    stored.toDF(*map(str.upper, stored.columns)).write.jdbc(url, "reservations")
+    instants = ("placed_gmt", "recorded_gmt")
+    stored = holds.withColumns({name: F.unix_micros(name) for name in instants})
+    stored.toDF(*map(str.upper, stored.columns)).write.jdbc(url, "holds")
     return Database(url)
 
 
 def test_extract_is_exact_for_any_number_of_slices(spark, holds, database, outputs):
-    extent = database.extent(spark, "reservations", "id")
-    assert database.read_slices(spark, "reservations", "id", extent, 7).rdd.getNumPartitions() == 7
+    extent = database.extent(spark, "holds", "id")
+    assert database.read_slices(spark, "holds", "id", extent, 7).rdd.getNumPartitions() == 7
     for slices in (1, 7):
-        extract = extract_table(database, outputs, "hold_request", DAY, "reservations", "id", slices)
+        extract = extract_table(database, outputs, "hold_request", DAY, "holds", "id", slices)
         assert extract.schema == holds.schema
         assert rows(extract) == rows(holds)
 
@@ -110,7 +112,7 @@ def test_extract_is_exact_for_any_number_of_slices(spark, holds, database, outpu
 def test_an_extract_with_the_wrong_row_count_is_not_published(database, outputs, monkeypatch):
     monkeypatch.setattr(Database, "extent", lambda *_: Extent(23, 0, 100))
     with pytest.raises(IncompleteExtract, match="23 rows, but 22"):
-        extract_table(database, outputs, "hold_request", DAY, "reservations")
+        extract_table(database, outputs, "hold_request", DAY, "holds")
     assert outputs.folder("extracts/hold_request").listing() == {}
 
 

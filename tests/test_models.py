@@ -64,7 +64,8 @@ def test_call_class_is_always_one_seen_in_training(spark, library):
     titles = {1: "stars", 2: "soups", 3: "soups", 4: "Stars!", 5: "stars", 6: None}
     for bib, title in titles.items():
         library.bib(bib, title)
-    for bib, calls in {1: ["999", "520.1"], 2: ["641"], 3: ["641"], 4: ["12 A"], 5: ["100"]}.items():
+    call_numbers = {1: ["999", "520.1"], 2: ["641"], 3: ["641"], 4: ["12 A"], 5: ["100"]}
+    for bib, calls in call_numbers.items():
         library.subfield(bib, "092$a", *calls)
     assert rows(call_class_model(spark, library.save())) == [
         (1, False, 5, 5),
@@ -83,7 +84,8 @@ def test_hold_demand_beats_a_constant_without_seeing_held_out_counts(spark, samp
     assert error <= 0.85 * np.linalg.norm(actual[test] - actual[~test].mean())
 
     tables = Tables(spark, sample)
-    others = tables["hold_request"].where(~F.col("record_id").isin(scored.bib_record_id[test].tolist()))
+    held_out = scored.bib_record_id[test].tolist()
+    others = tables["hold_request"].where(~F.col("record_id").isin(held_out))
     rescored = hold_demand_model(spark, tables.replace(hold_request=others))
     predictions = dict(zip(scored.bib_record_id, scored.predicted_holds, strict=True))
     assert dict(rows(rescored, "bib_record_id", "predicted_holds")) == pytest.approx(predictions)

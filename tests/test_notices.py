@@ -80,7 +80,8 @@ def test_a_failed_output_is_reported_and_stops_no_other(spark, lending, outputs,
     notice_run(spark, tables, out=outputs.root, days=1)
     stored = rows(stored_notices(outputs))
     assert len(stored) == 9
-    assert [row for row in stored if row[3]] == [(date(2014, 6, 30), "overdue063014_1", "Overdue", 1, 1)]
+    filled = [row for row in stored if row[3]]
+    assert filled == [(date(2014, 6, 30), "overdue063014_1", "Overdue", 1, 1)]
 
 
 def test_patrons_who_share_an_address_share_a_message(spark, lending, outputs):

@@ -131,6 +131,7 @@ def test_pagerank_equals_a_direct_calculation(spark):
         for node, via in edges:
             scores[node] += 0.85 * held[via] / via_degree[via]
 
-    found = bipartite_pagerank(literal_table(spark, edges, "a bigint, b bigint"), "a", "b").collect()
+    table = literal_table(spark, edges, "a bigint, b bigint")
+    found = bipartite_pagerank(table, "a", "b").collect()
     assert {row.a: row.degree for row in found} == node_degree
     assert {row.a: row.score for row in found} == pytest.approx(scores, rel=1e-12)

@@ -47,7 +47,8 @@ def test_each_title_gets_its_first_available_summary(spark, data):
     """
     fetched, expected = expected_summaries(data), []
     for bib, isbn, upc, own in connect(data).sql(expand(sql)).fetchall():
-        texts = {"catalog": own, "isbn": fetched.get(("isbn", isbn)), "upc": fetched.get(("upc", upc))}
+        by_isbn = fetched.get(("isbn", isbn))
+        texts = {"catalog": own, "isbn": by_isbn, "upc": fetched.get(("upc", upc))}
         source, text = next((pair for pair in texts.items() if pair[1]), (None, None))
         was_cut = len(text or "") > 498
         expected.append((bib, source, text[:498].rsplit(" ", 1)[0] if was_cut else text, was_cut))

@@ -81,7 +81,7 @@ def test_delimited_text_survives_both_spark_and_a_standard_reader(spark, outputs
     ("layout", "header", "line"),
     [(QUOTED_CSV, '"a","b","c"\n', '"1","",""\n'), (PIPE_SEPARATED, "a|b|c\n", "1||\n")],
 )
-def test_nulls_print_as_empty_and_an_empty_output_has_a_header(spark, outputs, layout, header, line):
+def test_nulls_print_as_empty_and_empty_outputs_have_headers(spark, outputs, layout, header, line):
     table = literal_table(spark, [(1, None, "")], "a int, b string, c string")
     layout.write_each(outputs, ["full", "void"], table, F.lit("full"), table.columns)
     assert stored_text(outputs.current("full")) == [header + line]
@@ -97,7 +97,8 @@ def test_documents_keep_their_order_under_any_category_name(spark, tmp_path):
     write_documents(lines, str(tmp_path), names, "txt", [F.desc("id")], envelopes)
     for index, name in enumerate(names):
         body = [str(n) for n in reversed(range(600)) if n % 5 == index]
-        assert (tmp_path / document_name(name, "txt")).read_text().split() == ["head", *body, "tail"]
+        text = (tmp_path / document_name(name, "txt")).read_text()
+        assert text.split() == ["head", *body, "tail"]
     assert {row.category for row in read_documents(spark, str(tmp_path)).collect()} == set(names)
 
 
