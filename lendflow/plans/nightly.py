@@ -20,7 +20,7 @@ from lendflow.plans.notices.loans import overdue_notices, renewal_notices
 from lendflow.plans.notices.pickup import pickup_notices
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
-from lendflow.sources.tables import Source, Tables
+from lendflow.sources.tables import SharedTables, Source, Tables
 
 DAILY_JOBS = {
     job.__name__: job
@@ -64,6 +64,7 @@ def run_attempt(
     if unknown:
         raise ValueError(f"not daily jobs: {', '.join(unknown)}")
     tables.check()
+    shared = SharedTables(tables)
 
     ledger = outputs.folder(f"ledger/{settings.as_of}/jobs")
     attempts = outputs.folder(f"ledger/{settings.as_of}/attempts")
@@ -74,7 +75,7 @@ def run_attempt(
         return [name for name in DAILY_JOBS if name in jobs and name not in done]
 
     def run(name: str) -> None:
-        n_rows = DAILY_JOBS[name](tables.spark, tables, settings, outputs.root).count()
+        n_rows = DAILY_JOBS[name](tables.spark, shared, settings, outputs.root).count()
         entry = {"job": name, "as_of": settings.as_of, "attempt": attempt, "n_rows": n_rows}
         ledger.write_record(name, entry)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,13 @@ def loan_notice_rows(tables: Tables, days: Sequence[int], settings: Settings) ->
     )
 
 
+def _notices_for(tables: Tables, days: Sequence[int], settings: Settings) -> DataFrame:
+    """Some of the day's notices, stored. Unless they are shared, the filter precedes the joins."""
+    every_notice = partial(loan_notice_rows, tables, notice_days(settings), settings)
+    notices = tables.derived("loan_notices", every_notice)
+    return materialize(notices.where(F.col("days_overdue").isin(*days)))
+
+
 def _week() -> Column:
     return F.expr("CAST(days_overdue DIV 7 AS int)")
 
@@ -136,7 +144,7 @@ def overdue_notices(
     Each carries the patron's fines and the holds waiting on the item. Every week gets its own
     pipe-separated output, in text order of the patron's label.
     """
-    rows = materialize(loan_notice_rows(Tables.of(spark, source), overdue_days(settings), settings))
+    rows = _notices_for(Tables.of(spark, source), overdue_days(settings), settings)
     write_overdue_notices(OutputFolder(spark, out), rows, settings)
     return rows.select(*LOAN_COLUMNS, _week().alias("week"))
 
@@ -145,8 +153,7 @@ def renewal_notices(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
 ) -> DataFrame:
     """Produce courtesy notices for loans that are due in two days, laid out like overdue ones."""
-    days = [-settings.renewal_days_ahead]
-    rows = materialize(loan_notice_rows(Tables.of(spark, source), days, settings))
+    rows = _notices_for(Tables.of(spark, source), [-settings.renewal_days_ahead], settings)
     write_renewal_notices(OutputFolder(spark, out), rows, settings)
     return rows.select(*LOAN_COLUMNS)
 

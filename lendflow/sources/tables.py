@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.concurrency import run_together
+from lendflow.scratch import materialize
 from lendflow.sources.schemas import SCHEMAS, check_schema
 
 
@@ -44,6 +46,10 @@ class Tables:
         swapped._opened = {**self._opened, **frames}
         return swapped
 
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """An intermediate result that several jobs start from. ``SharedTables`` builds it once."""
+        return build()
+
     def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise ``SchemaMismatch`` unless the named tables are stored as declared."""
         run_together(self.spark, [partial(self._check_one, name) for name in names])
@@ -59,4 +65,19 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
+class SharedTables(Tables):
+    """Tables for jobs that run together under the same settings, and share what they derive."""
+
+    def __init__(self, tables: Tables):
+        super().__init__(tables.spark, tables.folder, **tables._given)
+        self._derived: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
+
+    def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._derived:
+                self._derived[name] = materialize(build())
+            return self._derived[name]
+
+
 Source = str | os.PathLike | Tables
