@@ -17,6 +17,7 @@ from lendflow.operators.ranking import top_k
 from lendflow.scratch import materialize
 
 SMALL_BASKET = 256
+COHORTS_PER_TILE = 256
 
 
 def top_partners(
@@ -65,6 +66,21 @@ def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
     )
 
 
+def _cohort_overlaps(baskets: DataFrame) -> DataFrame:
+    """How many large baskets two cohorts share. A basket with many cohorts is cut into tiles."""
+    n_tiles = F.ceil(F.count("*") / COHORTS_PER_TILE).alias("n_tiles")
+    tiled = lookup(baskets, baskets.groupBy("basket").agg(n_tiles), "basket")
+    in_one_tile = tiled.selectExpr("basket", "cohort", "pmod(xxhash64(cohort), n_tiles) AS tile")
+    in_every_tile = tiled.selectExpr(
+        "basket", "cohort AS partner_cohort", "explode(sequence(0, n_tiles - 1)) AS tile"
+    )
+    return (
+        in_one_tile.join(in_every_tile, ["basket", "tile"])
+        .groupBy("cohort", "partner_cohort")
+        .agg(F.count("*").alias("in_large"))
+    )
+
+
 def _add_large_baskets(pairs: DataFrame, contents: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Complete the counts of ``pairs``, and add those that could rank on large baskets alone."""
     # A 128-bit digest stands for the set of baskets, which may be too large to gather.
@@ -73,11 +89,7 @@ def _add_large_baskets(pairs: DataFrame, contents: DataFrame, k: int, min_shared
     # One more than k, as an item finds itself among the leaders of its own cohort.
     leaders = top_k(cohorts, ["cohort"], ["item"], k + 1)
     baskets = lookup(contents, leaders.where("position = 1"), "item").select("basket", "cohort")
-    overlaps = materialize(
-        lookup(baskets, baskets.toDF("basket", "partner_cohort"), "basket")
-        .groupBy("cohort", "partner_cohort")
-        .agg(F.count("*").alias("in_large"))
-    )
+    overlaps = materialize(_cohort_overlaps(materialize(baskets)))
 
     contenders = lookup(
         overlaps.where(F.col("in_large") >= min_shared).withColumnRenamed("in_large", "shared"),

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 _KEY_HASH = "_key_hash"
 
@@ -19,11 +20,15 @@ def lookup(
     execution splits an oversized partition of ``facts`` over many tasks, but only in a join that
     reads two shuffles of its own and whose partitioning no later step relies on. A plain join
     next to an aggregate or another join on the same key has neither property, and a hot key then
-    lands in one task. Joining on the key's hash as well gives every lookup both properties.
+    lands in one task. Joining on a value derived from the key gives every lookup both properties.
 
     Where both sides are unique on the key, a plain join is cheaper: it can reuse a shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if len(keys) == 1 and facts.schema[keys[0]].dataType == LongType():
+        # An id's complement is still a single number, which Spark sorts and hashes fastest.
+        flip = {keys[0]: F.bitwise_not(keys[0])}
+        return facts.withColumns(flip).join(details.withColumns(flip), keys, how).withColumns(flip)
     key_hash = F.hash(*keys)
     left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (facts, details))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog.holds import local_holds
 from lendflow.functions.dates import SECONDS_PER_HOUR, day_end, latest_instant, period_index
 from lendflow.operators.joins import lookup
+from lendflow.operators.running import with_max_before
 from lendflow.plans.notices.confirmations import (
     CONFIRMATION_COLUMNS,
     CONFIRMATION_SCHEMA,
@@ -100,13 +101,8 @@ def missed_hold_confirmations(spark: SparkSession, source: Source) -> DataFrame:
         .where("placed_gmt IS NOT NULL")
         .withColumn("hour", period_index("recorded_gmt", SECONDS_PER_HOUR))
     )
-    # The window runs over one row per hour: 8,760 rows a year, however many holds there are.
-    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        holds.groupBy("hour")
-        .agg(F.max("placed_gmt").alias("newest"))
-        .select("hour", F.max("newest").over(earlier_hours).alias("mark_gmt"))
-    )
+    hourly = materialize(holds.groupBy("hour").agg(F.max("placed_gmt").alias("newest")))
+    marks = with_max_before(hourly, "hour", "newest", "mark_gmt")
     return (
         lookup(holds, marks, "hour")
         .where("placed_gmt <= mark_gmt")

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendflow.operators import ranges
+from lendflow.operators import cooccurrence, ranges
 from lendflow.operators.centrality import bipartite_pagerank
 from lendflow.operators.components import connected_components
 from lendflow.operators.cooccurrence import top_partners
 from lendflow.operators.multisets import count_differences
 from lendflow.operators.ranking import pair_in_order, with_position
+from lendflow.operators.running import with_max_before
 from lendflow.operators.similarity import similar_pairs
 from lendflow.sources.literals import literal_table
 from tests.comparing import rows
@@ -58,6 +59,17 @@ def test_ranges_are_complete_across_blocks(spark, monkeypatch):
     assert rows(expanded, "a", "n") == sorted(expected)
 
 
+def test_running_maximum_carries_across_blocks_and_gaps(spark):
+    dice = random.Random(0)
+    values = {period: dice.randrange(1000) for period in dice.sample(range(-40_000, 40_000), 60)}
+    expected = [
+        (period, value, max((v for p, v in values.items() if p < period), default=None))
+        for period, value in sorted(values.items())
+    ]
+    table = literal_table(spark, values.items(), "period bigint, value int")
+    assert rows(with_max_before(table, "period", "value", "before")) == expected
+
+
 def test_differences_count_repeats_and_tell_null_from_empty(spark):
     left = literal_table(spark, [("a",), ("a",), (None,), ("same",)], "v string")
     right = literal_table(spark, [("a",), ("",), ("same",)], "v string")
@@ -81,7 +93,8 @@ def test_components_of_long_chains_hubs_and_noise(spark):
 
 
 @pytest.mark.parametrize("small_basket", [0, 6, 1000])
-def test_top_partners_are_exact_however_baskets_are_divided(spark, small_basket):
+def test_top_partners_are_exact_however_baskets_are_divided(spark, monkeypatch, small_basket):
+    monkeypatch.setattr(cooccurrence, "COHORTS_PER_TILE", 5)
     dice = random.Random(2)
     baskets = [dice.sample(range(60), dice.choice([1, 3, 5, 8])) for _ in range(70)]
     baskets += [range(150), range(0, 150, 2), range(40, 140)]

@@ -27,8 +27,9 @@ def plan(capsys, conf):
     return explain
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, conf, plan, how):
+def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, conf, plan, how, kind):
     conf(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -38,9 +39,9 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, conf, plan,
         }
     )
     facts = spark.range(90_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id % 5000) AS key", "md5(string(id)) AS payload"
+        f"{kind}(if(id % 3 = 0, 0, id % 5000)) AS key", "md5(string(id)) AS payload"
     )
-    totals = spark.range(8000).selectExpr("id % 4000 AS key").groupBy("key").count()
+    totals = spark.range(8000).selectExpr(f"{kind}(id % 4000) AS key").groupBy("key").count()
     plain, split = facts.join(totals, "key", how), lookup(facts, totals, "key", how)
     assert sorted(split.collect()) == sorted(plain.collect())
     assert "skew=true" in plan(split)
