@@ -135,10 +135,10 @@ class Rule:
 
 def load_rules(tables: Tables) -> list[Rule]:
     """All the rules, by category name."""
-    rows = tables["category_rule"].select(*Rule.__match_args__).take(MAX_RULES + 1)
+    rows = tables["category_rule"].take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise LendflowError(f"category_rule has more than {MAX_RULES} rows; run them in groups")
-    return sorted((Rule(*row) for row in rows), key=lambda rule: rule.category)
+    return sorted((Rule(**row.asDict()) for row in rows), key=lambda rule: rule.category)
 
 
 def feed_rules(tables: Tables) -> list[Rule]:

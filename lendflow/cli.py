@@ -19,7 +19,8 @@ from lendflow.plans.exports import checkouts, collection
 from lendflow.plans.loads.extract import extract_table
 from lendflow.plans.nightly import DAILY_JOBS, run_attempt
 from lendflow.plans.notices.daily_run import notice_run
-from lendflow.plans.provider.fetching import fetch_missing
+from lendflow.plans.provider.fetching import extended_log, fetch_missing
+from lendflow.plans.provider.responses import merge_into_cache
 from lendflow.session import build_session
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
@@ -46,7 +47,7 @@ class Invocation:
     @property
     def tables(self) -> Tables:
         """The input tables."""
-        return Tables(self.spark, self.args.input)
+        return Tables(self.spark, *self.args.input)
 
     @property
     def settings(self) -> Settings:
@@ -105,11 +106,12 @@ def extract(call: Invocation) -> None:
 
 
 def fetch(call: Invocation) -> None:
-    """Fetch missing covers and summaries from the provider."""
+    """Fetch missing covers and summaries, and refresh <output>/provider_cache with them."""
     settings = call.settings
     transport = HttpTransport(settings.covers_url, settings.notes_url)
     policy = FetchPolicy(call.args.rate, call.args.connections)
     fetched = fetch_missing(call.tables, call.outputs, transport, policy, settings)
+    merge_into_cache(call.outputs, extended_log(call.tables, call.outputs))
     print(f"{fetched.count()} fetches, of which {fetched.where('n_bytes IS NULL').count()} failed")
 
 
@@ -137,7 +139,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' accepts.")
     shared = {
-        "--input": {"required": True, "help": "folder of Parquet input tables"},
+        "--input": {"required": True, "action": "append", "help": "folder of tables; repeatable"},
         "--day": {"required": True, "type": date.fromisoformat, "help": "business day"},
         "--settings": {"help": "TOML file of settings"},
         "--output": {"required": True, "help": "folder for the outputs"},

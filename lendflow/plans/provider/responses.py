@@ -12,7 +12,8 @@ from lendflow.sources.schemas import SCHEMAS
 from lendflow.sources.tables import Source, Tables
 
 REQUEST_KEY = ["resource", "id_kind", "identifier"]
-CACHE = "provider_cache"
+# The cache has the columns of the log, so its folder can stand in for the log as an input folder.
+CACHE = "provider_cache/provider_response"
 
 
 def current_responses(log: DataFrame) -> DataFrame:

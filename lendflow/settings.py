@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+from lendflow.errors import LendflowError
 from lendflow.functions.dates import day_start
 
 
@@ -61,7 +62,7 @@ class Settings:
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         unknown = values.keys() - {field.name for field in fields(cls)}
         if unknown:
-            raise ValueError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
+            raise LendflowError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
         if "publication_years" in values:
             values["publication_years"] = tuple(values["publication_years"])
         return cls(**values)

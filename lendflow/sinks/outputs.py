@@ -165,7 +165,8 @@ class OutputFolder:
         return f"{self.root}/{name}/v{highest + 1:06d}"
 
     def _in_force(self, markers: Iterable[str]) -> dict[str, str]:
-        entries = sorted((m.split("/") for m in markers), key=lambda e: _version_number(e[1]))
+        entries = [marker.rsplit("/", 2) for marker in markers]
+        entries.sort(key=lambda entry: _version_number(entry[1]))
         newest = {name: (version, marker) for name, version, marker in entries}
         return {
             name: f"{self.root}/{name}/{version}"

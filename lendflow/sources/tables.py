@@ -10,23 +10,26 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.concurrency import run_together
+from lendflow.errors import LendflowError
 from lendflow.scratch import materialize
+from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.schemas import SCHEMAS, check_schema
 
 
 class Tables:
     """The input tables by name, such as ``tables["checkout"]``.
 
-    A table is one of the given DataFrames or else ``<folder>/<name>.parquet``, which is opened on
-    first use under its declared schema.
+    A table is one of the given DataFrames, or else comes from the first of ``folders`` that has it
+    as ``<name>.parquet`` or as a published output. It is opened on first use, under its declared
+    schema.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, *folders: str, **frames: DataFrame):
         unknown = frames.keys() - SCHEMAS.keys()
         if unknown:
             raise KeyError(f"not input tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self.folder = folder
+        self.folders = folders
         self._given = frames
         self._opened: dict[str, DataFrame] = dict(frames)
 
@@ -42,7 +45,7 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same bundle with some tables swapped, for example for a stream."""
-        swapped = Tables(self.spark, self.folder, **{**self._given, **frames})
+        swapped = Tables(self.spark, *self.folders, **{**self._given, **frames})
         swapped._opened = {**self._opened, **frames}
         return swapped
 
@@ -60,16 +63,19 @@ class Tables:
         check_schema(name, stored.schema)
 
     def _path(self, name: str) -> str:
-        if self.folder is None:
-            raise KeyError(f"table {name} was not given, and there is no folder to read it from")
-        return f"{self.folder}/{name}.parquet"
+        for folder in self.folders:
+            outputs, plain = OutputFolder(self.spark, folder), f"{folder}/{name}.parquet"
+            path = plain if outputs.files.exists(plain) else outputs.current(name)
+            if path:
+                return path
+        raise LendflowError(f"table {name} was not given and is not in {list(self.folders)}")
 
 
 class SharedTables(Tables):
     """Tables for jobs that run together under the same settings, and share what they derive."""
 
     def __init__(self, tables: Tables):
-        super().__init__(tables.spark, tables.folder, **tables._given)
+        super().__init__(tables.spark, *tables.folders, **tables._given)
         self._derived: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendflow.concurrency import run_together
+from lendflow.errors import LendflowError
 from lendflow.operators.ranking import first_per_key
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
@@ -96,7 +97,10 @@ class BatchLog:
 
     def read_previous(self, batch_id: int) -> DataFrame:
         """The rows of the batch just before ``batch_id``; none for the first."""
-        return self.folder.read_table(_part_name(batch_id - 1), self.schema)
+        previous = _part_name(batch_id - 1)
+        if batch_id > 0 and self.folder.current(previous) is None:
+            raise LendflowError(f"cannot resume: {previous} is missing from {self.folder.root}")
+        return self.folder.read_table(previous, self.schema)
 
     def read_last(self) -> DataFrame:
         """The rows of the latest stored batch."""

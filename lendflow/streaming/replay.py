@@ -27,6 +27,7 @@ ARRIVAL_ORDER = {
     "hold_request": "unix_seconds(recorded_gmt)",
     "bib_record": "record_id",
 }
+MAX_ROWS_PER_LOAD = 1_000_000_000
 
 
 class Loads:
@@ -43,8 +44,8 @@ class Loads:
         (cuts,) = arrivals.agg(F.percentile_approx("at", shares, 1000)).first()
 
         def cut(name: str) -> None:
-            passed = ((F.expr(ARRIVAL_ORDER[name]) > at).cast("int") for at in cuts or [])
-            numbered = tables[name].withColumn("load", sum(passed, F.lit(0)))
+            passed = F.filter(F.lit(cuts or []), lambda at: at < F.expr(ARRIVAL_ORDER[name]))
+            numbered = tables[name].withColumn("load", F.size(passed))
             numbered.write.parquet(f"{self._root}/pending/{name}", partitionBy="load")
             self._files.make_folder(f"{self._root}/inbox/{name}")
 
@@ -82,15 +83,19 @@ def replay(
     """Feed the whole of the stored tables to a job, in arrival order, and return its result.
 
     Each load is one micro-batch. After each run of ``loads_per_run`` the job is stopped, and the
-    next run resumes it from its checkpoint. A replay starts afresh and replaces an earlier one.
+    next run resumes it from its checkpoint; very large tables get proportionally more loads. A
+    replay starts afresh and replaces an earlier one.
     """
-    loads = Loads(Tables.of(spark, source), job_type.streamed, sum(loads_per_run))
+    tables = Tables.of(spark, source)
+    n_rows = sum(tables[name].count() for name in job_type.streamed)
+    factor = n_rows // (MAX_ROWS_PER_LOAD * sum(loads_per_run)) + 1
+    loads = Loads(tables, job_type.streamed, factor * sum(loads_per_run))
     upcoming = itertools.count()
     with OutputFolder(spark, out).publish(f"{job_type.name}_replay") as path:
         job = job_type(OutputFolder(spark, path), settings)
         for n_loads in loads_per_run:
             with running(job, loads.tables) as queries:
-                for load in itertools.islice(upcoming, n_loads):
+                for load in itertools.islice(upcoming, factor * n_loads):
                     loads.deliver(load)
                     for query in queries:
                         query.processAllAvailable()

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from lendflow.cli import main
+from lendflow.errors import LendflowError
 from lendflow.jobs import JOBS
 from lendflow.plans import nightly
 from lendflow.settings import Settings
@@ -39,7 +40,7 @@ def test_run_applies_a_settings_file_and_stores_the_result(command, outputs, tmp
 def test_a_misspelt_setting_is_refused(tmp_path):
     settings = tmp_path / "library.toml"
     settings.write_text("hold_limt = 3\n")
-    with pytest.raises(Exception, match="unknown settings .* hold_limt"):
+    with pytest.raises(LendflowError, match="unknown settings .* hold_limt"):
         Settings.from_file(settings)
 
 
@@ -82,3 +83,31 @@ def test_stream_works_off_an_inbox_and_resumes(library, outputs, tmp_path):
         assert main(["stream", "location_utilization", "--once", *folders]) == 0
         live = LocationUtilization(outputs.folder("location_utilization")).result()
         assert rows(live, "checked_out") == [(item,)]
+
+
+def test_fetched_covers_reach_the_jobs_through_the_cache(command, library, outputs, tmp_path):
+    library.bib(1, isbn="11")
+    source, site, settings = library.save(), tmp_path / "site", tmp_path / "library.toml"
+    (site / "small/isbn").mkdir(parents=True)
+    (site / "small/isbn/11").write_bytes(bytes(300))
+    settings.write_text(f"covers_url = '{site.as_uri()}'\nnotes_url = '{site.as_uri()}'\n")
+    assert command("fetch", "--settings", str(settings), source=source) == 0
+
+    cache = f"{outputs.root}/provider_cache"
+    assert command("run", "resolve_covers", "--input", cache, source=source) == 0
+    covers = outputs.folder("results").read_table("resolve_covers", "small_url string")
+    assert rows(covers) == [("https://covers.example/small/isbn/11",)]
+
+
+def test_export_housekeeping_commands(command, outputs, capsys):
+    for job in ("daily_checkout_export", "collection_export", "collection_export"):
+        assert command("run", job) == 0
+    n_loans = capsys.readouterr().out.split()[0]
+    folder, day = ["--output", outputs.root], "2014-06-30"
+    assert main(["reload", "--archive", f"{outputs.root}/checkout_exports", *folder]) == 0
+    assert main(["changes", "--since", day, "--day", day, *folder]) == 0
+    assert main(["obsolete", *folder]) == 0
+    reloaded, changed, *obsolete = capsys.readouterr().out.splitlines()
+    assert (reloaded.split()[0], changed) == (n_loans, "0 changes")
+    assert f"{outputs.root}/collection_exports/collection_20140630/v000001" in obsolete
+    assert not any("checkout" in path.removeprefix(outputs.root) for path in obsolete)

@@ -109,7 +109,7 @@ def test_collection_file_multiplies_repeats_and_reports_its_status(spark, librar
 
 
 def test_a_failed_collection_export_says_so(spark, tmp_path, outputs):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+    with pytest.raises(LendflowError, match="table bib_record was not given"):
         collection.collection_export(spark, tmp_path / "nothing", out=outputs.root)
     status = outputs.folder(collection.FOLDER).read_record("status_20140630")
     assert (status["output"], status["completed"]) == ("collection_20140630", False)

@@ -109,11 +109,18 @@ def test_extract_is_exact_for_any_number_of_slices(spark, holds, database, outpu
         assert rows(extract) == rows(holds)
 
 
+def test_extracts_serve_as_input_beside_another_folder(spark, holds, database, outputs, awkward):
+    extract_table(database, outputs, "hold_request", DAY, "holds")
+    tables = Tables(spark, f"{outputs.root}/extracts/{DAY}", awkward)
+    tables.check()
+    assert rows(tables["hold_request"]) == rows(holds)
+
+
 def test_an_extract_with_the_wrong_row_count_is_not_published(database, outputs, monkeypatch):
     monkeypatch.setattr(Database, "extent", lambda *_: Extent(23, 0, 100))
     with pytest.raises(IncompleteExtract, match="23 rows, but 22"):
         extract_table(database, outputs, "hold_request", DAY, "holds")
-    assert outputs.folder("extracts/hold_request").listing() == {}
+    assert outputs.folder(f"extracts/{DAY}").listing() == {}
 
 
 def test_a_failed_connection_is_explained_without_credentials(outputs):

@@ -7,6 +7,7 @@ from dataclasses import replace
 from itertools import pairwise
 from urllib.error import HTTPError
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendflow.definitions import expand
@@ -93,7 +94,11 @@ def test_a_connection_keeps_to_its_share_of_the_rate():
     assert all(later - earlier > 0.045 for earlier, later in pairwise(calls))
 
 
-def test_fetching_asks_only_for_what_is_missing(spark, library, outputs, tmp_path):
+@pytest.mark.parametrize("seconds_per_load", [600, 0.0005])
+def test_fetching_asks_only_for_what_is_missing(
+    spark, library, outputs, tmp_path, monkeypatch, seconds_per_load
+):
+    monkeypatch.setattr("lendflow.plans.provider.fetching.SECONDS_PER_LOAD", seconds_per_load)
     library.bib(1, isbn="11 (pbk/2)")
     library.bib(2, isbn="11 (pbk/2)")
     library.response("cover_small", "isbn", "11 (pbk/2)")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendflow.definitions import definition
+from lendflow.errors import LendflowError
 from lendflow.jobs import STREAM_JOBS
 from lendflow.settings import DEFAULTS
 from lendflow.sinks.outputs import OutputFolder
@@ -143,3 +144,17 @@ def test_a_replay_runs_several_batches_on_one_checkpoint(spark, sample, outputs)
     replay(HoldLimitAlerts, spark, sample, DEFAULTS, outputs.root)
     commits = Path(outputs.current("hold_limit_alerts_replay"), "checkpoints/batches/commits")
     assert sorted(path.name for path in commits.glob("[0-9]")) == ["0", "1", "2"]
+
+
+def test_a_large_table_is_replayed_in_more_loads(spark, awkward, outputs, monkeypatch):
+    monkeypatch.setattr("lendflow.streaming.replay.MAX_ROWS_PER_LOAD", 100)
+    alerts = replay(HoldLimitAlerts, spark, awkward, DEFAULTS, outputs.root)
+    assert_matches_sql(alerts, awkward, definition("stream_hold_limit_alerts"))
+    job_folder = OutputFolder(spark, outputs.current("hold_limit_alerts_replay"))
+    assert len(job_folder.folder("alerts").listing()) == 6
+    assert len(job_folder.folder("tallies").listing()) == 2
+
+
+def test_missing_state_is_an_error_and_not_a_fresh_start(outputs):
+    with pytest.raises(LendflowError, match="cannot resume"):
+        BatchLog(outputs, "n int").read_previous(5)
