@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -133,8 +133,9 @@ class Rule:
         return [] if self.exempt_like is None else [Trait("link", _shelved_at, (self.exempt_like,))]
 
 
-def load_rules(tables: Tables) -> list[Rule]:
-    """All the rules, by category name."""
+@lru_cache(maxsize=8)
+def load_rules(tables: Tables) -> Sequence[Rule]:
+    """All the rules, by category name. They are read once per bundle of tables."""
     rows = tables["category_rule"].take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise LendflowError(f"category_rule has more than {MAX_RULES} rows; run them in groups")
@@ -237,9 +238,8 @@ class Classifier:
 
     def _bits(self, shown_by: str) -> list[Column]:
         """The words of the bit set that one row of the given kind contributes."""
-        zero = F.lit(0).cast("bigint")
-        words = [zero] * len(self._words)
+        words = [F.lit(0).cast("bigint")] * len(self._words)
         for trait, (word, bit) in self._places.items():
             if trait.shown_by == shown_by:
-                words[word] += F.coalesce(F.when(trait.test(*trait.arguments), 1 << bit), zero)
+                words[word] += F.when(trait.test(*trait.arguments), 1 << bit).otherwise(0)
         return words

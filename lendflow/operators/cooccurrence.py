@@ -66,6 +66,15 @@ def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
     )
 
 
+def _cohorts(contents: DataFrame) -> DataFrame:
+    """Each item's ``cohort``: the lowest item that is in exactly the same baskets."""
+    # A 128-bit digest stands for the set of baskets, which may be too large to gather.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+    items = contents.groupBy("item").agg(digest.alias("digest"))
+    lowest = items.groupBy("digest").agg(F.min("item").alias("cohort"))
+    return lookup(items, lowest, "digest").select("item", "cohort")
+
+
 def _cohort_overlaps(baskets: DataFrame) -> DataFrame:
     """How many large baskets two cohorts share. A basket with many cohorts is cut into tiles."""
     n_tiles = F.ceil(F.count("*") / COHORTS_PER_TILE).alias("n_tiles")
@@ -83,12 +92,10 @@ def _cohort_overlaps(baskets: DataFrame) -> DataFrame:
 
 def _add_large_baskets(pairs: DataFrame, contents: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Complete the counts of ``pairs``, and add those that could rank on large baskets alone."""
-    # A 128-bit digest stands for the set of baskets, which may be too large to gather.
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
-    cohorts = materialize(contents.groupBy("item").agg(digest.alias("cohort")))
+    cohorts = materialize(_cohorts(contents))
     # One more than k, as an item finds itself among the leaders of its own cohort.
     leaders = top_k(cohorts, ["cohort"], ["item"], k + 1)
-    baskets = lookup(contents, leaders.where("position = 1"), "item").select("basket", "cohort")
+    baskets = lookup(contents, cohorts.where("item = cohort"), "item").select("basket", "cohort")
     overlaps = materialize(_cohort_overlaps(materialize(baskets)))
 
     contenders = lookup(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendflow.catalog import fields, holds
 from lendflow.catalog.contacts import raw_emails
 from lendflow.catalog.records import PATRON
+from lendflow.functions.dates import SECONDS_PER_HOUR, period_index
 from lendflow.functions.links import catalog_link
 from lendflow.functions.text import render, without_edge_punctuation
 from lendflow.operators.joins import lookup
@@ -49,18 +50,24 @@ def confirmation_line(settings: Settings) -> Column:
 
 
 def compose_digests(confirmations: DataFrame, settings: Settings) -> DataFrame:
-    """One message per e-mail address that lists its confirmations, oldest first."""
+    """One message per e-mail address that lists its confirmations, oldest first.
+
+    Each hour's lines are sorted and joined first, so that a very busy address is worked on by many
+    tasks and only finished passages come together in its message.
+    """
     lines = join_in_order(
         render("\t", confirmation_line(settings), "\n"), ["placed_gmt", "bib_num", "title"]
     )
     greeting = f"{settings.library_name} has received your hold request.\n\n"
     return (
         deliverable(confirmations)
+        .groupBy("email", period_index("placed_gmt", SECONDS_PER_HOUR).alias("hour"))
+        .agg(F.count("*").alias("n_holds"), lines.alias("passage"))
         .groupBy("email")
         .agg(
-            F.count("*").alias("n_holds"),
+            F.sum("n_holds").alias("n_holds"),
             F.lit(f"{settings.library_name} Hold Confirmations").alias("subject"),
-            render(greeting, lines).alias("body"),
+            render(greeting, join_in_order(F.col("passage"), ["hour"])).alias("body"),
         )
     )
 
