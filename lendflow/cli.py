@@ -9,16 +9,18 @@ import sys
 import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
 from lendflow.errors import LendflowError
+from lendflow.functions.dates import day_start
 from lendflow.jobs import JOBS, STREAM_JOBS
 from lendflow.plans.exports import checkouts, collection
 from lendflow.plans.loads.extract import extract_table
 from lendflow.plans.nightly import DAILY_JOBS, run_attempt
 from lendflow.plans.notices.daily_run import notice_run
+from lendflow.plans.notices.polling import HoldPoller
 from lendflow.plans.provider.fetching import extended_log, fetch_missing
 from lendflow.plans.provider.responses import merge_into_cache
 from lendflow.session import build_session
@@ -78,6 +80,16 @@ def notices(call: Invocation) -> None:
     stored.sort(stored.run_day.desc(), "name").show(SHOWN_ROWS, truncate=False)
 
 
+def poll(call: Invocation) -> None:
+    """Queue confirmations for the holds that were placed since the previous poll."""
+    poller = HoldPoller(call.outputs, call.settings)
+    if call.args.start:
+        poller.start_from(day_start(call.args.start))
+    poller.poll(call.tables, datetime.now(UTC))
+    number, mark = poller.saved_mark()
+    print(f"poll {number} confirmed the holds up to {mark}")
+
+
 def stream(call: Invocation) -> None:
     """Run a streaming job on the loads that arrive in an inbox, resuming where it stopped."""
     job = STREAM_JOBS[call.args.job](call.outputs.folder(call.args.job), call.settings)
@@ -158,6 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--jobs", nargs="+", choices=DAILY_JOBS, default=list(DAILY_JOBS), metavar="JOB"
     )
     command(notices, *daily)
+    command(poll, "--input", "--settings").add_argument(
+        "--start", type=date.fromisoformat, help="day from which the very first poll confirms"
+    )
 
     sub = command(stream, "--input", "--settings")
     sub.add_argument("job", choices=STREAM_JOBS)

@@ -54,6 +54,7 @@ JOBS = {
         estimates.approx_frequent_subjects,
         checkouts.daily_checkout_export,
         checkouts.checkout_export_backfill,
+        checkouts.repair_checkout_exports,
         collection.collection_export,
         collection.collection_export_exclusions,
         collection.collection_export_repeats,

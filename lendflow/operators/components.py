@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.operators.joins import lookup
+from lendflow.operators.ranking import top_k
 from lendflow.scratch import materialize
 
 # Ship the helpers below with each task, so that executors need not have the package installed.
@@ -28,21 +29,26 @@ EDGES_PER_MERGE = 4_000_000
 EDGE = ["node", "parent"]
 
 
-def edges_from_shared_keys(
-    members: DataFrame, node: str, keys: list[str], placeholder_above: int | None = None
-) -> DataFrame:
-    """Edges that connect all nodes with equal ``keys``: each to the least, and not all pairs.
-
-    A key on more than ``placeholder_above`` rows is taken to mean nothing and connects nobody.
-    """
+def edges_from_shared_keys(members: DataFrame, node: str, keys: list[str]) -> DataFrame:
+    """Edges that connect all nodes with equal ``keys``: each to the least, and not all pairs."""
     shared = (
         members.groupBy(*keys)
-        .agg(F.min(node).alias("parent"), F.max(node).alias("greatest"), F.count("*").alias("n"))
+        .agg(F.min(node).alias("parent"), F.max(node).alias("greatest"))
         .where("parent < greatest")
     )
-    if placeholder_above is not None:
-        shared = shared.where(F.col("n") <= placeholder_above)
-    return lookup(members, shared, keys).select(F.col(node).alias("node"), "parent")
+    return lookup(members, shared, keys).select(node, "parent")
+
+
+def edges_from_rare_keys(members: DataFrame, node: str, keys: list[str], most: int) -> DataFrame:
+    """Like ``edges_from_shared_keys``, but a key on more than ``most`` rows connects nobody."""
+    # One row beyond the limit proves a key too common, so its other rows are never shuffled.
+    sharing = Window.partitionBy(*keys)
+    return (
+        top_k(members, keys, [node], most + 1)
+        .withColumns({"parent": F.min(node).over(sharing), "n": F.count("*").over(sharing)})
+        .where(F.col("n") <= most)
+        .select(node, "parent")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -115,17 +115,32 @@ def apply_merges(tables: Tables, plan: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def inherited_identifiers(tables: Tables, plan: DataFrame) -> DataFrame:
+    """The ISBNs, UPCs and LCCNs to add to survivors, so that a search for any still finds them."""
+    identifiers = (fields.ISBN | fields.UPC | fields.LCCN).rows(tables).where("content <> ''")
+    return (
+        lookup(identifiers, plan.withColumnRenamed(BIB, "record_id"), "record_id")
+        .groupBy(F.col("survivor_id").alias("record_id"), "marc_tag", "tag", "content")
+        .agg(F.bool_or("survives").alias("already_there"))
+        .where("NOT already_there")
+        .drop("already_there")
+    )
+
+
 def merge_duplicate_bibs(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Merge each cluster of duplicates into one record, and move their copies and holds to it.
 
-    The four tables that change are published together, laid out like an input folder. The result
-    says where each bib went, and with how many items and holds.
+    The four tables that change are published together, laid out like an input folder, along with
+    the identifiers that survivors inherit. The result says where each bib went, and with how many
+    items and holds.
     """
     tables = Tables.of(spark, source)
     with OutputFolder(spark, out).publish("merged_catalog") as path:
         plan = plan_merges(tables)
         plan.write.parquet(f"{path}/merge_plan.parquet")
         plan = spark.read.schema(plan.schema).parquet(f"{path}/merge_plan.parquet")
-        merged = apply_merges(tables, plan).items()
-        run_together(spark, [partial(t.write.parquet, f"{path}/{n}.parquet") for n, t in merged])
+        merged = apply_merges(tables, plan)
+        merged["inherited_identifiers"] = inherited_identifiers(tables, plan)
+        writes = [partial(merged[name].write.parquet, f"{path}/{name}.parquet") for name in merged]
+        run_together(spark, writes)
     return plan

@@ -10,12 +10,12 @@ from lendflow.catalog.contacts import usable_contacts
 from lendflow.catalog.records import BIB, ITEM, PATRON
 from lendflow.operators.components import (
     connected_components,
+    edges_from_rare_keys,
     edges_from_shared_keys,
     with_components,
 )
 from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
-from lendflow.scratch import materialize
 from lendflow.sources.tables import Source, Tables
 
 # A contact that more patrons share is a placeholder, such as the library's own number.
@@ -29,8 +29,7 @@ def patron_households(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.of(spark, source)
     contacts = lookup(usable_contacts(tables), records.patrons(tables), PATRON, "left_semi")
-    contacts = materialize(contacts)
-    edges = edges_from_shared_keys(contacts, PATRON, ["contact"], MOST_PATRONS_PER_CONTACT)
+    edges = edges_from_rare_keys(contacts, PATRON, ["contact"], MOST_PATRONS_PER_CONTACT)
     return with_components(records.patrons(tables), PATRON, edges, "household")
 
 

@@ -20,8 +20,8 @@ from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.delimited import MALFORMED_COLUMN, QUOTED_CSV
 from lendflow.sinks.outputs import OUTPUT_COLUMN, OutputFolder
 from lendflow.sinks.stamps import Stamp
-from lendflow.sources.literals import calendar
-from lendflow.sources.tables import Source, Tables
+from lendflow.sources.literals import calendar, literal_table
+from lendflow.sources.tables import SharedTables, Source, Tables
 
 # The export's columns, with the header labels that the partner expects.
 HEADER = {
@@ -130,6 +130,30 @@ def daily_checkout_export(
     return rows
 
 
+def _per_day(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("export_day").agg(F.count("*").alias(name))
+
+
+def _recent_rows(tables: Tables, settings: Settings) -> DataFrame:
+    return tables.derived("checkouts", partial(checkout_rows, tables, settings.history, settings))
+
+
+def repair_checkout_exports(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
+) -> DataFrame:
+    """Export again those days of the last month that have late loans, and count these per day.
+
+    Other days are not touched. If the job stops, each day is either the old or the new output.
+    """
+    tables = Tables.of(spark, source)
+    late = _per_day(_loans_on(tables, settings.history).where("late"), "late_loans")
+    counts = dict(late.take(settings.history_days))
+    if counts:
+        exports = OutputFolder(spark, out).folder(FOLDER)
+        write_export_days(exports, _recent_rows(tables, settings), list(counts))
+    return literal_table(spark, counts.items(), late.schema)
+
+
 def checkout_export_backfill(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, out: str | None = None
 ) -> DataFrame:
@@ -138,27 +162,18 @@ def checkout_export_backfill(
     Each day is first published as it was known at its close. The result compares, per day, the
     rows stored before and after the repair.
     """
-    tables, days = Tables.of(spark, source), settings.history
-    exports = OutputFolder(spark, out).folder(FOLDER)
-
-    def per_day(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("export_day").agg(F.count("*").alias(name))
-
-    rows = materialize(checkout_rows(tables, days, settings))
-    write_export_days(exports, rows.where("NOT late"), days)
-    first = per_day(read_export_days(exports, days), "first_rows")
-
-    late = per_day(_loans_on(tables, days).where("late"), "late_loans")
-    late_days = [row.export_day for row in late.take(len(days))]
-    if late_days:
-        write_export_days(exports, rows, late_days)
-
+    tables, days = SharedTables(Tables.of(spark, source)), settings.history
+    outputs = OutputFolder(spark, out)
+    exports = outputs.folder(FOLDER)
+    write_export_days(exports, _recent_rows(tables, settings).where("NOT late"), days)
+    first = _per_day(read_export_days(exports, days), "first_rows")
+    late = repair_checkout_exports(spark, tables, settings, outputs.root)
     return (
         calendar(spark, days, "export_day")
         .join(first, "export_day", "left")
         .join(late, "export_day", "left")
         .withColumn("rewritten", F.isnotnull("late_loans"))
-        .join(per_day(read_export_days(exports, days), "final_rows"), "export_day", "left")
+        .join(_per_day(read_export_days(exports, days), "final_rows"), "export_day", "left")
         .fillna(0)
     )
 

@@ -11,9 +11,11 @@ from lendflow.cli import main
 from lendflow.errors import LendflowError
 from lendflow.jobs import JOBS
 from lendflow.plans import nightly
+from lendflow.plans.notices.polling import HoldPoller
 from lendflow.settings import Settings
 from lendflow.streaming.loans import LocationUtilization
 from tests.comparing import rows
+from tests.library import at
 
 
 @pytest.fixture
@@ -69,6 +71,18 @@ def test_nightly_checks_all_schemas_before_any_job(command, library, outputs, ca
     assert not Path(outputs.root).exists()
 
 
+def test_polls_confirm_each_hold_once(library, outputs):
+    library.patron(1, "one@x.example")
+    library.bib(2)
+    library.hold(1, 2, placed=at(-9))
+    for hours in (1, 2):
+        library.hold(1, 2, placed=at(hours=hours))
+        folders = ["--input", library.save(), "--output", outputs.root]
+        assert main(["poll", "--start", "2014-06-30", *folders]) == 0
+    confirmed = rows(HoldPoller(outputs).history(), "run", "placed_gmt")
+    assert confirmed == [(1, at(hours=1)), (2, at(hours=2))]
+
+
 def test_stream_works_off_an_inbox_and_resumes(library, outputs, tmp_path):
     for item in (1, 2):
         library.item(item)

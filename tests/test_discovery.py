@@ -32,6 +32,9 @@ def test_copies_and_holds_move_to_the_best_record_of_a_chain(spark, library, out
     assert rows(merged["hold_request"], "record_id") == [(None,), (2,), (2,), (4,), (12,)]
     links = [(2, item, 0) for item in range(10, 15)] + [(4, 15, 0)]
     assert rows(merged["bib_record_item_record_link"]) == links
+    inherited = f"{outputs.current('merged_catalog')}/inherited_identifiers.parquet"
+    expected = [(2, "010", "a", " n7 "), (2, "020", "a", "1111111111")]
+    assert rows(spark.read.parquet(inherited)) == expected
 
 
 def test_merging_odd_tables_loses_no_item_or_hold(spark, awkward, outputs):

@@ -50,6 +50,16 @@ def test_backfill_rewrites_only_days_with_late_loans(spark, stocked, outputs):
     assert versions == ["v000001", "v000002", "v000001"]
 
 
+def test_a_loan_that_arrives_after_the_daily_export_is_added_by_a_repair(spark, stocked, outputs):
+    stocked.loan(3, 1)
+    checkouts.daily_checkout_export(spark, stocked.save(), out=outputs.root)
+    stocked.loan(4, 1, recorded=at(2))
+    repaired = checkouts.repair_checkout_exports(spark, stocked.save(), out=outputs.root)
+    assert rows(repaired) == [(date(2014, 6, 30), 1)]
+    stored = checkouts.read_export_days(outputs.folder(checkouts.FOLDER), [date(2014, 6, 30)])
+    assert rows(stored, "item_record_num") == [("i3a",), ("i4a",)]
+
+
 def test_exports_read_back_with_their_text_intact(spark, stocked, outputs):
     stocked.loan(3, 1)
     checkouts.daily_checkout_export(spark, stocked.save(), out=outputs.root)
