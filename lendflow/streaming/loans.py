@@ -20,6 +20,7 @@ from lendflow.sources.tables import Source, Tables
 from lendflow.streaming.arrivals import horizon_after, is_on_time, on_time_events
 from lendflow.streaming.job import BatchLog, StreamJob
 from lendflow.streaming.replay import replay
+from lendflow.streaming.state import sized_for
 
 # A longer pause between two loans of a patron starts a new visit.
 VISIT_GAP_SECONDS = 30 * 60
@@ -60,7 +61,8 @@ class LocationUtilization(StreamJob):
 
         if self.outputs.current("utilization") is None:
             publish(literal_table(tables.spark, [], totals.schema))
-        return [self._for_each_batch(totals, publish, "complete")]
+        with sized_for(tables.spark, tables["item_record"].count()):
+            return [self._for_each_batch(totals, publish, "complete")]
 
     def result(self) -> DataFrame:
         return self.outputs.read_table(
@@ -99,10 +101,11 @@ class HourlyCheckouts(StreamJob):
             .selectExpr("window.start AS hour_start", "desk", "loans", "patrons")
         )
         counted = F.coalesce(is_on_time("checkout_gmt", self.settings), F.lit(False))
-        return [
-            self._for_each_batch(counts, self._updates.write, "update"),
-            self._append_to("set_aside", tables["checkout"].where(~counted)),
-        ]
+        with sized_for(tables.spark, tables["item_record"].count()):
+            return [
+                self._for_each_batch(counts, self._updates.write, "update"),
+                self._append_to("set_aside", tables["checkout"].where(~counted)),
+            ]
 
     def result(self) -> DataFrame:
         return self._updates.read_current(["hour_start", "desk"])

@@ -88,6 +88,15 @@ def test_a_late_loan_joins_two_visits(spark, library):
     assert rows(visits, "first_gmt", "n_loans") == [(at(), 3), (at(minutes=90, microseconds=1), 1)]
 
 
+def test_a_future_dated_loan_does_not_move_the_watermark(spark, library):
+    days = [(500, 0), (1, 1), (2, 2), (0.5, 2.5), (1, 3), (500, 4)]
+    for item, (out, recorded) in enumerate(days):
+        library.loan(item, 9, out=at(out), recorded=at(recorded))
+    counts = replay(HourlyCheckouts, spark, library.save(), DEFAULTS, None, loads_per_run=(3, 3))
+    expected = [(at(0.5), 1, 1), (at(1), 2, 1), (at(2), 1, 1), (at(500), 2, 1)]
+    assert rows(counts, "hour_start", "loans", "patrons") == expected
+
+
 def test_loans_that_cannot_be_counted_are_set_aside(spark, library, outputs):
     library.loan(1, 9, out=at(), recorded=at(2))
     library.loan(2, 9, out=at(), recorded=at(2, microseconds=1))
@@ -119,6 +128,17 @@ def test_the_state_store_is_cleared_as_time_passes(months_apart, outputs):
     assert not any(report.numRowsDroppedByWatermark for report in reports)
 
 
+def test_small_input_gets_few_state_stores_and_the_session_is_unchanged(
+    spark, months_apart, outputs, conf
+):
+    conf({"spark.sql.shuffle.partitions": "4000"})
+    job = HourlyCheckouts(outputs)
+    progress = feed(job, Loads(months_apart, job.streamed, 1), 0)
+    stores = {report.numShufflePartitions for batch in progress for report in batch.stateOperators}
+    assert stores == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
+
+
 @pytest.mark.parametrize(
     ("job_type", "log", "rows_per_day"),
     [
