@@ -45,9 +45,9 @@ def number_pieces(rows: DataFrame, keys: Sequence[str], piece: Column) -> DataFr
     A group is cut into pieces, in the order of ``piece``, and the rows of one piece must follow
     each other in one partition. Only the sizes of the pieces are brought together.
     """
-    placed = materialize(
-        rows.withColumns({"_piece": piece, "_row": F.monotonically_increasing_id()})
-    ).withColumn("_group", F.struct(*keys) if keys else F.isnull("_row"))
+    marked = rows.withColumns({"_piece": piece, "_row": F.monotonically_increasing_id()})
+    # As one struct, null keys match in the join below, and no keys at all make a single group.
+    placed = materialize(marked.withColumn("_group", F.struct(F.lit(True), *keys)))
     group = Window.partitionBy("_group")
     pieces = (
         placed.groupBy("_group", "_piece")

@@ -166,6 +166,7 @@ def checkout_export_backfill(
     outputs = OutputFolder(spark, out)
     exports = outputs.folder(FOLDER)
     write_export_days(exports, _recent_rows(tables, settings).where("NOT late"), days)
+    # This keeps pointing at the first versions, which the repair supersedes but does not remove.
     first = _per_day(read_export_days(exports, days), "first_rows")
     late = repair_checkout_exports(spark, tables, settings, outputs.root)
     return (

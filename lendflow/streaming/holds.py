@@ -153,17 +153,22 @@ class SatisfiedHolds(StreamJob):
         holds = holds.selectExpr("id hold_id", PATRON, "record_id", "placed_gmt", "recorded_gmt")
         loans = tables["checkout"].where(is_on_time("checkout_gmt", self.settings))
         loans = loans.select(ITEM, PATRON, "checkout_gmt", "recorded_gmt")
-        last_chance = F.coalesce("checkout_gmt", hours_later("placed_gmt", SATISFIED_WITHIN_HOURS))
+        deadline = hours_later("placed_gmt", SATISFIED_WITHIN_HOURS)
 
         def match(batch: DataFrame, batch_id: int) -> None:
+            new_holds, new_loans = batch.where(F.isnull(ITEM)), batch.where(F.isnotnull(ITEM))
             events = stack(
                 [
-                    batch.where(F.isnotnull("hold_id")).withColumnRenamed("record_id", BIB),
-                    lookup(batch.drop("record_id"), records.primary_links(tables), ITEM),
+                    new_holds.withColumnRenamed("record_id", BIB),
+                    lookup(new_loans.drop("record_id"), records.primary_links(tables), ITEM),
                     self._events.read_previous(batch_id).where("is_open"),
                 ]
             )
-            is_open = last_chance >= horizon_after(batch, self.settings)
+            # Either stream may lag, so each side is closed only by the progress of the other.
+            is_open = F.coalesce(
+                deadline >= horizon_after(new_loans, self.settings),
+                F.col("checkout_gmt") >= horizon_after(new_holds, self.settings),
+            )
             events = events.withColumns({"is_new": F.isnull("batch_id"), "is_open": is_open})
             self._matches.write(_new_matches(self._events.write(events, batch_id)), batch_id)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import permutations, product
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,18 @@ def test_each_batch_gets_its_own_message_without_repeating_a_line(spark, library
     assert [n for _, n in rows(job.outbox.read(), "batch_id", "n_holds")] == [2, 1]
 
 
+@pytest.mark.parametrize("order", list(permutations(SatisfiedHolds.streamed)), ids=" before ".join)
+def test_matches_are_found_when_one_stream_runs_far_ahead(spark, awkward, outputs, order):
+    ahead = Loads(Tables(spark, awkward), order[:1], 2)
+    behind = Loads(ahead.tables, order[1:], 2)
+    job = SatisfiedHolds(outputs)
+    with running(job, behind.tables) as (query,):
+        for loads, number in product((ahead, behind), range(2)):
+            loads.deliver(number)
+            query.processAllAvailable()
+    assert_matches_sql(job.result(), awkward, definition("stream_satisfied_holds"))
+
+
 def test_a_late_loan_joins_two_visits(spark, library):
     library.loan(1, 9, out=at(minutes=0))
     library.loan(2, 9, out=at(minutes=60), recorded=at(2))
