@@ -113,6 +113,11 @@ def test_well_formedness(check, tmp_path):
     check(lambda value: F.isnull(markup.xml_error(value)), cases)
 
 
+def test_bytes_that_are_not_utf8_are_malformed_and_fail_no_job(check):
+    cases = {b"<a>\xff</a>": False, b'<?xml version="1.0" encoding="nonsense"?><a/>': True}
+    check(lambda value: F.isnull(markup.xml_error(value.cast("string"))), cases, "binary")
+
+
 def test_provider_summary(check):
     def reply(*notes):
         return "<r>" + "".join(f"<Fld520>{note}</Fld520>" for note in notes) + "</r>"

@@ -195,3 +195,11 @@ def test_planted_themes_are_found_and_the_uncovered_ones_proposed(spark, library
     topics = summary_topic_discovery(spark, library.save(), n_topics=3).collect()
     found = {(*{word[:2] for word in t.terms.split()}, t.n_titles, t.proposed) for t in topics}
     assert found == {("t0", 80, False), ("t1", 80, True), ("t2", 80, True)}
+
+
+def test_titles_with_the_very_same_words_are_one_theme(spark, library):
+    for bib in (1, 2):
+        library.bib(bib)
+        library.subfield(bib, "650$a", "same words")
+    found = summary_topic_discovery(spark, library.save())
+    assert rows(found, "terms", "n_titles") == [("same words", 2)]
