@@ -34,9 +34,8 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared folder that is removed when this application ends."""
-    path = fresh_path(spark, purpose)
-    Files(spark, path).make_temporary(path)
-    return path
+    parent = f"{shared_folder(spark)}/lendflow"
+    return Files(spark, parent).temporary_folder(parent, purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -60,17 +60,22 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
 
-    def make_temporary(self, path: str) -> None:
-        """Make a new folder and have it removed when the application ends."""
-        self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
+    def temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a unique name, which is removed when the application ends."""
+        folder = self._unique_folder(parent, prefix)
+        self._system.deleteOnExit(self._path(folder))
+        return folder
 
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """Yield a free path in a new hidden folder, which is removed after the block."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._unique_folder(parent, "_staging")
         try:
             yield f"{folder}/rows"
         finally:
             self._system.delete(self._path(folder), True)
+
+    def _unique_folder(self, parent: str, prefix: str) -> str:
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder

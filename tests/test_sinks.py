@@ -6,10 +6,12 @@ import csv
 import io
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from lendflow.errors import LendflowError
 from lendflow.scratch import materialize, shared_folder
 from lendflow.sinks.delimited import PIPE_SEPARATED, QUOTED_CSV, TAB_SEPARATED
 from lendflow.sinks.documents import document_name, read_documents, write_documents
@@ -111,3 +113,10 @@ def test_stamps_recognize_only_their_own_names():
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(LendflowError, match="set spark.checkpoint.dir"):
+        shared_folder(session)
