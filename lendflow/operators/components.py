@@ -27,16 +27,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task merges this many edges at a time, whatever the size of its partition.
 EDGES_PER_MERGE = 4_000_000
 EDGE = ["node", "parent"]
+# As many as there are bits in one number.
+SALTS = 64
 
 
 def edges_from_shared_keys(members: DataFrame, node: str, keys: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal ``keys``: each to the least, and not all pairs."""
+    # Rows with one key compress too well for Spark to notice their skew, so the join is salted.
+    # A key's least node is sent to just those salts that occur with the key.
+    salted = members.withColumn("salt", F.pmod(F.hash(node), SALTS))
+    used = F.expr(f"filter(sequence(0, {SALTS - 1}), salt -> getbit(salts, salt) = 1)")
     shared = (
-        members.groupBy(*keys)
-        .agg(F.min(node).alias("parent"), F.max(node).alias("greatest"))
+        salted.groupBy(*keys)
+        .agg(
+            F.min(node).alias("parent"),
+            F.max(node).alias("greatest"),
+            F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"),
+        )
         .where("parent < greatest")
+        .select(*keys, "parent", F.explode(used).alias("salt"))
     )
-    return lookup(members, shared, keys).select(node, "parent")
+    return lookup(salted, shared, [*keys, "salt"]).select(node, "parent")
 
 
 def edges_from_rare_keys(members: DataFrame, node: str, keys: list[str], most: int) -> DataFrame:
