@@ -33,6 +33,11 @@ SALTS = 64
 
 def edges_from_shared_keys(members: DataFrame, node: str, keys: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal ``keys``: each to the least, and not all pairs."""
+    return least_with_same_keys(members, node, keys).select(node, "parent")
+
+
+def least_with_same_keys(members: DataFrame, node: str, keys: list[str]) -> DataFrame:
+    """The members whose ``keys`` several nodes share, with the least of those as ``parent``."""
     # Rows with one key compress too well for Spark to notice their skew, so the join is salted.
     # A key's least node is sent to just those salts that occur with the key.
     salted = members.withColumn("salt", F.pmod(F.hash(node), SALTS))
@@ -47,7 +52,7 @@ def edges_from_shared_keys(members: DataFrame, node: str, keys: list[str]) -> Da
         .where("parent < greatest")
         .select(*keys, "parent", F.explode(used).alias("salt"))
     )
-    return lookup(salted, shared, [*keys, "salt"]).select(node, "parent")
+    return lookup(salted, shared, [*keys, "salt"]).drop("salt")
 
 
 def edges_from_rare_keys(members: DataFrame, node: str, keys: list[str], most: int) -> DataFrame:
@@ -113,13 +118,13 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         n_held += batch.num_rows
         if n_held >= EDGES_PER_MERGE:
-            yield _as_stars(np.hstack(held))
+            yield as_stars(np.hstack(held))
             held, n_held = [], 0
     if held:
-        yield _as_stars(np.hstack(held))
+        yield as_stars(np.hstack(held))
 
 
-def _as_stars(edges: np.ndarray) -> pa.RecordBatch:
+def as_stars(edges: np.ndarray) -> pa.RecordBatch:
     """Replace a 2 x n array of edges by edges from each node to the least one it can reach."""
     ids, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(edges.shape)
