@@ -26,8 +26,10 @@ from lendflow.sinks.files import Files
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
-# The split pattern of byte-level tokenizers, for text whose characters are all ASCII.
-PIECE = re.compile(rb"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
+# The split pattern of byte-level tokenizers, for text as ``_as_ascii`` spells it.
+PIECE = re.compile(
+    rb"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?![\S\v])|\s+"
+)
 # A letter, a digit, white space and any other character, none with a special role in the pattern.
 STAND_INS = "x0\t!"
 # Fragments up to this many bytes are merged side by side; longer ones one at a time, with a heap.
@@ -202,6 +204,7 @@ def _as_ascii(data: np.ndarray) -> bytes:
 
     Which characters are letters or digits changes with the Unicode version, so the class comes
     from the library whose encoding has to be matched: a character joins the stand-in of its class.
+    The vertical tab is kept for the later bytes of a wide space, before which no piece can end.
     """
     high = np.flatnonzero(data >= 0x80)
     code_points = np.frombuffer(data[high].tobytes().decode().encode("utf-32-le"), "<u4")
@@ -211,8 +214,9 @@ def _as_ascii(data: np.ndarray) -> bytes:
         next(ord(stand_in) for stand_in in STAND_INS if len(split(stand_in + chr(code))) == 1)
         for code in distinct.tolist()
     ]
-    plain = data.copy()
-    plain[high] = np.array(classes, np.uint8)[places][np.cumsum(data[high] >= 0xC0) - 1]
+    plain, leads = np.where(data == ord("\v"), ord("\t"), data), data[high] >= 0xC0
+    plain[high] = np.array(classes, np.uint8)[places][np.cumsum(leads) - 1]
+    plain[high[~leads & (plain[high] == ord("\t"))]] = ord("\v")
     return plain.tobytes()
 
 
