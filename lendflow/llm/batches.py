@@ -13,11 +13,23 @@ from pyspark.sql.types import StructType
 
 from lendflow.llm.arrays import portions
 from lendflow.llm.corpus import restore_names, with_plain_names
+from lendflow.llm.memory import reuse_freed_memory, send_small_batches
 
 # Working arrays take some dozens of bytes for each byte of text.
 BATCH_BYTES = 1 << 20
 
 
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with the memory settings that suit long texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
+        return work(batches)
+
+    send_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def resized(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in ``column``. No row is cut."""
     held, n_held = [], 0
@@ -81,4 +93,4 @@ def with_computed(
 
     schema = StructType([*plain.schema.fields[:-1], *StructType.fromDDL(results)])
     computed = {name: F.col(name) for name in added.names}
-    return restore_names(plain.mapInArrow(extend, schema), names, **computed)
+    return restore_names(map_batches(plain, extend, schema), names, **computed)

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import changes, row_hashes
-from lendflow.llm.batches import arrow_schema, typed_batch
+from lendflow.llm.batches import arrow_schema, map_batches, typed_batch
+from lendflow.llm.memory import reuse_freed_memory
 
 Columns = list[np.ndarray]
 
@@ -86,7 +87,7 @@ def map_parts(parts: DataFrame, work: Callable[[int, Columns], Sequence], ddl: s
             for number, entries in zip(*batch.columns, strict=True):
                 yield typed_batch(work(number.as_py(), unpack(entries.as_py())), schema)
 
-    return parts.select("part", "entries").mapInArrow(each, ddl)
+    return map_batches(parts.select("part", "entries"), each, ddl)
 
 
 def deal(keys: Columns, values: Sequence[np.ndarray | None], n_shards: int) -> list[list]:
@@ -178,6 +179,7 @@ def _per_part(rows: DataFrame, work: Callable[[int, pa.Table], Sequence], ddl: s
     schema = arrow_schema(ddl)
 
     def each(group: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         return pa.Table.from_batches([typed_batch(work(group["part"][0].as_py(), group), schema)])
 
     return rows.groupBy("part").applyInArrow(each, ddl)

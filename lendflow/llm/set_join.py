@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import as_bytes, changes, owners, ranges
-from lendflow.llm.batches import whole_groups
+from lendflow.llm.batches import map_batches, whole_groups
 from lendflow.operators.components import as_stars
 from lendflow.operators.joins import lookup
 
@@ -72,7 +72,7 @@ def tiled(sets: DataFrame) -> DataFrame:
 def candidate_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     """The pairs of different tiles, ``tile`` and ``other``, in which a link may cross over."""
     entry = "token bigint, size bigint, position bigint, tile bigint"
-    entries = tiles.mapInArrow(partial(_prefix_entries, percent), entry)
+    entries = map_batches(tiles, partial(_prefix_entries, percent), entry)
     lists = (
         entries.groupBy("token")
         .agg(
@@ -106,7 +106,7 @@ def links(tiles: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     across = lookup(lookup(candidates, tiles, "tile"), others, "other").select("sets", "other_sets")
     within = tiles.select("sets", F.lit(None).cast(tiles.schema["sets"].dataType))
     compare = partial(_compare_tiles, percent)
-    return across.union(within).mapInArrow(compare, "node bigint, parent bigint, n_links bigint")
+    return map_batches(across.union(within), compare, "node bigint, parent bigint, n_links bigint")
 
 
 def probe(lists: np.ndarray, sizes, positions, probes, percent: int) -> tuple[np.ndarray, ...]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.llm import warc_format
-from lendflow.llm.batches import BATCH_BYTES, arrow_schema, resized, typed_batch
+from lendflow.llm.batches import BATCH_BYTES, arrow_schema, map_batches, resized, typed_batch
 from lendflow.llm.corpus import whole_text
 from lendflow.llm.workspace import workspace
 from lendflow.operators.components import least_with_same_keys
@@ -66,7 +66,7 @@ def read_archives(
     loaded = files.where(is_small).select("path", "content")
     streamed = files.where(~is_small).select("path", F.lit(None).cast("binary"))
     read = partial(_read_files, arrow_schema(RECORD), with_content, max_record_bytes)
-    return loaded.union(streamed).mapInArrow(read, RECORD)
+    return map_batches(loaded.union(streamed), read, RECORD)
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +107,7 @@ def write_archives(
     files.make_folder(path)
     with workspace(spark) as store, files.staging(path) as staged:
         records = payloads.join(store(copies.distinct()), ["page_id", "digest"], "left")
-        frames = records.mapInArrow(write, "frames binary").select(F.col("frames").cast("string"))
+        frames = map_batches(records, write, "frames binary").select(F.col("frames").cast("string"))
         writer = frames.write.option("maxRecordsPerFile", 0)
         writer.text(staged, compression="none", lineSep=row_end)
         for number, part in enumerate(files.find(staged, "part-*")):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import offsets_of, run_sums
-from lendflow.llm.batches import arrow_schema, resized, typed_batch
+from lendflow.llm.batches import arrow_schema, map_batches, resized, typed_batch
 from lendflow.llm.corpus import whole_text
 from lendflow.llm.packed import PART, as_part
 
@@ -77,7 +77,7 @@ def word_blocks(documents: DataFrame, block_words: int) -> DataFrame:
             yield typed_batch([*as_part(0, block), [len(block.words)]], schema)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(blocks, ddl).withColumn("part", F.monotonically_increasing_id())
+    return map_batches(texts, blocks, ddl).withColumn("part", F.monotonically_increasing_id())
 
 
 def _as_block(doc_ids: pa.Array, texts: pa.Array) -> Block:
