@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,3 +27,21 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
     for error in errors[1:]:
         errors[0].add_note(f"Another task failed too: {error}")
     return [future.result() for future in futures]
+
+
+def run_each(
+    spark: SparkSession,
+    tasks: Mapping[str, Callable[[], object]],
+    failure: Callable[[list[str]], Exception],
+) -> None:
+    """Run every named task to its end, then raise the ``failure`` of the names that failed."""
+    finished = set()
+
+    def run(name: str) -> None:
+        tasks[name]()
+        finished.add(name)
+
+    try:
+        run_together(spark, [partial(run, name) for name in tasks])
+    except Exception as error:
+        raise failure([name for name in tasks if name not in finished]) from error

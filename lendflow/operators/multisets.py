@@ -30,10 +30,14 @@ def count_differences(left: DataFrame, right: DataFrame, n_left: str, n_right: s
     )
 
 
-def join_in_order(text: Column, order: Sequence[str], separator: str = "") -> Column:
-    """Aggregate: a group's texts joined in ascending ``order``, nulls skipped.
+def list_in_order(value: Column, order: Sequence[str]) -> Column:
+    """Aggregate: a group's values as an array, in ascending ``order``.
 
     The group becomes one value, so this is for results that are one message or line by nature.
     """
-    entries = F.sort_array(F.collect_list(F.struct(*order, text.alias("_text"))))
-    return F.array_join(entries["_text"], separator)
+    return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
+
+
+def join_in_order(text: Column, order: Sequence[str], separator: str = "") -> Column:
+    """Aggregate: like ``list_in_order``, but as one text with nulls skipped."""
+    return F.array_join(list_in_order(text, order), separator)

@@ -26,6 +26,18 @@ class Settings:
     catalog_url: str = "https://catalog.example"
     covers_url: str = "https://covers.example"
     notes_url: str = "https://notes.example"
+    # What partners call the library in file names and upload folders.
+    partner_code: str = "Example"
+
+    # Where the provider is asked for each resource, by kind of identifier. {id} stands for that.
+    cover_small_isbn_url: str = "https://books.example/index.aspx?isbn={id}/SC.GIF&client=demo"
+    cover_medium_isbn_url: str = "https://books.example/index.aspx?isbn={id}/MC.gif&client=demo"
+    summary_isbn_url: str = "https://books.example/index.aspx?isbn={id}/summary.xml&client=demo"
+    cover_small_upc_url: str = "https://media.example/index.php?isbn=/sc.gif&client=demo&upc={id}"
+    cover_medium_upc_url: str = "https://media.example/index.php?isbn=/mc.gif&client=demo&upc={id}"
+    summary_upc_url: str = (
+        "https://media.example/index.php?isbn=/avsummary.xml&client=demo&upc={id}"
+    )
 
     # Lending policy.
     hold_limit: int = 15
@@ -46,8 +58,14 @@ class Settings:
     confirmation_days: int = 3
     recent_days: int = 7
     history_days: int = 30
+    review_days: int = 181
     lateness_hours: int = 48
 
+    # A stream's checkpoint fixes its number of state stores, so allow for growth from the start.
+    state_partitions: int = 8
+    # The number of loads in each run of a replay.
+    replay_loads: tuple[int, ...] = (2, 1)
+
     # Corrections that change what existing consumers of the outputs receive, so all are opt-in.
     include_idle_locations: bool = False
     true_hold_counts: bool = False
@@ -63,9 +81,7 @@ class Settings:
         unknown = values.keys() - {field.name for field in fields(cls)}
         if unknown:
             raise LendflowError(f"unknown settings in {path}: {', '.join(sorted(unknown))}")
-        if "publication_years" in values:
-            values["publication_years"] = tuple(values["publication_years"])
-        return cls(**values)
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
 
     def last_days(self, count: int) -> list[date]:
         """The ``count`` days that end with the business day, oldest first."""
@@ -81,6 +97,11 @@ class Settings:
         """The first instant that counts as recent."""
         return day_start(self.last_days(self.recent_days)[0])
 
+    @property
+    def review_since(self) -> datetime:
+        """The first instant of the half year over which returned loans are reviewed."""
+        return day_start(self.last_days(self.review_days)[0])
+
     @property
     def confirm_since(self) -> datetime:
         """Holds placed after this instant still need a confirmation."""

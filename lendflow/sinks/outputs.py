@@ -131,11 +131,11 @@ class OutputFolder:
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """One Parquet output; no rows if there is none yet."""
         path = self.current(name)
-        return self._read_parquet([path] if path else [], schema)
+        return self.read_parquet([path] if path else [], schema)
 
     def read_tables(self, schema: StructType | str) -> DataFrame:
         """All the Parquet outputs in this folder as one table."""
-        return self._read_parquet(list(self.listing().values()), schema)
+        return self.read_parquet(list(self.listing().values()), schema)
 
     def write_record(self, name: str, record: Mapping[str, object]) -> None:
         """Publish one small JSON record, such as a status message or a ledger entry."""
@@ -152,7 +152,8 @@ class OutputFolder:
         reader = self.spark.read.schema(schema).option("mode", "FAILFAST")
         return reader.json(list(self.listing().values()))
 
-    def _read_parquet(self, paths: list[str], schema: StructType | str) -> DataFrame:
+    def read_parquet(self, paths: list[str], schema: StructType | str) -> DataFrame:
+        """Some Parquet folders as one table."""
         if not paths:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -49,7 +49,13 @@ SCHEMAS = {
         "call_test string, call_low string, call_high string, no_serials boolean, "
         "exempt_like string"
     ),
+    "loan_history": (
+        "id bigint, item_record_id bigint, patron_record_id bigint, checkout_gmt timestamp, "
+        "due_gmt timestamp, returned_gmt timestamp, loanrule_code_num int, renewal_count int"
+    ),
 }
+# Only the jobs that look back over returned loans need their history.
+DAILY_TABLES = tuple(name for name in SCHEMAS if name != "loan_history")
 
 
 class SchemaMismatch(LendflowError):

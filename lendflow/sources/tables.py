@@ -13,7 +13,7 @@ from lendflow.concurrency import run_together
 from lendflow.errors import LendflowError
 from lendflow.scratch import materialize
 from lendflow.sinks.outputs import OutputFolder
-from lendflow.sources.schemas import SCHEMAS, check_schema
+from lendflow.sources.schemas import DAILY_TABLES, SCHEMAS, check_schema
 
 
 class Tables:
@@ -53,7 +53,11 @@ class Tables:
         """An intermediate result that several jobs start from. ``SharedTables`` builds it once."""
         return build()
 
-    def check(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``derived``, for a result that even a single job reads more than once."""
+        return materialize(build())
+
+    def check(self, names: Iterable[str] = DAILY_TABLES) -> None:
         """Raise ``SchemaMismatch`` unless the named tables are stored as declared."""
         run_together(self.spark, [partial(self._check_one, name) for name in names])
 
@@ -85,5 +89,7 @@ class SharedTables(Tables):
                 self._derived[name] = materialize(build())
             return self._derived[name]
 
+    stored = derived
+
 
 Source = str | os.PathLike | Tables

@@ -87,7 +87,7 @@ class _Dice(random.Random):
 def awkward_library(folder: Path, seed: int) -> Library:
     """Fill a library from a seed."""
     library, dice = Library(folder), _Dice(seed)
-    for fill in (_add_records, _add_fields, _add_events, _add_responses):
+    for fill in (_add_records, _add_fields, _add_events, _add_responses, _add_returns):
         fill(library, dice)
     _add_rules(library)
     return library
@@ -170,6 +170,14 @@ def _add_responses(library, dice):
     library.rows["provider_response"] += library.rows["provider_response"][::7]
 
 
+def _add_returns(library, dice):
+    days = [-400, -181, -180, -100, -50, -49, -43, -8, -6, 0, 1]
+    for _ in range(250):
+        out, due, back = dice.instant(days), dice.instant(days), dice.instant(days, nulls=0)
+        library.returned(dice.choice(ITEMS[:120]), dice.maybe(PATRONS), out, back, due=due)
+    library.rows["loan_history"] += library.rows["loan_history"][::9]
+
+
 def _add_rules(library):
     calls = {"call_low": "791.4571", "call_high": "791.4573"}
     library.rule("everything", list_kind="isbn", feed_days=5, feed_label="A & <B>\x01\n")

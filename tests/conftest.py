@@ -44,6 +44,8 @@ def conf(spark):
 @pytest.fixture(scope="session")
 def sample():
     """A folder with the tables of a realistic library."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample tables in sf0.01/", False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -34,7 +34,7 @@ def stored_text(folder: str) -> list[str]:
 
 
 class Library:
-    """Rows for the twelve tables. A record's public number is its id unless stated otherwise."""
+    """Rows for the input tables. A record's public number is its id unless stated otherwise."""
 
     def __init__(self, folder: Path):
         self.folder = folder
@@ -81,6 +81,9 @@ class Library:
         out = out or at(hours=10)
         self.add("checkout", item, patron, out, due or at(21), 1, 0, recorded or out)
 
+    def returned(self, item, patron, out, back, *, due=None):
+        self.add("loan_history", next(self._ids), item, patron, out, due, back, 1, 0)
+
     def hold(self, patron, record, *, placed=None, recorded=None, ill=False, status="0"):
         key, placed = next(self._ids), placed or at(hours=9)
         arrived = recorded or placed
