@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lendflow.operators.joins import lookup
 from lendflow.operators.ranking import top_k
-from lendflow.scratch import materialize
+from lendflow.scratch import WorkingTable
 
 # Ship the helpers below with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,8 +77,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # After a first merge a node has one edge per task at most, so no shuffle by node is skewed.
     # Sorting makes a task that is run again give the very same edges to that shuffle.
     forest = _merge_within_tasks(forest.where("node <> parent").sortWithinPartitions(*EDGE))
+    latest = WorkingTable(edges.sparkSession)
     while True:
-        forest = materialize(_merge_within_tasks(forest.hint("rebalance", "node")))
+        forest = latest.replace(_merge_within_tasks(forest.hint("rebalance", "node")))
         if _is_all_stars(forest):
             return forest.toDF("node", "component")
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")

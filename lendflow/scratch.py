@@ -44,7 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors and cuts the lineage. Spark also
     learns its true size, and so broadcasts it only while it is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return WorkingTable(rows.sparkSession).replace(rows)
+
+
+class WorkingTable:
+    """A scratch table for a loop, which keeps only the rows of the latest pass."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = f"{shared_folder(spark)}/lendflow"
+        self._files = Files(spark, self._parent)
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the previous ones, and then remove those."""
+        previous, self._folder = self._folder, self._files.temporary_folder(self._parent, "step")
+        rows.write.parquet(f"{self._folder}/rows")
+        if previous:
+            self._files.remove_temporary(previous)
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder}/rows")

@@ -66,6 +66,11 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_temporary(self, folder: str) -> None:
+        """Remove a ``temporary_folder`` of this application early. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """Yield a free path in a new hidden folder, which is removed after the block."""
