@@ -24,8 +24,9 @@ from lendflow.operators.joins import lookup
 from lendflow.sources.tables import Tables
 
 # Rules are configuration and become part of the query plan, so their number is checked.
-MAX_RULES = 1000
+MAX_RULES_SETTING, DEFAULT_MAX_RULES = "spark.lendflow.maxRules", "1000"
 BITS_PER_WORD = 63
+TESTED_FIELDS = fields.CALL_NUMBER | fields.SERIAL_MARKER | fields.PUBLICATION_DATE
 COMPILED_RULES = (
     "array<struct<category: string, list_kind: string, feed_days: int, "
     "tested: array<bigint>, required: array<bigint>, exempting: array<bigint>>>"
@@ -136,9 +137,10 @@ class Rule:
 @lru_cache(maxsize=8)
 def load_rules(tables: Tables) -> Sequence[Rule]:
     """All the rules, by category name. They are read once per bundle of tables."""
-    rows = tables["category_rule"].take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise LendflowError(f"category_rule has more than {MAX_RULES} rows; run them in groups")
+    most = int(tables.spark.conf.get(MAX_RULES_SETTING, DEFAULT_MAX_RULES))
+    rows = tables["category_rule"].take(most + 1)
+    if len(rows) > most:
+        raise LendflowError(f"category_rule has more than {most} rows; raise {MAX_RULES_SETTING}")
     return sorted((Rule(**row.asDict()) for row in rows), key=lambda rule: rule.category)
 
 
@@ -164,8 +166,8 @@ class Classifier:
         """Per bib, the traits that its copies and subfields show, and ``n_copies``."""
         stock = records.items(tables).withColumn("n_copies", F.lit(1))
         links = lookup(records.primary_links(tables), stock, ITEM, "left")
-        tested = fields.CALL_NUMBER | fields.SERIAL_MARKER | fields.PUBLICATION_DATE
-        subfields = tested.rows(tables).select("record_id", F.lit(0), *self._bits("subfield"))
+        tested = TESTED_FIELDS.rows(tables)
+        subfields = tested.select("record_id", F.lit(0), *self._bits("subfield"))
         return (
             links.select(BIB, "n_copies", *self._bits("link"))
             .union(subfields)
@@ -175,9 +177,11 @@ class Classifier:
         )
 
     def profiles(self, tables: Tables, evidence: DataFrame | None = None) -> DataFrame:
-        """Every bib with all its traits. Pass ``evidence`` to reuse it across batches of bibs."""
-        evidence = self.evidence(tables) if evidence is None else evidence
-        joined = records.bibs(tables).join(evidence, BIB, "left")
+        """Every bib with all its traits, or only the bibs in some stored ``evidence``."""
+        if evidence is None:
+            joined = records.bibs(tables).join(self.evidence(tables), BIB, "left")
+        else:
+            joined = records.bibs(tables).join(evidence, BIB)
         own = zip(self._words, self._bits("bib"), strict=True)
         return joined.fillna(0, ["n_copies", *self._words]).withColumns(
             {word: F.col(word).bitwiseOR(bits) for word, bits in own}

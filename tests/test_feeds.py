@@ -10,6 +10,7 @@ from xml.etree import ElementTree
 import pytest
 
 from lendflow.definitions import definition
+from lendflow.errors import LendflowError
 from lendflow.plans.feeds import rss
 from lendflow.plans.feeds.categories import classify_titles
 from lendflow.plans.feeds.galleries import gallery_json_files, read_galleries
@@ -125,3 +126,12 @@ def test_a_standard_parser_finds_every_picture_in_the_galleries(spark, awkward,
 
     conf({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     assert rows(read_galleries(spark, folder)) == report
+
+
+def test_the_number_of_rules_is_limited_by_a_setting(spark, library):
+    library.rule("one")
+    library.rule("two")
+    session = spark.newSession()
+    session.conf.set("spark.lendflow.maxRules", 1)
+    with pytest.raises(LendflowError, match="more than 1 rows"):
+        classify_titles(session, library.save())

@@ -10,7 +10,9 @@ from lendflow.jobs import JOBS
 from lendflow.operators.joins import lookup
 from lendflow.operators.ranking import top_k
 from lendflow.plans.feeds.categories import classify_titles
+from lendflow.plans.feeds.new_titles import feed_candidates
 from lendflow.plans.notices.loans import loan_notice_rows, notice_days
+from lendflow.plans.provider.enrichment import with_best_summary
 from lendflow.settings import DEFAULTS
 from lendflow.sources.tables import Tables
 
@@ -67,6 +69,21 @@ def test_all_notice_weeks_share_one_filtered_scan_of_the_loans(spark, sample, pl
     assert "EqualTo(marc_tag,245)" in subfields
 
 
+def test_feeds_start_from_a_scan_of_recent_bibs(spark, sample, plan):
+    text = plan(feed_candidates(Tables(spark, sample), DEFAULTS))
+    assert re.search(r"/bib_record\.parquet.*GreaterThanOrEqual\(cataloging_date_gmt,2014", text)
+
+
+def test_each_needed_response_is_parsed_once(spark, library, monkeypatch):
+    for isbn in "12":
+        library.response("summary", "isbn", isbn, body="text")
+    n_parsed = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("lendflow.functions.markup._summary", lambda body: n_parsed.add(1) or body)
+    titles = spark.range(9).selectExpr("'1' AS isbn", "string(NULL) AS upc", "'' AS summary")
+    found = with_best_summary(titles, Tables(spark, library.save())).collect()
+    assert ([row.summary for row in found], n_parsed.value) == (["text"] * 9, 1)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendflow.errors import LendflowError
-from lendflow.scratch import materialize, shared_folder
+from lendflow.scratch import WorkingTable, materialize, shared_folder
 from lendflow.sinks.delimited import PIPE_SEPARATED, QUOTED_CSV, TAB_SEPARATED
 from lendflow.sinks.documents import document_name, read_documents, write_documents
 from lendflow.sinks.stamps import Stamp
@@ -90,7 +90,10 @@ def test_nulls_print_as_empty_and_empty_outputs_have_headers(spark, outputs, lay
     assert stored_text(outputs.current("void")) == [header]
 
 
-def test_documents_keep_their_order_under_any_category_name(spark, tmp_path):
+@pytest.mark.parametrize("in_one_piece", ["true", "false"])
+def test_documents_keep_their_order_under_any_category_name(spark, tmp_path, conf, in_one_piece):
+    conf({"spark.sql.adaptive.coalescePartitions.enabled": in_one_piece})
+    conf({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"})
     names = ["plain", "../up", "_hidden", ".dot", "", "a b+%41ü:*"]
     lines = spark.range(0, 600, numPartitions=5).select(
         F.lit(names)[F.col("id") % 5].alias("category"), "id", F.expr("string(id) AS line")
@@ -115,6 +118,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_working_table_removes_its_previous_rows_and_nothing_else(spark, outputs, tmp_path):
+    table = WorkingTable(spark)
+    first = table.replace(spark.range(3))
+    path = first.inputFiles()[0]
+    assert table.replace(first.where("id > 0")).count() == 2
+    assert not outputs.files.exists(path)
+    outputs.files.remove_temporary(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     session.sparkContext.getCheckpointDir.return_value = None
