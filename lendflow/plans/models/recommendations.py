@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog.records import BIB, PATRON
-from lendflow.operators.cooccurrence import top_partners
 from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
 from lendflow.operators.ranges import explode_range
@@ -18,29 +17,45 @@ from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Source, Tables
 
 RECOMMENDATIONS = 10
-# The model is a nearest-neighbour one: a title speaks for the titles closest to it.
-NEIGHBOURS = 20
-# Added to a title's number of patrons, so that one with very few of them carries less weight.
+# Added to a circle's number of patrons, so that one with very few of them carries less weight.
 SHRINKAGE = 5
 
 
-def recommend(known: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def circle_charts(known: DataFrame, circles: int, length: int) -> DataFrame:
+    """For each circle of patrons, named by a bib, its best-known titles and their ``vote``.
+
+    This is the min-hash clustering of Das et al., "Google News Personalization" (2007). A patron
+    joins the circles of their titles with the least hashes, so patrons meet in proportion to the
+    titles that they share, and brings all their titles along. The work is linear in ``known``.
+    """
+    members = top_k(known, [PATRON], [F.xxhash64(BIB), BIB], circles)
+    tallies = (
+        lookup(known.toDF(PATRON, "title"), members.select(PATRON, BIB), PATRON)
+        .groupBy(BIB, "title")
+        .agg(F.count("*").alias("shared"))
+        .where((F.col("shared") >= MIN_SHARED_PATRONS) & (F.col("title") != F.col(BIB)))
+    )
+    sizes = members.groupBy(BIB).agg(F.count("*").alias("n_members"))
+    # Decimals add up to the same total in any order, so reruns break ties alike.
+    vote = (F.col("shared") / (F.col("n_members") + SHRINKAGE)).cast("decimal(8,7)")
+    charts = top_k(tallies, [BIB], [F.desc("shared"), "title"], length)
+    return charts.join(sizes, BIB).select(BIB, "title", vote.alias("vote"))
+
+
+def recommend(
+    known: DataFrame, count: int = RECOMMENDATIONS, circles: int = 12, chart_length: int = 20
+) -> DataFrame:
     """The ``count`` best titles that each patron does not know, from stored distinct pairs.
 
-    Each known title votes for its neighbours with the share of its patrons who also know them.
-    Where votes run out, the most widely known titles fill the list.
+    Every title that a patron knows votes for the chart of its circle. ``circles`` per patron and
+    ``chart_length`` set the size of the model; every patron and title takes part whatever they
+    are. Where votes run out, the most widely known titles fill the list.
     """
+    known = known.select(PATRON, BIB)
     popularity = known.groupBy(BIB).agg(F.count("*").alias("n_patrons"))
     chart = with_position(popularity, [], [F.desc("n_patrons"), BIB])
-
-    contents = known.select(PATRON, BIB).toDF("basket", "item")
-    neighbours = top_partners(contents, NEIGHBOURS, MIN_SHARED_PATRONS).select(
-        F.col("item").alias(BIB),
-        "partner",
-        # Decimals add up to the same total in any order, so reruns break ties alike.
-        (F.col("shared") / (F.col("n_baskets") + SHRINKAGE)).cast("decimal(8,7)").alias("vote"),
-    )
-    votes = lookup(known, neighbours, BIB).selectExpr(PATRON, f"partner AS {BIB}", "vote")
+    votes = lookup(known, circle_charts(known, circles, chart_length), BIB)
+    votes = votes.selectExpr(PATRON, f"title AS {BIB}", "vote")
 
     # Whoever knows n titles is sure to find enough unknown ones in the chart's first n + count.
     depths = known.groupBy(PATRON).agg((F.count("*") + count).alias("depth"))

@@ -203,3 +203,16 @@ def test_titles_with_the_very_same_words_are_one_theme(spark, library):
         library.subfield(bib, "650$a", "same words")
     found = summary_topic_discovery(spark, library.save())
     assert rows(found, "terms", "n_titles") == [("same words", 2)]
+
+
+def test_a_theme_of_only_rare_words_is_found_and_every_title_counted(spark, library, outputs):
+    common = [f"common{n}" for n in range(5000)]
+    texts = [" ".join(common[n:]) for n in range(6)] + ["rare1 rare2", "rare2 rare1 rare3", "?!"]
+    for bib, text in enumerate([*texts, None]):
+        library.bib(bib)
+        library.subfield(bib, "520$a", text)
+    themes = summary_topic_discovery(spark, library.save(), 2, outputs.root)
+    found = rows(themes, "n_titles", "terms")
+    assert found[:2] == [(1, None), (2, "rare1 rare2 rare3")] and found[2][0] == 6
+    topics = dict(rows(outputs.read_table("titles_by_theme", "bib_record_id bigint, topic int")))
+    assert len(topics) == len(texts) and topics[0] != topics[6] == topics[7] != topics[8]
