@@ -23,6 +23,8 @@ from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Source, Tables
 
 ISBN_LENGTHS = (10, 13)
+# The MARC fields of the control number, LCCN, ISBN, ISSN and UPC.
+IDENTIFIER_TAGS = ("001", "010", "020", "022", "024")
 MIN_SIMILARITY = Fraction(4, 5)
 # With fewer words than this, equal titles are too often different works.
 MIN_WORDS = 4
@@ -90,7 +92,7 @@ def plan_merges(tables: Tables) -> DataFrame:
 
 
 def apply_merges(tables: Tables, plan: DataFrame) -> dict[str, DataFrame]:
-    """The tables that a merge plan changes, as they are afterwards. No item or hold is lost."""
+    """The tables that a merge plan changes. No item, hold or identifier is lost."""
     moves = plan.where("NOT survives").select(BIB, "survivor_id")
 
     def redirect(name: str, key: str) -> DataFrame:
@@ -112,27 +114,37 @@ def apply_merges(tables: Tables, plan: DataFrame) -> dict[str, DataFrame]:
         "bib_record_property": without_merged("bib_record_property", BIB),
         "bib_record_item_record_link": links,
         "hold_request": redirect("hold_request", "record_id"),
+        "subfield": merged_fields(tables["subfield"], plan),
+        "varfield": merged_fields(tables["varfield"], plan),
     }
 
 
-def inherited_identifiers(tables: Tables, plan: DataFrame) -> DataFrame:
-    """The ISBNs, UPCs and LCCNs to add to survivors, so that a search for any still finds them."""
-    identifiers = (fields.ISBN | fields.UPC | fields.LCCN).rows(tables).where("content <> ''")
-    return (
-        lookup(identifiers, plan.withColumnRenamed(BIB, "record_id"), "record_id")
-        .groupBy(F.col("survivor_id").alias("record_id"), "marc_tag", "tag", "content")
-        .agg(F.bool_or("survives").alias("already_there"))
-        .where("NOT already_there")
-        .drop("already_there")
+def merged_fields(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """A long table of fields after a merge, with no row left on a removed bib.
+
+    A survivor keeps all its own rows. From its duplicates it takes, once each, every identifier
+    that it does not have yet, and the catalogue fields that it lacks altogether.
+    """
+    members = plan.selectExpr(f"{BIB} AS record_id", "survivor_id", "survives")
+    staying = lookup(rows, members.where("NOT survives"), "record_id", "left_anti")
+    pooled = lookup(rows.where("marc_tag IS NOT NULL"), members, "record_id")
+    pooled = pooled.withColumn("record_id", F.col("survivor_id"))
+    is_own = F.bool_or("survives").alias("is_own")
+    wanted = (
+        pooled.groupBy("record_id", "marc_tag")
+        .agg(is_own)
+        .where(~F.col("is_own") | F.col("marc_tag").isin(*IDENTIFIER_TAGS))
     )
+    new = pooled.groupBy(*rows.columns).agg(is_own).where("NOT is_own")
+    inherited = lookup(new, wanted, ["record_id", "marc_tag"], "left_semi")
+    return stack([staying, inherited]).select(*rows.columns)
 
 
 def merge_duplicate_bibs(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Merge each cluster of duplicates into one record, and move their copies and holds to it.
 
-    The four tables that change are published together, laid out like an input folder, along with
-    the identifiers that survivors inherit. The result says where each bib went, and with how many
-    items and holds.
+    The six tables that change are published together, laid out like an input folder. The result
+    says where each bib went, and with how many items and holds.
     """
     tables = Tables.of(spark, source)
     with OutputFolder(spark, out).publish("merged_catalog") as path:
@@ -140,7 +152,6 @@ def merge_duplicate_bibs(spark: SparkSession, source: Source, out: str | None =
         plan.write.parquet(f"{path}/merge_plan.parquet")
         plan = spark.read.schema(plan.schema).parquet(f"{path}/merge_plan.parquet")
         merged = apply_merges(tables, plan)
-        merged["inherited_identifiers"] = inherited_identifiers(tables, plan)
         writes = [partial(merged[name].write.parquet, f"{path}/{name}.parquet") for name in merged]
         run_together(spark, writes)
     return plan

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from lendflow.catalog import fields
 from lendflow.definitions import expand
 from lendflow.plans.discovery.duplicates import merge_duplicate_bibs
 from lendflow.plans.discovery.groups import patron_households
 from lendflow.plans.discovery.interests import title_influence_rank
+from lendflow.plans.exports.collection import collection_export_exclusions
 from lendflow.sources.tables import Tables
 from tests.comparing import connect, rows
 
@@ -19,6 +21,7 @@ def test_copies_and_holds_move_to_the_best_record_of_a_chain(spark, library, out
     library.bib(4, isbn="2222222222")
     library.subfield(2, "010$a", "n7")
     library.subfield(3, "010$a", " n7 ")
+    library.subfield(3, "520$a", "The only summary")
     for item, bib in {10: 1, 11: 2, 12: 3, 13: 3, 14: 3, 15: 4}.items():
         library.item(item, bib)
     library.link(2, 10, order=1)
@@ -32,9 +35,29 @@ def test_copies_and_holds_move_to_the_best_record_of_a_chain(spark, library, out
     assert rows(merged["hold_request"], "record_id") == [(None,), (2,), (2,), (4,), (12,)]
     links = [(2, item, 0) for item in range(10, 15)] + [(4, 15, 0)]
     assert rows(merged["bib_record_item_record_link"]) == links
-    inherited = f"{outputs.current('merged_catalog')}/inherited_identifiers.parquet"
-    expected = [(2, "010", "a", " n7 "), (2, "020", "a", "1111111111")]
-    assert rows(spark.read.parquet(inherited)) == expected
+    assert rows(merged["subfield"].where("record_id < 4"), "record_id", "marc_tag", "content") == [
+        *[(2, "010", " n7 "), (2, "010", "n7")],
+        *[(2, "020", "1111111111"), (2, "020", "1111111111 (pbk.)")],
+        *[(2, "245", "Title"), (2, "260", "c2014."), (2, "520", "The only summary")],
+    ]
+
+
+def test_a_merge_loses_no_identifier_and_excludes_no_further_item(spark, sample, outputs):
+    plan = merge_duplicate_bibs(spark, sample, outputs.root)
+    before, after = Tables(spark, sample), Tables(spark, outputs.current("merged_catalog"), sample)
+    gone = set(rows(plan.where("NOT survives"), "bib_record_id"))
+
+    def identifiers(tables):
+        found = (fields.ISBN | fields.UPC | fields.LCCN).rows(tables)
+        return set(rows(found.join(tables["bib_record"], "record_id"), "marc_tag", "content"))
+
+    def excluded(tables):
+        return set(rows(collection_export_exclusions(spark, tables), "item_record_id"))
+
+    assert gone and identifiers(after) == identifiers(before)
+    assert excluded(after) <= excluded(before)
+    assert all(gone.isdisjoint(rows(after[name], "record_id")) for name in ("subfield", "varfield"))
+    after.check()
 
 
 def test_merging_odd_tables_loses_no_item_or_hold(spark, awkward, outputs):
