@@ -31,7 +31,7 @@ def top_partners(
     """
     popularity = contents.groupBy("item").agg(F.count("*").alias("n_baskets"))
     eligible = lookup(contents, popularity.where(F.col("n_baskets") >= min_shared), "item")
-    large = contents.groupBy("basket").count().where(F.col("count") > small_basket)
+    large = eligible.groupBy("basket").count().where(F.col("count") > small_basket)
     large = materialize(large.select("basket"))
 
     if large.isEmpty():
@@ -76,16 +76,23 @@ def _cohorts(contents: DataFrame) -> DataFrame:
 
 
 def _cohort_overlaps(baskets: DataFrame) -> DataFrame:
-    """How many large baskets two cohorts share. A basket with many cohorts is cut into tiles."""
+    """How many large baskets each ``low`` cohort shares with itself and with each ``high`` one.
+
+    A basket with many cohorts is cut into tiles, and two tiles meet only once.
+    """
     n_tiles = F.ceil(F.count("*") / COHORTS_PER_TILE).alias("n_tiles")
     tiled = lookup(baskets, baskets.groupBy("basket").agg(n_tiles), "basket")
-    in_one_tile = tiled.selectExpr("basket", "cohort", "pmod(xxhash64(cohort), n_tiles) AS tile")
-    in_every_tile = tiled.selectExpr(
-        "basket", "cohort AS partner_cohort", "explode(sequence(0, n_tiles - 1)) AS tile"
-    )
+    tiled = tiled.selectExpr("basket", "cohort", "pmod(xxhash64(cohort), n_tiles) AS tile")
+    tiles = tiled.groupBy("basket", "tile").agg(F.collect_list("cohort").alias("hosts"))
+    visitors = tiled.selectExpr("basket", "cohort", "tile home", "explode(sequence(0, tile)) tile")
+    n_tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        in_one_tile.join(in_every_tile, ["basket", "tile"])
-        .groupBy("cohort", "partner_cohort")
+        # The visitors are few for the pairs that they make, so Spark must not merge their tasks.
+        visitors.repartition(n_tasks, "basket", "tile")
+        .join(tiles, ["basket", "tile"])
+        .withColumn("host", F.explode("hosts"))
+        .where("tile < home OR host <= cohort")
+        .groupBy(F.least("cohort", "host").alias("low"), F.greatest("cohort", "host").alias("high"))
         .agg(F.count("*").alias("in_large"))
     )
 
@@ -98,8 +105,10 @@ def _add_large_baskets(pairs: DataFrame, contents: DataFrame, k: int, min_shared
     baskets = lookup(contents, cohorts.where("item = cohort"), "item").select("basket", "cohort")
     overlaps = materialize(_cohort_overlaps(materialize(baskets)))
 
+    both_ways = "struct(low cohort, high partner_cohort), struct(high cohort, low partner_cohort)"
+    enough = overlaps.where(F.col("in_large") >= min_shared)
     contenders = lookup(
-        overlaps.where(F.col("in_large") >= min_shared).withColumnRenamed("in_large", "shared"),
+        enough.selectExpr(f"inline(array_distinct(array({both_ways})))", "in_large AS shared"),
         leaders.selectExpr("cohort AS partner_cohort", "item AS partner"),
         "partner_cohort",
     )
@@ -113,6 +122,10 @@ def _add_large_baskets(pairs: DataFrame, contents: DataFrame, k: int, min_shared
     )
     candidates = lookup(candidates, cohorts, "item", "left")
     candidates = lookup(candidates, cohorts.toDF("partner", "partner_cohort"), "partner", "left")
-    return lookup(candidates, overlaps, ["cohort", "partner_cohort"], "left").selectExpr(
+    # Nulls sort first, so a pair in which either item has no cohort matches nothing.
+    ends = F.sort_array(F.array("cohort", "partner_cohort"))
+    candidates = materialize(candidates.withColumns({"low": ends[0], "high": ends[1]}))
+    needed = lookup(overlaps, candidates.select("low", "high").distinct(), ["low", "high"])
+    return lookup(candidates, needed, ["low", "high"], "left").selectExpr(
         "item", "partner", "in_small + coalesce(in_large, 0) AS shared"
     )
