@@ -1,7 +1,7 @@
 """Named attributes in the two long tables, ``subfield`` and ``varfield``.
 
-Any attribute may occur several times on a record. Attributes are attached by joins and never
-gathered into arrays, so a record with very many rows does not have to fit in memory.
+Any attribute may occur several times on a record. A record with very many rows is never gathered
+in one place, so it does not have to fit in memory.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from lendflow.catalog.records import BIB
 from lendflow.concurrency import run_together
+from lendflow.operators.combinations import with_combinations
 from lendflow.operators.joins import lookup
+from lendflow.operators.multisets import stack
 from lendflow.scratch import materialize
 from lendflow.sources.tables import Tables
 
@@ -79,9 +81,16 @@ BRIEF_TITLE = Field("varfield", "varfield_type_code = 't' AND marc_tag IS NULL")
 
 def with_fields(rows: DataFrame, tables: Tables, **fields: Field) -> DataFrame:
     """Add attributes of each row's bib: one row per combination, an absent one being null."""
-    for name, field in fields.items():
-        rows = lookup(rows, field.values(tables, name), BIB, "left")
-    return rows
+
+    def occurrences(table: str) -> DataFrame:
+        here = {name: field for name, field in fields.items() if field.table == table}
+        names = F.array_compact(F.array(*(F.when(f.selects, name) for name, f in here.items())))
+        every = reduce(or_, here.values())
+        found = every.rows(tables).select("record_id", F.explode(names), every.content)
+        return found.toDF(BIB, "attribute", "value")
+
+    values = stack(map(occurrences, sorted({field.table for field in fields.values()})))
+    return with_combinations(rows, values, BIB, list(fields))
 
 
 def narrowed(tables: Tables, wanted: Sequence[Field], bibs: DataFrame) -> Tables:

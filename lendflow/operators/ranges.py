@@ -17,10 +17,12 @@ def explode_range(
     """
     span = F.lit(step).cast("bigint") * VALUES_PER_BLOCK
     values = F.sequence("_block", F.least(last, F.col("_block") + span - 1), F.lit(step))
+    # A block is small for the rows that it makes, so Spark must not merge the tasks.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.where(first <= last)
         .withColumn("_block", F.explode(F.sequence(first, last, span)))
-        .repartition(*rows.columns, "_block")
+        .repartition(n_tasks, *rows.columns, "_block")
         .withColumn(name, F.explode(values))
         .drop("_block")
     )

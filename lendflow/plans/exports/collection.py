@@ -28,6 +28,12 @@ HEADER = {
     "bib_num": "bibrecordid",
     "title": "title",
 }
+ATTRIBUTES = {
+    "isbn": fields.ISBN,
+    "upc": fields.UPC,
+    "call": fields.CALL_NUMBER,
+    "whole_call": fields.WHOLE_CALL_NUMBER,
+}
 SCHEMA = ", ".join(f"{column} string" for column in HEADER)
 FOLDER = "collection_exports"
 EXPORT = Stamp("collection_")
@@ -50,27 +56,20 @@ def collection_rows(tables: Tables, settings: Settings) -> DataFrame:
 
     A barcode appears once per combination of its bib's repeated attributes.
     """
-    # Every bib takes part, so its attributes are combined first, all on one partitioning by bib.
-    # The far more numerous copies then meet them in a single join.
     titles = (
         records.bibs(tables)
-        .join(fields.ISBN.values(tables, "isbn"), BIB, "left")
-        .join(fields.UPC.values(tables, "upc"), BIB, "left")
-        .withColumn("isbn_field", F.coalesce("isbn", "upc"))
-        .where("isbn_field IS NOT NULL")
-        .join(fields.CALL_NUMBER.values(tables, "call"), BIB, "left")
-        .join(fields.WHOLE_CALL_NUMBER.values(tables, "whole_call"), BIB, "left")
         .join(records.bib_numbers(tables), BIB, "left")
         .join(records.best_titles(tables), BIB, "left")
-        .select(
-            BIB,
-            "isbn_field",
-            F.coalesce("call", "whole_call").alias("call_number"),
-            record_label("b", "bib_num").alias("bib_num"),
-            "title",
-        )
+        .select(BIB, record_label("b", "bib_num").alias("bib_num"), "title")
+    )
+    copies = lookup(_exported_barcodes(tables, settings), titles, BIB).drop(ITEM)
+    return (
+        fields.with_fields(copies, tables, **ATTRIBUTES)
+        .withColumn("isbn_field", F.coalesce("isbn", "upc"))
+        .withColumn("call_number", F.coalesce("call", "whole_call"))
+        .where("isbn_field IS NOT NULL")
+        .select(*HEADER)
     )
-    return lookup(_exported_barcodes(tables, settings), titles, BIB).select(*HEADER)
 
 
 def store_collection(exports: OutputFolder, rows: DataFrame, day: date) -> DataFrame:

@@ -6,14 +6,20 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from lendflow.definitions import definition
 from lendflow.errors import LendflowError
 from lendflow.plans.exports import checkouts, collection
-from lendflow.settings import Settings
-from tests.comparing import rows
+from lendflow.settings import DEFAULTS, Settings
+from lendflow.sources.tables import Tables
+from tests.comparing import assert_matches_sql, rows
 from tests.library import at, stored_text
 
-CHECKOUT_HEADER = ",".join(f'"{label}"' for label in checkouts.HEADER.values()) + "\n"
+CHECKOUT_HEADER = (
+    '"RECORD #(PATRON)","OUT DATE","LOCATION","MAT TYPE","OUT LOC","RECORD #(ITEM)",'
+    '"CALL #(BIBLIO)","OCLC #","RECORD #(BIBLIO)","LCCN","LANG"\n'
+)
 
 
 @pytest.fixture
@@ -111,7 +117,7 @@ def test_collection_file_multiplies_repeats_and_reports_its_status(spark, librar
     collection.collection_export(spark, library.save(), out=outputs.root)
 
     header, *lines = "".join(stored_text(exports.current("collection_20140630"))).splitlines()
-    assert header.split("\t") == list(collection.HEADER.values())
+    assert header == "itemid\tisbn\tbibrecordcallno\tbibrecordid\ttitle"
     assert sorted(lines) == [f"1234 67890\t{isbn}\t\tb1a\tT" for isbn in ("i1", "i1", "i2", "i2")]
     assert exports.read_record("status_20140630")["completed"] is True
     assert exports.current("collection_20140321") is None
@@ -142,3 +148,16 @@ def test_changes_between_two_collection_exports(spark, library, outputs):
     expected = [("gone-000000", "removed", 1), ("new-0000000", "added", 2)]
     assert rows(changes, "barcode", "change", "n_rows") == expected
     assert stored_text(exports.current("changes_20140602"))[0].startswith("itemid\t")
+
+
+def test_one_heavily_repeated_bib_is_exported_by_many_tasks(spark, stocked):
+    stocked.subfield(2, "020$a", *map(str, range(30)), None, "7")
+    stocked.subfield(2, "024$a", *map(str, range(20)), "7")
+    stocked.subfield(2, "092$a", *["same"] * 4)
+    stocked.bib(6, isbn="222")
+    stocked.item(7, 6)
+    source = stocked.save()
+    exported = collection.collection_rows(Tables(spark, source), DEFAULTS)
+    n_rows = assert_matches_sql(exported, source, definition("collection_export"))
+    assert n_rows == 3 * 33 * 21 * 5 + 1
+    assert max(rows(exported.groupBy(F.spark_partition_id()).count(), "count")) < (n_rows / 4,)
