@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.catalog.fields import EMAIL, TELEPHONE
-from lendflow.catalog.records import PATRON
+from lendflow.catalog.records import PATRON, patrons
+from lendflow.operators.components import edges_from_rare_keys
+from lendflow.operators.joins import lookup
 from lendflow.sources.tables import Tables
 
 TELEPHONE_DIGITS = 10
+# A contact that more patrons share is a placeholder, such as the library's own number.
+MOST_PATRONS_PER_CONTACT = 10
 
 
 def raw_emails(tables: Tables) -> DataFrame:
@@ -29,3 +33,12 @@ def usable_contacts(tables: Tables) -> DataFrame:
     contact = F.when(email.contains("@"), email).when(F.length(digits) == TELEPHONE_DIGITS, digits)
     rows = (EMAIL | TELEPHONE).rows(tables)
     return rows.select("record_id", contact).toDF(PATRON, "contact").dropna().distinct()
+
+
+def personal_contacts(tables: Tables) -> DataFrame:
+    """A row per known patron and usable contact that is no placeholder.
+
+    ``parent`` is the least patron with that contact.
+    """
+    contacts = lookup(usable_contacts(tables), patrons(tables), PATRON, "left_semi")
+    return edges_from_rare_keys(contacts, PATRON, ["contact"], MOST_PATRONS_PER_CONTACT)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog import records
-from lendflow.catalog.contacts import usable_contacts
+from lendflow.catalog.contacts import personal_contacts
 from lendflow.catalog.records import BIB, ITEM, PATRON
 from lendflow.operators.components import (
     connected_components,
-    edges_from_rare_keys,
     edges_from_shared_keys,
     with_components,
 )
@@ -18,9 +17,6 @@ from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
 from lendflow.sources.tables import Source, Tables
 
-# A contact that more patrons share is a placeholder, such as the library's own number.
-MOST_PATRONS_PER_CONTACT = 10
-
 
 def patron_households(spark: SparkSession, source: Source) -> DataFrame:
     """Group patrons into households by shared addresses and telephones, to combine their notices.
@@ -28,9 +24,7 @@ def patron_households(spark: SparkSession, source: Source) -> DataFrame:
     Addresses are compared without edge spaces or ASCII case, and numbers by their digits.
     """
     tables = Tables.of(spark, source)
-    contacts = lookup(usable_contacts(tables), records.patrons(tables), PATRON, "left_semi")
-    edges = edges_from_rare_keys(contacts, PATRON, ["contact"], MOST_PATRONS_PER_CONTACT)
-    return with_components(records.patrons(tables), PATRON, edges, "household")
+    return with_components(records.patrons(tables), PATRON, personal_contacts(tables), "household")
 
 
 def bound_with_groups(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,7 +14,7 @@ from lendflow.functions.dates import SECONDS_PER_HOUR, period_index
 from lendflow.functions.links import catalog_link
 from lendflow.functions.text import render, without_edge_punctuation
 from lendflow.operators.joins import lookup
-from lendflow.operators.multisets import join_in_order
+from lendflow.operators.multisets import list_in_order
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Source, Tables
@@ -49,25 +49,32 @@ def confirmation_line(settings: Settings) -> Column:
     return render(without_edge_punctuation("title"), ": ", catalog_link(F.col("bib_num"), settings))
 
 
+def digest_body(lines: Column, settings: Settings) -> Column:
+    """The text of the message with some ``lines``."""
+    greeting = f"{settings.library_name} has received your hold request.\n\n"
+    return render(greeting, "\t", F.array_join(lines["line"], "\n\t"), "\n")
+
+
 def compose_digests(confirmations: DataFrame, settings: Settings) -> DataFrame:
     """One message per e-mail address that lists its confirmations, oldest first.
 
-    Each hour's lines are sorted and joined first, so that a very busy address is worked on by many
-    tasks and only finished passages come together in its message.
+    ``lines`` holds each line of the body with the time of its hold. Each hour's lines are sorted
+    first, so that a very busy address is worked on by many tasks and only finished passages come
+    together in its message.
     """
-    lines = join_in_order(
-        render("\t", confirmation_line(settings), "\n"), ["placed_gmt", "bib_num", "title"]
-    )
-    greeting = f"{settings.library_name} has received your hold request.\n\n"
+    entry = F.struct(confirmation_line(settings).alias("line"), "placed_gmt")
     return (
         deliverable(confirmations)
         .groupBy("email", period_index("placed_gmt", SECONDS_PER_HOUR).alias("hour"))
-        .agg(F.count("*").alias("n_holds"), lines.alias("passage"))
+        .agg(list_in_order(entry, ["placed_gmt", "bib_num", "title"]).alias("passage"))
         .groupBy("email")
-        .agg(
-            F.sum("n_holds").alias("n_holds"),
+        .agg(F.flatten(list_in_order(F.col("passage"), ["hour"])).alias("lines"))
+        .select(
+            "email",
+            F.size("lines").cast("bigint").alias("n_holds"),
             F.lit(f"{settings.library_name} Hold Confirmations").alias("subject"),
-            render(greeting, join_in_order(F.col("passage"), ["hour"])).alias("body"),
+            digest_body(F.col("lines"), settings).alias("body"),
+            "lines",
         )
     )
 
@@ -88,5 +95,5 @@ def hold_confirmation_digests(
 
     Patrons who share an address share a message. A rerun replaces the outbox.
     """
-    digests = compose_digests(new_holds(spark, source, settings), settings)
+    digests = compose_digests(new_holds(spark, source, settings), settings).drop("lines")
     return OutputFolder(spark, out).write_table("confirmation_outbox", digests)

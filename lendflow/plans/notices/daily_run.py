@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import cached_property, partial
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.concurrency import run_together
+from lendflow.concurrency import run_each
 from lendflow.errors import LendflowError
 from lendflow.operators.multisets import stack
 from lendflow.plans.notices import loans, pickup
-from lendflow.plans.notices.kinds import KINDS, PICKUP, RENEWAL
-from lendflow.scratch import materialize
+from lendflow.plans.notices.kinds import KINDS, LOAN_COLUMNS, OVERDUE, PICKUP, RENEWAL, NoticeKind
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.delimited import PIPE_SEPARATED
 from lendflow.sinks.outputs import OUTPUT_COLUMN, OutputFolder
 from lendflow.sources.literals import literal_table
-from lendflow.sources.tables import Source, Tables
+from lendflow.sources.tables import SharedTables, Source, Tables
 
 ARCHIVE = "archive"
 RETENTION = timedelta(days=30)
@@ -37,12 +38,6 @@ def _run_day(name: str) -> date | None:
     return next(filter(None, (kind.stamp.day(name) for kind in KINDS)), None)
 
 
-def _offered(outputs: OutputFolder) -> dict[str, str]:
-    """The outputs that await delivery, with their paths."""
-    listings = (outputs.folder(kind.folder).listing() for kind in KINDS)
-    return {name: path for listing in listings for name, path in listing.items()}
-
-
 def archive_notices(outputs: OutputFolder, day: date) -> None:
     """Move the outputs of runs before ``day`` to the archive, and retire the oldest there."""
     archive = outputs.folder(ARCHIVE)
@@ -54,53 +49,58 @@ def archive_notices(outputs: OutputFolder, day: date) -> None:
     archive.retire_before(day - RETENTION, _run_day)
 
 
+class NoticeOutput(NamedTuple):
+    """One of a day's outputs. ``rows`` works out its notices, in the order of its file."""
+
+    kind: NoticeKind
+    name: str
+    rows: Callable[[], DataFrame]
+
+
 class DueNotices:
     """The notices of the last few days. Each kind is worked out once for all, when first needed."""
 
     def __init__(self, tables: Tables, settings: Settings, days: int = 1):
-        self._tables = tables
+        self._tables = SharedTables(tables)
         self._settings = settings
         self._days = days
 
-    @cached_property
-    def pickups(self) -> DataFrame:
-        """The pickup notices, which do not depend on the day."""
-        return materialize(pickup.pickup_rows(self._tables))
-
-    def reminders(self, day: date) -> DataFrame:
-        """The loan notices, with ``days_overdue`` as it was on ``day``."""
-        days_ago = (self._settings.as_of - day).days
-        return self._reminders.withColumn("days_overdue", F.col("days_overdue") - days_ago)
-
-    @cached_property
-    def _reminders(self) -> DataFrame:
+    def outputs(self, day: date) -> list[NoticeOutput]:
+        """A day's pickup notices, its overdue notices week by week, and its renewal notices."""
+        settings = replace(self._settings, as_of=day)
+        weeks = zip(loans.overdue_names(settings), loans.overdue_days(settings), strict=True)
+        due_soon = partial(self._reminders, day, -settings.renewal_days_ahead)
+        return [
+            NoticeOutput(PICKUP, PICKUP.stamp.name(day), self._pickups),
+            *(NoticeOutput(OVERDUE, name, partial(self._reminders, day, n)) for name, n in weeks),
+            NoticeOutput(RENEWAL, RENEWAL.stamp.name(day), due_soon),
+        ]
+
+    def _pickups(self) -> DataFrame:
+        return self._tables.derived("pickups", partial(pickup.pickup_rows, self._tables))
+
+    def _reminders(self, day: date, days_overdue: int) -> DataFrame:
+        """The notices of the loans that were so many days overdue on ``day``."""
         offsets = {n + ago for n in loans.notice_days(self._settings) for ago in range(self._days)}
-        return materialize(loans.loan_notice_rows(self._tables, sorted(offsets), self._settings))
+        build = partial(loans.loan_notice_rows, self._tables, sorted(offsets), self._settings)
+        by_now = days_overdue + (self._settings.as_of - day).days
+        rows = self._tables.derived("reminders", build).where(F.col("days_overdue") == by_now)
+        return rows.select(*LOAN_COLUMNS).sort(*loans.NOTICE_ORDER)
 
 
-def send_out_notices(due: DueNotices, outputs: OutputFolder, settings: Settings) -> None:
+def send_out_notices(due: DueNotices, outputs: OutputFolder, day: date) -> None:
     """Archive earlier outputs and write those of one day. This can be repeated after a stop.
 
-    A failed output does not stop the others; ``NoticesIncomplete`` names it at the end.
+    Each output is written on its own, so a failed one does not stop the others;
+    ``NoticesIncomplete`` names it at the end.
     """
-    day = settings.as_of
-    archive_notices(outputs, day)
 
-    def write_pickups() -> None:
-        pickup.write_pickup_notices(outputs, due.pickups, day)
+    def write(output: NoticeOutput) -> None:
+        PIPE_SEPARATED.write(outputs.folder(output.kind.folder), output.name, output.rows())
 
-    def write_reminders() -> None:
-        rows = due.reminders(day)
-        writers = (loans.write_overdue_notices, loans.write_renewal_notices)
-        run_together(outputs.spark, [partial(write, outputs, rows, settings) for write in writers])
-
-    before = _offered(outputs)
-    try:
-        run_together(outputs.spark, [write_pickups, write_reminders])
-    except Exception as error:
-        after = _offered(outputs)
-        names = [PICKUP.stamp.name(day), *loans.overdue_names(settings), RENEWAL.stamp.name(day)]
-        raise NoticesIncomplete([n for n in names if after.get(n) == before.get(n)]) from error
+    archive_notices(outputs, day)
+    writes = {output.name: partial(write, output) for output in due.outputs(day)}
+    run_each(outputs.spark, writes, NoticesIncomplete)
 
 
 def stored_notices(outputs: OutputFolder) -> DataFrame:
@@ -147,5 +147,5 @@ def notice_run(
     """
     due, outputs = DueNotices(Tables.of(spark, source), settings, days), OutputFolder(spark, out)
     for day in settings.last_days(days):
-        send_out_notices(due, outputs, replace(settings, as_of=day))
+        send_out_notices(due, outputs, day)
     return stored_notices(outputs)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog import fields, holds, records
-from lendflow.catalog.contacts import usable_contacts
+from lendflow.catalog.contacts import personal_contacts
 from lendflow.catalog.records import BIB, ITEM, PATRON
 from lendflow.functions.dates import days_since, format_day, within_days
 from lendflow.functions.identifiers import record_label
@@ -79,8 +79,8 @@ def loan_notice_rows(tables: Tables, days: Sequence[int], settings: Settings) ->
     loans = lookup(loans, patrons, PATRON)
     loans = lookup(loans, fields.BARCODE.values(tables, "barcode", ITEM), ITEM)
     loans = lookup(loans, records.all_links(tables), ITEM)
-    loans = lookup(loans, records.bib_numbers(tables), BIB, "left")
-    loans = lookup(loans, holds.bib_hold_counts(tables), BIB, "left")
+    bibs = records.bib_numbers(tables).join(holds.bib_hold_counts(tables), BIB, "full")
+    loans = lookup(loans, bibs, BIB, "left")
     return (
         fields.with_counted_notice_titles(loans, tables)
         .groupBy(
@@ -190,7 +190,8 @@ def unreachable_patrons(
 ) -> DataFrame:
     """List patrons who are due a loan notice but have no usable address or telephone number.
 
-    Their notices go nowhere, so they need a letter.
+    Their notices go nowhere, so they need a letter. A placeholder that more than ten patrons share
+    reaches none of them.
     """
     tables = Tables.of(spark, source)
     return (
@@ -198,6 +199,6 @@ def unreachable_patrons(
         .groupBy(PATRON)
         .agg(F.count("*").alias("n_loans"), F.max("days_overdue").alias("max_days_overdue"))
         .join(records.patrons(tables), PATRON)
-        .join(usable_contacts(tables).select(PATRON).distinct(), PATRON, "left_anti")
+        .join(personal_contacts(tables).select(PATRON).distinct(), PATRON, "left_anti")
         .select(PATRON, "n_loans", "max_days_overdue", cents("owed_amt").alias("money_owed"))
     )

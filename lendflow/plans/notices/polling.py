@@ -28,6 +28,7 @@ class HoldPoller:
 
     A run's outputs are named after its number, and the number advances only with the mark, which
     is saved last. A run that stopped halfway is therefore replaced by its repeat, not added to.
+    The time of the poll is saved with the mark, so a finished run is never made again.
     """
 
     def __init__(self, outputs: OutputFolder, settings: Settings = DEFAULTS):
@@ -39,24 +40,24 @@ class HoldPoller:
     def start_from(self, mark: datetime) -> None:
         """Set the first mark, unless one is saved. Without any, the first run takes every hold."""
         if not self.marks.listing():
-            self._save_mark(0, mark)
+            self._save_mark(0, mark, None)
 
     def saved_mark(self) -> tuple[int, datetime | None]:
         """The number of the last finished run and the mark it saved."""
-        last = max(self.marks.listing(), default=None)
-        if last is None:
-            return 0, None
-        record = self.marks.read_record(last)
-        return record["run"], record["mark_after"] and datetime.fromisoformat(record["mark_after"])
+        record = self._last_record()
+        return record.get("run", 0), _instant(record.get("mark_after"))
 
     def poll(self, tables: Tables, *times: datetime) -> None:
         """Run once for each time: confirm the new holds recorded before it, then move the mark.
 
-        Runs that catch up together share one pass over the catalogue.
+        A time no later than that of the last finished run is skipped. Runs that catch up together
+        share one pass over the catalogue.
         """
         candidates = materialize(confirmations_since(tables, self.saved_mark()[1]))
         for now in times:
-            self._run(candidates.where(F.col("recorded_gmt") < F.lit(now)))
+            polled_at = _instant(self._last_record().get("polled_at"))
+            if polled_at is None or now > polled_at:
+                self._run(candidates.where(F.col("recorded_gmt") < F.lit(now)), now)
 
     def history(self) -> DataFrame:
         """Every confirmation of a finished run, with its ``run`` and the ``mark_after`` it."""
@@ -64,16 +65,25 @@ class HoldPoller:
         marks = self.marks.read_records("run int, mark_after timestamp")
         return selected.join(marks, "run").select("run", *CONFIRMATION_COLUMNS, "mark_after")
 
-    def _run(self, arrived: DataFrame) -> None:
+    def _last_record(self) -> dict:
+        last = max(self.marks.listing(), default=None)
+        return self.marks.read_record(last) if last else {}
+
+    def _run(self, arrived: DataFrame, now: datetime) -> None:
         previous_run, mark = self.saved_mark()
         run = previous_run + 1
         selected = arrived if mark is None else arrived.where(F.col("placed_gmt") > F.lit(mark))
         selected = self.selections.write_table(_name(run), selected.withColumn("run", F.lit(run)))
-        self.outbox.write_table(_name(run), compose_digests(selected, self.settings))
-        self._save_mark(run, latest_instant(selected, "placed_gmt") or mark)
+        self.outbox.write_table(_name(run), compose_digests(selected, self.settings).drop("lines"))
+        self._save_mark(run, latest_instant(selected, "placed_gmt") or mark, now)
+
+    def _save_mark(self, run: int, mark: datetime | None, now: datetime | None) -> None:
+        times = {"mark_after": mark and mark.isoformat(), "polled_at": now and now.isoformat()}
+        self.marks.write_record(_name(run), {"run": run, **times})
+
 
-    def _save_mark(self, run: int, mark: datetime | None) -> None:
-        self.marks.write_record(_name(run), {"run": run, "mark_after": mark and mark.isoformat()})
+def _instant(text: str | None) -> datetime | None:
+    return datetime.fromisoformat(text) if text else None
 
 
 def _name(run: int) -> str:

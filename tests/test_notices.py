@@ -7,16 +7,24 @@ import io
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendflow.plans.notices import loans, pickup
 from lendflow.plans.notices.confirmations import hold_confirmation_digests
 from lendflow.plans.notices.daily_run import NoticesIncomplete, notice_run, stored_notices
-from lendflow.plans.notices.polling import HoldPoller
+from lendflow.plans.notices.polling import HoldPoller, incremental_hold_confirmations
 from lendflow.settings import DEFAULTS, Settings
+from lendflow.sinks.delimited import Delimited
+from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Tables
 from tests.comparing import rows
 from tests.library import at, stored_text
 
+LOAN_HEADER = (
+    "patron_no|item_barcode|title|due_date|item_no|money_owed|loan_rule|item_holds|bib_holds|"
+    "renewals|bib_no"
+)
+
 
 @pytest.fixture
 def lending(library):
@@ -33,7 +41,7 @@ def test_hold_counts_multiply_unless_true_counts_are_asked_for(spark, lending, o
     source = lending.save()
     loans.overdue_notices(spark, source, out=outputs.root)
     (text,) = stored_text(outputs.folder("Overdue").current("overdue063014_1"))
-    assert text.splitlines()[1:] == ["p1a|1234|Dune |06-23-2014|i3a|2.68|1|6|6|0|b2a"]
+    assert text.splitlines() == [LOAN_HEADER, "p1a|1234|Dune |06-23-2014|i3a|2.68|1|6|6|0|b2a"]
 
     corrected = loans.overdue_notices(spark, source, Settings(true_hold_counts=True))
     assert rows(corrected, "item_holds", "bib_holds") == [(2, 3)]
@@ -44,7 +52,26 @@ def test_pickup_file(spark, lending, outputs):
     lending.hold(1, 2)
     pickup.pickup_notices(spark, lending.save(), out=outputs.root)
     (text,) = stored_text(outputs.folder("Holds").current("holds063014"))
-    assert text.splitlines()[1:] == ["Dune |06-29-2014|i3a|p1a|desk"]
+    assert text.splitlines() == [
+        "title|last_update|item_no|patron_no|pickup_location",
+        "Dune |06-29-2014|i3a|p1a|desk",
+    ]
+
+
+def test_only_loans_due_in_exactly_two_days_get_a_renewal_notice(spark, lending, outputs):
+    for item, due in {4: at(2, microseconds=-1), 5: at(3, microseconds=-1), 6: at(3)}.items():
+        lending.item(item, 2, barcode="9 9")
+        lending.loan(item, 1, due=due)
+    loans.renewal_notices(spark, lending.save(), out=outputs.root)
+    (text,) = stored_text(outputs.folder("Renew").current("renew063014"))
+    assert text.splitlines() == [LOAN_HEADER, "p1a|99|Dune |07-02-2014|i5a|2.68|1|||0|b2a"]
+
+
+def test_a_placeholder_address_reaches_nobody(spark, lending):
+    for patron in range(10, 21):
+        lending.patron(patron, "none@x.example")
+    lending.loan(4, 10, due=at(-14))
+    assert rows(loans.unreachable_patrons(spark, lending.save())) == [(10, 1, 14, 0)]
 
 
 def test_each_week_is_sorted_by_patron_across_its_files(spark, sample, outputs, conf):
@@ -124,3 +151,37 @@ def test_a_poll_that_stopped_before_saving_its_mark_can_be_repeated(
     poller.poll(tables, at(2))
     assert rows(poller.outbox.read_tables("email string, n_holds bigint")) == [("one@x.example", 2)]
     assert poller.saved_mark() == (2, at(microseconds=1))
+
+
+def test_a_stop_in_the_second_poll_and_a_resume_equal_a_clean_run(
+    spark, lending, outputs, monkeypatch
+):
+    for day in (-2, -1, 0):
+        lending.hold(1, 2, placed=at(day, hours=1))
+    source, write_record = lending.save(), OutputFolder.write_record
+
+    def stop_in_run_2(folder, name, record):
+        if record["run"] == 2:
+            raise InterruptedError
+        write_record(folder, name, record)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OutputFolder, "write_record", stop_in_run_2)
+        incremental_hold_confirmations(spark, source, out=outputs.root)
+    resumed = incremental_hold_confirmations(spark, source, out=outputs.root)
+    assert rows(resumed, "run", "placed_gmt") == [(run, at(run - 3, hours=1)) for run in (1, 2, 3)]
+    assert rows(HoldPoller(outputs).outbox.read_tables("n_holds bigint")) == [(1,)] * 3
+
+
+def test_an_error_in_one_week_leaves_the_other_eight_outputs(spark, lending, outputs, monkeypatch):
+    lending.item(4, 2)
+    lending.loan(4, 1, due=at(-21))
+    writer = Delimited._writer
+    poisoned = F.expr("if(item_no = 'i4a', raise_error('made-up failure'), item_no)")
+    monkeypatch.setattr(
+        Delimited, "_writer", lambda self, rows: writer(self, rows.withColumn("item_no", poisoned))
+    )
+    with pytest.raises(NoticesIncomplete) as raised:
+        notice_run(spark, lending.save(), out=outputs.root, days=1)
+    assert raised.value.failed == ["overdue063014_3"]
+    assert stored_notices(outputs).count() == 8
