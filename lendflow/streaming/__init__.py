@@ -7,5 +7,5 @@ through such a job.
 Spark does not split skewed joins in a streaming plan that has state, and it keeps all the state of
 one key in one task. So jobs use its stateful operators where their keys are even, such as items.
 Where a bestseller or an institution may dominate, the work is done in ``foreachBatch`` instead:
-each batch reads the rows that the previous one left open, and stores those that remain open.
+each batch reads the stored rows that concern it, and stores what it adds or changes.
 """

@@ -20,7 +20,8 @@ from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.schemas import SCHEMAS
 from lendflow.sources.tables import Source, Tables
 from lendflow.streaming.arrivals import horizon_after, is_on_time
-from lendflow.streaming.job import BatchLog, StreamJob
+from lendflow.streaming.job import StreamJob
+from lendflow.streaming.logs import BatchLog
 from lendflow.streaming.replay import replay
 
 
@@ -87,14 +88,19 @@ class HoldDigests(NewHolds):
     @property
     def outbox(self) -> BatchLog:
         """The messages, by batch."""
-        return self._log("outbox", "email string, n_holds bigint, subject string, body string")
+        return self._log(
+            "outbox",
+            "email string, n_holds bigint, subject string, body string, "
+            "lines array<struct<line: string, placed_gmt: timestamp>>",
+        )
 
     def result(self) -> DataFrame:
-        """How often each line went into a queued message to each address."""
-        lines = confirmations.deliverable(self._confirmed.read().where("is_new"))
+        """How often each line stands in the body of a queued message to each address."""
         return (
-            lookup(lines, self.outbox.read(), ["email", "batch_id"], "left_semi")
-            .groupBy("email", confirmations.confirmation_line(self.settings).alias("line"))
+            self.outbox.read()
+            .where(F.col("body") == confirmations.digest_body(F.col("lines"), self.settings))
+            .select("email", F.inline("lines"))
+            .groupBy("email", "line")
             .agg(
                 F.count("*").alias("n_times"),
                 F.min("placed_gmt").alias("first_placed_gmt"),

@@ -15,10 +15,12 @@ from lendflow.functions.dates import SECONDS_PER_HOUR, hours_later, period_index
 from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
 from lendflow.operators.ranking import top_k
+from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.tables import Source, Tables
 from lendflow.streaming.arrivals import horizon_after, is_on_time
-from lendflow.streaming.job import BatchLog, StreamJob
+from lendflow.streaming.job import StreamJob
+from lendflow.streaming.logs import BatchLog, UpdateLog, period_of
 from lendflow.streaming.replay import replay
 
 TREND_DAYS = 7
@@ -29,21 +31,30 @@ MATCH_SCHEMA = (
     f"hold_id bigint, {ITEM} bigint, {PATRON} bigint, {BIB} bigint, placed_gmt timestamp, "
     "checkout_gmt timestamp"
 )
+# What is saved of each period's events, in microseconds: the latest event and arrival per stream.
+PROGRESS = {
+    "placed": "placed_gmt",
+    "lent": "checkout_gmt",
+    "holds_arrived": "if(hold_id IS NULL, NULL, recorded_gmt)",
+    "loans_arrived": "if(hold_id IS NULL, recorded_gmt, NULL)",
+}
 
 
 class HoldLimitAlerts(StreamJob):
     """Raises one alert per patron, in the batch that brings them to the hold limit.
 
-    The state is one tally per patron. A batch is cut down to each patron's first holds before the
-    shuffle, so a flood of holds from one patron does not pile up in one task.
+    The state is one tally per patron, and a batch writes only those that it raises. It is cut down
+    to each patron's first holds before the shuffle, so a flood of holds from one patron does not
+    pile up in one task.
     """
 
     name = "hold_limit_alerts"
     streamed = ("hold_request",)
 
     @property
-    def _tallies(self) -> BatchLog:
-        return self._state("tallies", f"{PATRON} bigint, n_holds int, first_gmt timestamp")
+    def _tallies(self) -> UpdateLog:
+        schema = f"{PATRON} bigint, n_holds int, first_gmt timestamp"
+        return self._updates("tallies", schema, [PATRON])
 
     @property
     def _alerts(self) -> BatchLog:
@@ -56,13 +67,16 @@ class HoldLimitAlerts(StreamJob):
         in_order = F.sort_array(F.collect_list(F.struct("recorded_gmt", "hold_id")))
 
         def tally(batch: DataFrame, batch_id: int) -> None:
-            tallies = (
+            arrivals = materialize(
                 top_k(batch, [PATRON], ["recorded_gmt", "hold_id"], limit)
                 .groupBy(PATRON)
                 .agg(in_order.alias("arrived"), F.max("position").alias("n_arrived"))
-                .join(watched, PATRON, "left_semi")
-                .join(self._tallies.read_previous(batch_id), PATRON, "full")
-                .fillna(0, ["n_holds", "n_arrived"])
+            )
+            tallies = (
+                watched.join(arrivals, PATRON)
+                .join(self._tallies.read_keys(arrivals, batch_id), PATRON, "left")
+                .fillna(0, ["n_holds"])
+                .where(F.col("n_holds") < limit)
                 .selectExpr(
                     PATRON,
                     f"least(n_holds + n_arrived, {limit}) AS n_holds",
@@ -98,8 +112,9 @@ class TrendingTitles(StreamJob):
         return self._state("daily", f"day date, {BIB} bigint, n_holds bigint, is_open boolean")
 
     @property
-    def _rankings(self) -> BatchLog:
-        return self._log("rankings", f"last_day date, position int, {BIB} bigint, n_holds bigint")
+    def _rankings(self) -> UpdateLog:
+        schema = f"last_day date, position int, {BIB} bigint, n_holds bigint"
+        return self._updates("rankings", schema, ["last_day", "position"])
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
         (targets,) = self._lookups(tables, title_targets)
@@ -127,7 +142,7 @@ class TrendingTitles(StreamJob):
         return [self._for_each_batch(arriving, count)]
 
     def result(self) -> DataFrame:
-        return self._rankings.read_current(["last_day", "position"])
+        return self._rankings.read_current()
 
 
 class SatisfiedHolds(StreamJob):
@@ -135,6 +150,8 @@ class SatisfiedHolds(StreamJob):
 
     A hold stays open while a loan could still follow it in time, and a loan while a late hold
     could still precede it. Each match is made in the batch that brings the second of the two.
+    A batch appends only its own events. Both streams' progress is saved beside them, and tells
+    which periods of that log can still hold an open event; no other period is read.
     """
 
     name = "satisfied_holds"
@@ -142,7 +159,11 @@ class SatisfiedHolds(StreamJob):
 
     @property
     def _events(self) -> BatchLog:
-        return self._state("events", f"{MATCH_SCHEMA}, is_open boolean")
+        return self._log("events", MATCH_SCHEMA)
+
+    @property
+    def _progress(self) -> BatchLog:
+        return self._state("progress", ", ".join(f"{n} bigint" for n in ("period", *PROGRESS)))
 
     @property
     def _matches(self) -> BatchLog:
@@ -153,30 +174,46 @@ class SatisfiedHolds(StreamJob):
         holds = holds.selectExpr("id hold_id", PATRON, "record_id", "placed_gmt", "recorded_gmt")
         loans = tables["checkout"].where(is_on_time("checkout_gmt", self.settings))
         loans = loans.select(ITEM, PATRON, "checkout_gmt", "recorded_gmt")
-        deadline = hours_later("placed_gmt", SATISFIED_WITHIN_HOURS)
+        (links,) = self._lookups(tables, records.primary_links)
 
         def match(batch: DataFrame, batch_id: int) -> None:
-            new_holds, new_loans = batch.where(F.isnull(ITEM)), batch.where(F.isnotnull(ITEM))
-            events = stack(
-                [
-                    new_holds.withColumnRenamed("record_id", BIB),
-                    lookup(new_loans.drop("record_id"), records.primary_links(tables), ITEM),
-                    self._events.read_previous(batch_id).where("is_open"),
-                ]
-            )
-            # Either stream may lag, so each side is closed only by the progress of the other.
-            is_open = F.coalesce(
-                deadline >= horizon_after(new_loans, self.settings),
-                F.col("checkout_gmt") >= horizon_after(new_holds, self.settings),
-            )
-            events = events.withColumns({"is_new": F.isnull("batch_id"), "is_open": is_open})
-            self._matches.write(_new_matches(self._events.write(events, batch_id)), batch_id)
+            new_holds = batch.where(F.isnull(ITEM)).withColumnRenamed("record_id", BIB)
+            new_loans = lookup(links, batch.drop("record_id"), ITEM)
+            arrived = self._events.write(stack([new_loans, new_holds]), batch_id)
+            still_open = self.open_events(batch_id)
+            concerned = lookup(still_open, arrived.select(PATRON, BIB), [PATRON, BIB], "left_semi")
+            events = stack([arrived, concerned]).withColumn("is_new", F.col("batch_id") == batch_id)
+            self._matches.write(_new_matches(events), batch_id)
+            self._save_progress(batch, batch_id)
 
         return [self._for_each_batch(stack([holds, loans]).where(F.isnotnull(PATRON)), match)]
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("batch_id")
 
+    def open_events(self, batch_id: int) -> DataFrame:
+        """The holds and loans of earlier batches that this or a later batch could still match."""
+        periods = self._progress.read_previous(batch_id).fillna(-(2**62)).collect()
+        hour, lateness = SECONDS_PER_HOUR * 1_000_000, self.settings.lateness_hours
+
+        def horizon(stream: str) -> int:
+            return max((period[stream] for period in periods), default=0) - lateness * hour
+
+        # Either stream may lag, so each side is closed only by the progress of the other.
+        placed = horizon("loans_arrived") - SATISFIED_WITHIN_HOURS * hour
+        lent = horizon("holds_arrived")
+        in_reach = (row.period for row in periods if row.placed >= placed or row.lent >= lent)
+        return self._events.read(in_reach).where(
+            f"batch_id < {batch_id} AND (placed_gmt >= timestamp_micros({placed})"
+            f" OR checkout_gmt >= timestamp_micros({lent}))"
+        )
+
+    def _save_progress(self, batch: DataFrame, batch_id: int) -> None:
+        times = (f"unix_micros({time}) AS {name}" for name, time in PROGRESS.items())
+        arrived = batch.selectExpr(f"{period_of(batch_id)}L AS period", *times)
+        periods = stack([self._progress.read_previous(batch_id), arrived]).groupBy("period")
+        self._progress.write(periods.agg(*(F.max(n).alias(n) for n in PROGRESS)), batch_id)
+
 
 def _new_matches(events: DataFrame) -> DataFrame:
     """The pairs of a hold and a loan that satisfies it, of which at least one ``is_new``."""

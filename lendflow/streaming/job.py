@@ -8,16 +8,14 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendflow.concurrency import run_together
-from lendflow.errors import LendflowError
-from lendflow.operators.ranking import first_per_key
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Tables
+from lendflow.streaming.logs import BatchLog, BatchState, UpdateLog
 
 
 class StreamJob(ABC):
@@ -49,6 +47,9 @@ class StreamJob(ABC):
     def _state(self, name: str, schema: str) -> BatchState:
         return BatchState(self.outputs.folder(name), schema)
 
+    def _updates(self, name: str, schema: str, keys: Sequence[str]) -> UpdateLog:
+        return UpdateLog(self.outputs.folder(name), schema, keys)
+
     def _lookups(self, tables: Tables, *builders: Callable[[Tables], DataFrame]) -> list[DataFrame]:
         """The job's lookup tables, built from the static tables once and not in every batch.
 
@@ -63,63 +64,11 @@ class StreamJob(ABC):
         return self._built
 
     def _for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        name: str = "batches",
     ) -> StreamingQuery:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-        return writer.start(checkpointLocation=f"{self.outputs.root}/checkpoints/batches")
-
-    def _append_to(self, table: str, stream: DataFrame) -> StreamingQuery:
-        """Append to a Parquet table through Spark's exactly-once file sink."""
-        root = self.outputs.root
-        return stream.writeStream.format("parquet").start(
-            f"{root}/{table}", checkpointLocation=f"{root}/checkpoints/{table}"
-        )
-
-    def _read_appended(self, table: str, schema: str) -> DataFrame:
-        return self.outputs.spark.read.schema(schema).parquet(f"{self.outputs.root}/{table}")
-
-
-class BatchLog:
-    """A table with one part per micro-batch, in which a replayed batch replaces its own part."""
-
-    def __init__(self, folder: OutputFolder, schema: str):
-        self.folder = folder
-        self.schema = f"{schema}, batch_id bigint"
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows with their ``batch_id``, and read them back."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return self.folder.write_table(_part_name(batch_id), numbered)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.folder.read_tables(self.schema)
-
-    def read_previous(self, batch_id: int) -> DataFrame:
-        """The rows of the batch just before ``batch_id``; none for the first."""
-        previous = _part_name(batch_id - 1)
-        if batch_id > 0 and self.folder.current(previous) is None:
-            raise LendflowError(f"cannot resume: {previous} is missing from {self.folder.root}")
-        return self.folder.read_table(previous, self.schema)
-
-    def read_last(self) -> DataFrame:
-        """The rows of the latest stored batch."""
-        latest = max(self.folder.listing(), default=_part_name(0))
-        return self.folder.read_table(latest, self.schema)
-
-    def read_current(self, keys: Sequence[str]) -> DataFrame:
-        """For a log of updates: the row of each key from the latest batch that changed it."""
-        return first_per_key(self.read(), keys, [F.desc("batch_id")]).drop("batch_id")
-
-
-class BatchState(BatchLog):
-    """A log of which only the latest part matters, and the one before in case of a replay."""
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id >= 2:
-            self.folder.retire(_part_name(batch_id - 2))
-        return super().write(rows, batch_id)
-
-
-def _part_name(batch_id: int) -> str:
-    return f"batch{batch_id:012d}"
+        return writer.start(checkpointLocation=f"{self.outputs.root}/checkpoints/{name}")

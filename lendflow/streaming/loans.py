@@ -18,9 +18,10 @@ from lendflow.sources.literals import literal_table
 from lendflow.sources.schemas import SCHEMAS
 from lendflow.sources.tables import Source, Tables
 from lendflow.streaming.arrivals import horizon_after, is_on_time, on_time_events
-from lendflow.streaming.job import BatchLog, StreamJob
+from lendflow.streaming.job import StreamJob
+from lendflow.streaming.logs import BatchLog, UpdateLog
 from lendflow.streaming.replay import replay
-from lendflow.streaming.state import sized_for
+from lendflow.streaming.state import Relay
 
 # A longer pause between two loans of a patron starts a new visit.
 VISIT_GAP_SECONDS = 30 * 60
@@ -37,44 +38,47 @@ class LocationUtilization(StreamJob):
     name = "location_utilization"
     streamed = ("checkout",)
 
+    @property
+    def _table(self) -> BatchLog:
+        return self._state(
+            "utilization",
+            "location_code string, total_items bigint, checked_out bigint, pct_out double, "
+            "last_checkout_gmt timestamp",
+        )
+
     def start(self, tables: Tables) -> list[StreamingQuery]:
         (stock,) = self._lookups(tables, _stock)
-        totals = (
+        loans = (
             tables["checkout"]
             .join(records.items(tables).where("location_code IS NOT NULL"), ITEM)
-            .groupBy("location_code")
-            .agg(F.count("*").alias("loans"), F.max("checkout_gmt").alias("latest"))
+            .selectExpr("location_code", "1L AS checked_out", "checkout_gmt AS last_checkout_gmt")
         )
 
-        def publish(lent: DataFrame, _batch_id: int | None = None) -> None:
-            # A join could skip partitions of the batch, whose state would then not be committed.
+        def publish(lent: DataFrame, edition: int) -> None:
             every_location = (
-                stack([lent, stock])
+                stack([stock, lent, self._table.read_previous(edition).drop("total_items")])
                 .groupBy("location_code")
                 .agg(
                     F.max("total_items").alias("total_items"),
-                    F.coalesce(F.max("loans"), F.lit(0)).alias("checked_out"),
-                    F.max("latest").alias("last_checkout_gmt"),
+                    F.coalesce(F.sum("checked_out"), F.lit(0)).alias("checked_out"),
+                    F.max("last_checkout_gmt").alias("last_checkout_gmt"),
                 )
             )
-            self.outputs.write_table("utilization", with_pct_out(every_location))
+            self._table.write(with_pct_out(every_location), edition)
 
-        if self.outputs.current("utilization") is None:
-            publish(literal_table(tables.spark, [], totals.schema))
-        with sized_for(tables.spark, tables["item_record"].count()):
-            return [self._for_each_batch(totals, publish, "complete")]
+        # Edition 0 shows the shelves before any loan has arrived.
+        if self._table.read_last().isEmpty():
+            publish(literal_table(tables.spark, [], loans.schema), 0)
+        return [self._for_each_batch(loans, lambda lent, batch_id: publish(lent, batch_id + 1))]
 
     def result(self) -> DataFrame:
-        return self.outputs.read_table(
-            "utilization",
-            "location_code string, total_items bigint, checked_out bigint, pct_out double, "
-            "last_checkout_gmt timestamp",
-        )
+        return self._table.read_last().drop("batch_id")
 
 
 class HourlyCheckouts(StreamJob):
     """Counts loans and distinct borrowers per desk and hour, exactly.
 
+    One query looks up the desks of just each batch's items, and relays the loans to a second.
     A stream cannot count distinct values, and a set of patrons per hour would grow with a busy
     desk. So each loan is counted twice over: once as a loan, and once as a borrower if it is the
     first with its hour, desk and patron. That state is spread by patron.
@@ -84,15 +88,25 @@ class HourlyCheckouts(StreamJob):
     streamed = ("checkout",)
 
     @property
-    def _updates(self) -> BatchLog:
-        return self._log("counts", "hour_start timestamp, desk int, loans bigint, patrons bigint")
+    def _counts(self) -> UpdateLog:
+        schema = "hour_start timestamp, desk int, loans bigint, patrons bigint"
+        return self._updates("counts", schema, ["hour_start", "desk"])
+
+    @property
+    def _set_aside(self) -> BatchLog:
+        return self._log("set_aside", SCHEMAS["checkout"])
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
-        loans = (
-            on_time_events(tables["checkout"], "checkout_gmt", self.settings)
-            .join(records.items(tables), ITEM, "left")
-            .select(F.window("checkout_gmt", "1 hour"), "desk", PATRON)
-        )
+        relay = Relay(self.outputs.folder("at_desks"), f"{SCHEMAS['checkout']}, desk int")
+        counted = F.coalesce(is_on_time("checkout_gmt", self.settings), F.lit(False))
+
+        def find_desks(batch: DataFrame, batch_id: int) -> None:
+            desks = records.items(tables).join(batch, ITEM, "left_semi").select(ITEM, "desk")
+            relay.send(desks.join(batch.where(counted), ITEM, "right"), batch_id)
+            self._set_aside.write(batch.where(~counted), batch_id)
+
+        loans = on_time_events(relay.stream(self.settings), "checkout_gmt", self.settings)
+        loans = loans.select(F.window("checkout_gmt", "1 hour"), "desk", PATRON)
         borrowers = loans.where(F.isnotnull(PATRON)).dropDuplicates()
         counts = (
             stack([loans.drop(PATRON), borrowers])
@@ -100,19 +114,17 @@ class HourlyCheckouts(StreamJob):
             .agg(F.count_if(F.isnull(PATRON)).alias("loans"), F.count(PATRON).alias("patrons"))
             .selectExpr("window.start AS hour_start", "desk", "loans", "patrons")
         )
-        counted = F.coalesce(is_on_time("checkout_gmt", self.settings), F.lit(False))
-        with sized_for(tables.spark, tables["item_record"].count()):
-            return [
-                self._for_each_batch(counts, self._updates.write, "update"),
-                self._append_to("set_aside", tables["checkout"].where(~counted)),
-            ]
+        return [
+            self._for_each_batch(tables["checkout"], find_desks),
+            self._for_each_batch(counts, self._counts.write, "update", "counts"),
+        ]
 
     def result(self) -> DataFrame:
-        return self._updates.read_current(["hour_start", "desk"])
+        return self._counts.read_current()
 
     def set_aside(self) -> DataFrame:
         """The loans that have no time or arrived too late to be counted."""
-        return self._read_appended("set_aside", SCHEMAS["checkout"])
+        return self._set_aside.read().drop("batch_id")
 
 
 class CheckoutVisits(StreamJob):

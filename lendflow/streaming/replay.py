@@ -27,7 +27,6 @@ ARRIVAL_ORDER = {
     "hold_request": "unix_seconds(recorded_gmt)",
     "bib_record": "record_id",
 }
-MAX_ROWS_PER_LOAD = 1_000_000_000
 
 
 class Loads:
@@ -78,24 +77,21 @@ def replay(
     source: Source,
     settings: Settings,
     out: str | None,
-    loads_per_run: tuple[int, ...] = (2, 1),
 ) -> DataFrame:
     """Feed the whole of the stored tables to a job, in arrival order, and return its result.
 
-    Each load is one micro-batch. After each run of ``loads_per_run`` the job is stopped, and the
-    next run resumes it from its checkpoint; very large tables get proportionally more loads. A
-    replay starts afresh and replaces an earlier one.
+    Each load is one micro-batch. After each run of the settings' ``replay_loads`` the job is
+    stopped, and the next run resumes it from its checkpoint. A replay starts afresh and replaces
+    an earlier one.
     """
     tables = Tables.of(spark, source)
-    n_rows = sum(tables[name].count() for name in job_type.streamed)
-    factor = n_rows // (MAX_ROWS_PER_LOAD * sum(loads_per_run)) + 1
-    loads = Loads(tables, job_type.streamed, factor * sum(loads_per_run))
+    loads = Loads(tables, job_type.streamed, sum(settings.replay_loads))
     upcoming = itertools.count()
     with OutputFolder(spark, out).publish(f"{job_type.name}_replay") as path:
         job = job_type(OutputFolder(spark, path), settings)
-        for n_loads in loads_per_run:
+        for n_loads in settings.replay_loads:
             with running(job, loads.tables) as queries:
-                for load in itertools.islice(upcoming, factor * n_loads):
+                for load in itertools.islice(upcoming, n_loads):
                     loads.deliver(load)
                     for query in queries:
                         query.processAllAvailable()

@@ -1,35 +1,38 @@
-"""Sizing Spark's state store to a job."""
+"""Feeding Spark's stateful operators from a ``foreachBatch`` step."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
-
-from pyspark.sql import SparkSession
-
-PARTITIONS = "spark.sql.shuffle.partitions"
-EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-ROWS_PER_PARTITION = 1_000_000
-
-_changing_settings = Lock()
-
-
-@contextmanager
-def sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
-    """Start stateful queries in this block to fit them to a largest input of ``n_rows``.
-
-    Such a query commits one state store per shuffle partition in every batch, and Spark does not
-    merge small ones. A query copies the settings when it starts, so the session gets its own back
-    after the block. Empty batches are turned off, which suits update and complete mode only.
-    """
-    with _changing_settings:
-        before = {key: spark.conf.get(key) for key in (PARTITIONS, EMPTY_BATCHES)}
-        enough = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
-        try:
-            spark.conf.set(PARTITIONS, min(int(before[PARTITIONS]), enough))
-            spark.conf.set(EMPTY_BATCHES, False)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+from pyspark.sql import DataFrame
+
+from lendflow.settings import Settings
+from lendflow.sinks.outputs import OutputFolder
+
+
+class Relay:
+    """A folder through which the batches of one query reach another as a stream, exactly once."""
+
+    def __init__(self, folder: OutputFolder, schema: str):
+        self._folder = folder
+        self._schema = schema
+        self._loads = f"{folder.root}/loads"
+
+    def send(self, rows: DataFrame, batch_id: int) -> None:
+        """Pass a batch on as a whole. A replayed batch that was already sent is left as it is."""
+        files, load = self._folder.files, f"{self._loads}/batch{batch_id:012d}"
+        if not files.exists(load):
+            with files.staging(self._folder.root) as staged:
+                rows.write.parquet(staged)
+                files.move(staged, load)
+
+    def stream(self, settings: Settings) -> DataFrame:
+        """The batches as a stream for update mode, with ``state_partitions`` stores of state.
+
+        It has a session of its own, so these settings reach no other query.
+        """
+        if not self._folder.files.exists(self._loads):
+            self._folder.files.make_folder(self._loads)
+        session = self._folder.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", settings.state_partitions)
+        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+        reader = session.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._loads)

@@ -13,7 +13,8 @@ from lendflow.operators.multisets import stack
 from lendflow.operators.ranking import top_k
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.tables import Source, Tables
-from lendflow.streaming.job import BatchLog, StreamJob
+from lendflow.streaming.job import StreamJob
+from lendflow.streaming.logs import BatchLog
 from lendflow.streaming.replay import replay
 
 
@@ -39,8 +40,8 @@ class NewestTitles(StreamJob):
             evidence = classifier.evidence(static).where(classifier.has(recent))
             return evidence.join(records.best_titles(static), BIB, "left")
 
-        profiles = classifier.profiles(tables, *self._lookups(tables, recent_evidence))
-        eligible = profiles.where(classifier.has(recent) & F.isnotnull("cataloging_date_gmt"))
+        (evidence,) = self._lookups(tables, recent_evidence)
+        eligible = classifier.profiles(tables, evidence).where("cataloging_date_gmt IS NOT NULL")
         columns = ["category", BIB, "title", "cataloging_date_gmt"]
         newest_first = [F.desc("cataloging_date_gmt"), F.desc(BIB)]
 

@@ -5,32 +5,35 @@ from __future__ import annotations
 from itertools import permutations, product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lendflow.definitions import definition
 from lendflow.errors import LendflowError
 from lendflow.jobs import STREAM_JOBS
-from lendflow.settings import DEFAULTS
+from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.tables import Tables
+from lendflow.streaming.arrivals import read_inbox
 from lendflow.streaming.confirmations import HoldDigests, NewHolds
 from lendflow.streaming.holds import HoldLimitAlerts, SatisfiedHolds, TrendingTitles
-from lendflow.streaming.job import BatchLog
 from lendflow.streaming.loans import CheckoutVisits, HourlyCheckouts
+from lendflow.streaming.logs import BatchLog, UpdateLog
 from lendflow.streaming.replay import Loads, replay, running
 from tests.comparing import assert_matches_sql, rows
 from tests.library import at
 
 
 def feed(job, loads, *numbers):
-    """Run a job over some loads, and return the progress reports of its first query."""
+    """Run a job over some loads, and return the progress reports of its last query."""
     with running(job, loads.tables) as queries:
         for number in numbers:
             loads.deliver(number)
             for query in queries:
                 query.processAllAvailable()
-        return queries[0].recentProgress
+        return queries[-1].recentProgress
 
 
 @pytest.mark.parametrize("job_type", STREAM_JOBS.values())
@@ -79,6 +82,14 @@ def test_each_batch_gets_its_own_message_without_repeating_a_line(spark, library
     feed(job, Loads(Tables(spark, library.save()), job.streamed, 2), 0, 1)
     assert [n for _, n in rows(job.outbox.read(), "batch_id", "n_holds")] == [2, 1]
 
+    line, second = "Title: https://catalog.example/record/b2", job.outbox.read_last()
+    assert second.first().body == f"Example Library has received your hold request.\n\n\t{line}\n"
+    assert rows(job.result()) == [("one@x.example", line, 3, at(0), at(1))]
+    job.outbox.write(second.union(second), 1)
+    assert rows(job.result(), "n_times") == [(4,)]
+    job.outbox.write(second.withColumn("body", F.lit("")), 1)
+    assert rows(job.result(), "n_times") == [(2,)]
+
 
 @pytest.mark.parametrize("order", list(permutations(SatisfiedHolds.streamed)), ids=" before ".join)
 def test_matches_are_found_when_one_stream_runs_far_ahead(spark, awkward, outputs, order):
@@ -97,7 +108,7 @@ def test_a_late_loan_joins_two_visits(spark, library):
     library.loan(2, 9, out=at(minutes=60), recorded=at(2))
     library.loan(3, 9, out=at(minutes=30), recorded=at(2, minutes=30))
     library.loan(4, 9, out=at(minutes=90, microseconds=1), recorded=at(2, minutes=40))
-    visits = replay(CheckoutVisits, spark, library.save(), DEFAULTS, None, loads_per_run=(1, 1, 2))
+    visits = replay(CheckoutVisits, spark, library.save(), Settings(replay_loads=(1, 1, 2)), None)
     assert rows(visits, "first_gmt", "n_loans") == [(at(), 3), (at(minutes=90, microseconds=1), 1)]
 
 
@@ -105,7 +116,7 @@ def test_a_future_dated_loan_does_not_move_the_watermark(spark, library):
     days = [(500, 0), (1, 1), (2, 2), (0.5, 2.5), (1, 3), (500, 4)]
     for item, (out, recorded) in enumerate(days):
         library.loan(item, 9, out=at(out), recorded=at(recorded))
-    counts = replay(HourlyCheckouts, spark, library.save(), DEFAULTS, None, loads_per_run=(3, 3))
+    counts = replay(HourlyCheckouts, spark, library.save(), Settings(replay_loads=(3, 3)), None)
     expected = [(at(0.5), 1, 1), (at(1), 2, 1), (at(2), 1, 1), (at(500), 2, 1)]
     assert rows(counts, "hour_start", "loans", "patrons") == expected
 
@@ -141,14 +152,14 @@ def test_the_state_store_is_cleared_as_time_passes(months_apart, outputs):
     assert not any(report.numRowsDroppedByWatermark for report in reports)
 
 
-def test_small_input_gets_few_state_stores_and_the_session_is_unchanged(
+def test_state_stores_follow_the_setting_and_the_session_is_unchanged(
     spark, months_apart, outputs, conf
 ):
     conf({"spark.sql.shuffle.partitions": "4000"})
-    job = HourlyCheckouts(outputs)
+    job = HourlyCheckouts(outputs, Settings(state_partitions=3))
     progress = feed(job, Loads(months_apart, job.streamed, 1), 0)
     stores = {report.numShufflePartitions for batch in progress for report in batch.stateOperators}
-    assert stores == {spark.sparkContext.defaultParallelism}
+    assert stores == {3}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
 
 
@@ -157,7 +168,6 @@ def test_small_input_gets_few_state_stores_and_the_session_is_unchanged(
     [
         (NewHolds, "confirmations", 1),
         (TrendingTitles, "daily", 1),
-        (SatisfiedHolds, "events", 2),
         (CheckoutVisits, "visits", 1),
     ],
 )
@@ -167,9 +177,12 @@ def test_only_recent_rows_are_carried_on(months_apart, outputs, job_type, log, r
     assert state.count() == rows_per_day
 
 
-@pytest.mark.parametrize("job_type", [NewHolds, TrendingTitles, SatisfiedHolds, CheckoutVisits])
-def test_batch_boundaries_do_not_matter(spark, awkward, job_type):
-    result = replay(job_type, spark, awkward, DEFAULTS, None, loads_per_run=(4, 5))
+@pytest.mark.parametrize(
+    "job_type", [NewHolds, HoldLimitAlerts, TrendingTitles, SatisfiedHolds, CheckoutVisits]
+)
+def test_batch_boundaries_and_merges_do_not_matter(spark, awkward, monkeypatch, job_type):
+    monkeypatch.setattr("lendflow.streaming.logs.BATCHES_PER_PERIOD", 3)
+    result = replay(job_type, spark, awkward, Settings(replay_loads=(4, 5)), None)
     assert_matches_sql(result, awkward, definition(f"stream_{job_type.name}"))
 
 
@@ -179,13 +192,52 @@ def test_a_replay_runs_several_batches_on_one_checkpoint(spark, sample, outputs)
     assert sorted(path.name for path in commits.glob("[0-9]")) == ["0", "1", "2"]
 
 
-def test_a_large_table_is_replayed_in_more_loads(spark, awkward, outputs, monkeypatch):
-    monkeypatch.setattr("lendflow.streaming.replay.MAX_ROWS_PER_LOAD", 100)
-    alerts = replay(HoldLimitAlerts, spark, awkward, DEFAULTS, outputs.root)
-    assert_matches_sql(alerts, awkward, definition("stream_hold_limit_alerts"))
-    job_folder = OutputFolder(spark, outputs.current("hold_limit_alerts_replay"))
-    assert len(job_folder.folder("alerts").listing()) == 6
-    assert len(job_folder.folder("tallies").listing()) == 2
+def test_only_periods_with_open_events_are_read(months_apart, outputs, monkeypatch):
+    monkeypatch.setattr("lendflow.streaming.logs.BATCHES_PER_PERIOD", 2)
+    job = SatisfiedHolds(outputs)
+    feed(job, Loads(months_apart, job.streamed, 3), 0, 1, 2)
+    still_open = job.open_events(3)
+    assert rows(still_open, "placed_gmt", "checkout_gmt") == [(None, at()), (at(), None)]
+    assert all("period000000001" in name for name in still_open.inputFiles())
+
+
+@pytest.mark.parametrize("job_type", [HoldLimitAlerts, SatisfiedHolds, HourlyCheckouts])
+def test_a_small_batch_writes_little_after_a_large_one(spark, library, outputs, tmp_path, job_type):
+    for n in range(1010):
+        library.patron(n)
+        library.item(5000 + n, 9000 + n)
+        library.hold(n, 9000 + n, placed=at(minutes=30 * n))
+        library.loan(5000 + n, n, out=at(minutes=30 * n))
+    tables, is_first = Tables(spark, library.save()), F.col("patron_record_id") < 1000
+
+    def rows_written(load, chosen):
+        before = set(Path(outputs.root).rglob("*.parquet"))
+        for name in job_type.streamed:
+            tables[name].where(chosen).write.parquet(f"{tmp_path}/inbox/{name}/{load}")
+        streams = {name: read_inbox(spark, f"{tmp_path}/inbox", name) for name in job_type.streamed}
+        with running(job_type(outputs), tables.replace(**streams)) as queries:
+            for query in queries:
+                query.processAllAvailable()
+        written = set(Path(outputs.root).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written("large", is_first) >= 1000
+    assert 10 <= rows_written("small", ~is_first) <= 40
+
+
+def test_finished_periods_are_merged_without_loss(spark, outputs, monkeypatch):
+    monkeypatch.setattr("lendflow.streaming.logs.BATCHES_PER_PERIOD", 2)
+    log = BatchLog(outputs.folder("log"), "key bigint")
+    updates = UpdateLog(outputs.folder("updates"), "key bigint, id bigint", ["key"])
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        batch = spark.range(batch_id, batch_id + 1, 1, 1).withColumn("key", F.col("id") % 4)
+        log.write(batch, batch_id)
+        updates.write(batch, batch_id)
+    assert rows(log.read(), "batch_id") == [(n,) for n in range(6)]
+    assert rows(updates.read_current()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+    assert rows(updates.read_keys(spark.range(2).toDF("key"), 5)) == [(0, 4), (1, 1)]
+    for table, n_folders in [(log.read(), 4), (updates.read_current(), 3)]:
+        assert len({Path(name).parent for name in table.inputFiles()}) == n_folders
 
 
 def test_missing_state_is_an_error_and_not_a_fresh_start(outputs):
