@@ -12,7 +12,7 @@ from lendflow.catalog.records import BIB, IN_CIRCULATION, ITEM, PATRON
 from lendflow.functions.dates import days_since, utc_day
 from lendflow.operators.joins import lookup
 from lendflow.operators.ranges import explode_range
-from lendflow.operators.ranking import pair_in_order
+from lendflow.operators.ranking import pair_in_order, with_position
 from lendflow.plans.circulation.queues import queue_order
 from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
@@ -24,11 +24,12 @@ USUAL_LOAN_DAYS = 21
 OVERDUE_RETURN_DAYS = 7
 
 
-def _loan_periods(tables: Tables) -> DataFrame:
-    """Per location, the median length of a loan that has not been renewed."""
+def _loan_periods(tables: Tables, settings: Settings) -> DataFrame:
+    """Per location, the median length of an unrenewed loan. Institutions have their own terms."""
+    institutions = records.patrons(tables).where(F.col("ptype_code") == settings.institution_ptype)
     length = F.datediff(utc_day("due_gmt"), utc_day("checkout_gmt"))
     return (
-        tables["checkout"]
+        lookup(tables["checkout"], institutions, PATRON, "left_anti")
         .where(F.expr("coalesce(renewal_count, 0) = 0") & (length > 0))
         .join(records.items(tables), ITEM)
         .groupBy("location_code")
@@ -47,7 +48,7 @@ def _usable_copies(tables: Tables, settings: Settings) -> DataFrame:
     )
     items = records.items_with_loans(tables).where("usable")
     return (
-        lookup(items, _loan_periods(tables), "location_code", "left")
+        lookup(items, _loan_periods(tables, settings), "location_code", "left")
         .fillna(USUAL_LOAN_DAYS, ["loan_days"])
         .select(ITEM, "loan_days", free_in.alias("free_in"))
     )
@@ -55,19 +56,19 @@ def _usable_copies(tables: Tables, settings: Settings) -> DataFrame:
 
 def _supply(tables: Tables, waiting: DataFrame, settings: Settings) -> DataFrame:
     """The copies that serve each ``record_id`` with a queue, and when they can start."""
-    own_queues = holds.hold_counts(waiting, ITEM, "own_holds")
-    copies = (
-        _usable_copies(tables, settings)
-        .join(records.main_bibs(tables), ITEM, "left")
-        .join(own_queues, ITEM, "left")
-    )
-    after_own_holds = F.expr("free_in + coalesce(own_holds, 0) * loan_days")
-    roles = F.array(
-        F.struct(F.col(ITEM).alias("record_id"), "free_in"),
-        F.struct(F.nullif(BIB, ITEM).alias("record_id"), after_own_holds.alias("free_in")),
+    queues = holds.hold_counts(waiting, "record_id", "queue_length")
+    copies = _usable_copies(tables, settings).join(queues.toDF(ITEM, "own_holds"), ITEM, "left")
+    titles = lookup(records.copies(tables), queues.toDF(BIB, "queue_length"), BIB)
+    in_rotation = with_position(titles.where(F.col(BIB) != F.col(ITEM)), [ITEM], [BIB])
+    for_titles = lookup(in_rotation, copies, ITEM).selectExpr(
+        ITEM,
+        f"{BIB} AS record_id",
+        "queue_length",
+        "free_in + (coalesce(own_holds, 0) + position - 1) * loan_days AS free_in",
+        "loan_days * group_size AS loan_days",
     )
-    offered = copies.select(ITEM, "loan_days", F.inline(roles))
-    return lookup(offered, holds.hold_counts(waiting, "record_id", "queue_length"), "record_id")
+    for_itself = copies.select(ITEM, ITEM, "own_holds", "free_in", "loan_days")
+    return for_titles.union(for_itself.where("own_holds > 0"))
 
 
 def _turns(supply: DataFrame) -> DataFrame:
@@ -88,8 +89,8 @@ def hold_wait_forecast(
 
     A copy comes free on its due date and again after each further loan, whose length is learned
     from its location. It first serves the holds that name it, then its title's queue; the n-th
-    hold in a queue gets the n-th turn among the copies. The forecast is null for a hold that no
-    usable copy can fill.
+    hold in a queue gets the n-th turn among the copies. A copy of several titles serves their
+    queues in rotation. The forecast is null for a hold that no usable copy can fill.
     """
     tables = Tables.of(spark, source)
     waiting = holds.waiting_holds(tables).select("record_id", "hold_id", PATRON, "placed_gmt")

@@ -81,6 +81,17 @@ def test_forecast_equals_handing_out_copies_one_by_one(spark, library):
     assert all(r.ready_day == at(r.wait_days).date() for r in found if r.hold_id != hopeless)
 
 
+def test_a_shared_copy_serves_each_of_its_titles_that_has_a_queue(spark, library):
+    library.item(10)
+    for bib in (1, 2, 3):
+        library.bib(bib)
+        library.link(bib, 10)
+    for bib in (2, 2, 3):
+        library.hold(60, bib)
+    found = rows(hold_wait_forecast(spark, library.save()), "record_id", "wait_days")
+    assert found == [(2, 0), (2, 42), (3, 21)]
+
+
 def test_forecast_covers_every_waiting_hold_in_queue_order(spark, data):
     found = rows(hold_wait_forecast(spark, data), "record_id", "position", "wait_days", "hold_id")
     waiting = connect(data).sql("SELECT id FROM hold_request WHERE status = '0' AND NOT is_ill")
