@@ -26,6 +26,8 @@ QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 ROLLING_PERIODS = (1, 7, 30)
 DAILY_SKETCHES = "hold_patron_sketches"
 DAILY_SKETCH_SCHEMA = "day date, n_holds bigint, sketch binary"
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+SKETCH_GROUPS = 256
 # With this many counters a count is off by under 0.04% of all rows. A cut at 0.45% therefore
 # keeps every subject above 0.5% and none below 0.4%, of which there can be 250 at most.
 SUBJECT_COUNTERS = 10_000
@@ -122,12 +124,18 @@ def approx_rolling_hold_patrons(
 
 def approx_frequent_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """Find the subjects on at least one heading in 200, as candidates for new categories."""
-    leaders = F.expr(f"approx_top_k(subject, {MOST_SUBJECTS}, {SUBJECT_COUNTERS})")
+    sketch = F.expr(f"approx_top_k_accumulate(subject, {SUBJECT_COUNTERS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {SUBJECT_COUNTERS})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {MOST_SUBJECTS})")
     return (
         fields.SUBJECT.rows(Tables.of(spark, source))
         .select(without_edge_punctuation("content").alias("subject"))
         .where("subject <> ''")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders").alias("subject", "approx_count"), "total_rows")
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_rows"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("n_rows").alias("total_rows"))
+        .select(F.inline(leaders).alias("subject", "approx_count"), "total_rows")
         .where(F.col("approx_count") >= F.col("total_rows") * SUBJECT_SHARE)
     )
