@@ -109,6 +109,8 @@ def test_well_formedness(check, tmp_path):
         "<a/><b/>": False,
         "<a>&nbsp;</a>": False,
         "<a>\x01</a>": False,
+        "<\0a\0/\0>\0": False,
+        '<?xml version="2.0"?><a/>': False,
     }
     check(lambda value: F.isnull(markup.xml_error(value)), cases)
 
