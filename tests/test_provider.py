@@ -11,15 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendflow.definitions import expand
+from lendflow.jobs import JOBS
 from lendflow.plans.provider import responses
 from lendflow.plans.provider.enrichment import resolve_summaries
-from lendflow.plans.provider.fetching import fetch_missing
+from lendflow.plans.provider.fetching import FETCHES, fetch_missing, provider_request_queue
+from lendflow.settings import Settings
 from lendflow.sources.provider import Connection, FetchPolicy, HttpTransport
 from lendflow.sources.tables import Tables
 from tests.by_hand import expected_summaries, parsed
 from tests.comparing import assert_matches_sql, connect, rows
 
-REQUEST = {"resource": "summary", "id_kind": "isbn", "identifier": "1"}
+REQUEST = {"resource": "summary", "id_kind": "isbn", "identifier": "1", "url": "https://x.example"}
 EAGER = FetchPolicy(requests_per_second=1000, connections=2, backoff_seconds=0)
 
 
@@ -95,24 +97,52 @@ def test_a_connection_keeps_to_its_share_of_the_rate():
 
 
 @pytest.mark.parametrize("seconds_per_load", [600, 0.0005])
-def test_fetching_asks_only_for_what_is_missing(
-    spark, library, outputs, tmp_path, monkeypatch, seconds_per_load
-):
-    monkeypatch.setattr("lendflow.plans.provider.fetching.SECONDS_PER_LOAD", seconds_per_load)
+def test_fetching_asks_only_what_is_missing(spark, library, outputs, tmp_path, seconds_per_load):
     library.bib(1, isbn="11 (pbk/2)")
     library.bib(2, isbn="11 (pbk/2)")
     library.response("cover_small", "isbn", "11 (pbk/2)")
     site = tmp_path / "site"
     (site / "medium/isbn").mkdir(parents=True)
     (site / "medium/isbn/11").write_bytes(bytes(300))
-    tables, transport = Tables(spark, library.save()), HttpTransport(site.as_uri(), site.as_uri())
-
-    first = fetch_missing(tables, outputs, transport, EAGER)
+    settings = Settings(
+        cover_medium_isbn_url=site.as_uri() + "/medium/isbn/{id}",
+        summary_isbn_url=site.as_uri() + "/isbn/{id}",
+    )
+    policy = replace(EAGER, seconds_per_load=seconds_per_load)
+    arguments = Tables(spark, library.save()), outputs, HttpTransport(), policy, settings
+
+    first = fetch_missing(*arguments)
     assert rows(first, "resource", "n_bytes") == [("cover_medium", 300), ("summary", None)]
     assert rows(first, "id") == [(2,), (3,)]
 
     (site / "isbn/11 (pbk").mkdir(parents=True)
     (site / "isbn/11 (pbk/2)").write_text("<é/>", encoding="utf-8")
-    second = fetch_missing(tables, outputs, transport, EAGER)
+    second = fetch_missing(*arguments)
     assert rows(second, "id", "resource", "n_bytes", "body") == [(4, "summary", 5, "<é/>")]
-    assert fetch_missing(tables, outputs, transport, EAGER).isEmpty()
+    assert fetch_missing(*arguments).isEmpty()
+
+
+def test_what_the_feeds_need_is_queued_and_fetched_first(spark, library, outputs):
+    library.rule("one")
+    library.rule("another")
+    library.bib(1, age=900)
+    library.subfield(1, "024$a", "11 &x")
+    library.subfield(1, "520$a", "It has its own summary.")
+    library.bib(2, isbn="99")
+    library.item(3, 2)
+    library.response("cover_small", "isbn", "99", age=14.5)
+    library.response("cover_medium", "isbn", "99", age=14)
+    library.response("summary", "isbn", "99", None)
+    tables = Tables(spark, library.save())
+    urgent = [("cover_small", "isbn", "99", "stale", 2), ("summary", "isbn", "99", "failed", 2)]
+    later = [("cover_medium", "upc", "11", "never", 0), ("cover_small", "upc", "11 &x", "never", 0)]
+    assert rows(JOBS["provider_fetch_worklist"](spark, tables)) == urgent
+    queue = rows(provider_request_queue(spark, tables))
+    assert [row[1:-1] for row in queue] == urgent + later
+    assert queue[0][-1] == "https://books.example/index.aspx?isbn=99/SC.GIF&client=demo"
+    assert queue[3][-1] == "https://media.example/index.php?isbn=/sc.gif&client=demo&upc=11 &x"
+
+    fetch_missing(tables, outputs, str.encode, replace(EAGER, seconds_per_load=0.002))
+    loads = outputs.folder(FETCHES).listing().values()
+    kinds = [rows(spark.read.parquet(load), "id_kind") for load in loads]
+    assert kinds == [[("isbn",)] * 2, [("upc",)] * 2]
