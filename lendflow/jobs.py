@@ -9,6 +9,7 @@ from lendflow.plans.circulation import (
     forecast,
     hold_limits,
     queues,
+    returns,
     utilization,
 )
 from lendflow.plans.discovery import duplicates, groups, interests
@@ -48,6 +49,8 @@ JOBS = {
         queues.purchase_alerts,
         queues.hold_pull_list,
         forecast.hold_wait_forecast,
+        returns.overdue_notice_yield,
+        returns.weeding_list,
         estimates.approx_borrowers_by_location,
         estimates.approx_hold_wait_quantiles,
         estimates.approx_rolling_hold_patrons,
@@ -88,6 +91,7 @@ JOBS = {
         enrichment.resolve_covers,
         enrichment.resolve_summaries,
         fetching.provider_fetch_worklist,
+        fetching.provider_request_queue,
         snapshot.snapshot_load,
         attributes.catalog_attribute_pivot,
         item_master.refresh_item_master,

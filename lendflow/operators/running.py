@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendflow.functions.dates import utc_day
+from lendflow.scratch import materialize
+
 BLOCK_BITS = 12
 
 
@@ -26,3 +29,21 @@ def with_max_before(rows: DataFrame, period: str, value: str, name: str) -> Data
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     before = F.greatest("_carried", F.max(value).over(earlier))
     return blocked.join(carried, "_block").select(*rows.columns, before.alias(name))
+
+
+def running_totals(changes: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` and instant ``at``, the net ``change`` then and the ``total`` up to then.
+
+    A key's days are worked through in parallel, and only one sum per day is brought together.
+    """
+    net = changes.groupBy(key, "at").agg(F.sum("change").alias("change"))
+    net = materialize(net.withColumn("_day", utc_day("at")))
+    so_far = F.sum("change").over(Window.partitionBy(key).orderBy("_day"))
+    carried = (
+        net.groupBy(key, "_day")
+        .agg(F.sum("change").alias("change"))
+        .select(key, "_day", (so_far - F.col("change")).alias("_carried"))
+    )
+    today = F.sum("change").over(Window.partitionBy(key, "_day").orderBy("at"))
+    total = (F.col("_carried") + today).alias("total")
+    return net.join(carried, [key, "_day"]).select(key, "at", "change", total)
