@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import os
 import sys
 import traceback
@@ -17,6 +18,8 @@ from lendflow.errors import LendflowError
 from lendflow.functions.dates import day_start
 from lendflow.jobs import JOBS, STREAM_JOBS
 from lendflow.plans.exports import checkouts, collection
+from lendflow.plans.exports.delivery import Delivery, partner_files
+from lendflow.plans.feeds.site import Site
 from lendflow.plans.loads.extract import extract_table
 from lendflow.plans.nightly import DAILY_JOBS, run_attempt
 from lendflow.plans.notices.daily_run import notice_run
@@ -119,14 +122,34 @@ def extract(call: Invocation) -> None:
 
 def fetch(call: Invocation) -> None:
     """Fetch missing covers and summaries, and refresh <output>/provider_cache with them."""
-    settings = call.settings
-    transport = HttpTransport(settings.covers_url, settings.notes_url)
     policy = FetchPolicy(call.args.rate, call.args.connections)
-    fetched = fetch_missing(call.tables, call.outputs, transport, policy, settings)
+    fetched = fetch_missing(call.tables, call.outputs, HttpTransport(), policy, call.settings)
     merge_into_cache(call.outputs, extended_log(call.tables, call.outputs))
     print(f"{fetched.count()} fetches, of which {fetched.where('n_bytes IS NULL').count()} failed")
 
 
+def release(call: Invocation) -> None:
+    """Release the day's search lists, feeds and galleries to the site in <output>, all or none."""
+    site = Site(call.outputs)
+    site.release(call.tables, call.settings)
+    print(f"{len(site.current()['documents'])} documents released")
+
+
+def locate(call: Invocation) -> None:
+    """Print the file that now stands behind an address of the site, such as comics.xml."""
+    print(Site(call.outputs).locate(call.args.address))
+
+
+def deliver(call: Invocation) -> None:
+    """Write the day's exports and notices as the files that partners get, and their manifest."""
+    Delivery(call.outputs, call.args.day).attempt(partner_files(call.tables, call.settings))
+
+
+def manifest(call: Invocation) -> None:
+    """Print the day's files to upload as JSON, each with its destination and parts in order."""
+    print(json.dumps(Delivery(call.outputs, call.args.day).manifest(), indent=2))
+
+
 def reload(call: Invocation) -> None:
     """Load an archive of daily loan exports into the history table."""
     history = checkouts.reload_exports(OutputFolder(call.spark, call.args.archive), call.outputs)
@@ -190,6 +213,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--rate", type=float, default=FetchPolicy.requests_per_second)
     sub.add_argument("--connections", type=int, default=FetchPolicy.connections)
 
+    command(release, *daily)
+    command(locate).add_argument("address")
+    command(deliver, *daily)
+    command(manifest, "--day")
     command(reload).add_argument("--archive", required=True, help="folder of daily loan exports")
     command(changes, "--day").add_argument("--since", required=True, type=date.fromisoformat)
     command(obsolete)

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lendflow.sinks.files import Files
 from lendflow.sinks.outputs import OUTPUT_COLUMN, OutputFolder
 
 MALFORMED_COLUMN = "malformed_record"
+HEADER_PART = "header.csv"
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,12 @@ class Delimited:
         with outputs.publish(name) as path:
             self._writer(rows).csv(path)
 
+    def write_parts(self, path: str, rows: DataFrame) -> None:
+        """Write rows as ``joinable_parts``: the header, and then files without one."""
+        self._writer(rows).option("header", False).csv(path)
+        header = self.header_line(rows.columns)
+        Files(rows.sparkSession, path).write_text(f"{path}/{HEADER_PART}", header)
+
     def write_each(
         self,
         outputs: OutputFolder,
@@ -95,6 +103,13 @@ class Delimited:
         )
 
 
+def joinable_parts(files: Files, path: str) -> list[str]:
+    """The files from ``write_parts``, in the order in which their bytes form one file."""
+    # Task numbers outgrow their five digits, so longer names come later.
+    parts = sorted(files.find(path, "part-*"), key=len)
+    return [f"{path}/{name}" for name in (HEADER_PART, *parts)]
+
+
 PLAIN_CSV = Delimited(",", header=False)
 QUOTED_CSV = Delimited(",", quote_all=True)
 TAB_SEPARATED = Delimited("\t")
