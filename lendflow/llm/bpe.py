@@ -15,6 +15,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -178,16 +179,23 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> ByteBpe:
     return ByteBpe(json.loads(Files(spark, uri).read_text(uri)))
 
 
-def encode_texts(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer: ByteBpe, verify: bool = False) -> DataFrame:
     """Add each ``text``'s ``token_ids`` and ``n_tokens``, as the ``tokenizers`` library gives them.
 
     The ids are packed as little-endian unsigned 32-bit integers, the form that training loaders
     map into memory; ``numpy.frombuffer(token_ids, "<u4")`` reads them. No token is added, and a
     special token's string in a text becomes that token. A null or empty text has no tokens, and a
     long one is encoded whole. Every row, repeated or not, and every other column is kept.
+    ``verify`` also decodes the ids on the spot, and adds whether the text ``round_trips``.
     """
-    results = "token_ids binary, n_tokens bigint"
-    return with_computed(documents, whole_text(), tokenizer.encode, results, BATCH_BYTES)
+
+    def encode_and_decode(texts: pa.Array) -> list:
+        ids, n_tokens = tokenizer.encode(texts)
+        return [ids, n_tokens, pc.equal(texts, pa.array(tokenizer.decode(ids), texts.type))]
+
+    compute = encode_and_decode if verify else tokenizer.encode
+    results = "token_ids binary, n_tokens bigint" + (", round_trips boolean" if verify else "")
+    return with_computed(documents, whole_text(), compute, results, BATCH_BYTES)
 
 
 def decode_texts(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:

@@ -46,8 +46,8 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
     labels = [(n, int(n < 20)) for n in range(5, 26)]
     save_corpus(spark, tmp_path, [*enumerate(texts), (12, clean[12])], labels, [item])
     result = decode_texts(corpus_pipeline.run(spark, str(tmp_path)), load_tokenizer(spark))
-    expected = [(n, text, len(text), *CLASHING) for n, text in enumerate(clean)]
-    assert rows(result, "doc_id", "decoded", "n_chars", *CLASHING) == expected
+    expected = [(n, text, len(text), True, *CLASHING) for n, text in enumerate(clean)]
+    assert rows(result, "doc_id", "decoded", "n_chars", "round_trips", *CLASHING) == expected
 
 
 @pytest.mark.parametrize("texts", [[], [*enumerate(ODD_TEXTS), (None, None), (None, None)]])
