@@ -41,8 +41,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed ``token_ids`` and their number, ``n_tokens``."""
-    return encode_texts(docs, load_tokenizer(spark)).drop("text")
+    """Replace each text by its packed ``token_ids``, and check that they decode to it again."""
+    return encode_texts(docs, load_tokenizer(spark), verify=True).drop("text")
 
 
 STAGES = [
