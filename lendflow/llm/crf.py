@@ -24,9 +24,13 @@ class LinearChain(NamedTuple):
         """Each token's score for each tag, given one array of feature numbers per template."""
         return sum(self.weights.take(numbers, axis=0) for numbers in features)
 
-    def decode(self, features: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """The most probable tags of sequences laid end to end, which start at ``firsts``."""
+    def decode(self, features: np.ndarray, firsts: np.ndarray, detached=False) -> np.ndarray:
+        """The most probable tags of sequences laid end to end, which start at ``firsts``.
+
+        A token that is flagged as ``detached`` from the one before cannot be inside a span.
+        """
         emissions = self.emissions(features).T
+        emissions[INSIDE, detached] = -np.inf
         steps = self.transitions[:, :, None] + emissions
         restart = self.transitions[:, [OUTSIDE]] + self.transitions[OUTSIDE]
         steps[:, :, firsts] = restart[:, :, None] + emissions[:, firsts]

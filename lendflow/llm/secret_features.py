@@ -24,11 +24,12 @@ N_FEATURES = N_TEMPLATES * TEMPLATE_SIZE
 
 
 class Tokens(NamedTuple):
-    """Each token's ``text`` number, its byte range in that text, and ``features[template]``."""
+    """A token's ``text`` number and byte range, whether it ``touches`` the last, and features."""
 
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    touches: np.ndarray
     features: np.ndarray
 
 
@@ -74,7 +75,7 @@ def describe_tokens(texts: pa.Array) -> Tokens:
     ]
     features = np.array(templates, np.int32)
     features += np.arange(0, N_FEATURES, TEMPLATE_SIZE, np.int32)[:, None]
-    return Tokens(text, starts - offsets[text], ends - offsets[text], features)
+    return Tokens(text, starts - offsets[text], ends - offsets[text], touches, features)
 
 
 def character_offsets(text: str) -> np.ndarray:
@@ -96,13 +97,17 @@ def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
 
 
 def _describe_words(words: pa.Array) -> list[np.ndarray]:
-    """For each word, a hash of its lower case from 1, its kinds of character and their switches."""
+    """For each word, a number from 1, its kinds of character and their switches.
+
+    The number is a hash of its lower case. Each mark has its own, so that no word passes for one.
+    """
     data, offsets = as_bytes(words)
     kinds = _byte_kinds().take(data)
     switches = changes(kinds % NON_HEX)
     switches[offsets[:-1]] = False
-    hashes = word_hashes(pc.ascii_lower(words.cast(pa.string()))) % (TEMPLATE_SIZE - 1) + 1
-    described = hashes, np.bitwise_or.reduceat(kinds, offsets[:-1]), run_sums(switches, offsets)
+    hashes = word_hashes(pc.ascii_lower(words.cast(pa.string()))) % (TEMPLATE_SIZE - 129) + 128
+    numbers = np.where(kinds[offsets[:-1]] > 0, hashes, data[offsets[:-1]]) + 1
+    described = numbers, np.bitwise_or.reduceat(kinds, offsets[:-1]), run_sums(switches, offsets)
     return [values.astype(np.int32) for values in described]
 
 

@@ -73,10 +73,9 @@ def find_secrets(documents: DataFrame, tagger: crf.LinearChain) -> DataFrame:
 def tagged_spans(texts: pa.Array, tagger: crf.LinearChain) -> Iterator[tuple[int, list[Span]]]:
     """The number of each text in which the tagger finds secrets, and their spans."""
     tokens = describe_tokens(texts)
-    is_first = changes(tokens.text)
-    tags = tagger.decode(tokens.features, np.flatnonzero(is_first))
+    tags = tagger.decode(tokens.features, np.flatnonzero(changes(tokens.text)), ~tokens.touches)
     tagged = tags != crf.OUTSIDE
-    goes_on = (tags == crf.INSIDE) & np.roll(tagged, 1) & ~is_first
+    goes_on = (tags == crf.INSIDE) & np.roll(tagged, 1)
     firsts, lasts = tagged & ~goes_on, tagged & ~np.roll(goes_on, -1)
     found = zip(tokens.text[firsts], tokens.starts[firsts], tokens.ends[lasts], strict=True)
     for number, spans in groupby(found, lambda span: span[0]):

@@ -18,6 +18,7 @@ from lendflow.llm import crf
 from lendflow.llm.corpus import read_table
 from lendflow.llm.reports import secret_findings
 from lendflow.llm.secret_examples import secret_snippet
+from lendflow.llm.secret_features import N_FEATURES
 from lendflow.llm.secret_scan import DETECTORS, find_secrets, tagged_spans, train_secret_tagger
 from lendflow.llm.spans import find_spans
 from tests.comparing import rows
@@ -116,6 +117,12 @@ def test_tagger_adds_unknown_formats_and_spares_look_alikes(spark, tagger):
     assert marked == [secrets[:1], secrets[1:], [], []]
 
 
+def test_no_span_runs_across_white_space():
+    eager = crf.LinearChain(np.tile([0.0, 1.0, 2.0], (N_FEATURES, 1)), np.zeros((3, 3)))
+    found = tagged_spans(pa.array(["a_b c", "d"]), eager)
+    assert [[span[1:] for span in spans] for _, spans in found] == [[(0, 3), (4, 5)], [(0, 1)]]
+
+
 def test_odd_rows_and_empty_tables(spark):
     leak = "😀 " + "word " * 300_000 + "token=0123456789abcdef"
     pairs = [*enumerate(ODD_TEXTS), (None, leak), (3, "word")]
