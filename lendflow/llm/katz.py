@@ -35,7 +35,6 @@ from lendflow.llm.packed import (
     as_part,
     ask,
     count_entries,
-    deal,
     map_parts,
     with_answers,
 )
@@ -154,8 +153,8 @@ def _count(
         n_parts, tables = count_entries(blocks) // part_size + 1, {}
         for n, store_counts in stores.items():
             n_shards = vocabulary.n_shards if n == 1 else n_parts
-            parcels = map_parts(blocks, partial(_count_block, n, n_shards), PART)
-            tables[n] = Table(store_counts(add_up(parcels, n)), n_shards)
+            counts = add_up(blocks, partial(_occurrences, n), n, n_shards)
+            tables[n] = Table(store_counts(counts), n_shards)
     return vocabulary, tables
 
 
@@ -172,8 +171,8 @@ def _with_boundaries(columns: Columns) -> Block:
 def _vocabulary(hashed: DataFrame, part_size: int) -> Table:
     n_shards = (hashed.agg(F.sum("n_distinct")).first()[0] or 0) // part_size + 1
 
-    def count(number: int, columns: Columns) -> list[list]:
-        return _count_block(1, n_shards, number, _with_boundaries(columns))
+    def occurrences(columns: Columns) -> list:
+        return _occurrences(1, _with_boundaries(columns))
 
     def number_words(shard: int, columns: Columns) -> Columns:
         # Shards take turns, so frequent words get small ids with no sort across shards.
@@ -181,7 +180,7 @@ def _vocabulary(hashed: DataFrame, part_size: int) -> Table:
         rank = np.argsort(np.argsort(-counts, kind="stable"))
         return [hashes, rank * n_shards + shard + 1, counts]
 
-    return Table(keep(add_up(map_parts(hashed, count, PART), 1, number_words)), n_shards)
+    return Table(keep(add_up(hashed, occurrences, 1, n_shards, number_words)), n_shards)
 
 
 def _with_ids(hashed: DataFrame, vocabulary: Table) -> DataFrame:
@@ -209,9 +208,9 @@ def _ngram_keys(n: int, columns: Columns) -> Columns:
     return [ids[ends - back] for back in reversed(range(n))]
 
 
-def _count_block(n: int, n_shards: int, number: int, columns: Columns) -> list[list]:
+def _occurrences(n: int, columns: Columns) -> list:
     counts = np.bincount(Block(*columns).places[1:]) if n == 1 else None
-    return deal(_ngram_keys(n, columns), [counts], n_shards)
+    return [*_ngram_keys(n, columns), counts]
 
 
 def _discounts(tables: dict[int, Table], max_discounted: int) -> Discounts:
@@ -243,12 +242,12 @@ def _with_weights(tables: dict[int, Table], n: int, discounts: Discounts) -> Tab
     histories, longer = tables[n], tables[n + 1].parts
     n_shards = histories.n_shards
 
-    def masses(number: int, columns: Columns, found: Columns) -> list[list]:
+    def masses(columns: Columns, found: Columns) -> Columns:
         # By history: the count that its followers free, and what they take one order lower.
         counts, suffix_counts = columns[n + 1], found[0]
         freed = discounts.cut(n + 1, counts)
         taken = suffix_counts - discounts.cut(n, suffix_counts)
-        return deal(columns[:n], [np.zeros_like(counts), freed, taken], n_shards)
+        return [*columns[:n], np.zeros_like(counts), freed, taken]
 
     def weigh(number: int, columns: Columns, shorter: Columns | None = None) -> list[list]:
         counts, freed, taken = columns[n:]
@@ -259,8 +258,7 @@ def _with_weights(tables: dict[int, Table], n: int, discounts: Discounts) -> Tab
 
     with workspace(longer.sparkSession) as store:
         suffixes = ask(longer, lambda columns: columns[1 : n + 1], histories, 1).stored(store)
-        parcels = with_answers(longer, [suffixes], masses, PART)
-        summed = store(add_up(parcels.union(histories.parts), n))
+        summed = store(add_up(longer, masses, n, n_shards, given=[suffixes], onto=histories.parts))
         if n == 1:
             return Table(keep(map_parts(summed, weigh, PART)), n_shards)
         totals = ask(summed, lambda columns: columns[1:n], tables[n - 1], 2)

@@ -10,17 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import changes, offsets_of, owners, ranges, window_hashes
-from lendflow.llm.packed import (
-    PART,
-    Columns,
-    Table,
-    add_up,
-    ask,
-    count_entries,
-    deal,
-    map_parts,
-    with_answers,
-)
+from lendflow.llm.packed import Columns, Table, add_up, ask, count_entries, with_answers
 from lendflow.llm.set_join import candidate_tiles, links, tiled
 from lendflow.llm.words import Block, word_blocks
 from lendflow.llm.workspace import Store, keep, workspace
@@ -100,9 +90,8 @@ def _profiles(
     with workspace(documents.sparkSession) as briefly:
         blocks = briefly(word_blocks(documents, part_size))
         n_shards = count_entries(blocks) // part_size + 1
-        parcels = map_parts(blocks, lambda _, block: deal(keys_of(block), [None], n_shards), PART)
-        repeated = Table(briefly(add_up(parcels, 1, repeated_only)), n_shards)
-        counts = ask(blocks, keys_of, repeated, 1).stored(briefly)
+        repeated = add_up(blocks, lambda block: [*keys_of(block), None], 1, n_shards, repeated_only)
+        counts = ask(blocks, keys_of, Table(briefly(repeated), n_shards), 1).stored(briefly)
         profiles = with_answers(blocks, [counts], partial(_profile_block, width, percent), PROFILE)
         return store(profiles.withColumn("row", F.monotonically_increasing_id()))
 

@@ -5,19 +5,23 @@ corpus in shuffle. So a row here is a *part*: about a million entries, as compre
 table is partitioned into *shards* by a hash of the whole key, and Spark shuffles one *parcel*
 from each part to each shard. A part sends each of its keys once, so a frequent key is no hot spot.
 
-Parcels number parts times shards, like Spark's own shuffle blocks, so the size of a part should
-be raised along with the corpus and the executors' memory.
+With very many shards, a part's parcels would shrink to a few entries each. They then travel in
+hops: a parcel is addressed to a *span* of shards, and as many *relays* as the span has shards each
+merge about a part's worth of its parcels and send them on. So at any size of corpus, a task holds
+about one part and a row holds about a thousand entries or more.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +33,9 @@ from lendflow.llm.memory import reuse_freed_memory
 Columns = list[np.ndarray]
 
 PART = "part bigint, n_entries bigint, entries array<binary>"
-_MESSAGE = "part bigint, sender bigint, entries array<binary>"
+_PARCEL = "part bigint, sender bigint, entries array<binary>"
+# A part sends at most this many parcels. This changes no result.
+FAN_OUT = 1024
 _INTEGERS, _ASCENDING, _FLOATS = range(3)
 # Repeats among such bytes are chance, so only long ones are worth coding as matches.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "hash_log": 6}
@@ -46,8 +52,7 @@ class Answers(NamedTuple):
     """What a table holds for the keys of some parts. ``with_answers`` hands it to those parts."""
 
     rows: DataFrame
-    keys_of: Callable[[Columns], Columns]
-    n_shards: int
+    places_of: Callable[[Columns], np.ndarray]
 
     def stored(self, store: Callable[[DataFrame], DataFrame]) -> Answers:
         """The same answers, computed now."""
@@ -90,60 +95,83 @@ def map_parts(parts: DataFrame, work: Callable[[int, Columns], Sequence], ddl: s
     return map_batches(parts.select("part", "entries"), each, ddl)
 
 
-def deal(keys: Columns, values: Sequence[np.ndarray | None], n_shards: int) -> list[list]:
-    """Add up ``values`` by key, None counting as ones, into a ``PART`` row for each shard."""
-    distinct, places, shards = _route(keys, n_shards)
+def deal(sender: int, keys: Columns, values: Sequence, n_shards: int, span: int = 1) -> list[list]:
+    """Add up ``values`` by key, None counting as ones, into a parcel for each span of shards."""
+    distinct, places, addresses = _route(keys, n_shards, span)
     columns = [*distinct, *(_sum(places, column) for column in values)]
-    parcels = [pack(column[rows] for column in columns) for rows in shards.values()]
-    return [list(shards), [rows.stop - rows.start for rows in shards.values()], parcels]
+    parcels = [pack(column[rows] for column in columns) for rows in addresses.values()]
+    return [list(addresses), [sender] * len(parcels), parcels]
 
 
 def add_up(
-    parcels: DataFrame,
+    parts: DataFrame,
+    entries_of: Callable[..., Sequence],
     key_width: int,
+    n_shards: int,
     finish: Callable[[int, Columns], Columns] = lambda shard, columns: columns,
+    given: Sequence[Answers] = (),
+    onto: DataFrame | None = None,
 ) -> DataFrame:
-    """Sum the parcels of each shard by key. Values that a parcel lacks count as zeros."""
+    """The shards of the sums by key, where ``entries_of`` gives a part's key and value columns.
+
+    It also gets the part's ``given`` answers. A value column that is None counts as ones. The sums
+    can be added ``onto`` the parts of a table with the same shards, whose missing values are zeros.
+    """
+    spans = _spans(n_shards)
+
+    def send(span: int, number: int, entries: Sequence) -> list[list]:
+        return deal(number, entries[:key_width], entries[key_width:], n_shards, span)
+
+    def send_off(number: int, columns: Columns, *found: Columns) -> list[list]:
+        return send(spans[0], number, entries_of(columns, *found))
+
+    def send_on(span: int, relay: int, rows: pa.Table) -> list[list]:
+        return send(span, relay, _joined(rows))
 
     def total(shard: int, rows: pa.Table) -> list[list]:
-        received = [unpack(entries.as_py()) for entries in rows["entries"]]
-        columns = [
-            np.concatenate([c[place] if place < len(c) else np.zeros_like(c[0]) for c in received])
-            for place in range(max(map(len, received)))
-        ]
-        received.clear()
+        columns = _joined(rows)
         distinct, places = _distinct(columns[:key_width])
         sums = [_sum(places, column) for column in columns[key_width:]]
         return as_part(shard, finish(shard, distinct + sums))
 
-    return _per_part(parcels, total, PART)
+    parcels = with_answers(parts, given, send_off, _PARCEL)
+    for span, narrower in pairwise(spans):
+        parcels = _per_part(_to_relays(parcels, span), partial(send_on, narrower), _PARCEL)
+    return _per_part(parcels if onto is None else parcels.union(_unsent(onto)), total, PART)
 
 
 def ask(
-    parts: DataFrame, keys_of: Callable[[Columns], Columns], table: Table, n_values: int
+    parts: DataFrame,
+    keys_of: Callable[[Columns], Columns],
+    table: Table,
+    n_values: int,
+    hop: int = 0,
 ) -> Answers:
     """Look up each part's keys: the first ``n_values`` values of each, or zeros if it is absent."""
-    n_shards = table.n_shards
+    n_shards, span = table.n_shards, _spans(table.n_shards)[hop]
 
     def request(number: int, columns: Columns) -> list[list]:
-        distinct, _, shards = _route(keys_of(columns), n_shards)
-        parcels = [pack(column[rows] for column in distinct) for rows in shards.values()]
-        return [list(shards), [number] * len(shards), parcels]
+        return deal(number, keys_of(columns), [], n_shards, span)
 
     def reply(shard: int, rows: pa.Table) -> list[list]:
-        entries = (unpack(entries.as_py()) for entries in rows["entries"])
-        asked = dict(zip(rows["sender"].to_pylist(), entries, strict=True))
-        held = asked.pop(None, None)
+        asked, held = (rows.filter(test(rows["sender"])) for test in (pc.is_valid, pc.is_null))
         if not asked:
             return [[], [], []]
-        keys = [np.concatenate(column) for column in zip(*asked.values(), strict=True)]
-        ends = np.cumsum([len(columns[0]) for columns in asked.values()])
-        found = (np.split(column, ends[:-1]) for column in _values_for(keys, held, n_values))
-        return [list(asked), [shard] * len(asked), list(map(pack, zip(*found, strict=True)))]
+        *keys, senders = _requests(asked)
+        return _replies(shard, senders, _values_for(keys, _joined(held), n_values))
 
-    shards = table.parts.select("part", F.lit(None).cast("bigint"), "entries")
-    replies = _per_part(map_parts(parts, request, _MESSAGE).union(shards), reply, _MESSAGE)
-    return Answers(replies, keys_of, n_shards)
+    def pass_back(relay: int, columns: Columns, found: Columns) -> list[list]:
+        return _replies(relay // span, columns[-1], found)
+
+    requests = map_parts(parts, request, _PARCEL)
+    if span == 1:
+        replies = _per_part(requests.union(_unsent(table.parts)), reply, _PARCEL)
+    else:
+        relays = _per_part(_to_relays(requests, span), lambda n, r: as_part(n, _requests(r)), PART)
+        onward = ask(relays, lambda columns: columns[:-1], table, n_values, hop + 1)
+        replies = with_answers(relays, [onward], pass_back, _PARCEL)
+    # Replies hold no keys: routing the keys again tells where each one's answer stands.
+    return Answers(replies, lambda columns: _route(keys_of(columns), n_shards, span)[1])
 
 
 def with_answers(
@@ -153,17 +181,17 @@ def with_answers(
 
     A part that asked for no keys gets no columns.
     """
-    lookups = [(lookup.keys_of, lookup.n_shards) for lookup in answers]
+    if not answers:
+        return map_parts(parts, work, ddl)
+    lookups = [lookup.places_of for lookup in answers]
 
     def join(number: int, rows: pa.Table) -> Sequence:
         received = [[] for _ in range(len(lookups) + 1)]
         for row in sorted(rows.to_pylist(), key=lambda row: row["sender"]):
             received[row["lookup"]].append(row["entries"])
         columns, found = unpack(received.pop()[0]), []
-        for (keys_of, n_shards), replies in zip(lookups, received, strict=True):
-            # Replies hold no keys: routing the keys again tells where each one's answer stands.
-            places = _route(keys_of(columns), n_shards)[1]
-            values = zip(*map(unpack, replies), strict=True)
+        for places_of, replies in zip(lookups, received, strict=True):
+            places, values = places_of(columns), zip(*map(unpack, replies), strict=True)
             found.append([np.concatenate(column)[places] for column in values])
         return work(number, columns, *found)
 
@@ -185,6 +213,53 @@ def _per_part(rows: DataFrame, work: Callable[[int, pa.Table], Sequence], ddl: s
     return rows.groupBy("part").applyInArrow(each, ddl)
 
 
+def _spans(n_shards: int) -> list[int]:
+    """How many shards a parcel is addressed to on each hop, down to one."""
+    n_hops = max(math.ceil(math.log(n_shards, FAN_OUT)), 1)
+    return [math.ceil(n_shards ** (1 / n_hops)) ** left for left in reversed(range(n_hops))]
+
+
+def _to_relays(parcels: DataFrame, span: int) -> DataFrame:
+    return parcels.withColumn("part", F.col("part") * span + F.pmod(F.xxhash64("sender"), span))
+
+
+def _unsent(parts: DataFrame) -> DataFrame:
+    """A table's shards as parcels from nobody."""
+    return parts.select("part", F.lit(None).cast("bigint").alias("sender"), "entries")
+
+
+def _joined(parcels: pa.Table) -> Columns:
+    """The entries of some parcels, in order of sender, so that a retry adds up floats alike."""
+    return _end_to_end([unpack(row.as_py()) for row in parcels.sort_by("sender")["entries"]])
+
+
+def _end_to_end(received: list[Columns]) -> Columns:
+    return [
+        np.concatenate([c[place] if place < len(c) else np.zeros_like(c[0]) for c in received])
+        for place in range(max(map(len, received), default=0))
+    ]
+
+
+def _requests(parcels: pa.Table) -> Columns:
+    """The keys in some parcels, in order of sender, and as a last column each key's sender."""
+    received = []
+    for row in parcels.sort_by("sender").to_pylist():
+        keys = unpack(row["entries"])
+        received.append([*keys, np.full(len(keys[0]), row["sender"])])
+    return _end_to_end(received)
+
+
+def _replies(address: int, senders: np.ndarray, found: Columns) -> list[list]:
+    askers = _runs(senders)
+    parcels = [pack(column[rows] for column in found) for rows in askers.values()]
+    return [list(askers), [address] * len(parcels), parcels]
+
+
+def _runs(numbers: np.ndarray) -> dict[int, slice]:
+    ends = pairwise([*np.flatnonzero(changes(numbers)).tolist(), len(numbers)])
+    return {int(numbers[start]): slice(start, stop) for start, stop in ends}
+
+
 def _codes(keys: Columns) -> np.ndarray:
     """One number per key, in the keys' order. Keys of several columns must not be negative."""
     codes = keys[0]
@@ -204,17 +279,14 @@ def _distinct(keys: Columns) -> tuple[Columns, np.ndarray]:
     return [column[examples] for column in keys], places
 
 
-def _route(keys: Columns, n_shards: int) -> tuple[Columns, np.ndarray, dict[int, slice]]:
-    """Like ``_distinct``, but shard by shard. Also gives the rows that belong to each shard."""
+def _route(keys: Columns, n_shards: int, span: int) -> tuple[Columns, np.ndarray, dict[int, slice]]:
+    """Like ``_distinct``, but span by span of shards. Also gives the rows that belong to each."""
     distinct, places = _distinct(keys)
-    shard = (row_hashes(distinct) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shard, kind="stable")
+    address = (row_hashes(distinct) % n_shards // span).astype(np.min_scalar_type(n_shards // span))
+    order = np.argsort(address, kind="stable")
     moved = np.empty_like(order)
     moved[order] = np.arange(len(order))
-    shard = shard[order]
-    ends = pairwise([*np.flatnonzero(changes(shard)).tolist(), len(shard)])
-    shards = {int(shard[start]): slice(start, stop) for start, stop in ends}
-    return [column[order] for column in distinct], moved[places], shards
+    return [column[order] for column in distinct], moved[places], _runs(address[order])
 
 
 def _sum(places: np.ndarray, values: np.ndarray | None) -> np.ndarray:
@@ -222,8 +294,8 @@ def _sum(places: np.ndarray, values: np.ndarray | None) -> np.ndarray:
     return sums if values is None else sums.astype(values.dtype, copy=False)
 
 
-def _values_for(keys: Columns, held: Columns | None, n_values: int) -> Columns:
-    if held is None or not len(held[0]):
+def _values_for(keys: Columns, held: Columns, n_values: int) -> Columns:
+    if not held or not len(held[0]):
         return [np.zeros_like(keys[0])] * n_values
     held_keys, values = held[: len(keys)], held[len(keys) :][:n_values]
     codes = _codes([np.concatenate(both) for both in zip(held_keys, keys, strict=True)])

@@ -56,6 +56,7 @@ def families(seed):
 def test_groups_and_links_equal_all_pairs(spark, monkeypatch, width, percent, tile_sets):
     monkeypatch.setattr(set_join, "TILE_SETS", tile_sets)
     monkeypatch.setattr(set_join, "SEGMENT_ENTRIES", 8 * tile_sets)
+    monkeypatch.setattr("lendflow.llm.packed.FAN_OUT", 3 * tile_sets)
     at_threshold = ["a b c d e f g h", "a b c d e f g h i", "q r s t u v w", "q r s t u v w x"]
     texts = [*families(tile_sets), *ODD_TEXTS, *ODD_TEXTS, *at_threshold]
     found = near_duplicates(documents(spark, texts), width, percent, part_size=4000)

@@ -29,7 +29,7 @@ def test_packing_loses_nothing(integers, floats):
 
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**40])] * 3)), st.integers(1, 5))
 def test_dealing_sends_each_key_once_with_its_count(keys, n_shards):
-    parcels = deal(list(np.array(keys, np.int64).reshape(-1, 3).T), [None], n_shards)[2]
+    parcels = deal(0, list(np.array(keys, np.int64).reshape(-1, 3).T), [None], n_shards)[2]
     sent = [entry for parcel in parcels for entry in zip(*unpack(parcel), strict=True)]
     assert sorted(sent) == sorted((*key, n) for key, n in Counter(keys).items())
 
