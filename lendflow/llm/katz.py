@@ -42,6 +42,8 @@ from lendflow.llm.words import Block, word_blocks, word_hashes
 from lendflow.llm.workspace import Store, keep, workspace
 
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+# Each pass reads the whole model, so it should have at least this many blocks for every core.
+BLOCKS_PER_CORE = 4
 
 
 class Discounts(NamedTuple):
@@ -110,17 +112,19 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = 3) ->
 
     def scored(blocks: DataFrame) -> DataFrame:
         with workspace(spark) as store:
-            answers = [
-                ask(blocks, partial(_ngram_keys, n), table, 1 if n == order else 3).stored(store)
-                for n, table in reversed(model.ngrams.items())
-            ]
-            return keep(with_answers(blocks, answers[::-1], score, SCORES))
+            *lower, highest = (
+                ask(blocks, partial(_ngram_keys, n), table, 1 if n == order else 3)
+                for n, table in model.ngrams.items()
+            )
+            # The highest order has the most requests and the shortest answers, so it goes first.
+            return keep(with_answers(blocks, [*lower, highest.stored(store)], score, SCORES))
 
     with workspace(spark) as store:
         with workspace(spark) as briefly:
             hashed = briefly(word_blocks(documents, model.part_size))
             blocks = store(_with_ids(hashed, model.vocabulary))
-        n_batches = max(1, min(passes, blocks.count() // spark.sparkContext.defaultParallelism))
+        worth_a_pass = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+        n_batches = max(1, min(passes, blocks.count() // worth_a_pass))
         batch = F.pmod(F.hash("part"), n_batches)
         return reduce(DataFrame.union, [scored(blocks.where(batch == n)) for n in range(n_batches)])
 
