@@ -1,4 +1,4 @@
-"""Finding and describing spans of a text. Offsets count code points; ends are exclusive."""
+"""Finding, describing and masking spans of text. Offsets count code points; ends are exclusive."""
 
 from __future__ import annotations
 
@@ -69,3 +69,23 @@ def describe(spans: Column | str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     each = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
     return F.array_join(each, ",")
+
+
+def redact(text: Column | str, spans: Column | str) -> Column:
+    """The text with each span replaced by ``[kind]``. Spans that overlap become the first one."""
+    fields = ("start", "end", "kind")
+    in_order = F.sort_array(F.transform(spans, lambda s: F.struct([s[f].alias(f) for f in fields])))
+
+    def so_far(masked: Column, end: Column) -> Column:
+        return F.struct(masked.alias("masked"), end.cast("bigint").alias("end"))
+
+    def mask(done: Column, span: Column) -> Column:
+        between = F.substr(text, done["end"] + 1, span["start"] - done["end"])
+        label = F.concat(between, F.lit("["), span["kind"], F.lit("]"))
+        added = F.when(span["start"] >= done["end"], label).otherwise("")
+        return so_far(F.concat(done["masked"], added), F.greatest(done["end"], span["end"]))
+
+    def with_rest(done: Column) -> Column:
+        return F.concat(done["masked"], F.substr(text, done["end"] + 1))
+
+    return F.aggregate(in_order, so_far(F.lit(""), F.lit(0)), mask, with_rest)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lendflow.llm.corpus import read_table
 from lendflow.llm.personal_data import DETECTORS, find_personal_data
 from lendflow.llm.reports import personal_data_findings
-from lendflow.llm.spans import find_spans
+from lendflow.llm.spans import SPANS, find_spans, redact
+from lendflow.sources.literals import literal_table
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
@@ -102,6 +103,17 @@ def test_odd_rows_long_runs_and_empty_tables(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
+def test_redaction_masks_spans_in_any_order_and_overlap(spark):
+    cases = [
+        ("😀123456789", [("c", 7, 8), ("a", 1, 4), ("inner", 2, 3), ("b", 3, 6), ("d", 8, 10)]),
+        ("untouched", []),
+        (None, []),
+    ]
+    table = literal_table(spark, cases, f"text string, spans {SPANS}")
+    masked = rows(table.select(redact("text", "spans")))
+    assert masked == [(None,), ("untouched",), ("😀[a]6[c][d]",)]
+
+
 def test_report_keeps_every_fixed_match(spark, sample):
     found = by_id(personal_data_findings(spark, sample))
     for doc_id, text in rows(read_table(spark, sample, "documents"), "doc_id", "text"):
