@@ -104,7 +104,9 @@ def test_fetched_covers_reach_the_jobs_through_the_cache(command, library, outpu
     source, site, settings = library.save(), tmp_path / "site", tmp_path / "library.toml"
     (site / "small/isbn").mkdir(parents=True)
     (site / "small/isbn/11").write_bytes(bytes(300))
-    settings.write_text(f"covers_url = '{site.as_uri()}'\nnotes_url = '{site.as_uri()}'\n")
+    folders = {"cover_small": "small", "cover_medium": "medium", "summary": "notes"}
+    templates = (f"{r}_isbn_url = '{site.as_uri()}/{f}/isbn/{{id}}'" for r, f in folders.items())
+    settings.write_text("\n".join(templates))
     assert command("fetch", "--settings", str(settings), source=source) == 0
 
     cache = f"{outputs.root}/provider_cache"
