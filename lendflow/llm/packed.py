@@ -97,7 +97,9 @@ def map_parts(parts: DataFrame, work: Callable[[int, Columns], Sequence], ddl: s
 
 def deal(sender: int, keys: Columns, values: Sequence, n_shards: int, span: int = 1) -> list[list]:
     """Add up ``values`` by key, None counting as ones, into a parcel for each span of shards."""
-    distinct, places, addresses = _route(keys, n_shards, span)
+    keys = _addressed(keys, n_shards, span)
+    firsts, places = _distinct(keys)
+    addresses, distinct = _runs(keys[0].take(firsts)), (column.take(firsts) for column in keys[1:])
     columns = [*distinct, *(_sum(places, column) for column in values)]
     parcels = [pack(column[rows] for column in columns) for rows in addresses.values()]
     return [list(addresses), [sender] * len(parcels), parcels]
@@ -130,7 +132,8 @@ def add_up(
 
     def total(shard: int, rows: pa.Table) -> list[list]:
         columns = _joined(rows)
-        distinct, places = _distinct(columns[:key_width])
+        firsts, places = _distinct(columns[:key_width])
+        distinct = [column.take(firsts) for column in columns[:key_width]]
         sums = [_sum(places, column) for column in columns[key_width:]]
         return as_part(shard, finish(shard, distinct + sums))
 
@@ -158,7 +161,7 @@ def ask(
         if not asked:
             return [[], [], []]
         *keys, senders = _requests(asked)
-        return _replies(shard, senders, _values_for(keys, _joined(held), n_values))
+        return _replies(shard, senders, values_for(keys, _joined(held), n_values))
 
     def pass_back(relay: int, columns: Columns, found: Columns) -> list[list]:
         return _replies(relay // span, columns[-1], found)
@@ -170,8 +173,8 @@ def ask(
         relays = _per_part(_to_relays(requests, span), lambda n, r: as_part(n, _requests(r)), PART)
         onward = ask(relays, lambda columns: columns[:-1], table, n_values, hop + 1)
         replies = with_answers(relays, [onward], pass_back, _PARCEL)
-    # Replies hold no keys: routing the keys again tells where each one's answer stands.
-    return Answers(replies, lambda columns: _route(keys_of(columns), n_shards, span)[1])
+    # Replies hold no keys: sorting the keys again tells where each one's answer stands.
+    return Answers(replies, lambda part: _distinct(_addressed(keys_of(part), n_shards, span))[1])
 
 
 def with_answers(
@@ -203,6 +206,23 @@ def with_answers(
     return _per_part(reduce(DataFrame.union, tagged), join, ddl)
 
 
+def values_for(keys: Columns, held: Columns, n_values: int) -> Columns:
+    """The first ``n_values`` values that a shard's entries hold for each key, or zeros."""
+    if not held or not len(held[0]):
+        return [np.zeros_like(keys[0])] * n_values
+    # Each column is searched together with the rank that the columns before it have in the table.
+    held_keys, keys = ([c.view(np.uint64) for c in side] for side in (held[: len(keys)], keys))
+    known, wanted, is_held = held_keys[0], keys[0], True
+    for depth, (held_column, column) in enumerate(zip(held_keys, keys, strict=True), 1):
+        places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        is_held &= held_column.take(places) == column
+        is_held &= known.take(places) == wanted
+        if depth < len(keys):
+            ranks = np.cumsum(changes(known), dtype=np.uint64) * (held_keys[depth].max() + 1)
+            known, wanted = ranks + held_keys[depth], ranks.take(places) + keys[depth]
+    return [column.take(places) * is_held for column in held[len(keys) :][:n_values]]
+
+
 def _per_part(rows: DataFrame, work: Callable[[int, pa.Table], Sequence], ddl: str) -> DataFrame:
     schema = arrow_schema(ddl)
 
@@ -260,33 +280,46 @@ def _runs(numbers: np.ndarray) -> dict[int, slice]:
     return {int(numbers[start]): slice(start, stop) for start, stop in ends}
 
 
-def _codes(keys: Columns) -> np.ndarray:
-    """One number per key, in the keys' order. Keys of several columns must not be negative."""
-    codes = keys[0]
-    for column in keys[1:]:
-        span = int(column.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * span >= 2**63:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * span + column
-    return codes
-
-
-def _distinct(keys: Columns) -> tuple[Columns, np.ndarray]:
-    """The distinct keys in order, and the place of each key among them."""
-    codes, places = np.unique(_codes(keys), return_inverse=True)
-    examples = np.empty(len(codes), np.int64)
-    examples[places] = np.arange(len(places))
-    return [column[examples] for column in keys], places
+def _sort_order(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some keys, and which of them then differ from the one before.
 
-
-def _route(keys: Columns, n_shards: int, span: int) -> tuple[Columns, np.ndarray, dict[int, slice]]:
-    """Like ``_distinct``, but span by span of shards. Also gives the rows that belong to each."""
-    distinct, places = _distinct(keys)
-    address = (row_hashes(distinct) % n_shards // span).astype(np.min_scalar_type(n_shards // span))
-    order = np.argsort(address, kind="stable")
-    moved = np.empty_like(order)
-    moved[order] = np.arange(len(order))
-    return [column[order] for column in distinct], moved[places], _runs(address[order])
+    Keys compare as unsigned numbers. Sorting numbers is far faster than ordering rows, so this is
+    a radix sort whose *digits* are as many key bits as fit above a row number.
+    """
+    rows = np.arange(len(keys[0]), dtype=np.uint64)
+    row_bits = max(len(rows), 1).bit_length()
+    digits, n_free = [], 0
+    for column in reversed(keys):
+        column = column.view(np.uint64)
+        n_bits = max(int(column.max(initial=0)).bit_length(), 1)
+        while n_bits:
+            if not n_free:
+                digits.append(np.zeros_like(rows))
+                n_free = 64 - row_bits
+            n_taken = min(n_bits, n_free)
+            digits[-1] |= column << (64 - n_free)
+            n_bits, n_free = n_bits - n_taken, n_free - n_taken
+            column = column >> n_taken if n_bits else column
+    order = None
+    for digit in digits:
+        numbered = np.sort((digit if order is None else digit.take(order)) | rows)
+        step = (numbered & (2**row_bits - 1)).view(np.int64)
+        order = step if order is None else order.take(step)
+    return order, changes(numbered >> row_bits, *(digit.take(order) for digit in digits[:-1]))
+
+
+def _distinct(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each distinct key, in order of key, and the place of each row's key among them."""
+    order, is_new = _sort_order(keys)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return order.compress(is_new), places
+
+
+def _addressed(keys: Columns, n_shards: int, span: int) -> Columns:
+    """The keys, after a column with the span of shards that each belongs to."""
+    shards = (row_hashes(keys) >> 32) * n_shards >> 32
+    return [(shards // span).view(np.int64), *keys]
 
 
 def _sum(places: np.ndarray, values: np.ndarray | None) -> np.ndarray:
@@ -294,23 +327,12 @@ def _sum(places: np.ndarray, values: np.ndarray | None) -> np.ndarray:
     return sums if values is None else sums.astype(values.dtype, copy=False)
 
 
-def _values_for(keys: Columns, held: Columns, n_values: int) -> Columns:
-    if not held or not len(held[0]):
-        return [np.zeros_like(keys[0])] * n_values
-    held_keys, values = held[: len(keys)], held[len(keys) :][:n_values]
-    codes = _codes([np.concatenate(both) for both in zip(held_keys, keys, strict=True)])
-    known, wanted = np.split(codes, [len(held[0])])
-    places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    is_held = known[places] == wanted
-    return [np.where(is_held, column[places], 0) for column in values]
-
-
 def _pack_column(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     if column.dtype == np.float64:
         return bytes([_FLOATS, 8]) + zstandard.compress(column.tobytes(), 1)
     # Integers compress best as differences, if they ascend, and with each byte place on its own.
     kind, column = _INTEGERS, np.ascontiguousarray(column, "<i8")
-    if (column[1:] >= column[:-1]).all():
+    if (column.view("<u8")[1:] >= column.view("<u8")[:-1]).all():
         kind, column = _ASCENDING, np.diff(column, prepend=0)
     width = max((int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
     stream, blocks = compressor.compressobj(width * len(column)), [bytes([kind, width])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -58,8 +59,8 @@ def number_parts(lists: pa.ListArray, wanted: np.ndarray) -> Words:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, equal to Spark's ``xxhash64`` of it."""
-    hashes = [xxhash.xxh64_intdigest(word, 42) for word in words.cast(pa.binary()).to_numpy(False)]
-    return np.array(hashes, np.uint64).view(np.int64)
+    hashes = map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_numpy(False), repeat(42))
+    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
 def word_blocks(documents: DataFrame, block_words: int) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendflow.llm.batches import resized, whole_groups, with_computed
-from lendflow.llm.packed import deal, pack, unpack
+from lendflow.llm.packed import deal, pack, unpack, values_for
 from lendflow.llm.words import split_words, word_hashes
 from lendflow.llm.workspace import workspace
 from lendflow.sinks.files import Files
@@ -67,3 +67,13 @@ def test_a_workspace_removes_its_tables(spark):
         path = store(spark.range(3)).inputFiles()[0]
         assert Files(spark, path).exists(path)
     assert not Files(spark, path).exists(path)
+
+
+KEYS = st.tuples(*[st.sampled_from([0, 1, 2, 5, 2**33])] * 3)
+
+
+@given(st.dictionaries(KEYS, st.integers(1, 9), min_size=1), st.lists(KEYS, min_size=1))
+def test_a_shard_answers_exactly_the_keys_that_it_holds(table, asked):
+    held = list(np.array(sorted((*key, value) for key, value in table.items())).T)
+    (found,) = values_for(list(np.array(asked).T), held, 1)
+    assert found.tolist() == [table.get(key, 0) for key in asked]
