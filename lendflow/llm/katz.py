@@ -23,12 +23,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.llm.arrays import offsets_of, owners, ranges
+from lendflow.llm.arrays import offsets_of, ranges, run_sums
 from lendflow.llm.packed import (
     PART,
+    Answers,
     Columns,
     Table,
     add_up,
@@ -46,6 +47,22 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, sco
 BLOCKS_PER_CORE = 4
 
 
+class KatzSettings(NamedTuple):
+    """The model's ``order``, and the greatest count that is discounted and not trusted.
+
+    The other two change no result. A task holds about ``part_size`` n-grams at a time, and
+    documents are looked up in as many as ``passes`` batches, which divides the scratch space.
+    """
+
+    order: int = 3
+    max_discounted: int = 5
+    part_size: int = 1_000_000
+    passes: int = 3
+
+
+TRIGRAMS = KatzSettings()
+
+
 class Discounts(NamedTuple):
     """By order, what is cut from a count of 0, 1, 2... The last cut, 0, is for all greater ones."""
 
@@ -75,28 +92,38 @@ class KatzModel:
     vocabulary: Table
     ngrams: dict[int, Table]
     discounts: Discounts
-    part_size: int
+    settings: KatzSettings
 
 
-def train_katz(
-    documents: DataFrame, order: int = 3, max_discounted: int = 5, part_size: int = 1_000_000
-) -> KatzModel:
-    """Learn a model from every whole ``text``. Counts above ``max_discounted`` are trusted.
+def train_katz(documents: DataFrame, settings: KatzSettings = TRIGRAMS) -> KatzModel:
+    """Learn a model from every whole ``text``.
 
     The tokens of a text are its words with A-Z lowered, and then a boundary, which is also the
     history of the first word. So a null or empty text is one token. A repeated row counts again,
-    and a model of no documents knows no word. A task holds about ``part_size`` n-grams at a time.
+    and a model of no documents knows no word.
     """
-    if order < 1:
-        raise ValueError("the order of a model is at least 1")
-    spark = documents.sparkSession
-    with workspace(spark) as store:
-        stores = {n: keep if n == order else store for n in range(1, order + 1)}
-        vocabulary, tables = _count(documents, stores, part_size)
-        discounts = _discounts(tables, max_discounted)
-        for n in range(1, order):
-            tables[n] = _with_weights(tables, n, discounts)
-    return KatzModel(vocabulary, tables, discounts, part_size)
+    hashed = word_blocks(documents, settings.part_size)
+    with workspace(documents.sparkSession) as store:
+        return _train(hashed, F.lit(True), settings, store)[0]
+
+
+def train_and_score(
+    documents: DataFrame, held_out: Column, settings: KatzSettings = TRIGRAMS
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz`` on the rows that are not ``held_out``, then ``score_documents`` for all rows.
+
+    The texts are split into words only once. A null ``held_out`` counts as false.
+    """
+    is_held_out = held_out.eqNullSafe(True)
+    training, others = (
+        word_blocks(documents.where(is_held_out == flag), settings.part_size).withColumn(
+            "part", F.col("part") * 2 + int(flag)
+        )
+        for flag in (False, True)
+    )
+    with workspace(documents.sparkSession) as store:
+        model, blocks = _train(training.union(others), F.col("part") % 2 == 0, settings, store)
+        return model, _score(blocks, model)
 
 
 def score_documents(documents: DataFrame, model: KatzModel, passes: int = 3) -> DataFrame:
@@ -104,29 +131,13 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = 3) ->
 
     ``n_known`` of its ``n_tokens`` were seen in training. For comparison, ``base_score`` is its
     log10 probability under unigrams with half a count added to each word and to the unknown one.
-    Repeated rows and null ids are scored like any other. The documents are looked up in as many as
-    ``passes`` batches, which divides the scratch space needed and does not change the result.
+    Repeated rows and null ids are scored like any other.
     """
-    spark, order = documents.sparkSession, len(model.ngrams)
-    score = partial(_score_block, model.discounts)
-
-    def scored(blocks: DataFrame) -> DataFrame:
-        with workspace(spark) as store:
-            *lower, highest = (
-                ask(blocks, partial(_ngram_keys, n), table, 1 if n == order else 3)
-                for n, table in model.ngrams.items()
-            )
-            # The highest order has the most requests and the shortest answers, so it goes first.
-            return keep(with_answers(blocks, [*lower, highest.stored(store)], score, SCORES))
-
-    with workspace(spark) as store:
-        with workspace(spark) as briefly:
-            hashed = briefly(word_blocks(documents, model.part_size))
+    with workspace(documents.sparkSession) as store:
+        with workspace(documents.sparkSession) as briefly:
+            hashed = briefly(word_blocks(documents, model.settings.part_size))
             blocks = store(_with_ids(hashed, model.vocabulary))
-        worth_a_pass = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
-        n_batches = max(1, min(passes, blocks.count() // worth_a_pass))
-        batch = F.pmod(F.hash("part"), n_batches)
-        return reduce(DataFrame.union, [scored(blocks.where(batch == n)) for n in range(n_batches)])
+        return _score(blocks, model)
 
 
 def good_turing_cuts(n_with_count: dict[int, int], max_discounted: int) -> np.ndarray:
@@ -144,22 +155,27 @@ def good_turing_cuts(n_with_count: dict[int, int], max_discounted: int) -> np.nd
     return cuts
 
 
-def _count(
-    documents: DataFrame, stores: dict[int, Store], part_size: int
-) -> tuple[Table, dict[int, Table]]:
-    """The vocabulary, and for each order a table of counts, kept in that order's store."""
-    spark = documents.sparkSession
-    with workspace(spark) as store:
-        with workspace(spark) as briefly:
-            hashed = briefly(word_blocks(documents, part_size))
-            vocabulary = _vocabulary(hashed, part_size)
-            blocks = store(_with_ids(hashed, vocabulary))
-        n_parts, tables = count_entries(blocks) // part_size + 1, {}
-        for n, store_counts in stores.items():
+def _train(
+    hashed: DataFrame, is_training: Column, settings: KatzSettings, store: Store
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the training blocks, and all the blocks with its ids, put in ``store``."""
+    if settings.order < 1:
+        raise ValueError("the order of a model is at least 1")
+    with workspace(hashed.sparkSession) as briefly:
+        hashed = briefly(hashed)
+        vocabulary = _vocabulary(hashed.where(is_training), settings.part_size)
+        blocks = store(_with_ids(hashed, vocabulary))
+    training, tables = blocks.where(is_training), {}
+    n_parts = count_entries(training) // settings.part_size + 1
+    with workspace(hashed.sparkSession) as briefly:
+        for n in range(1, settings.order + 1):
             n_shards = vocabulary.n_shards if n == 1 else n_parts
-            counts = add_up(blocks, partial(_occurrences, n), n, n_shards)
-            tables[n] = Table(store_counts(counts), n_shards)
-    return vocabulary, tables
+            counts = add_up(training, partial(_occurrences, n), n, n_shards)
+            tables[n] = Table(keep(counts) if n == settings.order else briefly(counts), n_shards)
+        discounts = _discounts(tables, settings.max_discounted)
+        for n in range(1, settings.order):
+            tables[n] = _with_weights(tables, n, discounts)
+    return KatzModel(vocabulary, tables, discounts, settings), blocks
 
 
 def _with_boundaries(columns: Columns) -> Block:
@@ -197,24 +213,31 @@ def _with_ids(hashed: DataFrame, vocabulary: Table) -> DataFrame:
     return with_answers(hashed, [ids], relabel, PART)
 
 
-def _ngram_ends(n: int, block: Block) -> np.ndarray:
-    """The positions of the tokens that have a history of ``n - 1`` within their own text."""
-    skipped = np.minimum(max(n - 2, 0), block.lengths)
-    return ranges(offsets_of(block.lengths)[:-1] + 1 + skipped, block.lengths - skipped)
+def _without_history(n: int, block: Block) -> np.ndarray:
+    """The tokens that have fewer than ``n - 1`` before them, their text's boundary included."""
+    return ranges(offsets_of(block.lengths)[:-1], np.minimum(n - 2, block.lengths))
 
 
 def _ngram_keys(n: int, columns: Columns) -> Columns:
-    """The ids of a block's distinct words, or else of the n-gram at each of its ``_ngram_ends``."""
+    """The ids of a block's distinct words, or else of the n-gram that ends at each of its tokens.
+
+    An n-gram that would reach into the text before starts with the unknown word instead.
+    """
     block = Block(*columns)
     if n == 1:
         return [block.words]
-    ids, ends = block.words[block.places], _ngram_ends(n, block)
-    return [ids[ends - back] for back in reversed(range(n))]
+    ids = np.pad(block.words.take(block.places), (n - 2, 0))
+    first, *later = (ids[start:][: len(block.places) - 1] for start in range(n))
+    first = first.copy()
+    first[_without_history(n, block)] = 0
+    return [first, *later]
 
 
 def _occurrences(n: int, columns: Columns) -> list:
-    counts = np.bincount(Block(*columns).places[1:]) if n == 1 else None
-    return [*_ngram_keys(n, columns), counts]
+    keys = _ngram_keys(n, columns)
+    if n == 1:
+        return [*keys, np.bincount(Block(*columns).places[1:])]
+    return [*(column[keys[0] > 0] for column in keys), None]
 
 
 def _discounts(tables: dict[int, Table], max_discounted: int) -> Discounts:
@@ -269,40 +292,51 @@ def _with_weights(tables: dict[int, Table], n: int, discounts: Discounts) -> Tab
         return Table(keep(with_answers(summed, [totals], weigh, PART)), n_shards)
 
 
+def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
+    spark, order = blocks.sparkSession, model.settings.order
+    worth_a_pass = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_batches = max(1, min(model.settings.passes, blocks.count() // worth_a_pass))
+
+    def look_up(some: DataFrame, n: int) -> Answers:
+        return ask(some, partial(_ngram_keys, n), model.ngrams[n], 1 if n == order else 3)
+
+    def scored(in_batch: Column, highest: Answers) -> DataFrame:
+        some = blocks.where(in_batch)
+        lower = (look_up(some, n) for n in range(1, order))
+        answers = [*lower, highest._replace(rows=highest.rows.where(in_batch))]
+        return keep(with_answers(some, answers, partial(_score_block, model.discounts), SCORES))
+
+    with workspace(spark) as store:
+        # The highest order answers with small counts and no weights, so it needs no batches.
+        highest, batch = look_up(blocks, order).stored(store), F.pmod(F.xxhash64("part"), n_batches)
+        return reduce(DataFrame.union, [scored(batch == n, highest) for n in range(n_batches)])
+
+
 def _score_block(discounts: Discounts, number: int, columns: Columns, *found: Columns) -> list:
     block = Block(*columns)
-    rows = {1: block.places}
-    for n in range(2, len(found) + 1):
-        ends = _ngram_ends(n, block)
-        rows[n] = np.full(len(block.places), -1)
-        rows[n][ends] = np.arange(len(ends))
+    words = block.places[1:]
 
     def log_probability(n: int, at: np.ndarray) -> np.ndarray:
         """Of the tokens ``at`` some positions, each after at most ``n - 1`` earlier tokens."""
+        counts = found[n - 1][0].take(words.take(at) if n == 1 else at)
+        kept, unseen = counts - discounts.cut(n, counts), np.flatnonzero(counts == 0)
         if n == 1:
-            counts = found[0][0][rows[1][at]]
-            unknown = discounts.freed_unigrams or 1
-            kept = np.where(counts > 0, counts - discounts.cut(1, counts), unknown)
+            kept[unseen] = discounts.freed_unigrams or 1
             return np.log10(kept / discounts.unigram_total)
-        result, backs_off = np.zeros(len(at)), rows[n][at] < 0
-        full = np.flatnonzero(~backs_off)
-        if len(full):
-            counts, history = found[n - 1][0][rows[n][at[full]]], rows[n - 1][at[full] - 1]
-            history_counts, padding, weight = (column[history] for column in found[n - 2])
-            seen = counts > 0
-            kept = counts[seen] - discounts.cut(n, counts[seen])
-            result[full], backs_off[full] = weight, ~seen
-            result[full[seen]] = np.log10(kept / (history_counts + padding)[seen])
-        result[backs_off] += log_probability(n - 1, at[backs_off])
+        history_counts, padding, weights = found[n - 2]
+        history = block.places.take(at) if n == 2 else at - 1
+        kept[unseen] = 1
+        result = np.log10(kept / np.maximum((history_counts + padding).take(history), 1))
+        has_history = np.isin(at[unseen], _without_history(n, block), invert=True, kind="table")
+        result[unseen] = weights[history[unseen]] * has_history + log_probability(n - 1, at[unseen])
         return result
 
-    tokens, text = np.arange(1, len(block.places)), owners(block.lengths)
-    counts = found[0][0][block.places[1:]]
+    counts, offsets = found[0][0], offsets_of(block.lengths)
     smoothed = (counts + 0.5) / (discounts.n_tokens + 0.5 * (discounts.n_words + 1))
     return [
         block.ids(),
         block.lengths,
-        np.bincount(text[counts > 0], minlength=len(block.lengths)),
-        np.bincount(text, np.log10(smoothed)),
-        np.bincount(text, log_probability(len(found), tokens)),
+        run_sums((counts > 0).take(words), offsets),
+        np.add.reduceat(np.log10(smoothed).take(words), offsets[:-1]),
+        np.add.reduceat(log_probability(len(found), np.arange(len(words))), offsets[:-1]),
     ]

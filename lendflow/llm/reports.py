@@ -16,7 +16,7 @@ from lendflow.llm.boilerplate import remove_boilerplate
 from lendflow.llm.bpe import decode_texts, encode_texts, load_tokenizer
 from lendflow.llm.corpus import read_table
 from lendflow.llm.decontamination import contaminated_documents
-from lendflow.llm.katz import score_documents, train_katz
+from lendflow.llm.katz import train_and_score
 from lendflow.llm.near_duplicates import near_duplicates
 from lendflow.llm.quality import judge_quality, learn_quality_rules
 from lendflow.llm.spans import describe, of_kinds
@@ -29,10 +29,9 @@ UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a Katz trigram model of the four fifths that are not held out."""
-    documents = _texts(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
-    model = train_katz(documents.where(~held_out))
-    return score_documents(documents, model).select(
+    model, scores = train_and_score(_texts(spark, folder), held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

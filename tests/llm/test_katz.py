@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from lendflow.llm.katz import good_turing_cuts, score_documents, train_katz
+from lendflow.llm.katz import KatzSettings, good_turing_cuts, score_documents, train_katz
 from lendflow.llm.reports import language_model_scores
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stated_rows, words_of
@@ -72,7 +72,7 @@ def test_scores_equal_the_plain_model_across_shards_and_relays(spark, monkeypatc
     monkeypatch.setattr("lendflow.llm.packed.FAN_OUT", fan_out)
     training = [*corpus(1, 150), *ODD_TEXTS, *["always this"] * 9]
     scored = [*training[::3], *corpus(2, 30), *ODD_TEXTS, "always that", "always this too"]
-    model = train_katz(documents(spark, training), order, part_size=200)
+    model = train_katz(documents(spark, training), KatzSettings(order, part_size=200))
     assert model.vocabulary.n_shards > 1
     found = by_id(score_documents(documents(spark, scored), model))
     plain = PlainKatz(training, order)
@@ -84,10 +84,10 @@ def test_scores_equal_the_plain_model_across_shards_and_relays(spark, monkeypatc
 def test_scoring_in_several_passes_keeps_repeated_rows_and_null_ids(spark, monkeypatch):
     monkeypatch.setattr("lendflow.llm.katz.BLOCKS_PER_CORE", 1)
     training = corpus(3, 60)
-    model = train_katz(documents(spark, training), 2, part_size=20)
+    model = train_katz(documents(spark, training), KatzSettings(2, part_size=20, passes=2))
     n_repeats = spark.sparkContext.defaultParallelism
     scored = [(None, "lo mi"), *enumerate(corpus(4, 10))] * n_repeats
-    found = rows(score_documents(documents(spark, scored), model, passes=2), "doc_id", "score")
+    found = rows(score_documents(documents(spark, scored), model), "doc_id", "score")
     assert Counter(doc_id for doc_id, _ in found) == Counter(doc_id for doc_id, _ in scored)
     expected = {doc_id: PlainKatz(training, 2).score(text) for doc_id, text in set(scored)}
     assert all(score == pytest.approx(expected[doc_id]) for doc_id, score in found)
@@ -101,7 +101,7 @@ def test_discounts_free_the_good_turing_mass_of_unseen_events():
 
 
 def test_a_model_of_nothing_knows_no_word(spark):
-    model = train_katz(documents(spark, []), 2)
+    model = train_katz(documents(spark, []), KatzSettings(2))
     found = score_documents(documents(spark, ["two words"]), model)
     assert rows(found) == [(0, 3, 0, 0.0, 0.0)]
     assert rows(score_documents(documents(spark, []), model)) == []
