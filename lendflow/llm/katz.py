@@ -9,7 +9,7 @@ Speech Recognizer" (1987). With ``h'`` for the history ``h`` without its first w
 ``c*`` is the Good-Turing discounted count. ``backoff(h)`` spreads exactly the mass that the
 discounts freed over the words not seen after ``h``, so every distribution sums to 1. ``total(h)``
 is the count of ``h``, plus a *padding* of 1 where the discounts freed nothing. The mass freed from
-the unigrams is the probability of the unknown word.
+the unigrams is shared by the unknown words, taken to be as many as the known ones.
 
 No n-gram is pruned, and no table passes through the driver or is broadcast.
 """
@@ -321,7 +321,7 @@ def _score_block(discounts: Discounts, number: int, columns: Columns, *found: Co
         counts = found[n - 1][0].take(words.take(at) if n == 1 else at)
         kept, unseen = counts - discounts.cut(n, counts), np.flatnonzero(counts == 0)
         if n == 1:
-            kept[unseen] = discounts.freed_unigrams or 1
+            kept[unseen] = (discounts.freed_unigrams or 1) / max(discounts.n_words, 1)
             return np.log10(kept / discounts.unigram_total)
         history_counts, padding, weights = found[n - 2]
         history = block.places.take(at) if n == 2 else at - 1

@@ -47,7 +47,7 @@ class PlainKatz:
             return kept[word] / total
         left = 1 - sum(kept.values()) / total
         if not history:
-            return left
+            return left / len(seen)
         unseen_below = 1 - sum(self.probability(history[1:], w) for w in seen)
         return left / unseen_below * self.probability(history[1:], word)
 
@@ -62,7 +62,7 @@ def corpus(seed, n_texts):
 
 def test_the_plain_model_sums_to_one_after_any_history():
     plain = PlainKatz([*corpus(1, 40), *["always this"] * 9], 3)
-    vocabulary = [*plain.followers[()], UNKNOWN]
+    vocabulary = [*plain.followers[()], *[UNKNOWN] * len(plain.followers[()])]
     for history in [(), (START,), ("lo",), ("lo", "lo"), ("always", "this"), (UNKNOWN, "mi")]:
         assert sum(plain.probability(history, w) for w in vocabulary) == pytest.approx(1, abs=1e-12)
 
@@ -72,6 +72,7 @@ def test_scores_equal_the_plain_model_across_shards_and_relays(spark, monkeypatc
     monkeypatch.setattr("lendflow.llm.packed.FAN_OUT", fan_out)
     training = [*corpus(1, 150), *ODD_TEXTS, *["always this"] * 9]
     scored = [*training[::3], *corpus(2, 30), *ODD_TEXTS, "always that", "always this too"]
+    scored += ["lo mi nu", "qq zz xx"]
     model = train_katz(documents(spark, training), KatzSettings(order, part_size=200))
     assert model.vocabulary.n_shards > 1
     found = by_id(score_documents(documents(spark, scored), model))
@@ -79,6 +80,7 @@ def test_scores_equal_the_plain_model_across_shards_and_relays(spark, monkeypatc
     for number, text in enumerate(scored):
         assert found[number]["score"] == pytest.approx(plain.score(text), abs=1e-8)
         assert found[number]["n_tokens"] == len(words_of(text)) + 1
+    assert found[len(scored) - 1]["score"] < found[len(scored) - 2]["score"]
 
 
 def test_scoring_in_several_passes_keeps_repeated_rows_and_null_ids(spark, monkeypatch):
