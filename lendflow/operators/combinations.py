@@ -30,9 +30,10 @@ def with_combinations(
     """
     counts = [F.count_if(F.col("attribute") == name).alias(f"_n_{name}") for name in names]
     n_combinations = math.prod(F.greatest(f"_n_{name}", F.lit(1.0)) for name in names)
-    heavy = materialize(values.groupBy(key).agg(*counts).where(n_combinations > MANY_COMBINATIONS))
+    heavy = values.groupBy(key).agg(*counts).where(n_combinations > MANY_COMBINATIONS)
     if heavy.isEmpty():
         return _gathered(rows, values, key, names)
+    heavy = materialize(heavy)
     ordinary = (lookup(side, heavy, key, "left_anti") for side in (rows, values))
     both = [_gathered(*ordinary, key, names), _spread(rows, values, heavy, key, names)]
     return stack(both).select(*rows.columns, *names)
