@@ -11,7 +11,7 @@ discounts freed over the words not seen after ``h``, so every distribution sums
 is the count of ``h``, plus a *padding* of 1 where the discounts freed nothing. The mass freed from
 the unigrams is shared by the unknown words, taken to be as many as the known ones.
 
-No n-gram is pruned, and no table passes through the driver or is broadcast.
+No n-gram is pruned, and no table is collected or broadcast.
 """
 
 from __future__ import annotations
