@@ -54,8 +54,10 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the row before it. The first row does."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
     return differs
 
 

@@ -28,10 +28,9 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import changes, row_hashes
 from lendflow.llm.batches import arrow_schema, map_batches, typed_batch
+from lendflow.llm.grouping import Columns, Groups
 from lendflow.llm.memory import reuse_freed_memory
 
-Columns = list[np.ndarray]
-
 PART = "part bigint, n_entries bigint, entries array<binary>"
 _PARCEL = "part bigint, sender bigint, entries array<binary>"
 # A part sends at most this many parcels. This changes no result.
@@ -52,7 +51,7 @@ class Answers(NamedTuple):
     """What a table holds for the keys of some parts. ``with_answers`` hands it to those parts."""
 
     rows: DataFrame
-    places_of: Callable[[Columns], np.ndarray]
+    groups_of: Callable[[Columns], Groups]
 
     def stored(self, store: Callable[[DataFrame], DataFrame]) -> Answers:
         """The same answers, computed now."""
@@ -97,10 +96,8 @@ def map_parts(parts: DataFrame, work: Callable[[int, Columns], Sequence], ddl: s
 
 def deal(sender: int, keys: Columns, values: Sequence, n_shards: int, span: int = 1) -> list[list]:
     """Add up ``values`` by key, None counting as ones, into a parcel for each span of shards."""
-    keys = _addressed(keys, n_shards, span)
-    firsts, places = _distinct(keys)
-    addresses, distinct = _runs(keys[0].take(firsts)), (column.take(firsts) for column in keys[1:])
-    columns = [*distinct, *(_sum(places, column) for column in values)]
+    groups = _by_address(keys, n_shards, span)
+    addresses, columns = groups.by_bucket(), [*groups.keys(), *map(groups.sums, values)]
     parcels = [pack(column[rows] for column in columns) for rows in addresses.values()]
     return [list(addresses), [sender] * len(parcels), parcels]
 
@@ -132,10 +129,9 @@ def add_up(
 
     def total(shard: int, rows: pa.Table) -> list[list]:
         columns = _joined(rows)
-        firsts, places = _distinct(columns[:key_width])
-        distinct = [column.take(firsts) for column in columns[:key_width]]
-        sums = [_sum(places, column) for column in columns[key_width:]]
-        return as_part(shard, finish(shard, distinct + sums))
+        groups = Groups(columns[:key_width])
+        sums = map(groups.sums, columns[key_width:])
+        return as_part(shard, finish(shard, [*groups.keys(), *sums]))
 
     parcels = with_answers(parts, given, send_off, _PARCEL)
     for span, narrower in pairwise(spans):
@@ -174,7 +170,7 @@ def ask(
         onward = ask(relays, lambda columns: columns[:-1], table, n_values, hop + 1)
         replies = with_answers(relays, [onward], pass_back, _PARCEL)
     # Replies hold no keys: sorting the keys again tells where each one's answer stands.
-    return Answers(replies, lambda part: _distinct(_addressed(keys_of(part), n_shards, span))[1])
+    return Answers(replies, lambda part: _by_address(keys_of(part), n_shards, span))
 
 
 def with_answers(
@@ -186,16 +182,16 @@ def with_answers(
     """
     if not answers:
         return map_parts(parts, work, ddl)
-    lookups = [lookup.places_of for lookup in answers]
+    lookups = [lookup.groups_of for lookup in answers]
 
     def join(number: int, rows: pa.Table) -> Sequence:
         received = [[] for _ in range(len(lookups) + 1)]
         for row in sorted(rows.to_pylist(), key=lambda row: row["sender"]):
             received[row["lookup"]].append(row["entries"])
         columns, found = unpack(received.pop()[0]), []
-        for places_of, replies in zip(lookups, received, strict=True):
-            places, values = places_of(columns), zip(*map(unpack, replies), strict=True)
-            found.append([np.concatenate(column)[places] for column in values])
+        for groups_of, replies in zip(lookups, received, strict=True):
+            groups, values = groups_of(columns), zip(*map(unpack, replies), strict=True)
+            found.append([groups.spread(np.concatenate(column)) for column in values])
         return work(number, columns, *found)
 
     sources = [*(lookup.rows for lookup in answers), parts.withColumn("sender", F.lit(0))]
@@ -210,17 +206,10 @@ def values_for(keys: Columns, held: Columns, n_values: int) -> Columns:
     """The first ``n_values`` values that a shard's entries hold for each key, or zeros."""
     if not held or not len(held[0]):
         return [np.zeros_like(keys[0])] * n_values
-    # Each column is searched together with the rank that the columns before it have in the table.
-    held_keys, keys = ([c.view(np.uint64) for c in side] for side in (held[: len(keys)], keys))
-    known, wanted, is_held = held_keys[0], keys[0], True
-    for depth, (held_column, column) in enumerate(zip(held_keys, keys, strict=True), 1):
-        places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        is_held &= held_column.take(places) == column
-        is_held &= known.take(places) == wanted
-        if depth < len(keys):
-            ranks = np.cumsum(changes(known), dtype=np.uint64) * (held_keys[depth].max() + 1)
-            known, wanted = ranks + held_keys[depth], ranks.take(places) + keys[depth]
-    return [column.take(places) * is_held for column in held[len(keys) :][:n_values]]
+    groups = Groups([np.concatenate(both) for both in zip(held[: len(keys)], keys, strict=True)])
+    # The shard's own rows come first, so the row of an absent key lies past them, at the zero.
+    rows = groups.spread(groups.first_rows())[len(held[0]) :]
+    return [np.append(column, 0).take(rows, mode="clip") for column in held[len(keys) :][:n_values]]
 
 
 def _per_part(rows: DataFrame, work: Callable[[int, pa.Table], Sequence], ddl: str) -> DataFrame:
@@ -280,51 +269,13 @@ def _runs(numbers: np.ndarray) -> dict[int, slice]:
     return {int(numbers[start]): slice(start, stop) for start, stop in ends}
 
 
-def _sort_order(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts some keys, and which of them then differ from the one before.
+def _by_address(keys: Columns, n_shards: int, span: int) -> Groups:
+    """The groups of some keys, in a bucket for each span of shards."""
 
-    Keys compare as unsigned numbers. Sorting numbers is far faster than ordering rows, so this is
-    a radix sort whose *digits* are as many key bits as fit above a row number.
-    """
-    rows = np.arange(len(keys[0]), dtype=np.uint64)
-    row_bits = max(len(rows), 1).bit_length()
-    digits, n_free = [], 0
-    for column in reversed(keys):
-        column = column.view(np.uint64)
-        n_bits = max(int(column.max(initial=0)).bit_length(), 1)
-        while n_bits:
-            if not n_free:
-                digits.append(np.zeros_like(rows))
-                n_free = 64 - row_bits
-            n_taken = min(n_bits, n_free)
-            digits[-1] |= column << (64 - n_free)
-            n_bits, n_free = n_bits - n_taken, n_free - n_taken
-            column = column >> n_taken if n_bits else column
-    order = None
-    for digit in digits:
-        numbered = np.sort((digit if order is None else digit.take(order)) | rows)
-        step = (numbered & (2**row_bits - 1)).view(np.int64)
-        order = step if order is None else order.take(step)
-    return order, changes(numbered >> row_bits, *(digit.take(order) for digit in digits[:-1]))
-
-
-def _distinct(keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each distinct key, in order of key, and the place of each row's key among them."""
-    order, is_new = _sort_order(keys)
-    places = np.empty_like(order)
-    places[order] = np.cumsum(is_new) - 1
-    return order.compress(is_new), places
-
-
-def _addressed(keys: Columns, n_shards: int, span: int) -> Columns:
-    """The keys, after a column with the span of shards that each belongs to."""
-    shards = (row_hashes(keys) >> 32) * n_shards >> 32
-    return [(shards // span).view(np.int64), *keys]
-
-
-def _sum(places: np.ndarray, values: np.ndarray | None) -> np.ndarray:
-    sums = np.bincount(places, values)
-    return sums if values is None else sums.astype(values.dtype, copy=False)
+    def addresses(some: Columns) -> np.ndarray:
+        return ((row_hashes(some) >> 32) * n_shards >> 32) // span
+
+    return Groups(keys, -(-n_shards // span), addresses)
 
 
 def _pack_column(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -337,7 +288,7 @@ def _pack_column(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> by
     width = max((int(column.view("<u8").max(initial=0)).bit_length() + 7) // 8, 1)
     stream, blocks = compressor.compressobj(width * len(column)), [bytes([kind, width])]
     for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-        blocks += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        blocks += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*blocks, stream.flush()])
 
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendflow.llm.batches import resized, whole_groups, with_computed
+from lendflow.llm.grouping import Groups
 from lendflow.llm.packed import deal, pack, unpack, values_for
 from lendflow.llm.words import split_words, word_hashes
 from lendflow.llm.workspace import workspace
@@ -77,3 +78,17 @@ def test_a_shard_answers_exactly_the_keys_that_it_holds(table, asked):
     held = list(np.array(sorted((*key, value) for key, value in table.items())).T)
     (found,) = values_for(list(np.array(asked).T), held, 1)
     assert found.tolist() == [table.get(key, 0) for key in asked]
+
+
+# Large neighbours share a label, and so do all keys that start with a large column.
+CLOSE_KEYS = st.tuples(*[st.sampled_from([0, 1, 2, 2**62, 2**62 + 1, 2**64 - 2, 2**64 - 1])] * 2)
+
+
+@given(st.lists(CLOSE_KEYS))
+def test_groups_are_exact_and_in_order_where_keys_share_a_label(keys):
+    groups = Groups(list(np.array(keys, np.uint64).reshape(-1, 2).T))
+    counts, distinct = Counter(keys), sorted(set(keys))
+    assert list(zip(*(c.view(np.uint64).tolist() for c in groups.keys()), strict=True)) == distinct
+    assert groups.first_rows().tolist() == [keys.index(key) for key in distinct]
+    assert groups.spread(groups.sums(None)).tolist() == [counts[key] for key in keys]
+    assert groups.sums(np.full(len(keys), 0.5)).tolist() == [counts[key] / 2 for key in distinct]
