@@ -11,7 +11,9 @@ discounts freed over the words not seen after ``h``, so every distribution sums
 is the count of ``h``, plus a *padding* of 1 where the discounts freed nothing. The mass freed from
 the unigrams is shared by the unknown words, taken to be as many as the known ones.
 
-No n-gram is pruned, and no table is collected or broadcast.
+Only the longest n-grams are counted from the texts. Each shorter order is summed from the table
+above it, which so learns the counts of its suffixes that the weights need. No n-gram is pruned,
+and no table is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -35,8 +37,9 @@ from lendflow.llm.packed import (
     add_up,
     as_part,
     ask,
-    count_entries,
+    first_columns,
     map_parts,
+    tally,
     with_answers,
 )
 from lendflow.llm.words import Block, word_blocks, word_hashes
@@ -45,6 +48,8 @@ from lendflow.llm.workspace import Store, keep, workspace
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 # Each pass reads the whole model, so it should have at least this many blocks for every core.
 BLOCKS_PER_CORE = 4
+# Training blocks have even numbers, and held-out ones odd numbers.
+_IS_TRAINING = "part % 2 = 0"
 
 
 class KatzSettings(NamedTuple):
@@ -87,6 +92,7 @@ class KatzModel:
 
     ``vocabulary`` maps a word's 64-bit hash to its id, from 1, and count. ``ngrams[n]`` maps ``n``
     ids to their count and, below the highest order, to their padding and log10 backoff weight.
+    Keys that start with the id 0 stand for the shorter n-grams at the start of a text.
     """
 
     vocabulary: Table
@@ -102,9 +108,8 @@ def train_katz(documents: DataFrame, settings: KatzSettings = TRIGRAMS) -> KatzM
     history of the first word. So a null or empty text is one token. A repeated row counts again,
     and a model of no documents knows no word.
     """
-    hashed = word_blocks(documents, settings.part_size)
     with workspace(documents.sparkSession) as store:
-        return _train(hashed, F.lit(True), settings, store)[0]
+        return _train(_hashed(documents, False, settings), settings, store)[0]
 
 
 def train_and_score(
@@ -115,18 +120,16 @@ def train_and_score(
     The texts are split into words only once. A null ``held_out`` counts as false.
     """
     is_held_out = held_out.eqNullSafe(True)
-    training, others = (
-        word_blocks(documents.where(is_held_out == flag), settings.part_size).withColumn(
-            "part", F.col("part") * 2 + int(flag)
-        )
-        for flag in (False, True)
-    )
+    training = _hashed(documents.where(~is_held_out), False, settings)
+    others = _hashed(documents.where(is_held_out), True, settings)
     with workspace(documents.sparkSession) as store:
-        model, blocks = _train(training.union(others), F.col("part") % 2 == 0, settings, store)
-        return model, _score(blocks, model)
+        model, blocks, highest = _train(training.union(others), settings, store)
+        # Every n-gram of a training text has been seen, so none of its tokens needs a weight.
+        seen = _score_batch(blocks, F.expr(_IS_TRAINING), model, highest, with_weights=False)
+        return model, seen.union(_score(blocks, ~F.expr(_IS_TRAINING), model, highest))
 
 
-def score_documents(documents: DataFrame, model: KatzModel, passes: int = 3) -> DataFrame:
+def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     """The ``doc_id`` and log10 probability, ``score``, of every row's whole ``text``.
 
     ``n_known`` of its ``n_tokens`` were seen in training. For comparison, ``base_score`` is its
@@ -137,7 +140,10 @@ def score_documents(documents: DataFrame, model: KatzModel, passes: int = 3) ->
         with workspace(documents.sparkSession) as briefly:
             hashed = briefly(word_blocks(documents, model.settings.part_size))
             blocks = store(_with_ids(hashed, model.vocabulary))
-        return _score(blocks, model)
+        # The highest order answers with small counts and no weights, so it needs no batches.
+        order = model.settings.order
+        highest = ask(blocks, partial(_ngram_keys, order), model.ngrams[order], 1).stored(store)
+        return _score(blocks, F.lit(True), model, highest)
 
 
 def good_turing_cuts(n_with_count: dict[int, int], max_discounted: int) -> np.ndarray:
@@ -155,44 +161,61 @@ def good_turing_cuts(n_with_count: dict[int, int], max_discounted: int) -> np.nd
     return cuts
 
 
+def _hashed(documents: DataFrame, are_held_out: bool, settings: KatzSettings) -> DataFrame:
+    blocks = word_blocks(documents, settings.part_size)
+    return blocks.withColumn("part", F.col("part") * 2 + int(are_held_out))
+
+
 def _train(
-    hashed: DataFrame, is_training: Column, settings: KatzSettings, store: Store
-) -> tuple[KatzModel, DataFrame]:
-    """The model of the training blocks, and all the blocks with its ids, put in ``store``."""
-    if settings.order < 1:
+    hashed: DataFrame, settings: KatzSettings, store: Store
+) -> tuple[KatzModel, DataFrame, Answers]:
+    """The model of the training blocks, all blocks with its ids, and their longest n-grams' counts.
+
+    The blocks are put in ``store``.
+    """
+    spark, order = hashed.sparkSession, settings.order
+    if order < 1:
         raise ValueError("the order of a model is at least 1")
-    with workspace(hashed.sparkSession) as briefly:
+    with workspace(spark) as briefly:
         hashed = briefly(hashed)
-        vocabulary = _vocabulary(hashed.where(is_training), settings.part_size)
+        training = hashed.where(_IS_TRAINING)
+        sizes = training.agg(F.sum("n_distinct"), F.sum("n_entries")).first()
+        n_word_shards, n_parts = ((size or 0) // settings.part_size + 1 for size in sizes)
+        vocabulary = _vocabulary(training, n_word_shards)
         blocks = store(_with_ids(hashed, vocabulary))
-    training, tables = blocks.where(is_training), {}
-    n_parts = count_entries(training) // settings.part_size + 1
-    with workspace(hashed.sparkSession) as briefly:
-        for n in range(1, settings.order + 1):
-            n_shards = vocabulary.n_shards if n == 1 else n_parts
-            counts = add_up(training, partial(_occurrences, n), n, n_shards)
-            tables[n] = Table(keep(counts) if n == settings.order else briefly(counts), n_shards)
+    n_shards = dict.fromkeys(range(2, order + 1), n_parts) | {1: n_word_shards}
+    tables, suffixes = {}, {}
+    keys_of, counts_of = partial(_ngram_keys, order), partial(_occurrences, order)
+    tables[order], highest = tally(blocks, keys_of, counts_of, n_shards[order], keep)
+    with workspace(spark) as briefly:
+        for n in reversed(range(1, order)):
+            tables[n], suffixes[n] = _count_suffixes(tables[n + 1], n_shards[n], briefly)
         discounts = _discounts(tables, settings.max_discounted)
-        for n in range(1, settings.order):
-            tables[n] = _with_weights(tables, n, discounts)
-    return KatzModel(vocabulary, tables, discounts, settings), blocks
+        for n in range(1, order):
+            tables[n] = _with_weights(tables, n, suffixes[n], discounts)
+    return KatzModel(vocabulary, tables, discounts, settings), blocks, highest
+
+
+def _words_and_boundary(columns: Columns) -> Columns:
+    """The hashes of the empty word, which is the boundary, and of a block's distinct words."""
+    return [np.concatenate([word_hashes(pa.array([""])), columns[Block._fields.index("words")]])]
 
 
 def _with_boundaries(columns: Columns) -> Block:
-    """A block with the empty word, as the boundary, before the first text and after every one."""
+    """A block with the boundary before the first text and after every one."""
     block = Block(*columns)
     return block._replace(
-        words=np.concatenate([word_hashes(pa.array([""])), block.words]),
+        words=_words_and_boundary(columns)[0],
         places=np.insert(block.places + 1, offsets_of(block.lengths), 0),
         lengths=block.lengths + 1,
     )
 
 
-def _vocabulary(hashed: DataFrame, part_size: int) -> Table:
-    n_shards = (hashed.agg(F.sum("n_distinct")).first()[0] or 0) // part_size + 1
-
-    def occurrences(columns: Columns) -> list:
-        return _occurrences(1, _with_boundaries(columns))
+def _vocabulary(hashed: DataFrame, n_shards: int) -> Table:
+    def occurrences(columns: Columns) -> Columns:
+        block = Block(*columns)
+        counts = np.append(len(block.lengths), np.bincount(block.places))
+        return [*_words_and_boundary(columns), counts]
 
     def number_words(shard: int, columns: Columns) -> Columns:
         # Shards take turns, so frequent words get small ids with no sort across shards.
@@ -209,10 +232,14 @@ def _with_ids(hashed: DataFrame, vocabulary: Table) -> DataFrame:
     def relabel(number: int, columns: Columns, found: Columns) -> list[list]:
         return as_part(number, _with_boundaries(columns)._replace(words=found[0]))
 
-    ids = ask(hashed, lambda columns: [_with_boundaries(columns).words], vocabulary, 1)
+    ids = ask(_without_places(hashed), _words_and_boundary, vocabulary, 1)
     return with_answers(hashed, [ids], relabel, PART)
 
 
+def _without_places(blocks: DataFrame) -> DataFrame:
+    return first_columns(blocks, Block._fields.index("places"))
+
+
 def _without_history(n: int, block: Block) -> np.ndarray:
     """The tokens that have fewer than ``n - 1`` before them, their text's boundary included."""
     return ranges(offsets_of(block.lengths)[:-1], np.minimum(n - 2, block.lengths))
@@ -221,34 +248,43 @@ def _without_history(n: int, block: Block) -> np.ndarray:
 def _ngram_keys(n: int, columns: Columns) -> Columns:
     """The ids of a block's distinct words, or else of the n-gram that ends at each of its tokens.
 
-    An n-gram that would reach into the text before starts with the unknown word instead.
+    Where an n-gram would reach into the text before, it has the id 0 instead.
     """
-    block = Block(*columns)
     if n == 1:
-        return [block.words]
+        return [columns[Block._fields.index("words")]]
+    block = Block(*columns)
     ids = np.pad(block.words.take(block.places), (n - 2, 0))
-    first, *later = (ids[start:][: len(block.places) - 1] for start in range(n))
-    first = first.copy()
-    first[_without_history(n, block)] = 0
-    return [first, *later]
+    keys = [ids[start:][: len(block.places) - 1] for start in range(n)]
+    for place in range(n - 2):
+        keys[place] = keys[place].copy()
+        keys[place][_without_history(n - place, block)] = 0
+    return keys
 
 
-def _occurrences(n: int, columns: Columns) -> list:
-    keys = _ngram_keys(n, columns)
-    if n == 1:
-        return [*keys, np.bincount(Block(*columns).places[1:])]
-    return [*(column[keys[0] > 0] for column in keys), None]
+def _occurrences(n: int, number: int, columns: Columns) -> np.ndarray | None:
+    """What each of a block's ``_ngram_keys`` adds to the counts: nothing, if it is held out."""
+    block = Block(*columns)
+    if number % 2:
+        return np.zeros_like(block.words if n == 1 else block.places[1:])
+    return np.bincount(block.places[1:]) if n == 1 else None
+
+
+def _count_suffixes(longer: Table, n_shards: int, store: Store) -> tuple[Table, Answers]:
+    return tally(longer.parts, lambda part: part[1:-1], lambda _, part: part[-1], n_shards, store)
 
 
 def _discounts(tables: dict[int, Table], max_discounted: int) -> Discounts:
     def histogram(number: int, columns: Columns) -> Columns:
-        bins = np.minimum(columns[0], max_discounted + 2)
+        first_ids, counts = columns
+        counts = counts[first_ids > 0]
+        bins = np.minimum(counts, max_discounted + 2)
         sizes = np.bincount(bins)
-        return [np.arange(len(sizes)), sizes, np.bincount(bins, columns[0]).astype(np.int64)]
+        return [np.arange(len(sizes)), sizes, np.bincount(bins, counts).astype(np.int64)]
 
+    outer_columns = F.array(F.element_at("entries", 1), F.element_at("entries", -1))
     histograms = [
         map_parts(
-            table.parts.withColumn("entries", F.slice("entries", -1, 1)),
+            table.parts.withColumn("entries", outer_columns),
             histogram,
             "bin bigint, n_ngrams bigint, n_tokens bigint",
         ).withColumn("n", F.lit(n))
@@ -264,17 +300,21 @@ def _discounts(tables: dict[int, Table], max_discounted: int) -> Discounts:
     return Discounts(cuts, n_tokens, sum(sizes[1].values()), freed)
 
 
-def _with_weights(tables: dict[int, Table], n: int, discounts: Discounts) -> Table:
+def _with_weights(
+    tables: dict[int, Table], n: int, suffixes: Answers, discounts: Discounts
+) -> Table:
     """The table of order ``n`` with each n-gram's padding and backoff weight as a history."""
     histories, longer = tables[n], tables[n + 1].parts
     n_shards = histories.n_shards
 
     def masses(columns: Columns, found: Columns) -> Columns:
         # By history: the count that its followers free, and what they take one order lower.
-        counts, suffix_counts = columns[n + 1], found[0]
+        # Keys are sorted, so those that start with 0, and have no such history, come first.
+        whole = slice(np.searchsorted(columns[0], 1), None)
+        counts, suffix_counts = columns[n + 1][whole], found[0][whole]
         freed = discounts.cut(n + 1, counts)
         taken = suffix_counts - discounts.cut(n, suffix_counts)
-        return [*columns[:n], np.zeros_like(counts), freed, taken]
+        return [*(ids[whole] for ids in columns[:n]), np.zeros_like(counts), freed, taken]
 
     def weigh(number: int, columns: Columns, shorter: Columns | None = None) -> list[list]:
         counts, freed, taken = columns[n:]
@@ -284,32 +324,36 @@ def _with_weights(tables: dict[int, Table], n: int, discounts: Discounts) -> Tab
         return as_part(number, [*columns[:n], counts, padding, np.log10(weight)])
 
     with workspace(longer.sparkSession) as store:
-        suffixes = ask(longer, lambda columns: columns[1 : n + 1], histories, 1).stored(store)
         summed = store(add_up(longer, masses, n, n_shards, given=[suffixes], onto=histories.parts))
         if n == 1:
             return Table(keep(map_parts(summed, weigh, PART)), n_shards)
-        totals = ask(summed, lambda columns: columns[1:n], tables[n - 1], 2)
+        totals = ask(first_columns(summed, n), lambda columns: columns[1:n], tables[n - 1], 2)
         return Table(keep(with_answers(summed, [totals], weigh, PART)), n_shards)
 
 
-def _score(blocks: DataFrame, model: KatzModel) -> DataFrame:
-    spark, order = blocks.sparkSession, model.settings.order
-    worth_a_pass = BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism
-    n_batches = max(1, min(model.settings.passes, blocks.count() // worth_a_pass))
+def _score(blocks: DataFrame, wanted: Column, model: KatzModel, highest: Answers) -> DataFrame:
+    """Score the ``wanted`` blocks, in their share of the passes that all blocks would take."""
+    n_wanted, n_blocks = blocks.agg(F.count_if(wanted), F.count("*")).first()
+    worth_a_pass = BLOCKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism
+    share = math.ceil(model.settings.passes * n_wanted / max(n_blocks, 1))
+    n_batches = max(1, min(share, n_wanted // worth_a_pass))
+    batches = (wanted & (F.pmod(F.xxhash64("part"), n_batches) == n) for n in range(n_batches))
+    return reduce(DataFrame.union, [_score_batch(blocks, each, model, highest) for each in batches])
 
-    def look_up(some: DataFrame, n: int) -> Answers:
-        return ask(some, partial(_ngram_keys, n), model.ngrams[n], 1 if n == order else 3)
 
-    def scored(in_batch: Column, highest: Answers) -> DataFrame:
-        some = blocks.where(in_batch)
-        lower = (look_up(some, n) for n in range(1, order))
-        answers = [*lower, highest._replace(rows=highest.rows.where(in_batch))]
-        return keep(with_answers(some, answers, partial(_score_block, model.discounts), SCORES))
+def _score_batch(
+    blocks: DataFrame, wanted: Column, model: KatzModel, highest: Answers, with_weights: bool = True
+) -> DataFrame:
+    some, n_values = blocks.where(wanted), 3 if with_weights else 2
 
-    with workspace(spark) as store:
-        # The highest order answers with small counts and no weights, so it needs no batches.
-        highest, batch = look_up(blocks, order).stored(store), F.pmod(F.xxhash64("part"), n_batches)
-        return reduce(DataFrame.union, [scored(batch == n, highest) for n in range(n_batches)])
+    def look_up(n: int) -> Answers:
+        table = Table(first_columns(model.ngrams[n].parts, n + n_values), model.ngrams[n].n_shards)
+        asking = _without_places(some) if n == 1 else some
+        return ask(asking, partial(_ngram_keys, n), table, n_values)
+
+    lower = map(look_up, range(1, model.settings.order))
+    answers = [*lower, highest._replace(rows=highest.rows.where(wanted))]
+    return keep(with_answers(some, answers, partial(_score_block, model.discounts), SCORES))
 
 
 def _score_block(discounts: Discounts, number: int, columns: Columns, *found: Columns) -> list:
@@ -318,17 +362,21 @@ def _score_block(discounts: Discounts, number: int, columns: Columns, *found: Co
 
     def log_probability(n: int, at: np.ndarray) -> np.ndarray:
         """Of the tokens ``at`` some positions, each after at most ``n - 1`` earlier tokens."""
-        counts = found[n - 1][0].take(words.take(at) if n == 1 else at)
-        kept, unseen = counts - discounts.cut(n, counts), np.flatnonzero(counts == 0)
         if n == 1:
-            kept[unseen] = (discounts.freed_unigrams or 1) / max(discounts.n_words, 1)
+            counts = found[0][0].take(words.take(at))
+            kept = counts - discounts.cut(1, counts)
+            kept[counts == 0] = (discounts.freed_unigrams or 1) / max(discounts.n_words, 1)
             return np.log10(kept / discounts.unigram_total)
-        history_counts, padding, weights = found[n - 2]
+        has_history = np.ones(len(words), bool)
+        has_history[_without_history(n, block)] = False
+        counts = found[n - 1][0].take(at) * has_history.take(at)
+        kept, unseen = counts - discounts.cut(n, counts), np.flatnonzero(counts == 0)
+        history_counts, padding, *weights = found[n - 2]
         history = block.places.take(at) if n == 2 else at - 1
         kept[unseen] = 1
         result = np.log10(kept / np.maximum((history_counts + padding).take(history), 1))
-        has_history = np.isin(at[unseen], _without_history(n, block), invert=True, kind="table")
-        result[unseen] = weights[history[unseen]] * has_history + log_probability(n - 1, at[unseen])
+        backoff = weights[0][history[unseen]] * has_history[at[unseen]] if weights else 0
+        result[unseen] = backoff + log_probability(n - 1, at[unseen])
         return result
 
     counts, offsets = found[0][0], offsets_of(block.lengths)

@@ -30,9 +30,12 @@ from lendflow.llm.arrays import changes, row_hashes
 from lendflow.llm.batches import arrow_schema, map_batches, typed_batch
 from lendflow.llm.grouping import Columns, Groups
 from lendflow.llm.memory import reuse_freed_memory
+from lendflow.llm.workspace import Store
 
 PART = "part bigint, n_entries bigint, entries array<binary>"
 _PARCEL = "part bigint, sender bigint, entries array<binary>"
+# A shard of a table, or its reply to one part. Each is read without the other's bytes.
+_SHARD_OR_REPLY = f"{PART}, asker bigint, reply array<binary>"
 # A part sends at most this many parcels. This changes no result.
 FAN_OUT = 1024
 _INTEGERS, _ASCENDING, _FLOATS = range(3)
@@ -53,7 +56,7 @@ class Answers(NamedTuple):
     rows: DataFrame
     groups_of: Callable[[Columns], Groups]
 
-    def stored(self, store: Callable[[DataFrame], DataFrame]) -> Answers:
+    def stored(self, store: Store) -> Answers:
         """The same answers, computed now."""
         return self._replace(rows=store(self.rows))
 
@@ -82,6 +85,11 @@ def count_entries(parts: DataFrame) -> int:
     return parts.agg(F.sum("n_entries")).first()[0] or 0
 
 
+def first_columns(parts: DataFrame, n_columns: int) -> DataFrame:
+    """The same parts without their later columns, which then are neither moved nor unpacked."""
+    return parts.withColumn("entries", F.slice("entries", 1, n_columns))
+
+
 def map_parts(parts: DataFrame, work: Callable[[int, Columns], Sequence], ddl: str) -> DataFrame:
     """The rows that ``work`` makes, column by column, from each part's number and entries."""
     schema = arrow_schema(ddl)
@@ -140,17 +148,9 @@ def add_up(
 
 
 def ask(
-    parts: DataFrame,
-    keys_of: Callable[[Columns], Columns],
-    table: Table,
-    n_values: int,
-    hop: int = 0,
+    parts: DataFrame, keys_of: Callable[[Columns], Columns], table: Table, n_values: int
 ) -> Answers:
     """Look up each part's keys: the first ``n_values`` values of each, or zeros if it is absent."""
-    n_shards, span = table.n_shards, _spans(table.n_shards)[hop]
-
-    def request(number: int, columns: Columns) -> list[list]:
-        return deal(number, keys_of(columns), [], n_shards, span)
 
     def reply(shard: int, rows: pa.Table) -> list[list]:
         asked, held = (rows.filter(test(rows["sender"])) for test in (pc.is_valid, pc.is_null))
@@ -159,18 +159,44 @@ def ask(
         *keys, senders = _requests(asked)
         return _replies(shard, senders, values_for(keys, _joined(held), n_values))
 
-    def pass_back(relay: int, columns: Columns, found: Columns) -> list[list]:
-        return _replies(relay // span, columns[-1], found)
+    def answer(requests: DataFrame) -> DataFrame:
+        return _per_part(requests.union(_unsent(table.parts)), reply, _PARCEL)
 
-    requests = map_parts(parts, request, _PARCEL)
-    if span == 1:
-        replies = _per_part(requests.union(_unsent(table.parts)), reply, _PARCEL)
-    else:
-        relays = _per_part(_to_relays(requests, span), lambda n, r: as_part(n, _requests(r)), PART)
-        onward = ask(relays, lambda columns: columns[:-1], table, n_values, hop + 1)
-        replies = with_answers(relays, [onward], pass_back, _PARCEL)
-    # Replies hold no keys: sorting the keys again tells where each one's answer stands.
-    return Answers(replies, lambda part: _by_address(keys_of(part), n_shards, span))
+    return _round_trip(parts, keys_of, None, table.n_shards, answer)
+
+
+def tally(
+    parts: DataFrame,
+    keys_of: Callable[[Columns], Columns],
+    counts_of: Callable[[int, Columns], np.ndarray | None],
+    n_shards: int,
+    store: Store,
+) -> tuple[Table, Answers]:
+    """``add_up`` and ``ask`` in one trip: the table of counts by key, and every part's totals.
+
+    ``counts_of`` gets a part's number and entries, and None counts as ones. A part that counts
+    zeros only asks: the table holds no key with a total of 0. Both results are put in ``store``.
+    """
+
+    def count(shard: int, rows: pa.Table) -> list[list]:
+        *keys, counts, senders = _requests(rows)
+        groups = Groups(keys)
+        totals = groups.sums(counts)
+        held = as_part(shard, [column[totals > 0] for column in (*groups.keys(), totals)])
+        askers, addresses, replies = _replies(shard, senders, [groups.spread(totals)])
+        nulls = [None] * len(askers)
+        first, others = [*held, [None], [None]], [addresses, nulls, nulls, askers, replies]
+        return [head + tail for head, tail in zip(first, others, strict=True)]
+
+    def answer(requests: DataFrame) -> DataFrame:
+        stored.append(store(_per_part(requests, count, _SHARD_OR_REPLY)))
+        replies = stored[0].where("asker IS NOT NULL").select("asker", "part", "reply")
+        return replies.toDF("part", "sender", "entries")
+
+    stored: list[DataFrame] = []
+    totals = _round_trip(parts, keys_of, counts_of, n_shards, answer)
+    table = Table(stored[0].where("n_entries > 0").drop("asker", "reply"), n_shards)
+    return table, totals.stored(store) if len(_spans(n_shards)) > 1 else totals
 
 
 def with_answers(
@@ -212,6 +238,39 @@ def values_for(keys: Columns, held: Columns, n_values: int) -> Columns:
     return [np.append(column, 0).take(rows, mode="clip") for column in held[len(keys) :][:n_values]]
 
 
+def _round_trip(
+    parts: DataFrame,
+    keys_of: Callable[[Columns], Columns],
+    counts_of: Callable[[int, Columns], np.ndarray | None] | None,
+    n_shards: int,
+    answer: Callable[[DataFrame], DataFrame],
+    hop: int = 0,
+) -> Answers:
+    """Send each part's keys, and any counts, to the shards, and bring back their ``answer``."""
+    span = _spans(n_shards)[hop]
+
+    def request(number: int, columns: Columns) -> list[list]:
+        counts = [counts_of(number, columns)] if counts_of else []
+        return deal(number, keys_of(columns), counts, n_shards, span)
+
+    def relayed_keys(columns: Columns) -> Columns:
+        return columns[: -2 if counts_of else -1]
+
+    def pass_back(relay: int, columns: Columns, found: Columns) -> list[list]:
+        return _replies(relay // span, columns[-1], found)
+
+    requests = map_parts(parts, request, _PARCEL)
+    if span == 1:
+        replies = answer(requests)
+    else:
+        relays = _per_part(_to_relays(requests, span), lambda n, r: as_part(n, _requests(r)), PART)
+        relayed_counts = counts_of and (lambda relay, columns: columns[-2])
+        onward = _round_trip(relays, relayed_keys, relayed_counts, n_shards, answer, hop + 1)
+        replies = with_answers(relays, [onward], pass_back, _PARCEL)
+    # Replies hold no keys: sorting the keys again tells where each one's answer stands.
+    return Answers(replies, lambda part: _by_address(keys_of(part), n_shards, span))
+
+
 def _per_part(rows: DataFrame, work: Callable[[int, pa.Table], Sequence], ddl: str) -> DataFrame:
     schema = arrow_schema(ddl)
 
