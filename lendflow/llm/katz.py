@@ -139,7 +139,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     with workspace(documents.sparkSession) as store:
         with workspace(documents.sparkSession) as briefly:
             hashed = briefly(word_blocks(documents, model.settings.part_size))
-            blocks = store(_with_ids(hashed, model.vocabulary))
+            ids = ask(_without_places(hashed), _words_and_boundary, model.vocabulary, 1)
+            blocks = store(_with_ids(hashed, ids))
         # The highest order answers with small counts and no weights, so it needs no batches.
         order = model.settings.order
         highest = ask(blocks, partial(_ngram_keys, order), model.ngrams[order], 1).stored(store)
@@ -178,11 +179,10 @@ def _train(
         raise ValueError("the order of a model is at least 1")
     with workspace(spark) as briefly:
         hashed = briefly(hashed)
-        training = hashed.where(_IS_TRAINING)
-        sizes = training.agg(F.sum("n_distinct"), F.sum("n_entries")).first()
+        sizes = hashed.where(_IS_TRAINING).agg(F.sum("n_distinct"), F.sum("n_entries")).first()
         n_word_shards, n_parts = ((size or 0) // settings.part_size + 1 for size in sizes)
-        vocabulary = _vocabulary(training, n_word_shards)
-        blocks = store(_with_ids(hashed, vocabulary))
+        vocabulary, ids = _vocabulary(hashed, n_word_shards, briefly)
+        blocks = store(_with_ids(hashed, ids))
     n_shards = dict.fromkeys(range(2, order + 1), n_parts) | {1: n_word_shards}
     tables, suffixes = {}, {}
     keys_of, counts_of = partial(_ngram_keys, order), partial(_occurrences, order)
@@ -211,28 +211,28 @@ def _with_boundaries(columns: Columns) -> Block:
     )
 
 
-def _vocabulary(hashed: DataFrame, n_shards: int) -> Table:
-    def occurrences(columns: Columns) -> Columns:
+def _vocabulary(hashed: DataFrame, n_shards: int, store: Store) -> tuple[Table, Answers]:
+    """The words of the training blocks, and the ids of every block's words, put in ``store``."""
+
+    def occurrences(number: int, columns: Columns) -> np.ndarray:
         block = Block(*columns)
-        counts = np.append(len(block.lengths), np.bincount(block.places))
-        return [*_words_and_boundary(columns), counts]
+        return np.append(len(block.lengths), np.bincount(block.places)) * (number % 2 == 0)
 
-    def number_words(shard: int, columns: Columns) -> Columns:
+    def number_words(shard: int, counts: np.ndarray) -> Columns:
         # Shards take turns, so frequent words get small ids with no sort across shards.
-        hashes, counts = columns
         rank = np.argsort(np.argsort(-counts, kind="stable"))
-        return [hashes, rank * n_shards + shard + 1, counts]
+        return [(rank * n_shards + shard + 1) * (counts > 0), counts]
 
-    return Table(keep(add_up(hashed, occurrences, 1, n_shards, number_words)), n_shards)
+    words, ids = tally(hashed, _words_and_boundary, occurrences, n_shards, store, number_words)
+    return Table(keep(words.parts), n_shards), ids
 
 
-def _with_ids(hashed: DataFrame, vocabulary: Table) -> DataFrame:
+def _with_ids(hashed: DataFrame, ids: Answers) -> DataFrame:
     """The blocks with boundaries added, and each word as its id, or 0 if it is unknown."""
 
     def relabel(number: int, columns: Columns, found: Columns) -> list[list]:
         return as_part(number, _with_boundaries(columns)._replace(words=found[0]))
 
-    ids = ask(_without_places(hashed), _words_and_boundary, vocabulary, 1)
     return with_answers(hashed, [ids], relabel, PART)
 
 

@@ -171,19 +171,22 @@ def tally(
     counts_of: Callable[[int, Columns], np.ndarray | None],
     n_shards: int,
     store: Store,
+    values_of: Callable[[int, np.ndarray], Columns] = lambda shard, totals: [totals],
 ) -> tuple[Table, Answers]:
     """``add_up`` and ``ask`` in one trip: the table of counts by key, and every part's totals.
 
     ``counts_of`` gets a part's number and entries, and None counts as ones. A part that counts
     zeros only asks: the table holds no key with a total of 0. Both results are put in ``store``.
+    ``values_of`` can turn a shard's totals into other values, of which the first is the answer.
     """
 
     def count(shard: int, rows: pa.Table) -> list[list]:
         *keys, counts, senders = _requests(rows)
         groups = Groups(keys)
         totals = groups.sums(counts)
-        held = as_part(shard, [column[totals > 0] for column in (*groups.keys(), totals)])
-        askers, addresses, replies = _replies(shard, senders, [groups.spread(totals)])
+        values, is_held = values_of(shard, totals), totals > 0
+        held = as_part(shard, [column.compress(is_held) for column in (*groups.keys(), *values)])
+        askers, addresses, replies = _replies(shard, senders, [groups.spread(values[0])])
         nulls = [None] * len(askers)
         first, others = [*held, [None], [None]], [addresses, nulls, nulls, askers, replies]
         return [head + tail for head, tail in zip(first, others, strict=True)]

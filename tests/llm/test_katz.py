@@ -7,8 +7,15 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
-
-from lendflow.llm.katz import KatzSettings, good_turing_cuts, score_documents, train_katz
+from pyspark.sql import functions as F
+
+from lendflow.llm.katz import (
+    KatzSettings,
+    good_turing_cuts,
+    score_documents,
+    train_and_score,
+    train_katz,
+)
 from lendflow.llm.reports import language_model_scores
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stated_rows, words_of
@@ -83,6 +90,17 @@ def test_scores_equal_the_plain_model_across_shards_and_relays(spark, monkeypatc
     assert found[len(scored) - 1]["score"] < found[len(scored) - 2]["score"]
 
 
+def test_texts_scored_while_training_equal_the_plain_model_of_those_not_held_out(spark):
+    training = [*corpus(1, 150), *ODD_TEXTS, *["always this"] * 9]
+    texts = [*training, *corpus(2, 30), *ODD_TEXTS, "always that", "qq zz xx", "qq always this"]
+    held_out = F.col("doc_id") >= len(training)
+    _, scores = train_and_score(documents(spark, texts), held_out, KatzSettings(part_size=2000))
+    found, plain = by_id(scores), PlainKatz(training, 3)
+    assert len(found) == len(texts)
+    for number, text in enumerate(texts):
+        assert found[number]["score"] == pytest.approx(plain.score(text), abs=1e-8)
+
+
 def test_scoring_in_several_passes_keeps_repeated_rows_and_null_ids(spark, monkeypatch):
     monkeypatch.setattr("lendflow.llm.katz.BLOCKS_PER_CORE", 1)
     training = corpus(3, 60)
