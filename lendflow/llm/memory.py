@@ -8,7 +8,9 @@ above all on virtual machines whose host reclaims free pages.
 from __future__ import annotations
 
 import ctypes
+import gc
 import platform
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -26,8 +28,11 @@ def send_small_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+@cache
 def reuse_freed_memory() -> None:
-    """In a Python worker: let NumPy and Arrow share one heap, which keeps what they free."""
+    """Once in each Python worker: let NumPy and Arrow share one heap, which keeps what they free."""
+    # Spark collects garbage after every task, and would walk all imported modules each time.
+    gc.freeze()
     if platform.libc_ver()[0] == "glibc":
         pa.set_memory_pool(pa.system_memory_pool())
         for option, value in MALLOC_OPTIONS.items():
