@@ -12,6 +12,8 @@ from lendflow.scratch import scratch_folder, shared_folder
 from lendflow.sinks.files import Files
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Packed parts are compressed already, and no two are alike.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -23,10 +25,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     next garbage collection, and those of several passes over a corpus would pile up.
     """
     spark = rows.sparkSession
+    is_packed = ("entries", "array<binary>") in rows.dtypes
+    options = _AS_THEY_ARE if is_packed else {"compression": "zstd"}
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
