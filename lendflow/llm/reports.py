@@ -16,9 +16,12 @@ from lendflow.llm.boilerplate import remove_boilerplate
 from lendflow.llm.bpe import decode_texts, encode_texts, load_tokenizer
 from lendflow.llm.corpus import read_table
 from lendflow.llm.decontamination import contaminated_documents
+from lendflow.llm.divergence import source_divergence
 from lendflow.llm.katz import train_and_score
 from lendflow.llm.near_duplicates import near_duplicates
 from lendflow.llm.quality import judge_quality, learn_quality_rules
+from lendflow.llm.repeats import remove_repeats
+from lendflow.llm.resampling import importance_ranks
 from lendflow.llm.spans import describe, of_kinds
 from lendflow.llm.warc import archive_index, write_archives
 from lendflow.scratch import scratch_folder
@@ -108,6 +111,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(documents, rules).select("doc_id", *counts, *verdict)
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all strings of 200 bytes that recur are cut out."""
+    n_removed = F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)")
+    return remove_repeats(_texts(spark, folder)).select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 200 most telling terms."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and rank the quarter that is drawn."""
+    target = read_table(spark, folder, "benchmark")
+    return importance_ranks(_texts(spark, folder), target).drop("checksum")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

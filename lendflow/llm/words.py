@@ -20,6 +20,8 @@ from lendflow.llm.packed import PART, as_part
 
 # A typical word, with the space after it.
 BYTES_PER_WORD = 6
+# A long text is split into words about this many bytes at a time.
+CHUNK_BYTES = 1 << 18
 
 
 class Words(NamedTuple):
@@ -44,6 +46,21 @@ class Block(NamedTuple):
         return pa.array(self.doc_ids, mask=self.has_id == 0)
 
 
+def word_table(keep_digits: bool) -> bytes:
+    """A byte translation that lowers A-Z and turns the ASCII that parts words into spaces."""
+    is_kept = bytes.isalnum if keep_digits else bytes.isalpha
+    return bytes(n if n > 127 or is_kept(bytes([n])) else ord(" ") for n in range(256)).lower()
+
+
+def word_chunks(text: bytes, table: bytes) -> Iterator[list[bytes]]:
+    """All the words of one text under a ``word_table``, in lists of bounded length."""
+    text, start = text.translate(table), 0
+    while (end := text.find(b" ", start + CHUNK_BYTES)) > 0:
+        yield text[start:end].split()
+        start = end
+    yield text[start:].split()
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
