@@ -13,16 +13,18 @@ from lendflow.catalog.contacts import raw_emails
 from lendflow.catalog.records import PATRON
 from lendflow.concurrency import run_together
 from lendflow.operators.joins import lookup
-from lendflow.operators.multisets import stack
 from lendflow.plans.notices import confirmations
 from lendflow.plans.notices.confirmations import CONFIRMATION_COLUMNS, CONFIRMATION_SCHEMA
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sources.schemas import SCHEMAS
 from lendflow.sources.tables import Source, Tables
-from lendflow.streaming.arrivals import horizon_after, is_on_time
+from lendflow.streaming.arrivals import is_on_time, on_time_events
 from lendflow.streaming.job import StreamJob
 from lendflow.streaming.logs import BatchLog
 from lendflow.streaming.replay import replay
+from lendflow.streaming.state import Relay
+
+RESOLVED_SCHEMA = f"{CONFIRMATION_SCHEMA}, recorded_gmt timestamp"
 
 
 def _titled_targets(tables: Tables) -> DataFrame:
@@ -33,7 +35,10 @@ def _titled_targets(tables: Tables) -> DataFrame:
 class NewHolds(StreamJob):
     """Appends each distinct confirmation to a table once, and too late holds to a side table.
 
-    Equal confirmations have the same time, so one is remembered only until the horizon passes it.
+    One query resolves each batch's holds, with joins that can split a hot patron or title, and
+    relays the confirmations to a second. That one drops those it has seen. Equal confirmations have
+    the same time, so its state stores forget one as soon as the watermark passes it. A batch thus
+    writes only what it brings.
     """
 
     name = "new_holds"
@@ -46,35 +51,34 @@ class NewHolds(StreamJob):
 
     @property
     def _confirmed(self) -> BatchLog:
-        return self._log("confirmations", f"{CONFIRMATION_SCHEMA}, is_new boolean, is_open boolean")
+        return self._log("confirmations", CONFIRMATION_SCHEMA)
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
         targets, emails = self._lookups(tables, _titled_targets, raw_emails)
+        relay = Relay(self.outputs.folder("resolved"), RESOLVED_SCHEMA)
         on_time = is_on_time("placed_gmt", self.settings)
 
-        def confirm(batch: DataFrame, batch_id: int) -> None:
-            resolved = lookup(lookup(batch.where(on_time), emails, PATRON), targets, "record_id")
-            remembered = self._confirmed.read_previous(batch_id).where("is_open")
-            merged = (
-                stack([resolved.select(*CONFIRMATION_COLUMNS), remembered])
+        def resolve(batch: DataFrame, batch_id: int) -> None:
+            resolved = (
+                lookup(lookup(batch.where(on_time), emails, PATRON), targets, "record_id")
                 .groupBy(*CONFIRMATION_COLUMNS)
-                .agg((F.count("batch_id") == 0).alias("is_new"))
-                .withColumn("is_open", F.col("placed_gmt") >= horizon_after(batch, self.settings))
+                .agg(F.min("recorded_gmt").alias("recorded_gmt"))
             )
-            stored = self._confirmed.write(merged.where("is_new OR is_open"), batch_id)
-            self._pass_on(stored.where("is_new"), batch_id)
+            steps = {relay.send: resolved, self.too_late.write: batch.where(~on_time)}
+            run_together(batch.sparkSession, [partial(*step, batch_id) for step in steps.items()])
 
-        def set_aside(batch: DataFrame, batch_id: int) -> None:
-            self.too_late.write(batch.where(~on_time), batch_id)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            steps = [partial(step, batch, batch_id) for step in (confirm, set_aside)]
-            run_together(batch.sparkSession, steps)
+        def confirm(batch: DataFrame, batch_id: int) -> None:
+            self._pass_on(self._confirmed.write(batch, batch_id), batch_id)
 
-        return [self._for_each_batch(tables["hold_request"].where("is_ill = false"), handle)]
+        relayed = on_time_events(relay.stream(self.settings), "placed_gmt", self.settings)
+        unseen = relayed.select(*CONFIRMATION_COLUMNS).dropDuplicates()
+        return [
+            self._for_each_batch(tables["hold_request"].where("is_ill = false"), resolve),
+            self._for_each_batch(unseen, confirm, "update", "confirmations"),
+        ]
 
     def result(self) -> DataFrame:
-        return self._confirmed.read().where("is_new").select(*CONFIRMATION_COLUMNS)
+        return self._confirmed.read().drop("batch_id")
 
     def _pass_on(self, new_confirmations: DataFrame, batch_id: int) -> None:
         """What else is done with a batch's confirmations, once they are stored."""

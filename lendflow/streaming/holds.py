@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,16 +100,17 @@ class HoldLimitAlerts(StreamJob):
 class TrendingTitles(StreamJob):
     """Keeps the most reserved titles of every sliding week.
 
-    The state is a count per title and day, for the days in a window that can still change. Only
-    the windows that a batch touches are ranked again.
+    The state is a count per title and day, and a batch writes only those that it raises. Counts
+    never fall, so a week's new leaders are among its old ones and the batch's titles. Only these are
+    ranked, and only the places that change are written.
     """
 
     name = "trending_titles"
     streamed = ("hold_request",)
 
-    @property
-    def _daily(self) -> BatchLog:
-        return self._state("daily", f"day date, {BIB} bigint, n_holds bigint, is_open boolean")
+    def _daily(self, still_needed: Column) -> UpdateLog:
+        schema = f"day date, {BIB} bigint, n_holds bigint"
+        return UpdateLog(self.outputs.folder("daily"), schema, ["day", BIB], still_needed)
 
     @property
     def _rankings(self) -> UpdateLog:
@@ -118,28 +119,37 @@ class TrendingTitles(StreamJob):
 
     def start(self, tables: Tables) -> list[StreamingQuery]:
         (targets,) = self._lookups(tables, title_targets)
-        total = F.sum("n_holds").alias("n_holds")
-
-        def count(batch: DataFrame, batch_id: int) -> None:
-            horizon = horizon_after(batch, self.settings, timedelta(days=TREND_DAYS - 1))
+        total, touched = F.sum("n_holds").alias("n_holds"), F.max("touched").alias("touched")
+        weeks = F.explode(F.array(*(F.date_add("day", n) for n in range(TREND_DAYS))))
+
+        def count(batch: DataFrame, batch_id: int) -> DataFrame:
+            """The daily counts of the batch's titles, in all the weeks that it can change."""
+            first = batch.agg(F.min("recorded_gmt").alias("recorded_gmt"))
+            horizon = horizon_after(first, self.settings, timedelta(days=TREND_DAYS - 1))
+            log = self._daily(F.col("day") >= utc_day(horizon))
             named = batch.groupBy("record_id", utc_day("placed_gmt").alias("day"))
-            arrived = lookup(named.agg(F.count("*").alias("n_holds")), targets, "record_id")
-            daily = (
-                stack([arrived, self._daily.read_previous(batch_id).where("is_open")])
-                .groupBy("day", BIB)
-                .agg(total, F.bool_or(F.isnull("batch_id")).alias("touched"))
-                .withColumn("is_open", F.col("day") >= utc_day(horizon))
-            )
-            in_windows = self._daily.write(daily, batch_id).withColumn(
-                "last_day", F.explode(F.array(*(F.date_add("day", n) for n in range(TREND_DAYS))))
+            named = named.agg(F.count("*").alias("n_holds"), F.lit(True).alias("touched"))
+            arrived = lookup(named, targets, "record_id")
+            earlier = log.read_keys(arrived.select(BIB).distinct(), batch_id)
+            daily = materialize(stack([arrived, earlier]).groupBy("day", BIB).agg(total, touched))
+            log.write(daily.where("touched").drop("touched"), batch_id)
+            return daily
+
+        def rank(batch: DataFrame, batch_id: int) -> None:
+            in_weeks = count(batch, batch_id).withColumn("last_day", weeks)
+            raised = in_weeks.groupBy("last_day", BIB).agg(total, touched).where("touched")
+            leaders = self._rankings.read_keys(raised.select("last_day").distinct(), batch_id)
+            contenders = (
+                stack([raised, leaders])
+                .groupBy("last_day", BIB)
+                .agg(F.max("n_holds").alias("n_holds"), F.max("position").alias("was"), touched)
             )
-            touched = in_windows.where("touched").select("last_day").distinct()
-            weekly = lookup(in_windows, touched, "last_day").groupBy("last_day", BIB).agg(total)
-            leaders = top_k(weekly, ["last_day"], [F.desc("n_holds"), BIB], TRENDING_TITLES)
-            self._rankings.write(leaders, batch_id)
+            ranked = top_k(contenders, ["last_day"], [F.desc("n_holds"), BIB], TRENDING_TITLES)
+            changed = ranked.where("touched OR position <> was").drop("touched", "was")
+            self._rankings.write(changed, batch_id)
 
         arriving = local_holds(tables).where(is_on_time("placed_gmt", self.settings))
-        return [self._for_each_batch(arriving, count)]
+        return [self._for_each_batch(arriving, rank)]
 
     def result(self) -> DataFrame:
         return self._rankings.read_current()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.errors import LendflowError
+from lendflow.operators.joins import lookup
 from lendflow.operators.ranking import first_per_key
 from lendflow.sinks.outputs import OutputFolder
 
@@ -92,27 +93,36 @@ class BatchState(BatchLog):
 class UpdateLog(BatchLog):
     """A log in which a batch writes only the keys that it changes.
 
-    Merging a period leaves one row for every key so far, and all that came before is retired.
+    Merging a period leaves one row for every key so far, and all that came before is retired. Keys
+    that are not ``still_needed`` are neither read nor merged, so they expire without being written.
     """
 
-    def __init__(self, folder: OutputFolder, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        folder: OutputFolder,
+        schema: str,
+        keys: Sequence[str],
+        still_needed: Column | str = "true",
+    ):
         super().__init__(folder, schema)
         self.keys = list(keys)
+        self._still_needed = still_needed
 
     def read_current(self) -> DataFrame:
         """The row of each key from the latest batch that changed it."""
         return self._latest(self._in_force()).drop("batch_id")
 
     def read_keys(self, wanted: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of the ``wanted`` keys as they stood before a batch."""
+        """The rows as they stood before a batch, for the key columns' values in ``wanted``."""
         self.read_previous(batch_id)
         earlier = self._in_force().where(F.col("batch_id") < batch_id)
-        chosen = earlier.join(wanted.select(*self.keys), self.keys, "left_semi")
-        return self._latest(chosen).drop("batch_id")
+        given = [key for key in self.keys if key in wanted.columns]
+        return self._latest(lookup(earlier, wanted.select(*given), given, "semi")).drop("batch_id")
 
     def _in_force(self) -> DataFrame:
         newest_merge = max(self._merged.listing(), default="")
-        return self.read(p for p in self._periods() if _period_name(p) >= newest_merge)
+        periods = (period for period in self._periods() if _period_name(period) >= newest_merge)
+        return self.read(periods).where(self._still_needed)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc("batch_id")])

@@ -163,18 +163,30 @@ def test_state_stores_follow_the_setting_and_the_session_is_unchanged(
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"
 
 
-@pytest.mark.parametrize(
-    ("job_type", "log", "rows_per_day"),
-    [
-        (NewHolds, "confirmations", 1),
-        (TrendingTitles, "daily", 1),
-        (CheckoutVisits, "visits", 1),
-    ],
-)
-def test_only_recent_rows_are_carried_on(months_apart, outputs, job_type, log, rows_per_day):
-    feed(job_type(outputs), Loads(months_apart, job_type.streamed, 3), 0, 1, 2)
-    state = BatchLog(outputs.folder(log), "is_open boolean").read_last().where("is_open")
-    assert state.count() == rows_per_day
+def test_only_open_visits_are_carried_on(months_apart, outputs):
+    feed(CheckoutVisits(outputs), Loads(months_apart, CheckoutVisits.streamed, 3), 0, 1, 2)
+    state = BatchLog(outputs.folder("visits"), "is_open boolean").read_last().where("is_open")
+    assert state.count() == 1
+
+
+def test_confirmations_are_forgotten_once_no_equal_one_can_follow(months_apart, outputs):
+    job = NewHolds(outputs)
+    progress = feed(job, Loads(months_apart, job.streamed, 3), 0, 1, 2)
+    reports = [batch.stateOperators[0] for batch in progress if batch.numInputRows]
+    assert [(r.numRowsUpdated, r.numRowsRemoved) for r in reports] == [(1, 0), (1, 0), (1, 1)]
+    assert job.result().count() == 3
+
+
+def test_a_title_overtakes_the_leaders_of_a_week_across_batches(spark, library, monkeypatch):
+    monkeypatch.setattr("lendflow.streaming.holds.TRENDING_TITLES", 2)
+    for bib in (1, 2, 3):
+        library.bib(bib)
+    for day, bibs in {0: [1, 1, 2, 2, 3], 6: [3, 3]}.items():
+        for bib in bibs:
+            library.hold(9, bib, placed=at(day))
+    leaders = replay(TrendingTitles, spark, library.save(), Settings(replay_loads=(1, 1)), None)
+    week = leaders.where(F.col("last_day") == at(6).date())
+    assert rows(week, "position", "bib_record_id", "n_holds") == [(1, 3, 3), (2, 1, 2)]
 
 
 @pytest.mark.parametrize(
@@ -201,10 +213,14 @@ def test_only_periods_with_open_events_are_read(months_apart, outputs, monkeypat
     assert all("period000000001" in name for name in still_open.inputFiles())
 
 
-@pytest.mark.parametrize("job_type", [HoldLimitAlerts, SatisfiedHolds, HourlyCheckouts])
+@pytest.mark.parametrize(
+    "job_type",
+    [NewHolds, HoldDigests, TrendingTitles, HoldLimitAlerts, SatisfiedHolds, HourlyCheckouts],
+)
 def test_a_small_batch_writes_little_after_a_large_one(spark, library, outputs, tmp_path, job_type):
     for n in range(1010):
-        library.patron(n)
+        library.patron(n, f"{n}@x.example")
+        library.bib(9000 + n)
         library.item(5000 + n, 9000 + n)
         library.hold(n, 9000 + n, placed=at(minutes=30 * n))
         library.loan(5000 + n, n, out=at(minutes=30 * n))
@@ -240,6 +256,14 @@ def test_finished_periods_are_merged_without_loss(spark, outputs, monkeypatch):
         assert len({Path(name).parent for name in table.inputFiles()}) == n_folders
 
 
+def test_keys_that_are_no_longer_needed_expire_in_the_next_merge(spark, outputs, monkeypatch):
+    monkeypatch.setattr("lendflow.streaming.logs.BATCHES_PER_PERIOD", 2)
+    for batch_id in range(4):
+        recent = UpdateLog(outputs, "id bigint", ["id"], F.col("id") >= batch_id - 2)
+        recent.write(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    assert rows(UpdateLog(outputs, "id bigint", ["id"]).read_current()) == [(1,), (2,), (3,)]
+
+
 def test_missing_state_is_an_error_and_not_a_fresh_start(outputs):
     with pytest.raises(LendflowError, match="cannot resume"):
         BatchLog(outputs, "n int").read_previous(5)
