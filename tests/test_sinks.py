@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import json
+import re
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -14,7 +16,12 @@ from pyspark.sql import functions as F
 from lendflow.errors import LendflowError
 from lendflow.scratch import WorkingTable, materialize, shared_folder
 from lendflow.sinks.delimited import PIPE_SEPARATED, QUOTED_CSV, TAB_SEPARATED
-from lendflow.sinks.documents import document_name, read_documents, write_documents
+from lendflow.sinks.documents import (
+    document_name,
+    document_pieces,
+    read_documents,
+    write_documents,
+)
 from lendflow.sinks.stamps import Stamp
 from lendflow.sources.literals import literal_table
 from tests.awkward import TEXTS
@@ -107,6 +114,26 @@ def test_documents_keep_their_order_under_any_category_name(spark, tmp_path, con
     assert {row.category for row in read_documents(spark, str(tmp_path)).collect()} == set(names)
 
 
+def test_separators_stand_between_all_entries_of_a_document(spark, tmp_path, conf, monkeypatch):
+    conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("lendflow.sinks.documents.LINES_PER_PIECE", 3)
+    lines = spark.range(6001).selectExpr("if(id = 7, 'one', 'many') category", "id", "string(id) line")
+    envelopes = dict.fromkeys(["none", "one", "many"], ("[", "]"))
+    write_documents(lines, str(tmp_path), list(envelopes), "json", ["id"], envelopes, ",")
+    found = [json.loads((tmp_path / f"{name}.json").read_text()) for name in envelopes]
+    assert found == [[], [7], [n for n in range(6001) if n != 7]]
+
+
+def test_the_plan_of_a_document_is_the_same_for_2_and_2000_pieces(spark, capsys):
+    plans = []
+    for n_lines in (2 * 1024, 2000 * 1024):
+        lines = spark.range(n_lines).selectExpr("'feed' AS category", "id", "string(id) AS line")
+        document_pieces(lines, ["feed"], ["id"], {"feed": ("[", "]")}, ",").explain()
+        plans.append(re.sub(r"\d+", "", capsys.readouterr().out))
+    assert plans[0] == plans[1]
+    assert not re.search("Join|Window|Python", plans[0])
+
+
 def test_stamps_recognize_only_their_own_names():
     stamp = Stamp("overdue", "%m%d%y")
     assert stamp.name(date(2014, 6, 30)) == "overdue063014"
