@@ -35,61 +35,59 @@ COMPILED_RULES = (
 
 @dataclass(frozen=True)
 class Trait:
-    """A fact about a title: ``test(*arguments)`` holds for one of its rows of kind ``shown_by``."""
+    """A fact about a title: the SQL ``condition`` holds for one of its rows of kind ``shown_by``."""
 
     shown_by: str
-    test: Callable[..., Column]
-    arguments: tuple = ()
+    condition: str
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    conditions = list(conditions)
-    return reduce(or_, conditions) if conditions else F.lit(False)
+def _any(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "false"
 
 
-def fits_any(location: Column | str, patterns: Iterable[str | None]) -> Column:
-    """Whether a location fits one of the patterns, in which only ``%`` is special."""
-    literal = (p.replace("\\", "\\\\").replace("_", "\\_") for p in patterns if p is not None)
-    return _any(F.like(location, F.lit(pattern)) for pattern in literal)
+def _literal(text: str | None) -> str:
+    """A rule's text in SQL. As bytes, it needs no escaping whatever it holds."""
+    return "string(NULL)" if text is None else f"string(X'{text.encode().hex()}')"
 
 
-def _shelved_at(*patterns: str | None) -> Column:
-    return fits_any("location_code", patterns)
+def _fits(column: str, patterns: Iterable[str | None]) -> str:
+    exact = (p.replace("\\", "\\\\").replace("_", "\\_") for p in patterns if p is not None)
+    return _any(f"{column} LIKE {_literal(pattern)}" for pattern in exact)
 
 
-def _code_is(column: str, code: str) -> Column:
-    return F.col(column) == code
+def fits_any(column: str, patterns: Iterable[str | None]) -> Column:
+    """Whether a location fits one of the patterns, in which only ``%`` is special."""
+    return F.expr(_fits(column, patterns))
 
 
-def _code_is_not(column: str, code: str) -> Column:
-    return F.col(column) != code
+def _shelved_at(patterns: Iterable[str | None]) -> Trait:
+    return Trait("link", _fits("location_code", patterns))
 
 
-def _call_number_passes(test: str, low: str | None, high: str | None) -> Column:
+def _call_number_passes(test: str | None, low: str | None, high: str | None) -> Trait:
     """Call numbers compare as text."""
-    call = fields.CALL_NUMBER.value
-    match test:
-        case "prefix":
-            return call.startswith(F.lit(low))
-        case "inside":
-            return (call >= low) & (call < high)
-        case "outside":
-            return (call < low) | (call > high)
-    return F.lit(False)
+    low, high = _literal(low), _literal(high)
+    tests = {
+        "prefix": f"startswith(content, {low})",
+        "inside": f"content >= {low} AND content < {high}",
+        "outside": f"content < {low} OR content > {high}",
+    }
+    return has_field(fields.CALL_NUMBER, tests.get(test, "false"))
 
 
-def _date_mentions(*years: int) -> Column:
-    return _any(fields.PUBLICATION_DATE.value.contains(str(year)) for year in years)
+def has_field(field: fields.Field, condition: str = "true") -> Trait:
+    """The trait of having an occurrence of a subfield that meets a condition."""
+    return Trait("subfield", f"({field.condition}) AND ({condition})")
 
 
-LINKED = Trait("link", lambda: F.lit(True))
-SERIAL = Trait("subfield", lambda: fields.SERIAL_MARKER.selects)
-DATED = Trait("subfield", lambda: F.isnotnull(fields.PUBLICATION_DATE.value))
+LINKED = Trait("link", "true")
+SERIAL = has_field(fields.SERIAL_MARKER)
+DATED = has_field(fields.PUBLICATION_DATE, "content IS NOT NULL")
 
 
 def published_in(years: Iterable[int]) -> Trait:
     """The trait of having one of the years anywhere in a publication date text."""
-    return Trait("subfield", _date_mentions, tuple(years))
+    return has_field(fields.PUBLICATION_DATE, _any(f"contains(content, '{y:d}')" for y in years))
 
 
 @dataclass(frozen=True)
@@ -113,13 +111,12 @@ class Rule:
     @property
     def required(self) -> list[Trait]:
         """The traits that a matching title has."""
-        call = (self.call_test, self.call_low, self.call_high)
         tests = [
-            (self.location_like, Trait("link", _shelved_at, tuple(self.location_like or ()))),
-            (self.language_is, Trait("bib", _code_is, ("language_code", self.language_is))),
-            (self.format_is, Trait("bib", _code_is, ("bcode2", self.format_is))),
-            (self.format_not, Trait("bib", _code_is_not, ("bcode2", self.format_not))),
-            (self.call_test, Trait("subfield", _call_number_passes, call)),
+            (self.location_like, _shelved_at(self.location_like or ())),
+            (self.language_is, Trait("bib", f"language_code = {_literal(self.language_is)}")),
+            (self.format_is, Trait("bib", f"bcode2 = {_literal(self.format_is)}")),
+            (self.format_not, Trait("bib", f"bcode2 <> {_literal(self.format_not)}")),
+            (self.call_test, _call_number_passes(self.call_test, self.call_low, self.call_high)),
         ]
         return [trait for setting, trait in tests if setting is not None]
 
@@ -131,7 +128,7 @@ class Rule:
     @property
     def exempting(self) -> list[Trait]:
         """The traits that put a title in the category's feed without any other test."""
-        return [] if self.exempt_like is None else [Trait("link", _shelved_at, (self.exempt_like,))]
+        return [] if self.exempt_like is None else [_shelved_at([self.exempt_like])]
 
 
 @lru_cache(maxsize=8)
@@ -187,6 +184,28 @@ class Classifier:
             {word: F.col(word).bitwiseOR(bits) for word, bits in own}
         )
 
+    def profiles_with(self, tables: Tables, further: fields.Field, *figures: Column) -> DataFrame:
+        """Every bib with all its traits and, from the same scan, ``figures`` of ``further`` fields.
+
+        Subfields are grouped apart from copies, so a snapshot's buckets spare them the shuffle.
+        """
+
+        def shown(rows: str) -> list[Column]:
+            own = zip(self._words, self._bits(rows), strict=True)
+            return [F.bit_or(bits).alias(f"{rows}_{word}") for word, bits in own]
+
+        links = tables.join(records.primary_links(tables), records.items(tables), ITEM, "left")
+        subfields = (TESTED_FIELDS | further).rows(tables).withColumnRenamed("record_id", BIB)
+        of_copies = tables.aligned(links.groupBy(BIB).agg(*shown("link")), BIB)
+        of_fields = subfields.groupBy(BIB).agg(*shown("subfield"), *figures)
+        joined = records.bibs(tables).join(of_fields, BIB, "left").join(of_copies, BIB, "left")
+        return joined.withColumns(
+            {
+                word: bits.bitwiseOR(F.expr(f"nvl(link_{word}, 0) | nvl(subfield_{word}, 0)"))
+                for word, bits in zip(self._words, self._bits("bib"), strict=True)
+            }
+        )
+
     def has(self, trait: Trait) -> Column:
         """Whether a profile has a trait."""
         word, bit = self._places[trait]
@@ -204,10 +223,8 @@ class Classifier:
 
     def is_exempt(self, rule: Column) -> Column:
         """Whether a profile has a copy at the exempt location of one element of ``rules_where``."""
-        return _any(
-            F.col(word).bitwiseAND(rule["exempting"][index]) != 0
-            for index, word in enumerate(self._words)
-        )
+        shared = (F.col(word).bitwiseAND(rule["exempting"][n]) for n, word in enumerate(self._words))
+        return reduce(or_, (bits != 0 for bits in shared))
 
     def rules_where(self, condition: Callable[[Column], Column]) -> Column:
         """The rules, as an array of structs, for which a condition on the profile holds."""
@@ -242,8 +259,8 @@ class Classifier:
 
     def _bits(self, shown_by: str) -> list[Column]:
         """The words of the bit set that one row of the given kind contributes."""
-        words = [F.lit(0).cast("bigint")] * len(self._words)
+        words = ["0L"] * len(self._words)
         for trait, (word, bit) in self._places.items():
             if trait.shown_by == shown_by:
-                words[word] += F.when(trait.test(*trait.arguments), 1 << bit).otherwise(0)
-        return words
+                words[word] += f" | if({trait.condition}, {1 << bit}L, 0L)"
+        return list(map(F.expr, words))

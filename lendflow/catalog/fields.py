@@ -8,18 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.catalog.records import BIB
-from lendflow.concurrency import run_together
+from lendflow.operators.bloom import BloomFilter
 from lendflow.operators.combinations import with_combinations
 from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
-from lendflow.scratch import materialize
 from lendflow.sources.tables import Tables
 
 
@@ -79,34 +78,31 @@ BARCODE = Field("varfield", "varfield_type_code = 'b'")
 BRIEF_TITLE = Field("varfield", "varfield_type_code = 't' AND marc_tag IS NULL")
 
 
-def with_fields(rows: DataFrame, tables: Tables, **fields: Field) -> DataFrame:
-    """Add attributes of each row's bib: one row per combination, an absent one being null."""
+def with_fields(
+    rows: DataFrame, tables: Tables, facts: DataFrame | None = None, **fields: Field
+) -> DataFrame:
+    """Add attributes of each row's bib: one row per combination, an absent one being null.
+
+    Each long table is scanned once for all of them. See ``with_combinations`` for ``facts``.
+    """
 
     def occurrences(table: str) -> DataFrame:
         here = {name: field for name, field in fields.items() if field.table == table}
-        names = F.array_compact(F.array(*(F.when(f.selects, name) for name, f in here.items())))
-        every = reduce(or_, here.values())
-        found = every.rows(tables).select("record_id", F.explode(names), every.content)
-        return found.toDF(BIB, "attribute", "value")
+        names = ", ".join(f"if({field.condition}, '{name}', NULL)" for name, field in here.items())
+        every, attribute = reduce(or_, here.values()), F.expr(f"explode(array({names}))")
+        found = every.rows(tables).select("record_id", attribute, every.content)
+        return found.toDF(BIB, "attribute", "value").where("attribute IS NOT NULL")
 
     values = stack(map(occurrences, sorted({field.table for field in fields.values()})))
-    return with_combinations(rows, values, BIB, list(fields))
+    return with_combinations(rows, values, BIB, list(fields), facts)
 
 
-def narrowed(tables: Tables, wanted: Sequence[Field], bibs: DataFrame) -> Tables:
-    """The tables with the long ones cut down to the ``wanted`` attributes of some bibs.
+def narrowed(tables: Tables, bibs: DataFrame) -> Tables:
+    """The tables with the long ones cut down, as they are scanned, to about the rows of some bibs.
 
-    A job that joins many attributes then scans each long table once, not once per attribute.
+    What a job then shuffles follows the number of those bibs, and not the size of the catalogue.
     """
-    owners = bibs.selectExpr(f"{BIB} AS record_id").distinct()
-
-    def extract(table: str) -> DataFrame:
-        rows = reduce(or_, (field for field in wanted if field.table == table)).rows(tables)
-        return materialize(lookup(rows, owners, "record_id", "left_semi"))
-
-    names = sorted({field.table for field in wanted})
-    extracts = run_together(tables.spark, [partial(extract, name) for name in names])
-    return tables.replace(**dict(zip(names, extracts, strict=True)))
+    return tables.sifted(BloomFilter(bibs.select(BIB)), subfield="record_id", varfield="record_id")
 
 
 def greatest_values(tables: Tables, **fields: Field) -> DataFrame:

@@ -11,52 +11,71 @@ from pyspark.sql import functions as F
 from lendflow.operators.joins import lookup
 from lendflow.operators.multisets import stack
 from lendflow.operators.ranges import explode_range
-from lendflow.scratch import materialize
+from lendflow.operators.ranking import top_k
+from lendflow.scratch import materialize, materialize_apart
 
-# A key with more combinations is worked on by many tasks. This changes no result.
-MANY_COMBINATIONS = 1000
+# A key with more values or combinations is worked on by many tasks. This changes no result.
+MANY_VALUES, MANY_COMBINATIONS = 64, 1000
 
 
 def with_combinations(
-    rows: DataFrame, values: DataFrame, key: str, names: Sequence[str]
+    rows: DataFrame,
+    values: DataFrame,
+    key: str,
+    names: Sequence[str],
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Each row once per combination of its key's values, with a column for each of ``names``.
 
     ``values`` has the ``key``, an ``attribute`` name and a ``value``. The result is that of one
-    left join per attribute: repeats and nulls count, and an absent attribute is one null.
+    left join per attribute: repeats and nulls count, and an absent attribute is one null. Given
+    ``facts``, the rows must be unique on the key, and the result is that of joining those too.
 
     An ordinary key's few values travel as arrays through a single join, and are combined only after
-    it. The values of a *heavy* key are counted and then spread over a grid of tasks.
+    it. That one pass also shows which keys are *heavy*. Only if there are any, their values are
+    read again, counted and spread over a grid of tasks.
     """
-    counts = [F.count_if(F.col("attribute") == name).alias(f"_n_{name}") for name in names]
-    n_combinations = math.prod(F.greatest(f"_n_{name}", F.lit(1.0)) for name in names)
-    heavy = values.groupBy(key).agg(*counts).where(n_combinations > MANY_COMBINATIONS)
-    if heavy.isEmpty():
-        return _gathered(rows, values, key, names)
-    heavy = materialize(heavy)
-    ordinary = (lookup(side, heavy, key, "left_anti") for side in (rows, values))
-    both = [_gathered(*ordinary, key, names), _spread(rows, values, heavy, key, names)]
-    return stack(both).select(*rows.columns, *names)
+    gathered = _gathered(values, key, names)
+    if facts is None:
+        joined = lookup(rows, gathered, key, "left")
+    else:
+        joined = rows.join(gathered, key, "left")
+    combined, heavy = (
+        some if some is None or facts is None else lookup(facts, some, key)
+        for some in materialize_apart(joined, F.col("_heavy"))
+    )
+    columns = combined.drop("_heavy").columns
+    for name in names:
+        combined = combined.withColumn(name, F.explode_outer(name))
+    if heavy is not None:
+        combined = stack([combined, _spread(heavy.drop("_heavy", *names), values, key, names)])
+    return combined.select(*columns)
 
 
-def _gathered(rows: DataFrame, values: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+def _gathered(values: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Per key, an array for each attribute, and whether the key is too ``_heavy`` for them."""
+    # One value beyond the limit proves a key heavy, so its other values are never shuffled.
+    enough = top_k(values, [key], [key], MANY_VALUES + 1)
+    # The rows are in order already, which a window uses and an aggregate would not.
+    by_key = f"OVER (PARTITION BY {key})"
     # Wrapped in a struct, a null value is collected like any other.
-    lists = (F.when(F.col("attribute") == name, F.struct("value")) for name in names)
-    gathered = values.groupBy(key).agg(*map(F.collect_list, lists)).toDF(key, *names)
-    combined = lookup(rows, gathered, key, "left")
-    for name in names:
-        combined = combined.withColumn(name, F.explode_outer(F.col(name)["value"]))
-    return combined.select(*rows.columns, *names)
+    lists = (f"collect_list(if(attribute = '{n}', struct(value), NULL)) {by_key} {n}" for n in names)
+    gathered = enough.selectExpr(key, "position", *lists).where("position = 1")
+    n_values = " + ".join(f"size({name})" for name in names)
+    n_combinations = " * ".join(f"greatest(size({name}), 1D)" for name in names)
+    is_heavy = f"{n_values} > {MANY_VALUES} OR {n_combinations} > {MANY_COMBINATIONS}"
+    return gathered.selectExpr(key, *(f"{n}.value AS {n}" for n in names), f"{is_heavy} AS _heavy")
 
 
-def _spread(
-    rows: DataFrame, values: DataFrame, heavy: DataFrame, key: str, names: Sequence[str]
-) -> DataFrame:
+def _spread(rows: DataFrame, values: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     """Rows are cut into *lanes* and values into *shares*, and each lane meets each share."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_lanes, cell = math.isqrt(n_tasks) + 1, [key, "_lane", "_share"]
-    counted = lookup(values, heavy, key).groupBy(*heavy.columns, "attribute", "value").count()
-    counted = materialize(counted.withColumnRenamed("count", "_repeats"))
+    theirs = lookup(values, materialize(rows.select(key).distinct()), key, "left_semi")
+    counted = theirs.groupBy(key, "attribute", "value").agg(F.count("*").alias("_repeats"))
+    counted = materialize(counted)
+    counts = (F.count_if(F.col("attribute") == name).alias(f"_n_{name}") for name in names)
+    heavy = counted.groupBy(key).agg(*counts)
     combined = lookup(rows, heavy, key).withColumn("_times", F.lit(1).cast("bigint"))
     for name in names:
         n_shares = F.greatest(F.least(f"_n_{name}", F.lit(n_lanes)), F.lit(1))

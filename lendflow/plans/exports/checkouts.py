@@ -85,10 +85,9 @@ def checkout_rows(tables: Tables, days: Sequence[date], settings: Settings) -> D
         "export_day",
         "late",
     )
-    linked = materialize(linked)
-    attributes = fields.narrowed(tables, list(ATTRIBUTES.values()), linked)
+    lent = lookup(records.all_links(tables), _loans_on(tables, days), ITEM, "left_semi")
     return (
-        fields.with_fields(linked, attributes, **ATTRIBUTES)
+        fields.with_fields(linked, fields.narrowed(tables, lent), **ATTRIBUTES)
         .withColumns({name: F.coalesce(name, f"whole_{name}") for name in ("call_number", "lccn")})
         .select(*HEADER, "export_day", "late")
     )
@@ -123,8 +122,7 @@ def daily_checkout_export(
     A rerun replaces that day's output. Outputs stamped more than 60 days earlier are retired.
     """
     exports = OutputFolder(spark, out).folder(FOLDER)
-    rows = checkout_rows(Tables.of(spark, source), [settings.as_of], settings)
-    rows = materialize(rows.select(*HEADER))
+    rows = checkout_rows(Tables.of(spark, source), [settings.as_of], settings).select(*HEADER)
     QUOTED_CSV.write(exports, STAMP.name(settings.as_of), rows.withColumnsRenamed(HEADER))
     exports.retire_before(settings.as_of - RETENTION, STAMP.day)
     return rows

@@ -40,6 +40,7 @@ EXPORT = Stamp("collection_")
 STORED_ROWS = Stamp("rows_")
 STATUS = Stamp("status_")
 CHANGES = Stamp("changes_")
+STAMPS = (EXPORT, STORED_ROWS, STATUS, CHANGES)
 RETENTION = timedelta(days=100)
 
 
@@ -47,14 +48,16 @@ def _exported_barcodes(tables: Tables, settings: Settings) -> DataFrame:
     """The full-length barcodes of known items, once per primary bib."""
     barcodes = fields.BARCODE.values(tables, "barcode", ITEM)
     barcodes = barcodes.where(F.length("barcode") >= settings.min_barcode_length)
-    barcodes = lookup(barcodes, records.items(tables), ITEM, "left_semi")
-    return lookup(barcodes, records.primary_links(tables), ITEM)
+    barcodes = tables.join(barcodes, records.items(tables), ITEM, "left_semi")
+    return tables.join(barcodes, records.primary_links(tables), ITEM)
 
 
 def collection_rows(tables: Tables, settings: Settings) -> DataFrame:
     """Each full-length barcode with its title's ISBN, or else UPC, call number and title.
 
-    A barcode appears once per combination of its bib's repeated attributes.
+    A barcode appears once per combination of its bib's repeated attributes. The title side and
+    the copy side are each put together by their own id, which on a snapshot shuffles nothing. They
+    then meet in a single join.
     """
     titles = (
         records.bibs(tables)
@@ -62,9 +65,9 @@ def collection_rows(tables: Tables, settings: Settings) -> DataFrame:
         .join(records.best_titles(tables), BIB, "left")
         .select(BIB, record_label("b", "bib_num").alias("bib_num"), "title")
     )
-    copies = lookup(_exported_barcodes(tables, settings), titles, BIB).drop(ITEM)
+    copies = _exported_barcodes(tables, settings).drop(ITEM)
     return (
-        fields.with_fields(copies, tables, **ATTRIBUTES)
+        fields.with_fields(titles, tables, copies, **ATTRIBUTES)
         .withColumn("isbn_field", F.coalesce("isbn", "upc"))
         .withColumn("call_number", F.coalesce("call", "whole_call"))
         .where("isbn_field IS NOT NULL")
@@ -99,7 +102,7 @@ def collection_export(
         report(False, f"{name} was not completed: {error}")
         raise
     report(True, f"{name} is complete and ready for delivery.")
-    for stamp in (EXPORT, STORED_ROWS, STATUS, CHANGES):
+    for stamp in STAMPS:
         exports.retire_before(day - RETENTION, stamp.day)
     return rows
 

@@ -71,6 +71,7 @@ def uncategorized_locations(spark: SparkSession, source: Source) -> DataFrame:
         .where(code.isNotNull())
         .groupBy(code)
         .agg(F.count("*").alias("n_items"))
-        .where(~fits_any(code, patterns))
-        .withColumn("likely_meant", F.when(fits_any(tidied, patterns), tidied))
+        .where(~fits_any("location_code", patterns))
+        .withColumn("likely_meant", tidied)
+        .withColumn("likely_meant", F.when(fits_any("likely_meant", patterns), tidied))
     )

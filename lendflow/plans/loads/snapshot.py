@@ -11,6 +11,7 @@ from lendflow.concurrency import run_together
 from lendflow.operators.multisets import stack
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
+from lendflow.sources.buckets import BUCKET_KEYS, write_bucketed
 from lendflow.sources.literals import literal_table
 from lendflow.sources.tables import Source, Tables
 
@@ -38,13 +39,15 @@ SORT_COLUMNS = {
 QUARANTINE = "quarantine"
 
 
-def _load_table(extracts: Tables, name: str, snapshot: str) -> None:
+def _load_table(extracts: Tables, snapshot: str, n_buckets: int, name: str) -> None:
     rows, needed = extracts[name], NEEDED_COLUMNS[name]
     unusable = " OR ".join(f"{column} IS NULL" for column in needed)
-    usable = rows.where(f"NOT ({unusable})")
-    if name in SORT_COLUMNS:
-        usable = usable.sortWithinPartitions(*SORT_COLUMNS[name])
-    usable.write.parquet(f"{snapshot}/{name}.parquet")
+    usable, order = rows.where(f"NOT ({unusable})"), SORT_COLUMNS.get(name, [])
+    path = f"{snapshot}/{name}.parquet"
+    if n_buckets and name in BUCKET_KEYS:
+        write_bucketed(usable, name, path, n_buckets, order)
+    else:
+        (usable.sortWithinPartitions(*order) if order else usable).write.parquet(path)
     # This second scan is cheap: Parquet's null counts rule out every block without a fault.
     reason = F.concat_ws(", ", *(F.when(F.isnull(column), f"no {column}") for column in needed))
     rejects = rows.where(unusable).withColumn("reason", reason)
@@ -58,12 +61,17 @@ def snapshot_load(
 
     A table that differs from its declared schema stops the load before anything is written. The
     snapshot appears only when all its tables are complete, and is laid out like an input folder.
-    The result counts the rows read, loaded and quarantined per table.
+    Its catalogue tables are bucketed by record id, so that the day's jobs join them without a
+    shuffle. The result counts the rows read, loaded and quarantined per table.
     """
     extracts = Tables.of(spark, source)
     extracts.check(NEEDED_COLUMNS)
+    n_buckets = settings.snapshot_buckets
+    if n_buckets is None:
+        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with OutputFolder(spark, out).folder("snapshots").publish(str(settings.as_of)) as path:
-        run_together(spark, [partial(_load_table, extracts, name, path) for name in NEEDED_COLUMNS])
+        load = partial(_load_table, extracts, path, n_buckets)
+        run_together(spark, [partial(load, name) for name in NEEDED_COLUMNS])
 
     stages = {
         "rows_read": extracts,

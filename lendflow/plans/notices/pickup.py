@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.catalog import fields, records
-from lendflow.catalog.records import ITEM, ON_PICKUP_SHELF, PATRON
+from lendflow.catalog.records import BIB, ITEM, ON_PICKUP_SHELF, PATRON
 from lendflow.functions.dates import format_day
 from lendflow.functions.identifiers import record_label
 from lendflow.functions.text import without_trailing_slashes
 from lendflow.operators.joins import lookup
 from lendflow.plans.notices.kinds import PICKUP
-from lendflow.scratch import materialize
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.delimited import PIPE_SEPARATED
 from lendflow.sinks.outputs import OutputFolder
@@ -31,7 +30,9 @@ def pickup_rows(tables: Tables) -> DataFrame:
     patrons = records.patrons(tables).join(records.patron_numbers(tables), PATRON)
     ready = lookup(tables["hold_request"].withColumnRenamed("record_id", ITEM), shelved, ITEM)
     linked = lookup(lookup(ready, patrons, PATRON), records.primary_links(tables), ITEM)
-    return fields.with_notice_titles(linked, tables).select(
+    linked = linked.select(BIB, "updated_gmt", "item_num", "patron_num", "pickup_location_code")
+    on_shelf = tables.join(records.primary_links(tables), _on_pickup_shelf(tables), ITEM)
+    return fields.with_notice_titles(linked, fields.narrowed(tables, on_shelf)).select(
         without_trailing_slashes("title").alias("title"),
         format_day("updated_gmt").alias("last_update"),
         record_label("i", "item_num").alias("item_no"),
@@ -52,7 +53,7 @@ def pickup_notices(
 
     Everyone with a hold on that very item is notified, whatever the hold's status.
     """
-    rows = materialize(pickup_rows(Tables.of(spark, source)))
+    rows = pickup_rows(Tables.of(spark, source))
     write_pickup_notices(OutputFolder(spark, out), rows, settings.as_of)
     return rows
 

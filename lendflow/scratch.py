@@ -6,10 +6,11 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from lendflow.errors import LendflowError
 from lendflow.sinks.files import Files
+from lendflow.sources.literals import literal_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +48,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return WorkingTable(rows.sparkSession).replace(rows)
 
 
+def materialize_apart(rows: DataFrame, is_rare: Column) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``materialize``, as two tables: the other rows, and the rare ones or None.
+
+    Whether there are rare ones is told by the files that the one pass wrote, and costs no query.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    marked = rows.withColumn("rare", is_rare.eqNullSafe(True))
+    _scratch_writer(marked).parquet(path, partitionBy="rare")
+    reader, written = spark.read.schema(rows.schema), Files(spark, path).find(path, "rare=*")
+    tables = {name: reader.parquet(f"{path}/{name}") for name in written}
+    rare = tables.pop("rare=true", None)
+    return tables.get("rare=false") or literal_table(spark, [], rows.schema), rare
+
+
+def _scratch_writer(rows: DataFrame) -> DataFrameWriter:
+    """Only the job that wrote a scratch table reads it, so it needs no mark of success."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 class WorkingTable:
     """A scratch table for a loop, which keeps only the rows of the latest pass."""
 
@@ -58,7 +79,7 @@ class WorkingTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may derive from the previous ones, and then remove those."""
         previous, self._folder = self._folder, self._files.temporary_folder(self._parent, "step")
-        rows.write.parquet(f"{self._folder}/rows")
+        _scratch_writer(rows).parquet(f"{self._folder}/rows")
         if previous:
             self._files.remove_temporary(previous)
         return rows.sparkSession.read.schema(rows.schema).parquet(f"{self._folder}/rows")

@@ -24,6 +24,9 @@ class Settings:
     # Names and addresses that appear in messages and feeds.
     library_name: str = "Example Library"
     catalog_url: str = "https://catalog.example"
+    record_path: str = "/record/b{id}"
+    # The library's own mirrors of covers and summaries, unless feeds link straight to the provider.
+    link_to_provider: bool = False
     covers_url: str = "https://covers.example"
     notes_url: str = "https://notes.example"
     # What partners call the library in file names and upload folders.
@@ -38,6 +41,10 @@ class Settings:
     summary_upc_url: str = (
         "https://media.example/index.php?isbn=/avsummary.xml&client=demo&upc={id}"
     )
+    read_more_isbn_url: str = "https://books.example/index.aspx?isbn={id}/summary.html&client=demo"
+    read_more_upc_url: str = (
+        "https://media.example/index.php?isbn=/avsummary.html&client=demo&upc={id}"
+    )
 
     # Lending policy.
     hold_limit: int = 15
@@ -59,8 +66,11 @@ class Settings:
     recent_days: int = 7
     history_days: int = 30
     review_days: int = 181
+    report_months: int = 6
     lateness_hours: int = 48
 
+    # Buckets per table in a snapshot: by default as many as shuffle partitions, and 0 for none.
+    snapshot_buckets: int | None = None
     # A stream's checkpoint fixes its number of state stores, so allow for growth from the start.
     state_partitions: int = 8
     # The number of loads in each run of a replay.
@@ -92,6 +102,13 @@ class Settings:
         """The days that backfills cover."""
         return self.last_days(self.history_days)
 
+    @property
+    def month_starts(self) -> list[date]:
+        """The first day of each month in a monthly report, and then that of the month after."""
+        following = 12 * self.as_of.year + self.as_of.month
+        months = range(following - self.report_months, following + 1)
+        return [date(month // 12, month % 12 + 1, 1) for month in months]
+
     @property
     def recent_since(self) -> datetime:
         """The first instant that counts as recent."""

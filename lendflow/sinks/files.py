@@ -15,13 +15,18 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = context._gateway
+        self._path = self._class("Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """A path in full, with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that fit a glob pattern, relative to ``folder``."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
@@ -54,6 +59,21 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def supersede(self, source: str, target: str) -> None:
+        """Rename a file to ``target`` in one step, also if its previous edition is there."""
+        system, paths = self._system, (self._path(source), self._path(target))
+        # A side file with checksums could not change in the same step, so it is left behind.
+        if self._class("ChecksumFileSystem")._java_lang_class.isInstance(system):
+            system = system.getRawFileSystem()
+        if self.find(target, "*"):
+            raise IsADirectoryError(target)
+        if not system.rename(*paths):
+            # HDFS renames onto a file only when told to.
+            options = self._gateway.new_array(self._class("Options$Rename"), 1)
+            options[0] = self._class("Options$Rename").OVERWRITE
+            context = self._class("FileContext").getFileContext(system.getUri(), system.getConf())
+            context.rename(*paths, options)
+
     def make_folder(self, path: str) -> None:
         """Make a new folder. An existing one is an error."""
         if self.exists(path):
@@ -80,6 +100,9 @@ class Files:
         finally:
             self._system.delete(self._path(folder), True)
 
+    def _class(self, name: str):
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{name}")
+
     def _unique_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self.make_folder(folder)

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.concurrency import run_together
 from lendflow.errors import LendflowError
+from lendflow.operators.bloom import BloomFilter
+from lendflow.operators.joins import lookup
 from lendflow.scratch import materialize
 from lendflow.sinks.outputs import OutputFolder
+from lendflow.sources.buckets import BUCKET_KEYS, count_buckets, read_bucketed
 from lendflow.sources.schemas import DAILY_TABLES, SCHEMAS, check_schema
 
 
@@ -32,6 +35,7 @@ class Tables:
         self.folders = folders
         self._given = frames
         self._opened: dict[str, DataFrame] = dict(frames)
+        self._buckets = dict.fromkeys(frames.keys() & BUCKET_KEYS, 0)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Tables:
@@ -40,15 +44,36 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def replace(self, **frames: DataFrame) -> Tables:
         """The same bundle with some tables swapped, for example for a stream."""
         swapped = Tables(self.spark, *self.folders, **{**self._given, **frames})
         swapped._opened = {**self._opened, **frames}
+        swapped._buckets = self._buckets | swapped._buckets
         return swapped
 
+    def sifted(self, wanted: BloomFilter, **keys: str) -> Tables:
+        """The same bundle with some tables cut down to about the rows whose key is ``wanted``."""
+        sifted = self.replace(**{name: wanted.sift(self[name], key) for name, key in keys.items()})
+        sifted._buckets = dict(self._buckets)
+        return sifted
+
+    def join(self, facts: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join rows of catalogue tables on the id that a snapshot buckets both of them by.
+
+        There, each bucket meets its counterpart and nothing is shuffled. Plain tables have to be
+        shuffled anyway, and are then joined so that a hot key can be split.
+        """
+        if self._n_buckets:
+            return facts.join(details, key, how)
+        return lookup(facts, details, key, how)
+
+    def aligned(self, rows: DataFrame, key: str) -> DataFrame:
+        """Derived rows in the buckets of a snapshot, so that a join moves them and not its tables."""
+        return rows.repartition(self._n_buckets, key) if self._n_buckets else rows
+
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """An intermediate result that several jobs start from. ``SharedTables`` builds it once."""
         return build()
@@ -66,6 +91,20 @@ class Tables:
         stored = self.spark.read.parquet(self._path(name)) if given is None else given
         check_schema(name, stored.schema)
 
+    @property
+    def _n_buckets(self) -> int:
+        """The number of buckets that all the catalogue tables in use have, or else 0."""
+        counts = set(self._buckets.values())
+        return counts.pop() if len(counts) == 1 else 0
+
+    def _open(self, name: str) -> DataFrame:
+        path = self._path(name)
+        if name in BUCKET_KEYS:
+            self._buckets[name] = count_buckets(self.spark, path)
+        if self._buckets.get(name):
+            return read_bucketed(self.spark, name, path, self._buckets[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
     def _path(self, name: str) -> str:
         for folder in self.folders:
             outputs, plain = OutputFolder(self.spark, folder), f"{folder}/{name}.parquet"
