@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.dates import utc_day
@@ -47,3 +49,26 @@ def running_totals(changes: DataFrame, key: str) -> DataFrame:
     today = F.sum("change").over(Window.partitionBy(key, "_day").orderBy("at"))
     total = (F.col("_carried") + today).alias("total")
     return net.join(carried, [key, "_day"]).select(key, "at", "change", total)
+
+
+def later_totals(
+    events: DataFrame, key: str, totals: Mapping[str, Callable[[str], Column]]
+) -> DataFrame:
+    """For each ``key`` and instant ``at``, totals over the key's events at later instants.
+
+    ``totals`` gives a sum, minimum or maximum for each column. A key's days are worked through in
+    parallel, each with one more row that stands for all the days after it.
+    """
+
+    def combined(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(total(name).alias(name) for name, total in totals.items()))
+
+    def after_each(rows: DataFrame, time: str, *keys: str) -> DataFrame:
+        backwards = Window.partitionBy(*keys).orderBy(F.desc_nulls_first(time))
+        later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: total(name).over(later) for name, total in totals.items()})
+
+    instants = materialize(combined(events, key, "at").withColumn("_day", utc_day("at")))
+    carried = after_each(combined(instants, key, "_day"), "_day", key)
+    both = instants.unionByName(carried, allowMissingColumns=True)
+    return after_each(both, "at", key, "_day").where("at IS NOT NULL").drop("_day")

@@ -53,9 +53,14 @@ SCHEMAS = {
         "id bigint, item_record_id bigint, patron_record_id bigint, checkout_gmt timestamp, "
         "due_gmt timestamp, returned_gmt timestamp, loanrule_code_num int, renewal_count int"
     ),
+    "hold_history": (
+        "id bigint, patron_record_id bigint, record_id bigint, placed_gmt timestamp, "
+        "is_ill boolean, pickup_location_code string, item_record_id bigint, ready_gmt timestamp, "
+        "closed_gmt timestamp, outcome string"
+    ),
 }
-# Only the jobs that look back over returned loans need their history.
-DAILY_TABLES = tuple(name for name in SCHEMAS if name != "loan_history")
+# Only the jobs that look back over returned loans and closed holds need their histories.
+DAILY_TABLES = tuple(name for name in SCHEMAS if not name.endswith("_history"))
 
 
 class SchemaMismatch(LendflowError):

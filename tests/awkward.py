@@ -89,6 +89,7 @@ def awkward_library(folder: Path, seed: int) -> Library:
     library, dice = Library(folder), _Dice(seed)
     for fill in (_add_records, _add_fields, _add_events, _add_responses, _add_returns):
         fill(library, dice)
+    _add_closed_holds(library, dice)
     _add_rules(library)
     return library
 
@@ -178,6 +179,16 @@ def _add_returns(library, dice):
     library.rows["loan_history"] += library.rows["loan_history"][::9]
 
 
+def _add_closed_holds(library, dice):
+    days = [-181, -180, -150, -149, -30, -29, -6, -2, 0, 1]
+    outcomes = ["collected", "collected", "expired", "cancelled", "Collected", "open", ""]
+    for key in range(400):
+        named = dice.maybe([*BIBS, *ITEMS[:120], *[BIBS[20]] * 30, 997])
+        request = dice.maybe(PATRONS), named, dice.instant(days), dice.maybe([False] * 6 + [True])
+        filling = dice.maybe(LOCATIONS), dice.maybe([named, *ITEMS[:2]]), dice.instant(days)
+        library.add("hold_history", key, *request, *filling, at(), dice.maybe(outcomes))
+
+
 def _add_rules(library):
     calls = {"call_low": "791.4571", "call_high": "791.4573"}
     library.rule("everything", list_kind="isbn", feed_days=5, feed_label="A & <B>\x01\n")

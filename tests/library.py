@@ -90,6 +90,10 @@ class Library:
         self.add("hold_request", key, patron, record, placed, ill, status, "desk", arrived)
         return key
 
+    def closed_hold(self, record, placed, ready=None, *, item=None, outcome="collected"):
+        request = (next(self._ids), None, record, placed, False, "desk")
+        self.add("hold_history", *request, item, ready, at(), outcome)
+
     def response(self, resource, id_kind, identifier, n_bytes=500, body=None, *, age=1):
         request = (resource, id_kind, identifier)
         self.add("provider_response", next(self._ids), *request, at(-age), n_bytes, body)
