@@ -20,12 +20,14 @@ from lendflow.jobs import JOBS, STREAM_JOBS
 from lendflow.plans.exports import checkouts, collection
 from lendflow.plans.exports.delivery import Delivery, partner_files
 from lendflow.plans.feeds.site import Site
+from lendflow.plans.feeds.static_site import publish_site
 from lendflow.plans.loads.extract import extract_table
 from lendflow.plans.nightly import DAILY_JOBS, run_attempt
 from lendflow.plans.notices.daily_run import notice_run
 from lendflow.plans.notices.polling import HoldPoller
 from lendflow.plans.provider.fetching import extended_log, fetch_missing
 from lendflow.plans.provider.responses import merge_into_cache
+from lendflow.plans.retention import expired_outputs
 from lendflow.session import build_session
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
@@ -140,6 +142,11 @@ def locate(call: Invocation) -> None:
     print(Site(call.outputs).locate(call.args.address))
 
 
+def publish(call: Invocation) -> None:
+    """Put the day's search lists, feeds and galleries straight into <output>, for a web server."""
+    print(f"{len(publish_site(call.tables, call.outputs.root, call.settings))} documents published")
+
+
 def deliver(call: Invocation) -> None:
     """Write the day's exports and notices as the files that partners get, and their manifest."""
     Delivery(call.outputs, call.args.day).attempt(partner_files(call.tables, call.settings))
@@ -168,6 +175,12 @@ def obsolete(call: Invocation) -> None:
         print(path)
 
 
+def expired(call: Invocation) -> None:
+    """List the folders of the exports and notices that are past their retention on the day."""
+    for output in expired_outputs(call.outputs, call.args.day):
+        print(output.path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The command line's grammar."""
     parser = argparse.ArgumentParser(prog="lendflow", description=__doc__)
@@ -215,11 +228,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(release, *daily)
     command(locate).add_argument("address")
+    command(publish, *daily)
     command(deliver, *daily)
     command(manifest, "--day")
     command(reload).add_argument("--archive", required=True, help="folder of daily loan exports")
     command(changes, "--day").add_argument("--since", required=True, type=date.fromisoformat)
     command(obsolete)
+    command(expired, "--day")
     return parser
 
 

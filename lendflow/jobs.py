@@ -7,6 +7,7 @@ from lendflow.plans.circulation import (
     accounts,
     estimates,
     forecast,
+    history,
     hold_limits,
     queues,
     returns,
@@ -14,7 +15,7 @@ from lendflow.plans.circulation import (
 )
 from lendflow.plans.discovery import duplicates, groups, interests
 from lendflow.plans.exports import checkouts, collection
-from lendflow.plans.feeds import categories, galleries, new_titles, rss, search_lists
+from lendflow.plans.feeds import categories, galleries, new_titles, rss, search_lists, static_site
 from lendflow.plans.loads import attributes, item_master, snapshot
 from lendflow.plans.models import (
     call_class,
@@ -51,6 +52,9 @@ JOBS = {
         forecast.hold_wait_forecast,
         returns.overdue_notice_yield,
         returns.weeding_list,
+        history.monthly_circulation_report,
+        history.hold_outcome_report,
+        history.passed_over_holds,
         estimates.approx_borrowers_by_location,
         estimates.approx_hold_wait_quantiles,
         estimates.approx_rolling_hold_patrons,
@@ -85,6 +89,7 @@ JOBS = {
         galleries.cover_gallery,
         galleries.gallery_json_files,
         galleries.available_now_gallery,
+        static_site.static_feed_site,
         responses.xml_document_validation,
         responses.extract_provider_summaries,
         responses.refresh_provider_cache,

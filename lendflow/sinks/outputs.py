@@ -53,6 +53,10 @@ class OutputFolder:
         """Every output that is offered to readers, with the path of its data."""
         return self._in_force(self.files.find(self.root, f"*/{MARKERS}"))
 
+    def names(self) -> list[str]:
+        """Every output that has a version in storage, whether it is offered to readers or not."""
+        return sorted({path.split("/")[0] for path in self.files.find(self.root, f"*/{VERSIONS}")})
+
     def obsolete(self) -> list[str]:
         """Version folders, at any depth, that a later version has replaced or retired."""
         found = []
