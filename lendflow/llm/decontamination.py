@@ -1,9 +1,11 @@
 """Finding benchmark items in a corpus, even where their numbers, names or units were changed.
 
-A text becomes a *template*: its tokens in lower case, with each number, name and unit replaced by
-a typed placeholder, or *slot*. Windows of the template are hashed and joined with those of the
-benchmark. A match then counts only if its slots were filled consistently, as they are when a
-question is re-parameterised, and as they rarely are when two texts merely share a phrasing.
+An item becomes a *template*: its tokens in lower case, with each number, name and unit replaced by
+a typed placeholder, or *slot*. A document is read through the items' eyes: wherever an item has a
+name or a unit, any word of the document stands for that placeholder. So neither capitals nor a list
+of units matter there. Windows of both are hashed and joined. A match then counts only if its slots
+were filled consistently, as they are when a question is re-parameterised, and as they rarely are
+when two texts merely share a phrasing.
 
 Everything here is built-in Spark functions; no Python runs on the executors.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.operators.bloom import BloomFilter
 from lendflow.operators.joins import lookup
 from lendflow.scratch import materialize
 
@@ -26,7 +29,7 @@ NUMBER_WORDS = """
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion
 """.split()
-# Units of money, proportion, length, mass, volume, time and speed.
+# Units of money, proportion, length, mass, volume, time and speed. Others must follow a number.
 UNIT_WORDS = """
     $ € £ ¥ dollar dollars cent cents euro euros yen % percent ° degree degrees
     mm cm km meter meters metre metres centimeters centimetres kilometer kilometers kilometre
@@ -35,8 +38,8 @@ UNIT_WORDS = """
     ml liter liters litre litres cup cups pint pints quart quarts gallon gallons
     second seconds minute minutes hour hours day days week weeks month months year years mph kph
 """.split()
-# Words that often open a sentence, and are no names for having a capital there.
-OPENING_WORDS = """
+# Words that are no names for having a capital, and no units for following a number.
+FUNCTION_WORDS = """
     a an the this that these those each every all some no he she it we you they his her its our
     their there how what when where which who why if then so and but or after before as at by for
     from in of on to with is are was were do does did can will find given let suppose
@@ -44,53 +47,44 @@ OPENING_WORDS = """
 
 # A window needs this many tokens that are not slots to say anything about its origin.
 MIN_FIXED_TOKENS = 3
-# The benchmark's window hashes, of eight bytes each, are broadcast up to this number.
-MAX_BROADCAST_WINDOWS = 4_000_000
+# The table of window shapes is broadcast, and has room for this many numbers of two bytes.
+SHAPE_ROOM = 1 << 25
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int = 8) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` whose templates share a window with consistent slots.
 
     ``n_matched`` of the item's ``n_item_tokens`` lie in such windows, and ``n_changed_slots`` of
-    them have another value in the document. An item shorter than ``window`` is one window. Case,
-    punctuation and spacing are ignored. Windows that put the item at the same place in a document
-    are checked together: a value of the item must always be replaced by the same value, and
-    different names must stay different.
-
-    Rows with a null id or text match nothing, nor do items with under three fixed tokens. Rows
-    with the same id count as one document or item. Other columns are ignored.
+    them have another value in the document, which has ``n_doc_tokens``. An item shorter than
+    ``window`` is one window. Case, punctuation and spacing are ignored. Windows that put the item
+    at the same place in a document are checked together: a value of the item must always be
+    replaced by the same value, and different names must stay different.
+
+    Rows with a null id or text match nothing, nor do items with under three fixed tokens, and an
+    empty table on either side gives no rows. Rows with the same id count as one document or item.
+    Other columns are ignored. A long text is read whole, and only the windows that a Bloom filter
+    of the benchmark lets through leave its task.
     """
+    if not MIN_FIXED_TOKENS <= window < 16:
+        raise ValueError(f"a window has {MIN_FIXED_TOKENS} to 15 tokens")
     items = materialize(_item_windows(benchmark, window))
-    sizes = items.groupBy("width").count().collect()
-    found = _document_windows(documents, sorted(row["width"] for row in sizes) or [window])
-    if sum(row["count"] for row in sizes) <= MAX_BROADCAST_WINDOWS:
-        found = found.join(F.broadcast(items.select("key")), "key", "left_semi")
-    found = found.select("doc_id", "key", "start", _window_of("tokens").alias("found"))
-
-    def slot(template: Column, place: Column) -> Column:
-        return F.struct(
-            (F.col("item_start") + place).alias("place"),
-            template.alias("kind"),
-            F.get("original", place).alias("original"),
-            F.lower(F.get("found", place)).alias("found"),
-        )
-
+    windows = _document_windows(documents, items, window)
+    excerpt = "size(tokens) AS n_doc_tokens", f"slice(tokens, start + 1, {window}) AS found"
+    found = BloomFilter(items.select("key")).sift(windows, "key")
+    found = found.selectExpr("doc_id", "key", "start", *excerpt)
+    filled = F.transform("slots", lambda s: s.withField("found", F.get("found", s["offset"])))
     alignments = (
         lookup(found, items, "key")
-        .withColumn("shift", F.col("start") - F.col("item_start"))
-        .withColumn("token", F.explode(F.transform("template", slot)))
-        .groupBy("doc_id", "item_id", "n_item_tokens", "shift")
-        .agg(
-            F.collect_set("token.place").alias("places"),
-            F.collect_set(F.when(_is_slot(F.col("token.kind")), F.col("token"))).alias("slots"),
-        )
+        .withColumn("slots", F.filter(filled, lambda slot: slot["found"].isNotNull()))
+        .groupBy("doc_id", "item_id", "n_item_tokens", F.col("start") - F.col("item_start"))
+        .agg(F.max("n_doc_tokens").alias("n_doc_tokens"), _union("places"), _union("slots"))
         .where(_is_consistent(F.col("slots")))
+        .withColumn("changed", F.filter("slots", lambda s: s["original"] != s["found"])["place"])
     )
-    changed = F.filter("slots", lambda token: token["original"] != token["found"])["place"]
     return alignments.groupBy("doc_id", "item_id").agg(
-        F.max("n_item_tokens").alias("n_item_tokens"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n_matched"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(changed)))).alias("n_changed_slots"),
+        *(F.max(size).alias(size) for size in ("n_doc_tokens", "n_item_tokens")),
+        F.size(_union("places")).alias("n_matched"),
+        F.size(_union("changed")).alias("n_changed_slots"),
     )
 
 
@@ -103,14 +97,22 @@ def contaminated_documents(
 ) -> DataFrame:
     """Each ``doc_id`` that matches ``min_coverage`` of an item's tokens, or ``min_tokens`` of them.
 
-    It comes with its number of such items, ``n_items``, and for the best covered one, the least
-    ``item_id`` on a tie, its ``coverage`` and ``n_changed_slots``. See ``benchmark_matches``.
+    Where slots were changed, a whole ``window`` of tokens must still be the item's, or else the
+    match must be half of the document: "What is the capital of Peru?" in a long page is no leak of
+    a question about France.
+
+    A document comes with its number of such items, ``n_items``, and for the best covered one, the
+    least ``item_id`` on a tie, its ``coverage`` and ``n_changed_slots``. See ``benchmark_matches``.
     """
     coverage = F.col("n_matched") / F.col("n_item_tokens")
     best = F.min(F.struct((-coverage).alias("rank"), "item_id", "n_changed_slots"))
     return (
         benchmark_matches(documents, benchmark, window)
         .where((coverage >= min_coverage) | (F.col("n_matched") >= min_tokens))
+        .where(
+            f"n_changed_slots = 0 OR n_matched - n_changed_slots >= {window}"
+            " OR 2 * n_matched >= n_doc_tokens"
+        )
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("n_items"),
@@ -127,70 +129,117 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return documents.join(leaks, documents["doc_id"] == leaks["doc_id"], "left_anti")
 
 
-def template_token(token: Column, lowered: Column) -> Column:
-    """The placeholder for a number, unit or capitalised name, or else the token in lower case."""
-    capitalised = (
-        (token != lowered)
-        & (F.substr(token, F.lit(2)) == F.substr(lowered, F.lit(2)))
-        & (F.length(token) > 1)
-    )
+def template_token(token: Column, previous: Column) -> Column:
+    """The placeholder for an item's number, unit or name, or else the token in lower case."""
+    lowered, initial = F.lower(token), F.left(token, F.lit(1))
     return (
-        F.when(lowered.isin(UNIT_WORDS), UNIT)
-        .when(token.between("0", ":") | lowered.isin(NUMBER_WORDS), NUMBER)
-        .when(capitalised & ~lowered.isin(OPENING_WORDS), NAME)
+        F.when(_is_number(lowered), NUMBER)
+        .when(lowered.isin(FUNCTION_WORDS), lowered)
+        .when(lowered.isin(UNIT_WORDS), UNIT)
+        .when((initial != F.lower(initial)) & (F.length(token) > 1), NAME)
+        .when(_is_number(F.lower(previous)), UNIT)
         .otherwise(lowered)
     )
 
 
-def _templates(texts: DataFrame, identifier: str) -> DataFrame:
-    tokens = texts.where(F.col(identifier).isNotNull()).select(
-        identifier, F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("tokens")
-    )
-    template = F.zip_with("tokens", F.transform("tokens", lambda t: F.lower(t)), template_token)
-    hashes = F.transform("template", lambda token: F.xxhash64(token))
-    return tokens.withColumn("template", template).withColumn("hashes", hashes)
-
-
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    # A copy in one case shows no names, so each item is also indexed as it reads in lower case.
+    """Each window's ``key`` and its ``shape``, a bit for each token that is no name or unit.
+
+    A name or unit at the edge of a window may be any neighbouring word, so only those at an edge of
+    the whole item are among its ``places`` and ``slots``.
+    """
+    # An item in capitals is all names, so each is also indexed as it reads in lower case.
     both = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
-    n_tokens = F.size("tokens")
+    template = F.transform("tokens", lambda token, n: template_token(token, F.get("tokens", n - 1)))
+    n_tokens, start = F.size("tokens"), F.col("start")
+    width = F.least(n_tokens, F.lit(window))
+    spanned = F.sequence(start, start + width - 1)
+
+    def of_kind(places: Column | str, *kinds: str) -> Column:
+        return F.filter(places, lambda place: F.get("template", place).isin(*kinds))
+
+    def slot(place: Column) -> Column:
+        return F.struct(
+            place.alias("place"),
+            (place - start).alias("offset"),
+            F.get("template", place).alias("kind"),
+            F.lower(F.get("tokens", place)).alias("original"),
+        )
+
+    first = F.when(start == 0, 0).otherwise(F.array_min("read"))
+    last = F.when(start + width == n_tokens, n_tokens - 1).otherwise(F.array_max("read"))
     return (
-        _templates(both, "item_id")
-        .withColumn("width", F.least(n_tokens, F.lit(window)))
-        .where(n_tokens >= MIN_FIXED_TOKENS)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), n_tokens - F.col("width"))))
+        both.withColumn("tokens", F.regexp_extract_all("text", F.lit(TOKEN), 0))
+        .where(F.isnotnull("item_id") & (n_tokens >= MIN_FIXED_TOKENS))
+        .withColumn("template", template)
+        .withColumn("hashes", F.transform("tokens", lambda token: _hash(F.lower(token))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), n_tokens - width)))
+        .where(width - F.size(of_kind(spanned, NUMBER, NAME, UNIT)) >= MIN_FIXED_TOKENS)
+        .withColumn("read", F.array_except(spanned, of_kind(spanned, NAME, UNIT)))
+        .withColumn("shape", F.expr("aggregate(read, 0, (bits, at) -> bits | (1 << (at - start)))"))
+        .where("(shape & (shape >> 1)) > 0")
+        .withColumn("places", F.sequence(first, last))
         .select(
             "item_id",
-            "width",
             n_tokens.alias("n_item_tokens"),
-            F.col("start").alias("item_start"),
-            F.xxhash64(_window_of("hashes")).alias("key"),
-            _window_of("template").alias("template"),
-            F.transform(_window_of("tokens"), lambda token: F.lower(token)).alias("original"),
+            start.alias("item_start"),
+            F.col("shape").cast("smallint"),
+            _cell(start + _first_pair(), window),
+            _key(window),
+            "places",
+            F.transform(of_kind("places", NUMBER, NAME, UNIT), slot).alias("slots"),
         )
-        .where(F.size(F.filter("template", lambda token: ~_is_slot(token))) >= MIN_FIXED_TOKENS)
         .distinct()
     )
 
 
-def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    # An outer explode, since Spark would guard a plain one by computing every template twice.
+def _document_windows(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """At each pair of tokens, the windows in the shapes that items have around such a pair."""
+    shapes = F.broadcast(items.groupBy("cell").agg(F.collect_set("shape").alias("shapes")))
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
     return (
-        _templates(documents, "doc_id")
-        .select("*", F.posexplode_outer("hashes").alias("start", "first"))
-        .withColumn("width", F.explode(F.lit(widths)))
-        .where(F.col("start") + F.col("width") <= F.size("hashes"))
-        .withColumn("key", F.xxhash64(_window_of("hashes")))
+        documents.where(F.isnotnull("doc_id"))
+        .select("doc_id", tokens.alias("tokens"))
+        .withColumn("hashes", F.transform("tokens", _hash))
+        # An outer explode, since Spark would guard a plain one by computing every array twice.
+        .select("*", F.posexplode_outer("hashes").alias("at", "hash"))
+        .select("*", _cell(F.col("at"), window))
+        .join(shapes, "cell")
+        .withColumn("shape", F.explode("shapes"))
+        .withColumn("start", F.col("at") - _first_pair())
+        .where("start >= 0")
+        .select("doc_id", "tokens", "start", _key(window))
     )
 
 
-def _window_of(column: str) -> Column:
-    return F.slice(column, F.col("start") + 1, F.col("width"))
+def _is_number(token: Column) -> Column:
+    return token.between("0", ":") | token.isin(NUMBER_WORDS)
+
+
+def _hash(token: Column) -> Column:
+    return F.xxhash64(F.when(_is_number(token), NUMBER).otherwise(token))
+
+
+def _first_pair() -> Column:
+    """Where in a window its ``shape`` first has two tokens in a row."""
+    pairs = F.expr("int(shape) & (int(shape) >> 1)")
+    return F.bit_count(pairs.bitwiseAND(-pairs) - 1)
+
+
+def _cell(at: Column, window: int) -> Column:
+    """The row of the table of shapes for the two tokens from ``at`` on. A row fits every shape."""
+    pair = F.xxhash64(F.get("hashes", at), F.get("hashes", at + 1))
+    return F.pmod(pair, SHAPE_ROOM >> window).alias("cell")
+
+
+def _key(window: int) -> Column:
+    """The hash of the window from ``start``, with one placeholder wherever its shape has no bit."""
+    read = (f"if(shape & {1 << n} = 0, 0, get(hashes, start + {n}))" for n in range(window))
+    return F.xxhash64(*map(F.expr, read)).alias("key")
 
 
-def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
+def _union(arrays: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays))).alias(arrays)
 
 
 def _is_consistent(slots: Column) -> Column:

@@ -8,9 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from lendflow.llm import decontamination
 from lendflow.llm.corpus import read_table
-from lendflow.llm.decontamination import contaminated_documents, drop_contaminated
+from lendflow.llm.decontamination import (
+    benchmark_matches,
+    contaminated_documents,
+    drop_contaminated,
+)
 from lendflow.llm.reports import benchmark_contamination
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -29,12 +32,17 @@ LEAKS = {
     "two variants": f"{RECAST} {ORIGINAL}",
     "the first half": ORIGINAL.split(" How")[0],
     "at the end of a long text": f"{prose(Random(1), 50_000)} {RECAST}",
+    "title case": ORIGINAL.title(),
+    "recast in lower case": RECAST.lower(),
+    "unlisted names and units": QUESTION.format("McKay", "DeShawn", 1, 2, "li", "McKay", "DeShawn"),
+    "the second half": f"Someone set out {ORIGINAL[ORIGINAL.index('to meet Alice') :]} Or back?",
     "a short item": "Quick! Name the largest moon of Saturn, please.",
 }
 CLEAN = {
     "one name became two": QUESTION.format("Chen", "Dana", 3, 4, "km", "Femi", "Dana"),
     "two names became one": QUESTION.format("Chen", "Chen", 3, 4, "km", "Chen", "Chen"),
     "a stock phrase": "Nobody knows how much further than Bruno does Alice walk today.",
+    "a short recast in a long page": f"{prose(Random(2), 99)} Name the largest moon of Saturn.",
     "only slots in common": "9 8 7 6 5 4 3 2 1 0 9 8 7 6",
 }
 
@@ -45,9 +53,9 @@ def benchmark(spark):
     return documents(spark, items).toDF("item_id", "text")
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_leaks_are_found_and_clean_texts_left(spark, benchmark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", max_broadcast)
+@pytest.mark.parametrize("bloom_words", ["1", "100000"])
+def test_leaks_are_found_and_clean_texts_left(spark, benchmark, monkeypatch, bloom_words):
+    monkeypatch.setattr("lendflow.operators.bloom.DEFAULT_WORDS", bloom_words)
     table = documents(spark, [*LEAKS.values(), *CLEAN.values(), *ODD_TEXTS])
     result = contaminated_documents(table, benchmark)
     found = by_id(result)
@@ -59,6 +67,57 @@ def test_leaks_are_found_and_clean_texts_left(spark, benchmark, monkeypatch, max
     assert not re.search("Python|Arrow|Pandas|Cartesian", result._jdf.queryExecution().toString())
 
 
+def test_generated_recasts_are_caught_and_a_plain_aligner_agrees(spark):
+    random = Random(3)
+    fillers = {
+        "name": ["Alice", "McKay", "DeShawn", "Zoë", "Olu", "Ivanka", "Li", "Ngozi"],
+        "unit": ["miles", "kilos", "bushels", "crates", "parsecs"],
+        "number": ["3", "nine", "1,250.5", "77"],
+    }
+
+    def filled(form):
+        slots = {
+            (kind, n): value
+            for kind, values in fillers.items()
+            for n, value in enumerate(random.sample(values, 2))
+        }
+        return [slots.get(token, token) for token in form]
+
+    def clause():
+        name, quantity = [("name", random.randrange(2))], [("number", 0), ("unit", 0)]
+        return [*random.choice([name, name, quantity]), *prose(random, 4).split()]
+
+    def aligns(form, words):
+        pairs = set(zip(form, words, strict=False))
+        names = [word for token, word in pairs if token[0] == "name"]
+        return (
+            len(words) >= len(form)
+            and all(token == word for token, word in pairs if isinstance(token, str))
+            and len(pairs) == len(dict(pairs))
+            and len(names) == len(set(names))
+        )
+
+    forms = [[token for _ in range(5) for token in clause()] for _ in range(40)]
+    recasts = [filled(form) for form in forms * 2]
+    for form, words in zip(forms, recasts, strict=False):
+        words[0] = "Stranger" if form[0][0] == "name" else words[0]
+    cases = random.choices([str, str.lower, str.upper, str.title], k=len(recasts))
+    texts = [
+        case(" ".join([prose(random, 30), *words, prose(random, 30)]))
+        for case, words in zip(cases, recasts, strict=True)
+    ]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, words in enumerate(text.lower().split() for text in texts)
+        for item_id, form in enumerate(forms)
+        if any(aligns(form, words[shift:]) for shift in range(len(words)))
+    ]
+    items = documents(spark, [" ".join(filled(form)) for form in forms]).toDF("item_id", "text")
+    found = benchmark_matches(documents(spark, texts), items).where("n_matched = n_item_tokens")
+    assert rows(found, "doc_id", "item_id") == expected
+    assert {(n + 40, n) for n in range(40)} <= set(expected) and len(expected) < 80
+
+
 def test_dropping_keeps_other_rows_and_columns(spark, benchmark):
     pairs = [(1, ORIGINAL), (1, ORIGINAL), (2, "clean"), (2, "clean"), (None, None)]
     table = documents(spark, pairs).withColumns({"tokens": F.lit(1), "item_id": F.lit(2)})
