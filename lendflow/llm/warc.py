@@ -29,6 +29,8 @@ from lendflow.sinks.files import Files
 
 EXTENSION = ".warc.zst"
 DICTIONARY_BYTES = 32 << 10
+# A new archive is begun after this many batches of pages, of about a megabyte each.
+BATCHES_PER_ARCHIVE = 64
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
     "file string, offset bigint, record_id string, record_type string, target_uri string, "
@@ -40,11 +42,7 @@ URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 
 def read_archives(
-    spark: SparkSession,
-    path: str,
-    with_content: bool = True,
-    max_record_bytes: int = 256 << 20,
-    max_loaded_bytes: int = 64 << 20,
+    spark: SparkSession, path: str, with_content: bool = True, streamed: bool = False
 ) -> DataFrame:
     """One ``RECORD`` row for each record of the archives below ``path``, a task per few files.
 
@@ -53,25 +51,22 @@ def read_archives(
     Without ``with_content``, ``headers`` and ``payload`` are checked but returned as null.
 
     Version, required headers, lengths, frame checksums and digests are all validated. A record
-    that fails, or that would unpack to over ``max_record_bytes``, is a row with an ``error``.
+    that fails is a row with an ``error``. No record is too large: it is checked as it is unpacked.
     An empty file or folder gives no rows.
 
-    Spark loads files of up to ``max_loaded_bytes`` whole. Larger ones are streamed record by
-    record through PyArrow, which then needs its own access to the file system.
+    Spark loads each file whole, with its own credentials, which suits what ``write_archives`` makes.
+    For files of gigabytes, ``streamed`` has PyArrow read them instead, with its own access.
     """
     source = spark.read.format("binaryFile").options(
         pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True
     )
-    files, is_small = source.load(path), F.col("length") <= max_loaded_bytes
-    loaded = files.where(is_small).select("path", "content")
-    streamed = files.where(~is_small).select("path", F.lit(None).cast("binary"))
-    read = partial(_read_files, arrow_schema(RECORD), with_content, max_record_bytes)
-    return map_batches(loaded.union(streamed), read, RECORD)
+    files = source.load(path).select("path", F.lit(None).cast("binary") if streamed else "content")
+    return map_batches(files, partial(_read_files, arrow_schema(RECORD), with_content), RECORD)
 
 
-def archive_index(spark: SparkSession, path: str) -> DataFrame:
+def archive_index(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """The validated records without content, each revisit with the page that it ``refers_to``."""
-    records = materialize(read_archives(spark, path, with_content=False).drop("headers", "payload"))
+    records = materialize(read_archives(spark, path, False, streamed).drop("headers", "payload"))
     originals = (
         records.where("record_type = 'response' AND error IS NULL")
         .groupBy(F.col("record_id").alias("refers_to_record"))
@@ -92,8 +87,8 @@ def write_archives(
     ``url`` is ``about:blank``, and a page with a null id is always a response. A repeated row gives
     a repeated record. Other columns are ignored, and no pages leave an empty folder.
 
-    Each task writes one archive, with a dictionary trained on its first records. The files go
-    through Spark's own writer, so a task that is run again leaves no second copy.
+    An archive holds about 64 MB of pages, with a dictionary trained on its first records. The files
+    go through Spark's own writer, so a task that is run again leaves no second copy.
     """
     spark = pages.sparkSession
     files = Files(spark, path)
@@ -108,22 +103,22 @@ def write_archives(
     with workspace(spark) as store, files.staging(path) as staged:
         records = payloads.join(store(copies.distinct()), ["page_id", "digest"], "left")
         frames = map_batches(records, write, "frames binary").select(F.col("frames").cast("string"))
-        writer = frames.write.option("maxRecordsPerFile", 0)
+        writer = frames.write.option("maxRecordsPerFile", BATCHES_PER_ARCHIVE)
         writer.text(staged, compression="none", lineSep=row_end)
         for number, part in enumerate(files.find(staged, "part-*")):
             files.move(f"{staged}/{part}", f"{path}/pages-{number:05d}{EXTENSION}")
 
 
 def _read_files(
-    schema: pa.Schema, with_content: bool, max_bytes: int, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema, with_content: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for path, content in chain.from_iterable(zip(*b.columns, strict=True) for b in batches):
         path = path.as_py()
         with _open(path, content.as_py()) as stream:
-            for record in warc_format.read_records(stream, max_bytes):
+            for record in warc_format.read_records(stream, with_content):
                 rows.append(_as_row(path, record, with_content))
-                n_bytes += len(record.block or b"") + 512
+                n_bytes += len(record.payload or b"") + 512
                 if n_bytes >= BATCH_BYTES:
                     yield typed_batch(list(zip(*rows, strict=True)), schema)
                     rows, n_bytes = [], 0
@@ -139,17 +134,12 @@ def _open(path: str, content: bytes | None) -> io.BufferedIOBase:
 
 
 def _as_row(path: str, record: warc_format.Record, with_content: bool) -> tuple:
-    offset, headers, block, error = record
-    payload = size = digest = None
-    if block is not None:
-        http_head, payload = warc_format.split_payload(headers, block)
-        if headers["warc-type"] == "revisit":
-            length = re.search(rb"(?im)^content-length: *([0-9]{1,18})\r?$", http_head)
-            stated = warc_format.parse_digest(headers.get("warc-payload-digest", ""))
-            payload, size = None, length and int(length[1])
-            digest = stated[1] if stated and stated[0] == "sha256" else None
-        else:
-            size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+    offset, headers, http_head, payload, size, digest, error = record
+    if error is None and headers["warc-type"] == "revisit":
+        length = re.search(rb"(?im)^content-length: *([0-9]{1,18})\r?$", http_head)
+        stated = warc_format.parse_digest(headers.get("warc-payload-digest", ""))
+        payload, size = None, length and int(length[1])
+        digest = stated[1] if stated and stated[0] == "sha256" else None
     names = ("warc-record-id", "warc-type", "warc-target-uri")
     content = (list(headers.items()), payload) if with_content else (None, None)
     links = _page_id(headers.get("page-id", "")), headers.get("warc-refers-to")
@@ -162,10 +152,9 @@ def _page_id(text: str) -> int | None:
 
 
 def _compress_pages(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compressor = None
-    for batch in resized(batches, "payload", BATCH_BYTES):
+    for number, batch in enumerate(resized(batches, "payload", BATCH_BYTES)):
         records, opening = [_page_record(date, **page) for page in batch.to_pylist()], b""
-        if compressor is None:
+        if number % BATCHES_PER_ARCHIVE == 0:
             dictionary = _train_dictionary(records)
             compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
             if dictionary:
@@ -176,8 +165,9 @@ def _compress_pages(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
     """A dictionary for records like these, or None if they are too few to learn from."""
+    openings = [record[:BATCH_BYTES] for record in records]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=1024, d=8)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, openings, k=1024, d=8)
     except zstandard.ZstdError:
         return None
 

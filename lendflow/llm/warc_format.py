@@ -12,6 +12,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -23,6 +24,8 @@ REQUIRED_HEADERS = ("warc-record-id", "warc-type", "warc-date", "content-length"
 BLANK_LINE = b"\r\n\r\n"
 HEADER_NAME = re.compile(r"[!#$%&'*+.^_`|~0-9A-Za-z-]+")
 DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+# A longer head or dictionary is taken for damage. A record's block may have any size.
+MAX_HEAD_BYTES = 64 << 20
 _RUN_LENGTH_BLOCK = 1
 
 
@@ -31,11 +34,17 @@ class Damage(ValueError):
 
 
 class Record(NamedTuple):
-    """The frame at ``offset``: its ``headers``, by lower-case name, and ``block``, or an error."""
+    """The frame at ``offset``: its ``headers``, by lower-case name, and its block, or an error.
+
+    The block is an ``http_head``, if it is an HTTP message, and a ``payload``.
+    """
 
     offset: int
     headers: Mapping[str, str]
-    block: bytes | None
+    http_head: bytes = b""
+    payload: bytes | None = None
+    payload_bytes: int | None = None
+    payload_sha256: str | None = None
     error: str | None = None
 
 
@@ -57,38 +66,30 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return format_message(VERSIONS[-1], headers, block) + BLANK_LINE
 
 
-def read_records(stream: BinaryIO, max_bytes: int) -> Iterator[Record]:
-    """Every record of an archive, holding one in memory at a time.
+def read_records(stream: BinaryIO, with_payloads: bool = True) -> Iterator[Record]:
+    """Every record of an archive. It is unpacked and checked as a stream, so it may be of any size.
 
-    A damaged record, or one of over ``max_bytes``, is reported and reading goes on. Damage that
-    hides the start of the next frame, or spoils the dictionary, is reported and ends the archive.
+    A damaged record is reported and reading goes on. Damage that hides the start of the next frame,
+    or spoils the dictionary, is reported and ends the archive.
     """
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
         while magic := stream.read(4):
             number = int.from_bytes(magic, "little")
             if number == zstandard.MAGIC_NUMBER:
-                yield _decode(offset, _rest_of_frame(stream, max_bytes), decompressor, max_bytes)
+                yield _decode(offset, _rest_of_frame(stream), decompressor, with_payloads)
             elif number in SKIPPABLE_MAGICS:
                 size = int.from_bytes(_read(stream, 4), "little")
-                if size > max_bytes:
-                    raise Damage(f"skippable frame is over {max_bytes} bytes")
+                if size > MAX_HEAD_BYTES:
+                    raise Damage(f"skippable frame is over {MAX_HEAD_BYTES} bytes")
                 content = _read(stream, size)
                 if number == DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(content, max_bytes)
+                    decompressor = _with_dictionary(content)
             else:
                 raise Damage("not a Zstandard frame")
             offset = stream.tell()
     except (Damage, zstandard.ZstdError) as error:
-        yield Record(offset, {}, None, str(error))
-
-
-def split_payload(headers: Mapping[str, str], block: bytes) -> tuple[bytes, bytes]:
-    """A block's HTTP head, if it is an HTTP message, and its payload."""
-    if not headers.get("content-type", "").startswith("application/http"):
-        return b"", block
-    head, _, payload = block.partition(BLANK_LINE)
-    return head, payload
+        yield Record(offset, {}, error=str(error))
 
 
 def parse_digest(labelled: str) -> tuple[str, str] | None:
@@ -112,44 +113,52 @@ def _read(stream: BinaryIO, size: int) -> bytes:
     return data
 
 
-def _rest_of_frame(stream: BinaryIO, max_bytes: int) -> bytes | None:
-    """Follow a frame's block headers to its end. A frame of over ``max_bytes`` is not kept."""
+def _rest_of_frame(stream: BinaryIO) -> Iterator[bytes]:
+    """A frame block by block, each of which unpacks to 128 KB at most."""
     start = zstandard.FRAME_HEADER + _read(stream, 1)
-    frame = bytearray(start + _read(stream, zstandard.frame_header_size(start) - len(start)))
+    yield start + _read(stream, zstandard.frame_header_size(start) - len(start))
     has_checksum, is_last = start[-1] & 4, False
     while not is_last:
         header = _read(stream, 3)
         fields = int.from_bytes(header, "little")
         is_last, kind, size = fields & 1, fields >> 1 & 3, fields >> 3
-        content = _read(stream, 1 if kind == _RUN_LENGTH_BLOCK else size)
-        if len(frame) <= max_bytes:
-            frame += header + content
-    frame += _read(stream, 4 if has_checksum else 0)
-    return bytes(frame) if len(frame) <= max_bytes else None
+        size = 1 if kind == _RUN_LENGTH_BLOCK else size
+        yield header + _read(stream, size + (4 if is_last and has_checksum else 0))
 
 
-def _decompress(frame: bytes | None, decompressor: zstandard.ZstdDecompressor, most: int) -> bytes:
-    if frame is None or zstandard.frame_content_size(frame) > most:
-        raise Damage(f"record is over {most} bytes")
-    return decompressor.decompress(frame, max_output_size=most)
-
-
-def _with_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     if content.startswith(zstandard.FRAME_HEADER):
-        content = _decompress(content, zstandard.ZstdDecompressor(), max_bytes)
+        if zstandard.frame_content_size(content) > MAX_HEAD_BYTES:
+            raise Damage(f"dictionary is over {MAX_HEAD_BYTES} bytes")
+        content = zstandard.decompress(content, max_output_size=MAX_HEAD_BYTES)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
 def _decode(
-    offset: int, frame: bytes | None, decompressor: zstandard.ZstdDecompressor, max_bytes: int
+    offset: int, frame: Iterator[bytes], decompressor: zstandard.ZstdDecompressor, keep: bool
 ) -> Record:
     headers: dict[str, str] = {}
     try:
-        head, _, rest = _decompress(frame, decompressor, max_bytes).partition(BLANK_LINE)
+        head, rest = _split_head(map(decompressor.decompressobj().decompress, frame))
         headers = _parse_headers(head.decode())
-        return Record(offset, headers, _checked_block(headers, rest))
+        return _checked_record(offset, headers, rest, keep)
     except (Damage, UnicodeDecodeError, zstandard.ZstdError) as error:
-        return Record(offset, headers, None, str(error))
+        for _ in frame:
+            pass
+        return Record(offset, headers, error=str(error))
+
+
+def _split_head(chunks: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    """What comes before the first blank line, and the chunks after it."""
+    start = bytearray()
+    for chunk in chunks:
+        start += chunk
+        if BLANK_LINE in start[-len(chunk) - len(BLANK_LINE) :]:
+            break
+        if len(start) > MAX_HEAD_BYTES:
+            raise Damage(f"head is over {MAX_HEAD_BYTES} bytes")
+    head, _, rest = bytes(start).partition(BLANK_LINE)
+    return head, chain([rest], chunks)
 
 
 def _parse_headers(head: str) -> dict[str, str]:
@@ -168,23 +177,52 @@ def _parse_headers(head: str) -> dict[str, str]:
     return headers
 
 
-def _checked_block(headers: Mapping[str, str], rest: bytes) -> bytes:
+def _checked_record(
+    offset: int, headers: Mapping[str, str], rest: Iterator[bytes], keep: bool
+) -> Record:
     if missing := [name for name in REQUIRED_HEADERS if not headers.get(name)]:
         raise Damage(f"missing header {', '.join(missing)}")
     if not DATE.fullmatch(headers["warc-date"]):
         raise Damage("malformed warc-date")
     if not re.fullmatch(r"[0-9]{1,18}", headers["content-length"]):
         raise Damage("malformed content-length")
-    length = int(headers["content-length"])
-    if rest[length:] != BLANK_LINE:
-        raise Damage(f"content-length is {length}, but the record does not end there")
-    block = rest[:length]
+    parse_digest(headers.get("warc-payload-digest", ""))
+    block = _block(rest, int(headers["content-length"]))
+    http_head, payload = b"", _verified(block, headers, "warc-block-digest")
+    if headers.get("content-type", "").startswith("application/http"):
+        http_head, payload = _split_head(payload)
     # The payload digest of a revisit, or of a partial record, is that of content stored elsewhere.
     is_partial = headers.keys() & {"warc-truncated", "warc-segment-number"}
-    is_here = headers["warc-type"] != "revisit" and not is_partial
-    payload = split_payload(headers, block)[1] if is_here else None
-    for name, content in (("warc-block-digest", block), ("warc-payload-digest", payload)):
-        algorithm, value = parse_digest(headers.get(name, "")) or (None, None)
-        if value and content is not None and hashlib.new(algorithm, content).hexdigest() != value:
-            raise Damage(f"{name} does not match")
-    return block
+    if headers["warc-type"] != "revisit" and not is_partial:
+        payload = _verified(payload, headers, "warc-payload-digest")
+    kept, size, digest = [], 0, hashlib.sha256()
+    for chunk in payload:
+        size += len(chunk)
+        digest.update(chunk)
+        if keep:
+            kept.append(chunk)
+    content = b"".join(kept) if keep else None
+    return Record(offset, headers, http_head, content, size, digest.hexdigest())
+
+
+def _block(chunks: Iterator[bytes], length: int) -> Iterator[bytes]:
+    """The first ``length`` bytes, after which there must be just a blank line."""
+    missing, ending = length, b""
+    for chunk in chunks:
+        yield chunk[:missing]
+        ending = (ending + chunk[missing:])[: len(BLANK_LINE) + 1]
+        missing = max(missing - len(chunk), 0)
+    if ending != BLANK_LINE:
+        raise Damage(f"content-length is {length}, but the record does not end there")
+
+
+def _verified(chunks: Iterator[bytes], headers: Mapping[str, str], name: str) -> Iterator[bytes]:
+    """The same chunks, checked at their end against the digest in a header, if there is one."""
+    algorithm, value = parse_digest(headers.get(name, "")) or (None, None)
+    digest = algorithm and hashlib.new(algorithm)
+    for chunk in chunks:
+        if digest:
+            digest.update(chunk)
+        yield chunk
+    if digest and digest.hexdigest() != value:
+        raise Damage(f"{name} does not match")

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import struct
+import tracemalloc
 from datetime import UTC, datetime
 from random import Random
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.reports import archived_pages
 from lendflow.llm.warc import archive_index, read_archives, write_archives
-from lendflow.llm.warc_format import read_records
+from lendflow.llm.warc_format import MAX_HEAD_BYTES, read_records
 from lendflow.sources.literals import literal_table
 from tests.comparing import rows
 from tests.llm.corpus import prose, stated_rows
@@ -40,8 +41,8 @@ def skippable(nibble, content):
     return struct.pack("<II", 0x184D2A50 + nibble, len(content)) + content
 
 
-def read(data, max_bytes=1 << 20):
-    return list(read_records(io.BytesIO(data), max_bytes))
+def read(data):
+    return list(read_records(io.BytesIO(data)))
 
 
 def page_table(spark, pages):
@@ -56,7 +57,7 @@ def test_dictionary_is_loaded_from_the_leading_frame(wrap):
     frames = [frame(record(block), dict_data=dictionary) for block in blocks]
     opening = skippable(13, wrap(dictionary.as_bytes()))
     found = read(opening + skippable(0, b"ignored").join(frames))
-    assert [r.block for r in found] == blocks
+    assert [r.payload for r in found] == blocks
     assert (found[0].offset, found[0].headers["note"]) == (len(opening), "folded line")
     assert all(r.error for r in read(b"".join(frames)))
 
@@ -76,27 +77,27 @@ def test_dictionary_is_loaded_from_the_leading_frame(wrap):
         (frame(record().replace(b"hello", b"jello")), "digest does not match"),
         (frame(record().replace(b"folded", b"\xff")), "utf-8"),
         (frame(record())[:-4] + b"0000", "checksum"),
-        (frame(record(b"0" * 2_000_000)), "over"),
+        (frame(b"0" * (MAX_HEAD_BYTES + 1)), "over"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_damaged_record_is_reported_and_its_neighbours_are_read(damaged, complaint):
     before, broken, after = read(frame(record()) + damaged + frame(record()))
     assert complaint in broken.error
-    assert (before.block, broken.block, after.block) == (b"hello", None, b"hello")
+    assert (before.payload, broken.payload, after.payload) == (b"hello", None, b"hello")
 
 
 def test_no_cut_or_flipped_byte_goes_unnoticed():
     whole = frame(record(), write_content_size=False)
-    assert [r.block for r in read(whole)] == [b"hello"]
+    assert [r.payload for r in read(whole)] == [b"hello"]
     for at in range(1, len(whole)):
         assert [r.error for r in read(whole + whole[:at])][1:] != [None]
         flipped = whole[:at] + bytes([whole[at] ^ 0xFF]) + whole[at + 1 :]
-        assert all(r.error or r.block == b"hello" for r in read(flipped))
+        assert all(r.error or r.payload == b"hello" for r in read(flipped))
 
 
-@pytest.mark.parametrize("max_loaded_bytes", [0, 1 << 20])
-def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, max_loaded_bytes):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, streamed):
     shared, forged = "é" * 50, "\r\n\r\nWARC/1.1\r\n\x00" * 30_000
     pages = [
         *[(7, "http://a.example/x y\r\nWARC-Type: z", shared), (-2, None, shared), (9, "", shared)],
@@ -105,7 +106,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, max_loaded_b
     ]
     path = f"{tmp_path}/new archive"
     write_archives(page_table(spark, pages).withColumn("digest", F.lit(1)), path, CAPTURED)
-    found = read_archives(spark, path, max_loaded_bytes=max_loaded_bytes)
+    found = read_archives(spark, path, streamed=streamed)
     assert rows(found, "page_id", "record_type", "payload_bytes", "payload", "error") == [
         *[(page_id, "response", 100, shared.encode(), None) for page_id in (None, -2)],
         *[(page_id, "response", 99, b"s" * 99, None) for page_id in (3, 4)],
@@ -130,6 +131,43 @@ def test_written_archives_open_with_a_plain_decompressor(spark, tmp_path):
         write_archives(pages, f"{tmp_path}/out", CAPTURED)
 
 
+def test_a_record_of_any_size_is_checked_in_little_memory():
+    piece, n_pieces, archive = b"page " * 200_000, 300, io.BytesIO()
+    head = record().partition(b"WARC-Block-Digest")[0] + b"Content-Length: 300000000\r\n\r\n"
+    digest = hashlib.sha256()
+    with zstandard.ZstdCompressor().stream_writer(archive, closefd=False) as writer:
+        writer.write(head)
+        for _ in range(n_pieces):
+            writer.write(piece)
+            digest.update(piece)
+        writer.write(b"\r\n\r\n")
+    archive.seek(0)
+    tracemalloc.start()
+    (found,) = read_records(archive, with_payloads=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[-3:] == (300_000_000, digest.hexdigest(), None)
+    assert peak < 5_000_000
+
+
+def test_pages_spread_over_many_archives_match_plain_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lendflow.llm.warc.BATCHES_PER_ARCHIVE", 2)
+    monkeypatch.setattr("lendflow.llm.warc.BATCH_BYTES", 20_000)
+    random = Random(3)
+    payloads = random.choices([prose(random, random.choice([5, 200])) for _ in range(150)], k=300)
+    expected = []
+    for page_id, html in enumerate(payloads):
+        first = payloads.index(html) if len(html) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html), hashlib.sha256(html.encode()).hexdigest(), *kind))
+    pages = page_table(spark, [(n, "u", html) for n, html in enumerate(payloads)])
+    write_archives(pages.coalesce(1), f"{tmp_path}/out", CAPTURED)
+    index = archive_index(spark, f"{tmp_path}/out")
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    assert rows(index, *columns) == expected
+    assert index.select("file").distinct().count() > 3
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(page_table(spark, []), f"{tmp_path}/out", CAPTURED)
     assert archive_index(spark, f"{tmp_path}/out").collect() == []
