@@ -70,12 +70,17 @@ def fit(
     model = LinearChain(np.zeros((n_features, len(TAGS))), np.zeros((len(TAGS), len(TAGS))))
     squares = [np.ones_like(parameters) for parameters in model]
     batches = [slice(start, start + 128) for start in range(0, len(tags), 128)]
-    for batch in batches * epochs:
-        slopes = gradient(model, features[:, batch], tags[batch])
-        for parameters, slope, square in zip(model, slopes, squares, strict=True):
-            slope -= penalty / len(batches) * parameters
-            square += slope**2
-            parameters += 0.5 * slope / np.sqrt(square)
+    # A step touches only its batch's features, and each takes a share of their penalty.
+    numbered = [np.unique(features[:, batch], return_inverse=True) for batch in batches]
+    n_steps = [np.zeros((n_features, 1)), np.full((len(TAGS), 1), len(batches))]
+    for used, _ in numbered:
+        n_steps[0][used] += 1
+    for batch, (used, local) in list(zip(batches, numbered, strict=True)) * epochs:
+        slopes = gradient(LinearChain(model.weights[used], model.transitions), local, tags[batch])
+        for part, rows in enumerate([used, slice(None)]):
+            slope = slopes[part] - penalty / n_steps[part][rows] * model[part][rows]
+            squares[part][rows] += slope**2
+            model[part][rows] += 0.5 * slope / np.sqrt(squares[part][rows])
     return LinearChain(*(parameters.astype(np.float32) for parameters in model))
 
 

@@ -6,6 +6,7 @@ learn nothing beyond them. Every value here is drawn at random and opens nothing
 
 from __future__ import annotations
 
+import re
 import string
 from random import Random
 
@@ -24,11 +25,19 @@ SECRET_NAMES = """
     password passwd pwd passphrase secret token key api_key apikey access_key private_key
     client_secret auth credential bearer authorization signature session
 """.split()
-PLAIN_NAMES = "name version date path url host port user id title size phone file class".split()
+PASSWORD_NAMES = "password passwd pwd pass passphrase secret".split()
+PLAIN_NAMES = """
+    name version date path url host port user id title size phone file class type mode format encoding
+    value request uuid trace chars
+""".split()
+DIGEST_NAMES = "sha1 sha256 md5 commit checksum digest hash etag revision".split()
+SCHEMES = "http https ftp postgres mysql redis amqp".split()
 # The ways in which code, configuration, commands and prose give a name its value.
 ASSIGNMENTS = (
     '{} = "{}"',
     "{} = '{}'",
+    '{}="{}"',
+    "{}: '{}'",
     "{} = {}",
     "{}={}",
     "{}: {}",
@@ -38,16 +47,34 @@ ASSIGNMENTS = (
     "{} is {}.",
     "?{}={}&",
 )
-# Harmless values: each 9 becomes a digit, and each w, W or U a word in lower, title or upper case.
+# In the forms below, each 9 becomes a digit, each H a hex digit, each w, W or U a word in lower,
+# title or upper case, and each N the name of a setting, be it a secret or not.
+PASSWORDS = "w w9 w99 W99 W9999 ww WW WW9 w_w99 w_9 W_9 wW wW99 w-w-w W99! W9w9 w999w".split()
+# Harmless values, and lines of code that handle secrets without holding any.
 LOOK_ALIKES = """
     9999-99-99 9999-99-99T99:99:99 9.99.9 v9.9.99-rc9 999.99.999.9 9999999999999999 999-999-9999
     9999-9999-9999-9999 99999 w w9 w99 w_w w_w_w9 w-w-99 wWW WWW WW9 U_U U_U_U ${U} <w_w> xxxxxxxx
-    ******** w.w() w.w.W /w/w/w9.w https://w.w/w/9999 w.99@w9.w.w
+    ******** w.w() w.w.W /w/w/w9.w https://w.w/w/9999 w.99@w9.w.w _w__w __w__ W9W w9w_w U9_U99 U99 Uv9
+    HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH HHHHHHHH-HHHH-4HHH-aHHH-HHHHHHHHHHHH 0xHHHHHHHH 0xHHHH
+    0xHHHHHHHHHHHHHHHH 9.9999999999999999 9.999999999e-99 WWWWW UWW WUW UUU_U_U_U w.w.WWW w.U_U9_U
+    w99_w9_w W_W99W 99999999T999999 w://w.w:9999/w https://w.w.w/w/w9999/w-w/W_W9.w?w=99 a-zA-Z0-9_
+    ---------------- ================ +---+---+ w9.w9.w9 W/9.9 w-9.9.9-w99_99.w ww Ww9
+    w! W!! U!! w/w-w w/w+w w-w-w-w --w-w W/WW.w WW_WWW W99_WW U9U9 9.9999E+99999999 Uv9W.w9_w
+    WWW WWWW WWW WWWW wW wWW _UW.U_Uv99 WU/W99 w9w-w.w W/_w/W_W_U9.w /w/w9w9w 0xHHHHHHHHHHHHHHHH
 """.split()
+STATEMENTS = """
+    N = N|N = w(N, w=99)|N = None|N = ""|self.N = N|self._w_N = w.W(N)|N, w = w.w(':')|w = "w"
+    w_w = 'w w w'|U_U = 99|U = w.w(r'[a-z]+')|def w_w(self, N, N=None):|class WW(w.WW):
+    if N == 'w' and not w:|return w[N]|for N in w:|from w.w import WW, w_w|N = w.get("U_N")
+    w(N=N, w=True)|N = w["N"]|raise WW("w N %r" % N)|# W w N w, w N.|{'w': 9, "w_w": 'W'}
+    const wW = N => w.wW();|N += 9|N: str|w.w9_w9(w9, w99)
+"""
 
 
 def secret_snippet(random: Random) -> tuple[str, str, str]:
     """The text before a random credential, the credential and the text after it."""
+    if random.random() < 0.4:
+        return _password_snippet(random)
     is_named = random.random() < 0.75
     length = random.randint(12 if is_named else 20, 48)
     value = "".join(random.choices(random.choice(KEY_ALPHABETS), k=length))
@@ -60,19 +87,57 @@ def secret_snippet(random: Random) -> tuple[str, str, str]:
 
 
 def harmless_snippet(random: Random, words: list[str]) -> str:
-    """A setting or identifier that is no secret, made of some plain ``words``."""
+    """A setting, identifier, digest or piece of code that is no secret, of some plain ``words``."""
+    kind = random.random()
+    words = random.choice([words, _made_up_words(random, 2, 6), _made_up_words(random, 3, 13)])
+    if kind < 0.35:
+        lines = random.choices(re.split(r"\||\n *", STATEMENTS.strip()), k=3)
+        return "".join(f"\n    {_filled(line, random, words)}" for line in lines)
+    if kind < 0.42:
+        digest = _filled("H" * random.choice([8, 32, 40, 64]), random, words)
+        return digest.join(_assignment(random, DIGEST_NAMES))
+    value = _filled(random.choice(LOOK_ALIKES), random, words)
+    if kind < 0.45:
+        runs = [string.ascii_uppercase, string.ascii_lowercase, string.digits, "abcdef", "ABCDEF"]
+        value = "".join(random.sample(runs, random.randint(1, 3)))
+    if random.random() < 0.5:
+        return value
+    others = [name for name in SECRET_NAMES if name not in PASSWORD_NAMES]
+    is_stand_in = not value[0].isalnum() or len(set(value)) == 1
+    names = SECRET_NAMES if is_stand_in else random.choice([others, PLAIN_NAMES, words])
+    return value.join(_assignment(random, names))
+
+
+def _password_snippet(random: Random) -> tuple[str, str, str]:
+    """A password looks like words, and only its place in a setting or an address gives it away."""
+    words = _made_up_words(random, 4, 9)
+    value = _filled(random.choice(PASSWORDS), random, words)
+    if random.random() < 0.35:
+        host = _filled(random.choice(["@w.w/w", "@w:9999/w", "@99.9.9.9", "@w"]), random, words)
+        return f"{random.choice(SCHEMES + words)}://{random.choice(words)}:", value, host
+    quoted = [form for form in ASSIGNMENTS if re.search("[\"']", form)]
+    before, after = _assignment(random, PASSWORD_NAMES, quoted)
+    return before, value, after
+
+
+def _made_up_words(random: Random, shortest: int, longest: int) -> list[str]:
+    lengths = range(shortest, longest + 1)
+    return ["".join(random.choices(string.ascii_lowercase, k=length)) for length in lengths]
+
+
+def _filled(form: str, random: Random, words: list[str]) -> str:
     fill = {
         "9": lambda: random.choice(string.digits),
+        "H": lambda: random.choice(KEY_ALPHABETS[0]),
         "w": lambda: random.choice(words).lower(),
         "W": lambda: random.choice(words).title(),
         "U": lambda: random.choice(words).upper(),
+        "N": lambda: random.choice(SECRET_NAMES + PASSWORD_NAMES + PLAIN_NAMES),
     }
-    value = "".join(fill[char]() if char in fill else char for char in random.choice(LOOK_ALIKES))
-    if random.random() < 0.4:
-        return value
-    return value.join(_assignment(random, random.choice([SECRET_NAMES, PLAIN_NAMES])))
+    return "".join(fill[char]() if char in fill else char for char in form)
 
 
-def _assignment(random: Random, names: list[str]) -> list[str]:
-    name = random.choice([str.lower, str.lower, str.upper, str.title])(random.choice(names))
-    return random.choice(ASSIGNMENTS).format(name, "{}").split("{}")
+def _assignment(random: Random, names: list[str], forms=ASSIGNMENTS) -> list[str]:
+    name = random.choice(["", "", "", "db_", "my_"]) + random.choice(names)
+    name = random.choice([str.lower, str.lower, str.upper, str.title])(name)
+    return random.choice(forms).format(name, "{}").split("{}")

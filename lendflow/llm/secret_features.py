@@ -11,15 +11,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendflow.llm.arrays import as_bytes, changes, from_bytes, offsets_of, owners, run_sums
+from lendflow.llm.arrays import (
+    as_bytes,
+    changes,
+    from_bytes,
+    offsets_of,
+    owners,
+    row_hashes,
+    run_sums,
+)
 from lendflow.llm.words import word_hashes
 
 LOWER, UPPER, DIGIT, NON_ASCII, NON_HEX, N_SHAPES = (1 << bit for bit in range(6))
 # The characters besides letters and digits that keys and their encodings use.
 KEY_MARKS = b"+/_.=-"
 NEIGHBOURS = (-4, -3, -2, -1, 0, 1, 2)
-TEMPLATE_SIZE = 1 << 13
-N_TEMPLATES = len(NEIGHBOURS) + 8
+TEMPLATE_SIZE = 1 << 16
+N_TEMPLATES = len(NEIGHBOURS) + 13
 N_FEATURES = N_TEMPLATES * TEMPLATE_SIZE
 
 
@@ -37,8 +45,9 @@ def describe_tokens(texts: pa.Array) -> Tokens:
     """Give each token features of its shape, its neighbouring words and its file.
 
     A shape is the kinds of character present, the length, and how often the kind switches. It is
-    taken of the token and of the unbroken run of key characters around it. A file is described by
-    its size and by how dense assignments and digits are in it.
+    taken of the token and of the unbroken run of key characters around it. A run is also known
+    by the marks that enclose it, by the word that names it and by how it is divided. A file is
+    described by its size and by how dense assignments and digits are in it.
     """
     data, offsets = as_bytes(texts)
     in_word, visible = _byte_kinds().take(data) > 0, ~_among(data, b" \t\v\f\r")
@@ -62,12 +71,28 @@ def describe_tokens(texts: pa.Array) -> Tokens:
     def density(flags: np.ndarray) -> np.ndarray:
         return _scale(1000 * run_sums(flags, by_text) // np.maximum(n_tokens, 1))[text]
 
+    first, last = by_run[:-1], by_run[1:] - 1
+    mark = np.where(kinds > 0, 0, initial).astype(np.int64)
+    opener, closer = (np.roll(mark, 1) * touches)[first], np.roll(mark * touches, -1)[last]
+    latest_word = np.maximum.accumulate(np.where(kinds > 0, np.arange(len(word)), 0))
+    name = np.where(first > by_text[text[first]], word[latest_word[first - 1]], 0)
+    size, n_switches = run_sums(lengths, by_run), run_sums(switches, by_run)
+    longest = _scale(np.maximum.reduceat(lengths, first))
+
+    def of_run(*figures: np.ndarray) -> np.ndarray:
+        return (row_hashes([f.astype(np.int64) for f in figures]) % TEMPLATE_SIZE).astype("i4")[run]
+
     templates = [
+        of_run(opener, closer),
+        of_run(name, _among(opener, b"'\""), size > 3),
+        of_run(name, longest > 8),
+        of_run(np.minimum(last - first, 12), longest, run_kinds),
+        of_run(10 * n_switches // size, longest, run_kinds),
         _scale(lengths) * N_SHAPES + kinds,
         _scale(switches) * N_SHAPES + kinds,
-        (_scale(run_sums(lengths, by_run)) * N_SHAPES + run_kinds)[run] * 2 + opens,
-        (_scale(run_sums(switches, by_run)) * N_SHAPES + run_kinds)[run] * 2 + opens,
-        np.where(kinds > 0, 0, initial.astype(np.int32)) * 4 + opens * 2 + np.roll(opens, -1),
+        (_scale(size) * N_SHAPES + run_kinds)[run] * 2 + opens,
+        (_scale(n_switches) * N_SHAPES + run_kinds)[run] * 2 + opens,
+        mark * 4 + opens * 2 + np.roll(opens, -1),
         *(_neighbour(word, text, shift) for shift in NEIGHBOURS),
         _scale(n_tokens // 64)[text],
         density(_among(initial, b"=:")),

@@ -9,6 +9,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +38,32 @@ DETECTORS = (
 )
 BASE_KINDS = [detector.kind for detector in DETECTORS]
 LEARNED = "learned"
-# Training reads this many tokens around each of at most this many places in a document.
-WINDOW_TOKENS, WINDOWS_PER_DOCUMENT = 24, 8
-
-
-def train_secret_tagger(documents: DataFrame, sample_size: int = 1000) -> crf.LinearChain:
+# A learned span has at least this many letters or digits.
+MIN_SECRET_CHARACTERS = 6
+# Training reads this many tokens around a place, and plants this many snippets in a piece of text.
+WINDOW_TOKENS, N_PLANTED = 24, 12
+# Secrets are far more common in those windows than in any corpus, so their odds are cut by this.
+OVERSAMPLING = 20
+# A long text is tagged in pieces of this many characters, each read with a margin on both sides.
+PIECE_CHARACTERS, MARGIN = 1 << 18, 1 << 12
+
+
+def train_secret_tagger(
+    documents: DataFrame, sample_size: int = 1000, windows_per_document: int = 24
+) -> crf.LinearChain:
     """Fit a tagger on at most ``sample_size`` documents, chosen by a hash of ``doc_id``.
 
     Values that the fixed patterns find are tagged as secrets, as are random credentials planted
-    for the purpose. Planted look-alikes and all other tokens are outside. With no documents the
-    tagger finds nothing.
+    for the purpose. Planted look-alikes, planted code and all other tokens are outside. Each gets a
+    window of tokens, and at most ``windows_per_document`` are drawn from all over a text. With no
+    documents the tagger finds nothing.
     """
     chosen = F.broadcast(sample_by_id(documents.select("doc_id").dropna(), sample_size))
     texts = documents.join(chosen, "doc_id", "left_semi").select("doc_id", "text")
-    examples = with_computed(texts, whole_text(), _training_windows, "windows binary")
+    windows_of = partial(_training_windows, windows_per_document)
+    examples = with_computed(texts, whole_text(), windows_of, "windows binary")
     table = sample_by_id(examples.select("doc_id", "windows"), sample_size).toArrow()
-    data = as_bytes(table["windows"].combine_chunks())[0].view(np.int32)
-    windows = data.reshape(-1, WINDOW_TOKENS, 1 + N_TEMPLATES).transpose(2, 0, 1)
-    return crf.fit(windows[1:], windows[0], N_FEATURES)
+    return _fitted(as_bytes(table["windows"].combine_chunks())[0])
 
 
 def find_secrets(documents: DataFrame, tagger: crf.LinearChain) -> DataFrame:
@@ -65,7 +74,8 @@ def find_secrets(documents: DataFrame, tagger: crf.LinearChain) -> DataFrame:
     matches and may overlap. Spans of the tagger that reach outside them are added as ``learned``.
 
     A null or empty text has no spans. Every row and column is kept, a column named ``secrets``
-    being replaced, and nothing is shuffled.
+    being replaced, and nothing is shuffled. An empty table stays empty. The tagger takes a long text
+    in overlapping pieces, so its memory does not grow with the text.
     """
     return with_computed(documents, whole_text(), partial(_scan, tagger), f"secrets {SPANS}")
 
@@ -83,21 +93,62 @@ def tagged_spans(texts: pa.Array, tagger: crf.LinearChain) -> Iterator[tuple[int
         yield number, [Span(LEARNED, *offsets[[start, end]].tolist()) for _, start, end in spans]
 
 
+def _fitted(data: np.ndarray) -> crf.LinearChain:
+    windows = data.view(np.int32).reshape(-1, WINDOW_TOKENS, 1 + N_TEMPLATES).transpose(2, 0, 1)
+    tagger = crf.fit(windows[1:], windows[0], N_FEATURES)
+    tagger.transitions[crf.OUTSIDE, crf.BEGIN] -= np.log(OVERSAMPLING)
+    tagger.transitions[crf.OUTSIDE, crf.INSIDE] = -np.inf
+    return tagger
+
+
 def _scan(tagger: crf.LinearChain, texts: pa.Array) -> list[list]:
     spans = find_spans(texts, DETECTORS)
-    for number, learned in tagged_spans(texts, tagger):
+    is_long = pc.greater(pc.binary_length(texts), PIECE_CHARACTERS)
+    tagged = dict(tagged_spans(pc.if_else(is_long, "", texts), tagger))
+    for number in {*tagged, *np.flatnonzero(is_long).tolist()}:
+        text = texts[number].as_py()
+        learned = tagged.get(number) or _tagged_in_pieces(text, tagger)
+        learned = [s for s in learned if _has_substance(text[s.start : s.end])]
         known = covered_lengths(learned, spans[number])
         spans[number] += [s for s, n in zip(learned, known, strict=True) if n < s.end - s.start]
     return [[sorted(found, key=lambda span: span.start) for found in spans]]
 
 
-def _training_windows(texts: pa.Array) -> list[list[bytes]]:
-    return [[_windows_of(text).tobytes() for text in texts.to_pylist()]]
+def _has_substance(value: str) -> bool:
+    return sum(map(str.isalnum, value)) >= MIN_SECRET_CHARACTERS
+
+
+def _tagged_in_pieces(text: str, tagger: crf.LinearChain) -> list[Span]:
+    """Each piece decides about its own characters, and spans that meet at its ends are joined."""
+    joined: list[Span] = []
+    for start in range(0, len(text), PIECE_CHARACTERS):
+        origin, end = max(start - MARGIN, 0), start + PIECE_CHARACTERS
+        for _, spans in tagged_spans(pa.array([text[origin : end + MARGIN]]), tagger):
+            for span in spans:
+                first, last = max(origin + span.start, start), min(origin + span.end, end)
+                if first == start < last and joined and joined[-1].end == start:
+                    first = joined.pop().start
+                if first < last:
+                    joined.append(Span(LEARNED, first, last))
+    return joined
+
+
+def _training_windows(most: int, texts: pa.Array) -> list[list[bytes]]:
+    def drawn(text: str) -> bytes:
+        random, starts = Random(text), range(0, len(text) + 1, PIECE_CHARACTERS)
+        pieces = (text[at : at + PIECE_CHARACTERS] for at in _at_most(most, starts, random))
+        windows = np.concatenate([_windows_of(piece, random) for piece in pieces])
+        return windows[_at_most(most, range(len(windows)), random)].tobytes()
+
+    return [[drawn(text.as_py()) for text in texts]]
+
+
+def _at_most(count: int, numbers: range, random: Random) -> list[int]:
+    return random.sample(numbers, min(count, len(numbers)))
 
 
-def _windows_of(original: str) -> np.ndarray:
+def _windows_of(original: str, random: Random) -> np.ndarray:
     """Windows of tokens, each a tag and then its features, from a text with planted values."""
-    random = Random(original)
     text, secrets, places = _plant(original, random)
     batch = pa.array([text])
     for detector in DETECTORS:
@@ -116,25 +167,25 @@ def _windows_of(original: str) -> np.ndarray:
     # The longest plain token is the one most easily mistaken for a key.
     hardest = ((tokens.ends - tokens.starts) * (tags == crf.OUTSIDE)).argmax()
     centres = np.searchsorted(starts, [span.start for span in places + secrets]).tolist()
-    centres = [hardest, random.randrange(len(tags)), *centres][:WINDOWS_PER_DOCUMENT]
+    centres = [hardest, random.randrange(len(tags)), *centres]
     rows = np.array(centres)[:, None] - WINDOW_TOKENS // 3 + np.arange(WINDOW_TOKENS)
     windows = np.vstack([tags, tokens.features]).T.take(rows, axis=0, mode="wrap")
     return windows[windows[:, 0, 0] != crf.INSIDE]
 
 
 def _plant(text: str, random: Random) -> tuple[str, list[Span], list[Span]]:
-    """The text with two credentials and two look-alikes among its words, and their spans."""
+    """The text with credentials and twice as many look-alikes among its words, and their spans."""
     words = text.split(" ")
     plain = [word for word in words if word.isalpha() and len(word) <= 12] or PLAIN_NAMES
-    cuts = sorted(random.randint(0, len(words)) for _ in range(4))
+    cuts = sorted(random.randint(0, len(words)) for _ in range(N_PLANTED))
     planted, secrets, harmless = "", [], []
     for number, (start, stop) in enumerate(zip([0, *cuts], cuts, strict=False)):
         planted += " ".join([*words[start:stop], ""])
-        if number % 2:
+        if is_secret := number % 3 == 1:
             before, value, after = secret_snippet(random)
         else:
             before, value, after = "", harmless_snippet(random, plain), ""
         at = len(planted) + len(before)
-        (secrets if number % 2 else harmless).append(Span(LEARNED, at, at + len(value)))
+        (secrets if is_secret else harmless).append(Span(LEARNED, at, at + len(value)))
         planted += before + value + after + random.choice(" \n")
     return planted + " ".join(words[cuts[-1] :]), secrets, harmless

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+import uuid
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -117,6 +119,37 @@ def test_tagger_adds_unknown_formats_and_spares_look_alikes(spark, tagger):
     assert marked == [secrets[:1], secrets[1:], [], []]
 
 
+def learned(spark, tagger, texts):
+    found = find_secrets(documents(spark, texts), tagger).collect()
+    return [[r.text[s.start : s.end] for s in r.secrets if s.kind == "learned"] for r in found]
+
+
+def test_a_tagger_fitted_on_prose_leaves_code_and_request_ids_alone(spark, tagger):
+    code = [file.read_text("utf-8") for file in Path(uuid.__file__).parent.glob("*.py")]
+    assert sum(map(bool, learned(spark, tagger, code))) < 0.05 * len(code)
+    ids = [f"request {uuid.uuid5(uuid.NAMESPACE_URL, str(n))} took 9 ms" for n in range(100)]
+    assert not any(learned(spark, tagger, ids))
+
+
+def test_passwords_from_another_generator_are_found(spark, tagger):
+    # These passwords and hosts are made up.
+    parts = ["Sunshine", "dragon", "blueHorse", "letmein", "tr0ubador"], ["", "42", "2024", "_7"]
+    passwords = list(map("".join, itertools.product(*parts)))
+    forms = 'pwd = "{}"', "DB_PASS='{}'", "postgresql://admin:{}@db.example:5432/app"
+    texts = [f"ka lo {form.format(password)} mi nu" for form in forms for password in passwords]
+    found = zip(learned(spark, tagger, texts), passwords * len(forms), strict=True)
+    assert sum(spans == [password] for spans, password in found) >= 0.9 * len(texts)
+
+
+def test_pieces_of_a_long_text_give_the_spans_of_the_whole(spark, tagger, monkeypatch):
+    random = Random(3)
+    keys = [hashlib.sha1(bytes([n])).hexdigest().upper() for n in range(200)]
+    text = " ".join(f"{prose(random, 9)} é bearer {key}" for key in keys)
+    whole = learned(spark, tagger, [text])
+    monkeypatch.setattr("lendflow.llm.secret_scan.PIECE_CHARACTERS", 1000)
+    assert learned(spark, tagger, [text]) == whole == [keys]
+
+
 def test_no_span_runs_across_white_space():
     eager = crf.LinearChain(np.tile([0.0, 1.0, 2.0], (N_FEATURES, 1)), np.zeros((3, 3)))
     found = tagged_spans(pa.array(["a_b c", "d"]), eager)
