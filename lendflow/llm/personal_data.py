@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.llm.batches import with_computed
@@ -48,39 +48,52 @@ DETECTORS = (
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: 9 <= len(_digits(m)) <= 15),
 )
 BASE_KINDS = [detector.kind for detector in DETECTORS]
-# Anything that could identify someone: a handle with an @, or groups with six digits or more.
+# Anything that could identify someone: a handle with an @, groups of digits and perhaps letters,
+# or two or three capitalised words.
+_HANDLE = r"[\w.%+-]*+@\w++(?:[.-]\w++)*+"
 _GROUP = r"[A-Za-z]{0,8}+[0-9][A-Za-z0-9]*+"
+_CODE = rf"(?:[+(]|[A-Z]{{1,8}}+-)?{_GROUP}(?:[ ()./-]{{1,2}}{_GROUP})*+"
+_NAME = r"\p{Lu}\p{Ll}\p{L}*+(?: \p{Lu}\p{Ll}\p{L}*+){1,2}+"
 CANDIDATE = Detector(
     "candidate",
-    rf"(?<![\w.%+-])(?:[\w.%+-]*+@\w++(?:[.-]\w++)*+|[+(]?{_GROUP}(?:[ ()./-]{{1,2}}{_GROUP})*+)",
-    r"@|[0-9]([A-Za-z ()./-]*[0-9]){5}",
-    lambda match: "@" in match[0] or len(_digits(match)) >= 6,
+    rf"(?<![\w.%+-])(?:{_HANDLE}|({_CODE})|{_NAME})",
+    r"@|[0-9]([A-Za-z ()./-]*[0-9]){2}|\p{Lu}\p{Ll}\p{L}* \p{Lu}\p{Ll}",
+    # A short number with nothing else to it is a count or a year.
+    lambda match: not match[1] or len(_digits(match)) >= (5 if match[1].isdigit() else 3),
 )
 DISCOVERED_PREFIX = "likely_"
+# How much an unknown value speaks against a pattern, compared with one of another kind.
+UNKNOWN_WEIGHT = 0.3
 # Context words are looked for within this many characters of a mention.
 CONTEXT_REACH = 80
 MENTION = "struct<kind: string, start: bigint, end: bigint, value: string, patterns: array<string>>"
 
 
 def find_personal_data(
-    documents: DataFrame, rounds: int = 3, min_confidence: float = 0.7, min_support: int = 3
+    documents: DataFrame,
+    rounds: int = 3,
+    min_confidence: float = 0.7,
+    min_support: int = 3,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Every row's ``doc_id`` and the ``personal_data`` spans in its whole ``text``.
 
     The spans of the fixed kinds come first, as ``email``, ``ip``, ``card`` and ``phone``, each by
     start. Then come the discovered ones, by start, with ``likely_`` before their kind. Once an
     identifier is discovered, it is marked wherever it stands. See ``score_patterns`` for the
-    thresholds; scoring stops after ``rounds``, or once a round finds nothing new.
+    thresholds; scoring stops after ``rounds``, or once a round finds nothing new. ``examples`` are
+    further seeds, by ``value`` and ``kind``: a few known names or membership numbers, say.
 
     A null or empty text has no spans. Repeated rows and null ids each get their own row, and since
-    evidence counts distinct identifiers, copies of a document add none.
+    evidence counts distinct identifiers, copies of a document add none. A long text is scanned
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     with workspace(documents.sparkSession) as store:
         texts = documents.select("doc_id", "text")
         scanned = with_computed(texts, whole_text(), _mentions, f"mentions array<{MENTION}>")
         scanned = store(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()))
         mentions = scanned.select("row", F.inline("mentions"))
-        discovered = _bootstrap(mentions, rounds, min_confidence, min_support, store)
+        discovered = _bootstrap(mentions, examples, rounds, min_confidence, min_support, store)
 
         unknown = mentions.where(F.col("kind") == CANDIDATE.kind).drop("kind")
         kind = F.concat(F.lit(DISCOVERED_PREFIX), "kind").alias("kind")
@@ -101,14 +114,19 @@ def score_patterns(
 ) -> DataFrame:
     """The trusted patterns, each with a ``kind`` and its ``confidence`` for that kind.
 
-    That is the summed confidence of the known identifiers that the pattern surrounds, over one
-    more than all ``n_values`` that it surrounds. It needs ``min_support`` known identifiers.
+    That is the summed confidence of the kind's identifiers that the pattern surrounds, over one
+    more than all ``n_values`` that it surrounds. Those of another kind count in full there, but
+    unknown ones by ``UNKNOWN_WEIGHT``: finding them is what a pattern is for. A pattern needs
+    ``min_support`` known identifiers.
     """
-    confidence = F.sum("confidence") / (F.max("n_values") + 1)
+    n_known = F.sum("support").over(Window.partitionBy("pattern"))
+    n_unknown = F.greatest(F.col("n_values") - n_known, F.lit(0))
+    confidence = F.col("evidence") / (n_known + UNKNOWN_WEIGHT * n_unknown + 1)
     return (
         lookup(edges, known, "value")
-        .groupBy("pattern", "kind")
-        .agg(F.round(confidence, 9).alias("confidence"), F.count("*").alias("support"))
+        .groupBy("pattern", "n_values", "kind")
+        .agg(F.sum("confidence").alias("evidence"), F.count("*").alias("support"))
+        .select("pattern", "kind", F.round(confidence, 9).alias("confidence"), "support")
         .where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
     )
 
@@ -127,11 +145,18 @@ def score_values(edges: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _bootstrap(
-    mentions: DataFrame, rounds: int, min_confidence: float, min_support: int, store: Store
+    mentions: DataFrame,
+    examples: DataFrame | None,
+    rounds: int,
+    min_confidence: float,
+    min_support: int,
+    store: Store,
 ) -> DataFrame:
-    """The ``value``, ``kind`` and ``confidence`` of the identifiers that are no seeds."""
-    seeds = mentions.where(F.col("kind") != CANDIDATE.kind).select("value", "kind").distinct()
-    seeds = store(seeds.withColumn("confidence", F.lit(1.0)))
+    """The ``value``, ``kind`` and ``confidence`` of the identifiers that have no fixed form."""
+    seeds = mentions.where(F.col("kind") != CANDIDATE.kind).select("value", "kind")
+    given = (seeds.limit(0) if examples is None else examples).select("value", "kind").dropna()
+    given = given.groupBy("value").agg(F.max("kind").alias("kind"))
+    seeds = store(seeds.union(given).distinct().withColumn("confidence", F.lit(1.0)))
     pairs = mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     sizes = pairs.groupBy("pattern").agg(F.count("*").alias("n_values"))
     edges = store(lookup(pairs, sizes.where(F.col("n_values") >= min_support), "pattern"))
@@ -143,7 +168,7 @@ def _bootstrap(
         n_before, n_discovered = n_discovered, discovered.count()
         if n_discovered == n_before:
             break
-    return discovered
+    return discovered.unionByName(given, allowMissingColumns=True)
 
 
 def _as_spans(mentions: Column) -> Column:

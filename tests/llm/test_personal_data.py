@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import defaultdict
+from random import Random
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -91,6 +94,45 @@ def test_vague_patterns_and_copies_of_one_seed_teach_nothing(spark):
     assert kinds == {"ip", "email"}
 
 
+def test_a_productive_pattern_is_trusted_and_examples_teach_new_kinds(spark):
+    names = [f"Ann {family}" for family in "Lee Diaz McKay Okoro Ito Berg Roy Núñez".split()]
+    members = [f"LC-{n}7" for n in range(10, 18)]
+    texts = [
+        *(f"please call me on +44 20 7946 00{n:02d} after six" for n in range(40)),
+        *(f"please call me on 555-01{n:02d} after six" for n in range(17)),
+        *(f"lent to {name} last week" for name in names),
+        *(f"holder of card {member} may borrow" for member in members),
+    ]
+    seeds = [*((name, "name") for name in names[:6]), *((n, "member") for n in members[:6])]
+    found = marked(spark, texts, examples=literal_table(spark, seeds, "value string, kind string"))
+    assert [span for text in texts[40:] for span in found[text]] == [
+        *(("likely_phone", f"555-01{n:02d}") for n in range(17)),
+        *(("likely_name", name) for name in names),
+        *(("likely_member", member) for member in members),
+    ]
+
+
+def test_discoveries_match_a_plain_bootstrap(spark):
+    random = Random(5)
+    seeds = {f"192.0.2.{n}": "ip" for n in range(20)} | {f"u{n}@x.example": "email" for n in range(20)}
+    values = [*list(seeds)[:20], *(f"5550{n:02d}" for n in range(20)), *list(seeds)[20:]]
+    around = {f"to {chr(97 + n)}": random.sample(values[2 * n : 2 * n + 14], 10) for n in range(24)}
+    known = fixed = {value: (1.0, kind) for value, kind in seeds.items()}
+    for _ in range(3):
+        doubts = defaultdict(list)
+        for held in around.values():
+            total = 1 + sum(1 if value in known else 0.3 for value in held)
+            for kind in ("ip", "email"):
+                support = [known[v][0] for v in held if v in known and known[v][1] == kind]
+                for value in held if sum(support) / total >= 0.7 and len(support) >= 3 else []:
+                    doubts[value, kind].append(1 - sum(support) / total)
+        scored = sorted((1 - math.prod(some), kind, value) for (value, kind), some in doubts.items())
+        known = {value: (confidence, kind) for confidence, kind, value in scored} | fixed
+    found = marked(spark, [f"{words} {value}" for words, held in around.items() for value in held])
+    discovered = {span for spans in found.values() for span in spans if span[1] not in seeds}
+    assert discovered == {(f"likely_{known[v][1]}", v) for v in known.keys() - seeds.keys()} != set()
+
+
 def test_odd_rows_long_runs_and_empty_tables(spark):
     long = f"{'a' * 300_000} {'1' * 50_000} 1.2.3.{'9' * 5000} ann@mail.example"
     pairs = [*enumerate(ODD_TEXTS), (None, long), (3, "192.0.2.1"), (3, "192.0.2.1")]
