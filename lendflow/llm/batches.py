@@ -39,10 +39,15 @@ def resized(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
             held.append(batch[portion])
             n_held += sizes[portion].sum()
             if n_held >= limit:
-                yield pa.concat_batches(held)
+                yield _as_one(held)
                 held, n_held = [], 0
     if held:
-        yield pa.concat_batches(held)
+        yield _as_one(held)
+
+
+def _as_one(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """A long text mostly comes alone, and is then not copied."""
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from lendflow.llm.arrays import (
-    as_bytes,
-    changes,
-    offsets_of,
-    owners,
-    row_hashes,
-    run_sums,
-    window_hashes,
-)
+from lendflow.llm.arrays import changes, window_hashes
 from lendflow.llm.batches import with_computed
 from lendflow.llm.corpus import (
     WHITE_SPACE,
@@ -26,7 +21,7 @@ from lendflow.llm.corpus import (
     with_plain_names,
 )
 from lendflow.llm.decision_list import Rule, first_match, learn_rules
-from lendflow.llm.words import Words, number_parts, split_words
+from lendflow.llm.words import CHUNK_BYTES, word_chunks
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -40,6 +35,8 @@ COUNTED_BYTES = {
     "n_digits": b"0123456789",
     "n_punctuation": b".,;:!?",
 }
+_ONE_KIND_OF_SPACE = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
+_LINE_WITH_A_WORD = re.compile(rb"(?m)^[^\S\n]*+\S.*+")
 STATISTICS = [
     *COUNTED_BYTES,
     *("n_words", "n_distinct_words", "n_top_word", "n_repeat_words", "n_lines", "n_dup_lines"),
@@ -51,7 +48,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
     Lines end at ``\\n`` and count if they have a word; ``n_dup_lines`` equal an earlier one.
     ``n_top_word`` counts the most frequent word, and ``n_repeat_words`` the words inside a run of
-    eight that occurs more than once. Case matters throughout.
+    eight that occurs more than once. Case matters throughout. Words and lines are compared by 64-bit
+    hashes, and a long text is split piece by piece, so it takes about 24 bytes for each word.
     """
     results = ", ".join(f"{name} bigint" for name in STATISTICS)
     return with_computed(documents, whole_text(), _statistics, results)
@@ -107,7 +105,7 @@ def judge_quality(documents: DataFrame, rules: list[Rule]) -> DataFrame:
     ``base_failed`` means under 20 words, or over 30% of them in repeated runs, and so holds for a
     null or empty text. ``rejected_by`` is the first learned rule that applies, if any. A document
     is ``kept`` if neither objects. Rows are judged one by one, repeated ones too, with no shuffle.
-    The new columns replace any of the same name.
+    The new columns replace any of the same name, and an empty table stays empty.
     """
     verdicts = {"base_failed": _fails_fixed_rules(), "rejected_by": first_match(rules, features())}
     kept = ~F.col("base_failed") & F.col("rejected_by").isNull()
@@ -127,40 +125,43 @@ def _fails_fixed_rules() -> Column:
     return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
 
 
-def _statistics(texts: pa.Array) -> list[np.ndarray]:
-    data, offsets = as_bytes(texts)
-    cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets)) + data
-    n_bytes = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
-    found = {name: n_bytes[:, list(wanted)].sum(axis=1) for name, wanted in COUNTED_BYTES.items()}
-
-    words = split_words(texts)
-    found["n_words"] = words.lengths
-    found["n_distinct_words"], found["n_top_word"] = _variety(words)
-    found["n_repeat_words"] = _words_in_repeats(words)
-
-    all_lines = pc.split_pattern(texts, "\n")
-    has_word = pc.binary_length(pc.ascii_trim_whitespace(all_lines.flatten())).to_numpy() > 0
-    lines = number_parts(all_lines, has_word)
-    found["n_lines"] = lines.lengths
-    found["n_dup_lines"] = lines.lengths - _variety(lines)[0]
-    return [found[name] for name in STATISTICS]
-
-
-def _variety(parts: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, its number of distinct parts and the count of its most frequent one."""
-    text = owners(parts.lengths)
-    firsts = np.flatnonzero(changes(np.sort(text * len(parts.distinct) + parts.places)))
-    most = np.zeros(len(parts.lengths), np.int64)
-    np.maximum.at(most, text[firsts], np.diff(firsts, append=len(text)))
-    return np.bincount(text[firsts], minlength=len(most)), most
-
-
-def _words_in_repeats(words: Words) -> np.ndarray:
-    text = owners(words.lengths)
-    windows = window_hashes(words.places, REPEAT_WINDOW)
-    starts = np.flatnonzero(text[: len(windows)] == text[REPEAT_WINDOW - 1 :])
-    in_text = row_hashes([windows[starts], text[starts]])
-    _, places, counts = np.unique(in_text, return_inverse=True, return_counts=True)
-    covered = np.zeros(len(text), bool)
-    covered[starts[counts[places] > 1, None] + np.arange(REPEAT_WINDOW)] = True
-    return run_sums(covered, offsets_of(words.lengths))
+def _statistics(texts: pa.Array) -> list[list[int]]:
+    found = [_measure(text.as_buffer()) for text in texts]
+    return [[figures[name] for figures in found] for name in STATISTICS]
+
+
+def _measure(text: pa.Buffer) -> dict[str, int]:
+    n_bytes = sum(np.bincount(piece, minlength=256) for piece in _pieces(np.frombuffer(text, "u1")))
+    found = {name: n_bytes[np.frombuffer(some, "u1")].sum() for name, some in COUNTED_BYTES.items()}
+
+    view = memoryview(text)
+    lines = _hashes(view[slice(*line.span())] for line in _LINE_WITH_A_WORD.finditer(view))
+    found |= {"n_lines": len(lines), "n_dup_lines": len(lines) - changes(np.sort(lines)).sum()}
+
+    words = np.concatenate([*map(_hashes, word_chunks(text.to_pybytes(), _ONE_KIND_OF_SPACE))])
+    found |= {"n_words": len(words), **_variety(words)}
+    windows = window_hashes(words, REPEAT_WINDOW)
+    del words
+    return found | {"n_repeat_words": _words_in_repeats(windows)}
+
+
+def _pieces(values: np.ndarray) -> list[np.ndarray]:
+    return [values[at : at + CHUNK_BYTES] for at in range(0, len(values) + 1, CHUNK_BYTES)]
+
+
+def _hashes(parts: Iterable) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, parts), np.uint64)
+
+
+def _variety(words: np.ndarray) -> dict[str, int]:
+    bounds = np.flatnonzero(np.append(changes(np.sort(words)), True))
+    return {"n_distinct_words": len(bounds) - 1, "n_top_word": np.diff(bounds).max(initial=0)}
+
+
+def _words_in_repeats(windows: np.ndarray) -> int:
+    repeated = np.sort(windows)
+    repeated = repeated[~changes(repeated)]
+    if not len(repeated):
+        return 0
+    starts = [repeated.take(repeated.searchsorted(w), mode="clip") == w for w in _pieces(windows)]
+    return np.count_nonzero(np.convolve(np.concatenate(starts), np.ones(REPEAT_WINDOW, bool)))

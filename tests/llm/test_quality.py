@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +11,12 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.corpus import read_table
 from lendflow.llm.decision_list import Condition, Rule, first_match, learn_rules
-from lendflow.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
+from lendflow.llm.quality import (
+    drop_low_quality,
+    judge_quality,
+    learn_quality_rules,
+    with_statistics,
+)
 from lendflow.llm.reports import quality_verdicts
 from lendflow.sources.literals import literal_table
 from tests.comparing import rows
@@ -76,6 +83,26 @@ def test_statistics_by_hand(spark):
     ]
 
 
+def test_statistics_in_pieces_match_plain_python(spark, monkeypatch):
+    for module in ("words", "quality"):
+        monkeypatch.setattr(f"lendflow.llm.{module}.CHUNK_BYTES", 50)
+    random, pieces = Random(4), ["a", "a ", "a ", "É\t", "\n", "#\n", " \n", "\r"]
+    texts = [*ODD_TEXTS, *("".join(random.choices(pieces, k=900)) for _ in range(20))]
+
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+        runs = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+        counts = Counter(runs)
+        covered = {at + n for at, run in enumerate(runs) if counts[run] > 1 for n in range(8)}
+        n_dup_lines = len(lines) - len(set(lines))
+        return len(words), len("".join(words)), len(set(words)), n_dup_lines, len(covered)
+
+    columns = "n_words", "word_chars", "n_distinct_words", "n_dup_lines", "n_repeat_words"
+    found = rows(with_statistics(documents(spark, texts)), "doc_id", *columns)
+    assert found == [(doc_id, *plain(text or "")) for doc_id, text in enumerate(texts)]
+
+
 def test_odd_rows_and_labels_and_clashing_columns(spark):
     random = Random(3)
     good = [prose(random, 50) for _ in range(30)]
