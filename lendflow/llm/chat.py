@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendflow.llm.batches import arrow_schema, typed_batch
 from lendflow.llm.corpus import whole_text
 from lendflow.llm.template_compiler import ChatTemplate, Escaper, compile_template
+from lendflow.operators.joins import lookup
 from lendflow.operators.ranking import with_position
 
 CONTROL_STRINGS = ("<turn>", "<says>", "</turn>")
@@ -58,7 +59,8 @@ def format_conversations(
 
     The template sees each row as a message with a ``role`` and ``content``, null ones as empty.
     Messages go by ``turn``, null last, and then by role and text. A repeated row is another
-    message, rows with a null ``conv_id`` are one conversation, and other columns are ignored.
+    message, rows with a null ``conv_id`` are one conversation, and other columns are ignored. A long
+    text is rendered whole, and an empty table gives no rows.
 
     A conversation comes as one row, with ``part`` 0, for up to ``turns_per_part`` messages. A
     longer one is numbered and rendered across tasks, and its text is its parts in order. Spans
@@ -69,15 +71,16 @@ def format_conversations(
     )
     order = [F.col("turn").asc_nulls_last(), "role", "content"]
     part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
-    parts = (
-        with_position(messages, ["conv_id"], order)
-        .groupBy("conv_id", part, "group_size")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "role", "content"))))
-    )
+    numbered = with_position(messages, ["conv_id"], order)
+    message = F.struct("position", "role", "content")
+    parts = numbered.groupBy("conv_id", part, "group_size").agg(F.sort_array(F.collect_list(message)))
+    if template.reads_opener:
+        openers = numbered.where("position = 1").select(F.struct("conv_id").alias("key"), message)
+        parts = lookup(parts.withColumn("key", F.struct("conv_id")), openers, "key").drop("key")
     schema = arrow_schema(FORMATTED)
 
-    def render(conv_id: int | None, part: int, total: int, messages: list[dict]) -> tuple:
-        out = template.render(messages, part * turns_per_part, total)
+    def render(conv_id: int | None, part: int, total: int, messages: list[dict], *opener) -> tuple:
+        out = template.render(messages, part * turns_per_part, total, *opener)
         return conv_id, part, "".join(out.pieces), out.loss_spans
 
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 The sandbox is what the closures can do at all. They hold plain data, read only keys and indexes,
 and apply only the ``OPERATIONS``, so a template can reach no Python object, file or function.
+What it builds is charged to a budget that grows with the conversation, so it cannot run away.
 """
 
 from __future__ import annotations
@@ -14,6 +15,20 @@ from typing import Any, NamedTuple
 
 from lendflow.llm.template_syntax import Node, TemplateError, parse
 
+# A template may build this many characters for each message, and this many times the message's own.
+FREE_CHARACTERS, GROWTH = 1 << 20, 64
+MAX_DEPTH = 60
+# The name under which ``messages[0]`` is known, which no template can spell or assign to.
+_OPENER = "messages[0]"
+
+
+def _size(value: Any) -> int:
+    if isinstance(value, str):
+        return len(value)
+    if isinstance(value, dict | list):
+        return 1 + sum(map(_size, value.values() if isinstance(value, dict) else value))
+    return 1
+
 
 def _text(value: Any) -> str:
     return "" if value is None else str(value)
@@ -78,6 +93,14 @@ class Rendering:
     pieces: list[str] = field(default_factory=list)
     length: int = 0
     loss_spans: list[tuple[int, int]] = field(default_factory=list)
+    budget: int = FREE_CHARACTERS
+
+    def charged(self, value: Any) -> Any:
+        """A value that the template has built, if the budget allows for it."""
+        self.budget -= _size(value)
+        if self.budget < 0:
+            raise TemplateError("the template builds far more text than the conversation has")
+        return value
 
 
 Closure = Callable[[dict, Rendering], Any]
@@ -90,20 +113,32 @@ class ChatTemplate(NamedTuple):
     turn: Closure
     closing: Closure
     variable: str
-
-    def render(self, messages: list[dict], first: int = 0, total: int | None = None) -> Rendering:
+    reads_opener: bool
+
+    def render(
+        self,
+        messages: list[dict],
+        first: int = 0,
+        total: int | None = None,
+        opener: dict | None = None,
+    ) -> Rendering:
         """Render a conversation of ``total`` messages, or its part from message ``first`` on.
 
-        The parts of a conversation, joined in order, are the same as the whole.
+        The parts of a conversation, joined in order, are the same as the whole. A later part needs
+        the conversation's first message as ``opener`` if the template ``reads_opener``.
         """
         total = len(messages) if total is None else total
-        names, out = {}, Rendering()
-        self.opening(names, out if first == 0 else Rendering())
+        names = {_OPENER: messages[0] if self.reads_opener and messages and not first else opener}
+        budget = FREE_CHARACTERS + GROWTH * _size(names)
+        out = Rendering(budget=budget)
+        self.opening(names, out if first == 0 else Rendering(budget=budget))
         for index, message in enumerate(messages, first):
             loop = {"index0": index, "index": index + 1, "length": total}
             loop |= {"first": index == 0, "last": index + 1 == total}
+            out.budget = budget + GROWTH * _size(message)
             self.turn({**names, "loop": loop, self.variable: message}, out)
         if first + len(messages) == total:
+            out.budget = budget
             self.closing(names, out)
         return out
 
@@ -113,10 +148,11 @@ def compile_template(source: str, control_strings: Sequence[str] = (), **constan
 
     ``constants``, such as ``add_generation_prompt``, are known now and folded away. The template
     has one loop over ``messages``, outside any block, and a ``set`` in it lasts for one message.
-    That is what lets a long conversation be rendered in parts, by several tasks.
+    That is what lets a long conversation be rendered in parts, by several tasks. Of the other
+    messages it can read only ``messages[0]``, where a system prompt stands.
     """
     operations = {**OPERATIONS, "|escape": Escaper(control_strings).escape}
-    tree = parse(source)
+    tree = _with_opener(parse(source))
     _check_names(tree, constants, operations)
     statements = fold(tree, constants, operations).children
     kinds = [statement.kind for statement in statements]
@@ -126,7 +162,8 @@ def compile_template(source: str, control_strings: Sequence[str] = (), **constan
     at = kinds.index("for")
     parts = statements[:at], statements[at].children, statements[at + 1 :]
     closures = (generate(Node("block", part), operations) for part in parts)
-    return ChatTemplate(*closures, statements[at].value)
+    reads_opener = Node("name", value=_OPENER) in _walk(tree)
+    return ChatTemplate(*closures, statements[at].value, reads_opener)
 
 
 def fold(node: Node, constants: Mapping[str, Any], operations: Mapping[str, Callable]) -> Node:
@@ -152,12 +189,13 @@ def generate(node: Node, operations: Mapping[str, Callable]) -> Closure:
     def apply(names: dict, out: Rendering) -> Any:
         arguments = [part(names, out) for part in parts]
         try:
-            return operations[value](*arguments)
+            result = operations[value](*arguments)
         except (TypeError, ZeroDivisionError) as error:
             raise TemplateError(f"cannot apply {value}: {error}") from error
+        return result if value == "item" else out.charged(result)
 
     def output(names: dict, out: Rendering) -> None:
-        out.pieces.append(_text(parts[0](names, out)))
+        out.pieces.append(out.charged(_text(parts[0](names, out))))
         out.length += len(out.pieces[-1])
 
     def block(names: dict, out: Rendering) -> None:
@@ -193,8 +231,17 @@ def _walk(node: Node) -> Iterator[Node]:
         yield from _walk(child)
 
 
+def _with_opener(node: Node, depth: int = 0) -> Node:
+    if depth > MAX_DEPTH:
+        raise TemplateError("the template is nested too deeply")
+    if node == Node("apply", (Node("name", value="messages"), Node("constant", value=0)), "item"):
+        return Node("name", value=_OPENER)
+    return node._replace(children=tuple(_with_opener(child, depth + 1) for child in node.children))
+
+
 def _check_names(tree: Node, constants: Mapping, operations: Mapping) -> None:
-    assigned = {"loop"} | {node.value for node in _walk(tree) if node.kind in ("set", "for")}
+    assigned = {node.value for node in _walk(tree) if node.kind in ("set", "for")}
+    assigned |= {"loop", _OPENER}
     if clashes := assigned & constants.keys():
         raise TemplateError(f"cannot assign to the constant {min(clashes)}")
     for node in _walk(tree):

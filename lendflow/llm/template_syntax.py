@@ -53,7 +53,10 @@ class Node(NamedTuple):
 
 def parse(source: str) -> Node:
     """The syntax tree of a template."""
-    return _block(_segments(source), closers=())[0]
+    try:
+        return _block(_segments(source), closers=())[0]
+    except RecursionError:
+        raise TemplateError("the template is nested too deeply") from None
 
 
 class _Tokens:
