@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import changes, offsets_of, owners, ranges, window_hashes
 from lendflow.llm.packed import Columns, Table, add_up, ask, count_entries, with_answers
-from lendflow.llm.set_join import candidate_tiles, links, tiled
+from lendflow.llm.set_join import all_links, candidate_tiles, spanning_links, tiled
 from lendflow.llm.words import Block, word_blocks
 from lendflow.llm.workspace import Store, keep, workspace
 from lendflow.operators.components import connected_components
 from lendflow.operators.joins import lookup
+from lendflow.scratch import materialize
 
 PROFILE = "doc_id bigint, size bigint, shared binary, anchor bigint, signature binary"
 
 
 def near_duplicates(
-    documents: DataFrame, width: int = 5, percent: int = 80, part_size: int = 1_000_000
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    part_size: int = 1_000_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -29,11 +34,13 @@ def near_duplicates(
     one shingle. Two rows are linked if their common shingles are at least ``percent`` of all their
     shingles. ``n_links`` counts the rows that one is linked to, and ``component_id`` is the least
     ``doc_id`` that it reaches through links, its own included. No link is missed or estimated,
-    short of two shingles of a compared pair having the same 64-bit hash.
+    short of two shingles of a compared pair having the same 64-bit hash. Without ``count_links``
+    there is no ``n_links``, and rows that are known to be connected are not compared.
 
     A null or blank text has no shingles and no links. A repeated row is a copy like any other, and
-    a row with a null id is linked too but never names a component. A task holds about
-    ``part_size`` shingles at a time.
+    a row with a null id is linked too but never names a component. Other columns are ignored, and
+    an empty table gives no rows. A task holds about ``part_size`` shingles at a time, or those of
+    one longer text.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the threshold is from 1 to 100 percent")
@@ -53,10 +60,14 @@ def near_duplicates(
             )
         )
         tiles = store(tiled(sets))
-        found = store(links(tiles, store(candidate_tiles(tiles, percent)), percent))
+        candidates = store(candidate_tiles(tiles, percent))
+        if count_links:
+            found = store(all_links(tiles, candidates, percent))
+        else:
+            found = spanning_links(tiles, candidates, percent, store)
         rows = profiles.select("doc_id", "size", "signature")
         joined = lookup(rows.where(linkable), _label_sets(sets, found), "signature", "left")
-        return keep(
+        groups = keep(
             joined.unionByName(rows.where(~linkable), allowMissingColumns=True).select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
@@ -64,6 +75,7 @@ def near_duplicates(
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
             )
         )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -71,9 +83,19 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Of rows with the same id and text, one stays. No other row with a null id is dropped.
     """
-    later = near_duplicates(documents, **options).where("doc_id > component_id")
-    staying = documents.join(later, documents["doc_id"] == later["doc_id"], "left_anti")
-    return staying.dropDuplicates(["doc_id", "text"])
+    by_id = materialize(
+        near_duplicates(documents, count_links=False, **options)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_rows"), F.expr("count_if(doc_id > component_id) AS n_later"))
+        .where("n_rows > 1 OR n_later > 0")
+    )
+    same_id = documents["doc_id"].eqNullSafe(by_id["doc_id"])
+    # Only the rows whose id repeats have their texts compared.
+    repeated = documents.join(by_id.where("n_later = 0"), same_id, "left_semi")
+    single = documents.join(by_id, same_id, "left_anti")
+    if by_id.where("n_later = 0").isEmpty():
+        return single
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _profiles(

@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import as_bytes, changes, owners, ranges
 from lendflow.llm.batches import map_batches, whole_groups
-from lendflow.operators.components import as_stars
+from lendflow.llm.workspace import Store
+from lendflow.operators.components import as_stars, connected_components
 from lendflow.operators.joins import lookup
 
 # A tile holds about this many sets, or fewer if they would exceed this many bytes.
 TILE_SETS, TILE_BYTES = 256, 2 << 20
 # An index list is cut into segments of about this many entries.
 SEGMENT_ENTRIES = 256
+# The tiles that one tile has to meet are dealt to this many tasks.
+LANES = 8
 
 
 class Tile(NamedTuple):
@@ -101,12 +104,46 @@ def candidate_tiles(tiles: DataFrame, percent: int) -> DataFrame:
 
 
 def links(tiles: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Rows whose ``node`` and ``parent`` span the links, and whose ``n_links`` add up by node."""
-    others = tiles.toDF("other", "other_sets")
-    across = lookup(lookup(candidates, tiles, "tile"), others, "other").select("sets", "other_sets")
-    within = tiles.select("sets", F.lit(None).cast(tiles.schema["sets"].dataType))
+    """Rows whose ``node`` and ``parent`` span the links, and whose ``n_links`` add up by node.
+
+    A candidate that pairs a tile with itself stands for the links within it.
+    """
+    # Tiles are small for the work that they make, so Spark must not merge their tasks.
+    n_tasks = max(4 * tiles.sparkSession.sparkContext.defaultParallelism, len(tiles.inputFiles()))
+    pairs, cell = candidates.withColumn("lane", F.pmod("tile", LANES)), ["other", "lane"]
+    lanes = pairs.where("tile <> other").select(*cell).distinct()
+    others = lookup(lanes, tiles.toDF("other", "other_sets"), "other").repartition(n_tasks, *cell)
+    met = lookup(pairs, tiles, "tile").repartition(n_tasks, *cell).join(others, cell, "left")
+    met = met.selectExpr("sets", "if(tile = other, NULL, other_sets) AS other_sets")
     compare = partial(_compare_tiles, percent)
-    return map_batches(across.union(within), compare, "node bigint, parent bigint, n_links bigint")
+    return map_batches(met, compare, "node bigint, parent bigint, n_links bigint")
+
+
+def all_links(tiles: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """The ``links`` within every tile and between all candidates."""
+    return links(tiles, candidates.union(tiles.select("tile", "tile")), percent)
+
+
+def spanning_links(tiles: DataFrame, candidates: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Enough ``links`` to connect whatever all of them would.
+
+    Each tile first meets only its least candidate. Tiles that then lie wholly in one component have
+    nothing more to tell each other, so a large group of near copies takes about linear work.
+    """
+    nearest = store(candidates.groupBy("other").agg(F.min("tile").alias("tile")))
+    found = store(all_links(tiles, nearest.select("tile", "other"), percent))
+    stars = connected_components(found.select("node", "parent"))
+    label = F.coalesce("component", "node")
+    whole = store(
+        tiles.select("tile", F.explode("sets.node").alias("node"))
+        .join(stars, "node", "left")
+        .groupBy("tile")
+        .agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("within"))
+    )
+    rest = lookup(candidates.join(nearest, ["tile", "other"], "left_anti"), whole, "tile")
+    rest = lookup(rest, whole.toDF("other", "other_within"), "other")
+    rest = store(rest.where("(within = other_within) IS NOT TRUE").select("tile", "other"))
+    return found.union(store(links(tiles, rest, percent)))
 
 
 def probe(lists: np.ndarray, sizes, positions, probes, percent: int) -> tuple[np.ndarray, ...]:

@@ -63,6 +63,31 @@ def test_groups_and_links_equal_all_pairs(spark, monkeypatch, width, percent, ti
     assert rows(found) == all_pairs(texts, width, percent)
 
 
+def test_components_alone_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "TILE_SETS", 2)
+    texts = [*families(5), *ODD_TEXTS]
+    found = near_duplicates(documents(spark, texts), count_links=False)
+    assert rows(found) == [row[:3] for row in all_pairs(texts, 5, 80)]
+
+
+def test_a_large_group_of_near_copies_is_spread_and_connected_in_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "TILE_SETS", 5)
+    article, links, compared = prose(Random(6), 300), set_join.links, []
+
+    def watched(tiles, pairs, percent):
+        found = links(tiles, pairs, percent)
+        n_tasks = found.select(F.spark_partition_id()).distinct().count()
+        compared.append((tiles.count(), pairs.count(), n_tasks))
+        return found
+
+    monkeypatch.setattr(set_join, "links", watched)
+    texts = [f"a{n % 14} {article} z{n // 14}" for n in range(196)]
+    found = near_duplicates(documents(spark, texts), count_links=False)
+    assert rows(found.select("component_id").distinct()) == [(0,)]
+    (n_tiles, n_first, n_tasks), (_, n_later, _) = compared
+    assert n_tiles > 30 and n_first + n_later < 3 * n_tiles and n_tasks > 3
+
+
 @settings(deadline=None)
 @given(SETS, SETS)
 def test_derived_overlaps_equal_direct_ones(sets, others):
