@@ -20,17 +20,21 @@ def remove_boilerplate(
     max_ratio: float = 0.02,
     min_pages: int = 4,
     with_counts: bool = True,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from each ``text`` the lines found on more than ``max_ratio`` of its host's pages.
 
     A line must also be on ``min_pages`` pages, or a small site would lose all its text. Lines end
     at ``\\n`` and are compared without surrounding white space, by a 64-bit hash within the host.
-    Blank lines stay, and a line counts once per page but is dropped wherever it stands.
+    Blank lines stay, and a line counts once per page but is dropped wherever it stands. With
+    ``copies_count_once``, a host's pages with the same text are one page, so that the copies of an
+    article do not make all its lines boilerplate.
 
     Every row and column is returned, with the cleaned ``text``. ``with_counts`` adds its original
     ``n_lines`` and ``n_lines_dropped``, which replace columns of the same name. Each row is a page,
     repeated or not. A null text stays null and has no lines, a page of only boilerplate becomes
-    empty, and a page with a null host belongs to no site and is unchanged.
+    empty, and a page with a null host belongs to no site and is unchanged. A long text is cleaned
+    whole, and an empty table stays empty.
 
     Only hashes are counted, and each task adds them up before the shuffle, so neither a large host
     nor a common line gathers in one task. Texts are shuffled once at most, evenly.
@@ -40,7 +44,9 @@ def remove_boilerplate(
     rows, names = with_plain_names(pages, page=page, host=host, lines=F.split("text", "\n"))
     sited = rows.where(F.col("host").isNotNull())
 
-    common = _common_lines(sited, max_ratio, min_pages)
+    counted = sited.select("host", "page.content", F.array_distinct(_line_hashes()).alias("hashes"))
+    counted = counted.distinct() if copies_count_once else counted
+    common = _common_lines(counted, max_ratio, min_pages)
     placed = sited.select("page", "host", F.posexplode(_line_hashes()).alias("place", "line"))
     drops = (
         lookup(placed, common, ["host", "line"])
@@ -62,7 +68,7 @@ def _common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFra
     """The ``host`` and hash of each ``line`` that is boilerplate there."""
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = (
-        pages.select("host", F.explode(F.array_distinct(_line_hashes())).alias("line"))
+        pages.select("host", F.explode_outer("hashes").alias("line"))
         .where(F.col("line") != F.xxhash64(F.lit("")))
         .groupBy("host", "line")
         .agg(F.count("*").alias("n_pages"))

@@ -186,7 +186,8 @@ def encode_texts(documents: DataFrame, tokenizer: ByteBpe, verify: bool = False)
     map into memory; ``numpy.frombuffer(token_ids, "<u4")`` reads them. No token is added, and a
     special token's string in a text becomes that token. A null or empty text has no tokens, and a
     long one is encoded whole. Every row, repeated or not, and every other column is kept.
-    ``verify`` also decodes the ids on the spot, and adds whether the text ``round_trips``.
+    The new columns replace any of the same name, and an empty table stays empty. ``verify`` also
+    decodes the ids on the spot, and adds whether the text ``round_trips``.
     """
 
     def encode_and_decode(texts: pa.Array) -> list:

@@ -134,7 +134,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     ``n_known`` of its ``n_tokens`` were seen in training. For comparison, ``base_score`` is its
     log10 probability under unigrams with half a count added to each word and to the unknown one.
-    Repeated rows and null ids are scored like any other.
+    Repeated rows and null ids are scored like any other, and other columns are ignored whatever
+    their names.
     """
     with workspace(documents.sparkSession) as store:
         with workspace(documents.sparkSession) as briefly:

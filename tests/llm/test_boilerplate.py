@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from random import Random
+
+import pytest
 from pyspark.sql import functions as F
 
 from lendflow.llm.boilerplate import remove_boilerplate, url_host
@@ -32,6 +35,25 @@ def test_a_line_is_boilerplate_only_above_the_ratio_of_its_own_site(spark):
     assert [(found[n]["n_lines"], found[n]["n_lines_dropped"]) for n in (0, 7)] == [(4, 2), (0, 0)]
 
 
+@pytest.mark.parametrize("once", [False, True])
+def test_random_sites_match_plain_python(spark, once):
+    random, lines = Random(1), ["", " menu", "menu ", *map(str, range(30))]
+    sited = [(random.choice("aab"), "\n".join(random.choices(lines, k=4))) for _ in range(90)]
+    sited += sited[:3] * 9
+
+    def cleaned(host, text):
+        site = [page for h, page in (set(sited) if once else sited) if h == host]
+        for line in text.split("\n"):
+            n = sum(line.strip() in map(str.strip, page.split("\n")) for page in site)
+            if not (line.strip() and n >= 4 and n / len(site) > 0.12):
+                yield line
+
+    numbered = [(doc_id, *page) for doc_id, page in enumerate(sited)]
+    table = literal_table(spark, numbered, "doc_id bigint, source string, text string")
+    found = remove_boilerplate(table, max_ratio=0.12, copies_count_once=once)
+    assert rows(found, "doc_id", "text") == [(n, "\n".join(cleaned(*p))) for n, *p in numbered]
+
+
 def test_hosts_can_come_from_urls(spark):
     urls = ["http://Site.example/a", "https://site.example:8/b?c", "http://other.example", "no url"]
     table = pages(spark, [(url, "footer") for url in urls])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lendflow.llm.bpe import decode_texts, load_tokenizer
+from lendflow.llm.workspace import keep
 from lendflow.sources.literals import literal_table
 from tests.comparing import rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 CLASHING = ("kept", "n_lines", "component_id", "tokens", "page")
 
@@ -50,12 +51,36 @@ def test_every_stage_takes_effect_and_clean_documents_survive(spark, tmp_path):
     assert rows(result, "doc_id", "decoded", "n_chars", "round_trips", *CLASHING) == expected
 
 
+def test_one_whole_copy_of_a_repeated_article_survives(spark, tmp_path):
+    random = Random(2)
+    article, footer = ("\n".join(prose(random, 25) for _ in range(n)) for n in (8, 1))
+    pages = [prose(random, 40) for _ in range(100)]
+    table = save_corpus(spark, tmp_path, [*(f"{p}\n{footer}" for p in pages), *[article] * 4, footer])
+    stripped = corpus_pipeline.strip_boilerplate(spark, table, str(tmp_path))
+    unique = corpus_pipeline.deduplicate(spark, keep(stripped), str(tmp_path))
+    assert rows(unique, "doc_id", "text") == list(enumerate([*pages, article]))
+
+
+def test_a_failed_round_trip_is_reported(spark, tmp_path, monkeypatch):
+    def encode(spark, docs, folder):
+        return docs.withColumn("round_trips", F.col("doc_id") > 0)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("bpe_encoding", encode)])
+    save_corpus(spark, tmp_path, ["a", "b", "c"])
+    with pytest.warns(UserWarning, match="of 1 documents"):
+        corpus_pipeline.run(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("texts", [[], [*enumerate(ODD_TEXTS), (None, None), (None, None)]])
 def test_each_stage_copes_with_odd_input_of_its_own(spark, tmp_path, texts):
     table = save_corpus(spark, tmp_path, texts)
+    given = rows(table)
+    with_words = [row for row in given if words_of(row[1])]
+    distinct = [row for row in given[1:] if row[1] != "Word"]
     *filters, (_, encode) = corpus_pipeline.STAGES
-    for _, stage in filters:
+    for (_, stage), expected in zip(filters, [[], with_words, distinct, given], strict=True):
         result = stage(spark, table, str(tmp_path))
-        assert result.dtypes == table.dtypes
-        assert len(result.collect()) <= len(texts)
-    assert len(encode(spark, table, str(tmp_path)).collect()) == len(texts)
+        assert (result.dtypes, rows(result)) == (table.dtypes, expected)
+    clashing = table.withColumns({"n_tokens": F.lit("old"), "round_trips": F.lit("old")})
+    encoded = encode(spark, clashing, str(tmp_path)).withColumn("any", F.col("n_tokens") > 0)
+    assert rows(encoded, "doc_id", "any", "round_trips") == [(r[0], bool(r[1]), True) for r in given]

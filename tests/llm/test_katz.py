@@ -134,3 +134,10 @@ def test_report_matches_its_sql_and_beats_unigrams_on_held_out_texts(spark, samp
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected])
     held_out = [row for row in found if row[1]]
     assert sum(row[6] for row in held_out) > sum(row[5] for row in held_out)
+
+
+def test_other_columns_are_ignored_whatever_their_names(spark):
+    table = documents(spark, ["a b a", "b c", None])
+    clashing = table.withColumns({name: F.lit("x") for name in ("score", "part", "entries")})
+    model = train_katz(clashing)
+    assert rows(score_documents(clashing, model)) == rows(score_documents(table, model))
