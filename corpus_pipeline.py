@@ -2,11 +2,13 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
 so a lost executor costs a few tasks of one stage. All stages but the last return the columns that
-they were given. The operators' docstrings say what becomes of nulls, blanks and repeated rows.
+they were given. Each reads long texts whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,28 +22,45 @@ from lendflow.llm.workspace import Store, keep, workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the fixed rules, or the rules learned from ``labels``."""
+    """Drop the documents that fail the fixed rules, or the rules learned from ``labels``.
+
+    Null and blank texts fail. Repeated rows and null ids are judged like any other row.
+    """
     return drop_low_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats, and update ``n_chars``. Every document stays."""
-    cleaned = remove_boilerplate(docs, with_counts=False)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove the lines that a source repeats across different texts, and update ``n_chars``.
+
+    Exact copies and repeated rows count once, and all stay for the next stage to choose from. A
+    document without a source is unchanged. One that has no word left, or never had any, is dropped.
+    """
+    cleaned = remove_boilerplate(docs, with_counts=False, copies_count_once=True)
+    cleaned = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    return cleaned.where(F.col("text").rlike(r"\S"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact or near copies."""
+    """Keep the document with the least id of each group of exact or near copies.
+
+    Null and blank texts are copies of nothing. Of rows with the same id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``, as it is or re-parameterised."""
+    """Drop the documents that hold an item of ``benchmark``, as it is or re-parameterised.
+
+    Rows with a null id or text stay. Rows with the same id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed ``token_ids``, and check that they decode to it again."""
+    """Replace each text by its packed ``token_ids``, and say whether it ``round_trips``.
+
+    Every row stays, and a null or empty text has no tokens. New columns replace their namesakes.
+    """
     return encode_texts(docs, load_tokenizer(spark), verify=True).drop("text")
 
 
@@ -55,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's ``documents``."""
+    """Apply the ``STAGES`` to the folder's ``documents``, and warn of texts that decode wrongly."""
 
     def after(n_stages: int, store: Store) -> DataFrame:
         if n_stages == 0:
@@ -65,4 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             _, stage = STAGES[n_stages - 1]
             return store(stage(spark, after(n_stages - 1, briefly), sf_dir))
 
-    return after(len(STAGES), keep)
+    encoded = after(len(STAGES), keep)
+    if n_changed := encoded.where("NOT round_trips").count():
+        warnings.warn(f"the tokens of {n_changed} documents decode to another text", stacklevel=2)
+    return encoded
