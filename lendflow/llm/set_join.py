@@ -124,12 +124,17 @@ def all_links(tiles: DataFrame, candidates: DataFrame, percent: int) -> DataFram
     return links(tiles, candidates.union(tiles.select("tile", "tile")), percent)
 
 
-def spanning_links(tiles: DataFrame, candidates: DataFrame, percent: int, store: Store) -> DataFrame:
+def spanning_links(
+    tiles: DataFrame, candidates: DataFrame, percent: int, store: Store
+) -> DataFrame:
     """Enough ``links`` to connect whatever all of them would.
 
-    Each tile first meets only its least candidate. Tiles that then lie wholly in one component have
-    nothing more to tell each other, so a large group of near copies takes about linear work.
+    Where candidates outnumber tiles, each tile first meets only its least candidate. Tiles that
+    then lie wholly in one component have nothing more to tell each other, so a large group of near
+    copies takes about linear work.
     """
+    if candidates.count() <= tiles.count():
+        return store(all_links(tiles, candidates, percent))
     nearest = store(candidates.groupBy("other").agg(F.min("tile").alias("tile")))
     found = store(all_links(tiles, nearest.select("tile", "other"), percent))
     stars = connected_components(found.select("node", "parent"))
