@@ -59,8 +59,8 @@ def format_conversations(
 
     The template sees each row as a message with a ``role`` and ``content``, null ones as empty.
     Messages go by ``turn``, null last, and then by role and text. A repeated row is another
-    message, rows with a null ``conv_id`` are one conversation, and other columns are ignored. A long
-    text is rendered whole, and an empty table gives no rows.
+    message, rows with a null ``conv_id`` are one conversation, and other columns are ignored.
+    A long text is rendered whole, and an empty table gives no rows.
 
     A conversation comes as one row, with ``part`` 0, for up to ``turns_per_part`` messages. A
     longer one is numbered and rendered across tasks, and its text is its parts in order. Spans
@@ -73,7 +73,8 @@ def format_conversations(
     part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
     numbered = with_position(messages, ["conv_id"], order)
     message = F.struct("position", "role", "content")
-    parts = numbered.groupBy("conv_id", part, "group_size").agg(F.sort_array(F.collect_list(message)))
+    in_order = F.sort_array(F.collect_list(message))
+    parts = numbered.groupBy("conv_id", part, "group_size").agg(in_order)
     if template.reads_opener:
         openers = numbered.where("position = 1").select(F.struct("conv_id").alias("key"), message)
         parts = lookup(parts.withColumn("key", F.struct("conv_id")), openers, "key").drop("key")

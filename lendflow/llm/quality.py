@@ -48,8 +48,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
     Lines end at ``\\n`` and count if they have a word; ``n_dup_lines`` equal an earlier one.
     ``n_top_word`` counts the most frequent word, and ``n_repeat_words`` the words inside a run of
-    eight that occurs more than once. Case matters throughout. Words and lines are compared by 64-bit
-    hashes, and a long text is split piece by piece, so it takes about 24 bytes for each word.
+    eight that occurs more than once. Case matters throughout. Words and lines are compared by
+    64-bit hashes, and a long text is split piece by piece, so it takes about 24 bytes a word.
     """
     results = ", ".join(f"{name} bigint" for name in STATISTICS)
     return with_computed(documents, whole_text(), _statistics, results)

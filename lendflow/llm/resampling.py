@@ -1,9 +1,9 @@
 """Drawing from a corpus the documents that resemble a target, by importance resampling.
 
 Hashed word n-grams give a bag-of-features model of the target and one of the corpus. A document's
-weight is the mean log ratio of the two over its features. Adding Gumbel noise and taking the highest
-scores then draws without replacement in proportion to the ratio. See Xie, Santurkar, Ma and Liang,
-"Data Selection for Language Models via Importance Resampling" (2023).
+weight is the mean log ratio of the two over its features. Adding Gumbel noise and taking the
+highest scores then draws without replacement in proportion to the ratio. See Xie, Santurkar, Ma and
+Liang, "Data Selection for Language Models via Importance Resampling" (2023).
 """
 
 from __future__ import annotations

@@ -27,8 +27,8 @@ SECRET_NAMES = """
 """.split()
 PASSWORD_NAMES = "password passwd pwd pass passphrase secret".split()
 PLAIN_NAMES = """
-    name version date path url host port user id title size phone file class type mode format encoding
-    value request uuid trace chars
+    name version date path url host port user id title size phone file class type mode format
+    encoding value request uuid trace chars
 """.split()
 DIGEST_NAMES = "sha1 sha256 md5 commit checksum digest hash etag revision".split()
 SCHEMES = "http https ftp postgres mysql redis amqp".split()
@@ -54,8 +54,8 @@ PASSWORDS = "w w9 w99 W99 W9999 ww WW WW9 w_w99 w_9 W_9 wW wW99 w-w-w W99! W9w9
 LOOK_ALIKES = """
     9999-99-99 9999-99-99T99:99:99 9.99.9 v9.9.99-rc9 999.99.999.9 9999999999999999 999-999-9999
     9999-9999-9999-9999 99999 w w9 w99 w_w w_w_w9 w-w-99 wWW WWW WW9 U_U U_U_U ${U} <w_w> xxxxxxxx
-    ******** w.w() w.w.W /w/w/w9.w https://w.w/w/9999 w.99@w9.w.w _w__w __w__ W9W w9w_w U9_U99 U99 Uv9
-    HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH HHHHHHHH-HHHH-4HHH-aHHH-HHHHHHHHHHHH 0xHHHHHHHH 0xHHHH
+    ******** w.w() w.w.W /w/w/w9.w https://w.w/w/9999 w.99@w9.w.w _w__w __w__ W9W w9w_w U9_U99
+    U99 Uv9 HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH HHHHHHHH-HHHH-4HHH-aHHH-HHHHHHHHHHHH 0xHHHHHHHH 0xHHHH
     0xHHHHHHHHHHHHHHHH 9.9999999999999999 9.999999999e-99 WWWWW UWW WUW UUU_U_U_U w.w.WWW w.U_U9_U
     w99_w9_w W_W99W 99999999T999999 w://w.w:9999/w https://w.w.w/w/w9999/w-w/W_W9.w?w=99 a-zA-Z0-9_
     ---------------- ================ +---+---+ w9.w9.w9 W/9.9 w-9.9.9-w99_99.w ww Ww9

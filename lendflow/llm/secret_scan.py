@@ -74,8 +74,8 @@ def find_secrets(documents: DataFrame, tagger: crf.LinearChain) -> DataFrame:
     matches and may overlap. Spans of the tagger that reach outside them are added as ``learned``.
 
     A null or empty text has no spans. Every row and column is kept, a column named ``secrets``
-    being replaced, and nothing is shuffled. An empty table stays empty. The tagger takes a long text
-    in overlapping pieces, so its memory does not grow with the text.
+    being replaced, and nothing is shuffled. An empty table stays empty. The tagger takes a long
+    text in overlapping pieces, so its memory does not grow with the text.
     """
     return with_computed(documents, whole_text(), partial(_scan, tagger), f"secrets {SPANS}")
 

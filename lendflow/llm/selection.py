@@ -88,7 +88,8 @@ def _block_medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for block in _blocks(batches):
         for side in np.unique(block[0]).tolist():
             keys = block[1:, block[0] == side]
-            yield pa.record_batch({"side": [side], "median": [_median(keys)], "size": [len(keys.T)]})
+            found = {"side": side, "median": _median(keys), "size": keys.shape[1]}
+            yield pa.RecordBatch.from_pylist([found])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

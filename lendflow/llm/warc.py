@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import io
 import re
 import uuid
@@ -54,7 +53,7 @@ def read_archives(
     that fails is a row with an ``error``. No record is too large: it is checked as it is unpacked.
     An empty file or folder gives no rows.
 
-    Spark loads each file whole, with its own credentials, which suits what ``write_archives`` makes.
+    Spark loads each file whole, with its own credentials, as suits those of ``write_archives``.
     For files of gigabytes, ``streamed`` has PyArrow read them instead, with its own access.
     """
     source = spark.read.format("binaryFile").options(

@@ -55,7 +55,8 @@ def test_one_whole_copy_of_a_repeated_article_survives(spark, tmp_path):
     random = Random(2)
     article, footer = ("\n".join(prose(random, 25) for _ in range(n)) for n in (8, 1))
     pages = [prose(random, 40) for _ in range(100)]
-    table = save_corpus(spark, tmp_path, [*(f"{p}\n{footer}" for p in pages), *[article] * 4, footer])
+    texts = [*(f"{page}\n{footer}" for page in pages), *[article] * 4, footer]
+    table = save_corpus(spark, tmp_path, texts)
     stripped = corpus_pipeline.strip_boilerplate(spark, table, str(tmp_path))
     unique = corpus_pipeline.deduplicate(spark, keep(stripped), str(tmp_path))
     assert rows(unique, "doc_id", "text") == list(enumerate([*pages, article]))
@@ -83,4 +84,5 @@ def test_each_stage_copes_with_odd_input_of_its_own(spark, tmp_path, texts):
         assert (result.dtypes, rows(result)) == (table.dtypes, expected)
     clashing = table.withColumns({"n_tokens": F.lit("old"), "round_trips": F.lit("old")})
     encoded = encode(spark, clashing, str(tmp_path)).withColumn("any", F.col("n_tokens") > 0)
-    assert rows(encoded, "doc_id", "any", "round_trips") == [(r[0], bool(r[1]), True) for r in given]
+    expected = [(doc_id, bool(text), True) for doc_id, text, *_ in given]
+    assert rows(encoded, "doc_id", "any", "round_trips") == expected

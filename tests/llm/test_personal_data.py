@@ -114,7 +114,8 @@ def test_a_productive_pattern_is_trusted_and_examples_teach_new_kinds(spark):
 
 def test_discoveries_match_a_plain_bootstrap(spark):
     random = Random(5)
-    seeds = {f"192.0.2.{n}": "ip" for n in range(20)} | {f"u{n}@x.example": "email" for n in range(20)}
+    seeds = {f"192.0.2.{n}": "ip" for n in range(20)}
+    seeds |= {f"u{n}@x.example": "email" for n in range(20)}
     values = [*list(seeds)[:20], *(f"5550{n:02d}" for n in range(20)), *list(seeds)[20:]]
     around = {f"to {chr(97 + n)}": random.sample(values[2 * n : 2 * n + 14], 10) for n in range(24)}
     known = fixed = {value: (1.0, kind) for value, kind in seeds.items()}
@@ -126,11 +127,12 @@ def test_discoveries_match_a_plain_bootstrap(spark):
                 support = [known[v][0] for v in held if v in known and known[v][1] == kind]
                 for value in held if sum(support) / total >= 0.7 and len(support) >= 3 else []:
                     doubts[value, kind].append(1 - sum(support) / total)
-        scored = sorted((1 - math.prod(some), kind, value) for (value, kind), some in doubts.items())
+        scored = sorted((1 - math.prod(d), kind, value) for (value, kind), d in doubts.items())
         known = {value: (confidence, kind) for confidence, kind, value in scored} | fixed
     found = marked(spark, [f"{words} {value}" for words, held in around.items() for value in held])
     discovered = {span for spans in found.values() for span in spans if span[1] not in seeds}
-    assert discovered == {(f"likely_{known[v][1]}", v) for v in known.keys() - seeds.keys()} != set()
+    expected = {(f"likely_{known[value][1]}", value) for value in known.keys() - seeds.keys()}
+    assert discovered == expected != set()
 
 
 def test_odd_rows_long_runs_and_empty_tables(spark):

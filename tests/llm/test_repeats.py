@@ -103,7 +103,7 @@ def test_each_window_is_in_one_passage_and_equal_ones_share_an_anchor(texts, wid
             for at in range(start, start + length - width + 1):
                 places.append((number, at))
                 anchors[texts[number][at : at + width]].append(anchor)
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    assert places == [(n, at) for n, t in enumerate(texts) for at in range(len(t) - width + 1)]
     assert all(len(set(found)) == 1 and uses[found[0]] >= len(found) for found in anchors.values())
 
 
@@ -148,7 +148,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_a_phrase_in_many_surroundings_is_split_over_anchors(spark):
     random = Random(3)
     phrase = prose(random, 30)
-    table = documents(spark, [f"{prose(random, 30)} {phrase} {prose(random, 30)}" for _ in range(200)])
+    texts = [f"{prose(random, 30)} {phrase} {prose(random, 30)}" for _ in range(200)]
+    table = documents(spark, texts)
     with workspace(spark) as store:
         sizes = repeats._Shards(table, 200, 20, store)._distinct.groupBy("anchor").count()
         assert sizes.agg(F.max("count")).first()[0] <= 20
