@@ -35,7 +35,7 @@ COMPILED_RULES = (
 
 @dataclass(frozen=True)
 class Trait:
-    """A fact about a title: the SQL ``condition`` holds for one of its rows of kind ``shown_by``."""
+    """A fact about a title: the SQL ``condition`` holds for one of its ``shown_by`` rows."""
 
     shown_by: str
     condition: str
@@ -223,8 +223,8 @@ class Classifier:
 
     def is_exempt(self, rule: Column) -> Column:
         """Whether a profile has a copy at the exempt location of one element of ``rules_where``."""
-        shared = (F.col(word).bitwiseAND(rule["exempting"][n]) for n, word in enumerate(self._words))
-        return reduce(or_, (bits != 0 for bits in shared))
+        words = enumerate(map(F.col, self._words))
+        return reduce(or_, (word.bitwiseAND(rule["exempting"][n]) != 0 for n, word in words))
 
     def rules_where(self, condition: Callable[[Column], Column]) -> Column:
         """The rules, as an array of structs, for which a condition on the profile holds."""

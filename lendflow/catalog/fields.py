@@ -6,7 +6,6 @@ in one place, so it does not have to fit in memory.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_

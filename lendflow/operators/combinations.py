@@ -59,7 +59,10 @@ def _gathered(values: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     # The rows are in order already, which a window uses and an aggregate would not.
     by_key = f"OVER (PARTITION BY {key})"
     # Wrapped in a struct, a null value is collected like any other.
-    lists = (f"collect_list(if(attribute = '{n}', struct(value), NULL)) {by_key} {n}" for n in names)
+    lists = (
+        f"collect_list(if(attribute = '{name}', struct(value), NULL)) {by_key} AS {name}"
+        for name in names
+    )
     gathered = enough.selectExpr(key, "position", *lists).where("position = 1")
     n_values = " + ".join(f"size({name})" for name in names)
     n_combinations = " * ".join(f"greatest(size({name}), 1D)" for name in names)

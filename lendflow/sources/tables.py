@@ -71,7 +71,7 @@ class Tables:
         return lookup(facts, details, key, how)
 
     def aligned(self, rows: DataFrame, key: str) -> DataFrame:
-        """Derived rows in the buckets of a snapshot, so that a join moves them and not its tables."""
+        """Derived rows in a snapshot's buckets, so that a join moves them and not its tables."""
         return rows.repartition(self._n_buckets, key) if self._n_buckets else rows
 
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -101,8 +101,8 @@ class TrendingTitles(StreamJob):
     """Keeps the most reserved titles of every sliding week.
 
     The state is a count per title and day, and a batch writes only those that it raises. Counts
-    never fall, so a week's new leaders are among its old ones and the batch's titles. Only these are
-    ranked, and only the places that change are written.
+    never fall, so a week's new leaders are among its old ones and the batch's titles. Only these
+    are ranked, and only the places that change are written.
     """
 
     name = "trending_titles"

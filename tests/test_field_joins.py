@@ -35,9 +35,10 @@ def plans(conf, capsys, monkeypatch):
         found.append(capsys.readouterr().out)
         return frame
 
-    monkeypatch.setattr(
-        combinations, "materialize_apart", lambda frame, rare: materialize_apart(record(frame), rare)
-    )
+    def record_and_store(frame, is_rare):
+        return materialize_apart(record(frame), is_rare)
+
+    monkeypatch.setattr(combinations, "materialize_apart", record_and_store)
     return lambda result: record(result) and found
 
 
@@ -101,7 +102,7 @@ def test_no_value_is_lost_on_either_side_of_the_bound_for_heavy_bibs(spark, libr
     assert assert_matches_sql(notices, source, definition("pickup_notices")) == n_titles + 2
 
 
-def test_on_a_snapshot_the_feed_shuffles_only_copies_and_its_result(spark, snapshot, awkward, plans):
+def test_on_a_snapshot_the_feed_shuffles_only_copies_and_results(spark, snapshot, awkward, plans):
     (plan,) = plans(feed_rows(Tables(spark, snapshot, awkward), DEFAULTS))
     assert shuffle_keys(plan) == ["bib_record_id", "bib_record_id", "category"]
     assert len(re.findall(r"hashpartitioning\(bib_record_id.*\n.*bit_or.*location_code", plan)) == 2

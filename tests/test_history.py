@@ -25,7 +25,8 @@ def test_reported_months_run_across_a_new_year():
 
 def test_outcomes_and_the_smallest_waits_that_cover_a_share(spark, library):
     for wait in range(1, 11):
-        library.closed_hold(1, at(-29), at(wait - 29), outcome="expired" if wait > 8 else "collected")
+        outcome = "expired" if wait > 8 else "collected"
+        library.closed_hold(1, at(-29), at(wait - 29), outcome=outcome)
     library.closed_hold(1, at(-29), at(-30), outcome="lost")
     library.closed_hold(1, at(-29, microseconds=-1), outcome="cancelled")
     library.hold(9, 1)

@@ -117,7 +117,8 @@ def test_documents_keep_their_order_under_any_category_name(spark, tmp_path, con
 def test_separators_stand_between_all_entries_of_a_document(spark, tmp_path, conf, monkeypatch):
     conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("lendflow.sinks.documents.LINES_PER_PIECE", 3)
-    lines = spark.range(6001).selectExpr("if(id = 7, 'one', 'many') category", "id", "string(id) line")
+    columns = "if(id = 7, 'one', 'many') AS category", "id", "string(id) AS line"
+    lines = spark.range(6001).selectExpr(*columns)
     envelopes = dict.fromkeys(["none", "one", "many"], ("[", "]"))
     write_documents(lines, str(tmp_path), list(envelopes), "json", ["id"], envelopes, ",")
     found = [json.loads((tmp_path / f"{name}.json").read_text()) for name in envelopes]
