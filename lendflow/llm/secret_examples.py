@@ -55,8 +55,9 @@ LOOK_ALIKES = """
     9999-99-99 9999-99-99T99:99:99 9.99.9 v9.9.99-rc9 999.99.999.9 9999999999999999 999-999-9999
     9999-9999-9999-9999 99999 w w9 w99 w_w w_w_w9 w-w-99 wWW WWW WW9 U_U U_U_U ${U} <w_w> xxxxxxxx
     ******** w.w() w.w.W /w/w/w9.w https://w.w/w/9999 w.99@w9.w.w _w__w __w__ W9W w9w_w U9_U99
-    U99 Uv9 HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH HHHHHHHH-HHHH-4HHH-aHHH-HHHHHHHHHHHH 0xHHHHHHHH 0xHHHH
-    0xHHHHHHHHHHHHHHHH 9.9999999999999999 9.999999999e-99 WWWWW UWW WUW UUU_U_U_U w.w.WWW w.U_U9_U
+    U99 Uv9 HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH HHHHHHHH-HHHH-4HHH-aHHH-HHHHHHHHHHHH 0xHHHHHHHH
+    0xHHHH 0xHHHHHHHHHHHHHHHH 9.9999999999999999 9.999999999e-99
+    WWWWW UWW WUW UUU_U_U_U w.w.WWW w.U_U9_U
     w99_w9_w W_W99W 99999999T999999 w://w.w:9999/w https://w.w.w/w/w9999/w-w/W_W9.w?w=99 a-zA-Z0-9_
     ---------------- ================ +---+---+ w9.w9.w9 W/9.9 w-9.9.9-w99_99.w ww Ww9
     w! W!! U!! w/w-w w/w+w w-w-w-w --w-w W/WW.w WW_WWW W99_WW U9U9 9.9999E+99999999 Uv9W.w9_w
@@ -75,14 +76,16 @@ def secret_snippet(random: Random) -> tuple[str, str, str]:
     """The text before a random credential, the credential and the text after it."""
     if random.random() < 0.4:
         return _password_snippet(random)
-    is_named = random.random() < 0.75
+    is_named = random.random() < 0.6
     length = random.randint(12 if is_named else 20, 48)
     value = "".join(random.choices(random.choice(KEY_ALPHABETS), k=length))
     if random.random() < 0.3:
         issuer = "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 5)))
         value = issuer + random.choice(["_", "-", "_live_", "."]) + value
     value += random.choice(["", "", "", "", "=", "=="])
-    before, after = _assignment(random, SECRET_NAMES) if is_named else ("", "")
+    # A long key gives itself away under any name, or none.
+    names = SECRET_NAMES if is_named else _made_up_words(random, 3, 9)
+    before, after = _assignment(random, names) if is_named or random.random() < 0.5 else ("", "")
     return before, value, after
 
 

@@ -25,6 +25,7 @@ from lendflow.llm.words import word_hashes
 LOWER, UPPER, DIGIT, NON_ASCII, NON_HEX, N_SHAPES = (1 << bit for bit in range(6))
 # The characters besides letters and digits that keys and their encodings use.
 KEY_MARKS = b"+/_.=-"
+QUOTES = b"'\""
 NEIGHBOURS = (-4, -3, -2, -1, 0, 1, 2)
 TEMPLATE_SIZE = 1 << 16
 N_TEMPLATES = len(NEIGHBOURS) + 13
@@ -63,7 +64,9 @@ def describe_tokens(texts: pa.Array) -> Tokens:
     word, kinds, switches = (values.take(places) for values in _describe_words(encoded.dictionary))
 
     touches = (starts == np.roll(ends, 1)) & ~changes(text)
-    in_key = (kinds > 0) | _among(initial, KEY_MARKS)
+    # An equals sign pads a key only at its end. Before a word or a quote, it assigns.
+    assigns = (initial == ord("=")) & np.roll(touches & ((kinds > 0) | _among(initial, QUOTES)), -1)
+    in_key = (kinds > 0) | (_among(initial, KEY_MARKS) & ~assigns)
     opens = ~(touches & in_key & np.roll(in_key, 1))
     by_run, run = np.append(np.flatnonzero(opens), len(opens)), np.cumsum(opens) - 1
     run_kinds = np.bitwise_or.reduceat(kinds, by_run[:-1])
@@ -84,7 +87,7 @@ def describe_tokens(texts: pa.Array) -> Tokens:
 
     templates = [
         of_run(opener, closer),
-        of_run(name, _among(opener, b"'\""), size > 3),
+        of_run(name, _among(opener, QUOTES), size > 3),
         of_run(name, longest > 8),
         of_run(np.minimum(last - first, 12), longest, run_kinds),
         of_run(10 * n_switches // size, longest, run_kinds),
