@@ -11,6 +11,7 @@ from lendflow.plans.circulation.history import (
     monthly_circulation_report,
     passed_over_holds,
 )
+from lendflow.plans.circulation.returns import overdue_notice_yield, weeding_list
 from lendflow.settings import Settings
 from tests.comparing import rows
 from tests.library import at
@@ -71,3 +72,28 @@ def test_a_hold_on_a_copy_is_passed_only_by_holds_filled_with_that_copy(spark, l
         (1, on_title, 9, at(-20, hours=1), 2, at(-8), at(-4)),
         (1, on_copy, 9, at(-20, hours=1), 1, at(-4), at(-4)),
     ]
+
+
+def test_copies_beyond_the_most_ever_out_at_once_are_surplus(spark, library):
+    library.bib(1, "Old", age=400)
+    library.bib(2, "Too new to judge")
+    for item, status in enumerate("----w", start=10):
+        library.item(item, 1, status=status)
+        library.item(item + 10, 2)
+    library.returned(10, 7, at(-50), at(-40))
+    library.returned(10, 8, at(-48), at(-42))
+    library.returned(14, 7, at(-45), at(-30))
+    # This loan starts at the instant the first one ends.
+    library.loan(11, 7, out=at(-40))
+    assert rows(weeding_list(spark, library.save())) == [(1, "Old", 4, 2, 2)]
+
+
+def test_a_notice_works_if_the_loan_is_back_within_a_week(spark, library):
+    library.patron(7)
+    for item, back in enumerate([-43, -36, -35, -33]):
+        library.returned(item, 7, at(-60), at(back), due=at(-40))
+    library.rows["loan_history"] *= 2
+    assert rows(overdue_notice_yield(spark, library.save())) == [
+        (0, 1, 3, 1, 1, pytest.approx(1 / 3)),
+        (1, 1, 1, 1, 1, 1.0),
+    ]
