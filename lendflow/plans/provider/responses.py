@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.markup import provider_summary, xml_error
@@ -21,6 +21,12 @@ def current_responses(log: DataFrame) -> DataFrame:
     return first_per_key(log, REQUEST_KEY, [F.desc("fetched_gmt"), F.desc("id")])
 
 
+def of_current_response(resource: str, column: str) -> Column:
+    """Aggregate over an identifier's fetches: a column of its current response for a resource."""
+    fetch = F.when(F.col("resource") == resource, F.struct("fetched_gmt", "id", column))
+    return F.max(fetch)[column]
+
+
 def merge_into_cache(outputs: OutputFolder, load: DataFrame) -> DataFrame:
     """Merge a load of the fetch log into the stored cache of current responses, and return it.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -12,9 +13,10 @@ from lendflow.operators.ranking import top_k
 from lendflow.plans.feeds.categories import classify_titles
 from lendflow.plans.feeds.new_titles import feed_candidates
 from lendflow.plans.notices.loans import loan_notice_rows, notice_days
-from lendflow.plans.provider.enrichment import with_best_summary
+from lendflow.plans.provider.enrichment import with_best_summary, with_cover, with_summary_and_cover
 from lendflow.settings import DEFAULTS
 from lendflow.sources.tables import Tables
+from tests.comparing import rows
 
 
 @pytest.fixture
@@ -84,6 +86,25 @@ def test_each_needed_response_is_parsed_once(spark, library, monkeypatch):
     assert ([row.summary for row in found], n_parsed.value) == (["text"] * 9, 1)
 
 
+@pytest.mark.parametrize("broadcast_below", ["-1", "10m"])
+def test_covers_and_summaries_share_one_scan_of_the_log(spark, sample, plan, conf, broadcast_below):
+    conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_below})
+    tables = Tables(spark, sample)
+    known = sorted({asked for (asked,) in rows(tables["provider_response"], "identifier")})
+    pairs = zip([None, *known], [*known, None], strict=True)
+    titles = spark.createDataFrame(
+        [(*pair, summary) for pair in pairs for summary in (None, "", "From the catalogue")],
+        "isbn string, upc string, summary string",
+    )
+    together = with_summary_and_cover(titles, tables, DEFAULTS)
+    in_turn = with_cover(with_best_summary(titles, tables), tables, "small", DEFAULTS)
+    found = Counter(together.collect())
+    assert found == Counter(in_turn.collect())
+    assert {row.source for row in found} == {"catalog", "isbn", "upc", None}
+    final_plans = (plan(frame).split("== Initial Plan ==")[0] for frame in (together, in_turn))
+    assert [text.count("FileScan") for text in final_plans] == [1, 2]
+
+
 @pytest.mark.parametrize(
     "job",
     [
