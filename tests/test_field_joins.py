@@ -83,6 +83,26 @@ def test_only_the_titles_of_waiting_items_leave_the_scan(spark, library, monkeyp
     assert rows(pickup_rows(Tables(spark, library.save())), "title") == sent == [("Title 777",)]
 
 
+def test_only_the_holds_numbers_and_links_of_waiting_items_are_joined(spark, library, monkeypatch):
+    library.patron(1)
+    for bib in range(100, 600):
+        library.bib(bib, f"Title {bib}")
+        library.item(bib + 5000, bib, status="!" if bib == 333 else "-")
+        library.hold(1, bib + 5000)
+    tables, sizes = Tables(spark, library.save()), []
+    frame = type(tables["item_record"])
+    join = frame.join
+
+    def counting_join(left, right, on, how="inner"):
+        if "_word" not in right.columns:
+            sizes.extend(side.count() for side in (left, right))
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame, "join", counting_join)
+    assert rows(pickup_rows(tables), "title") == [("Title 333",)]
+    assert sizes == [1] * 12
+
+
 def test_attributes_take_one_scan_of_each_long_table(spark, sample, plans):
     text = "".join(plans(pickup_rows(Tables(spark, sample))))
     assert sorted(re.findall(r"FileScan.*/(\w+field)\.parquet", text)) == ["subfield", "varfield"]
