@@ -18,11 +18,26 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows to fit a model on, the same however the rows are partitioned."""
+def first_by_hash(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows of a small table whose ids hash lowest, however it is partitioned."""
     return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(size)
 
 
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows to fit a model on: the ``first_by_hash`` of a table of any size.
+
+    A first pass counts the hashes in 65 bands, each twice as wide as the one below. Only the bands
+    that are needed reach the task that picks the sample, and not ``size`` rows of every partition.
+    """
+    band = F.floor(F.log2(F.xxhash64("doc_id").cast("double") + 2.0**63 + 1))
+    n_rows = 0
+    for highest, count in sorted(rows.groupBy(band).count().collect()):
+        n_rows += count
+        if n_rows >= size:
+            return first_by_hash(rows.where(band <= highest), size)
+    return first_by_hash(rows, size)
+
+
 def with_plain_names(rows: DataFrame, **columns: Column) -> tuple[DataFrame, dict[str, str]]:
     """``columns`` beside all of ``rows``' own, which get names that cannot clash with any other.
 

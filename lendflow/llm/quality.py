@@ -15,6 +15,7 @@ from lendflow.llm.arrays import changes, window_hashes
 from lendflow.llm.batches import with_computed
 from lendflow.llm.corpus import (
     WHITE_SPACE,
+    first_by_hash,
     restore_names,
     sample_by_id,
     whole_text,
@@ -94,7 +95,7 @@ def learn_quality_rules(
     measured = with_statistics(documents.select("doc_id", "text").join(sample, "doc_id"))
     columns = [column.alias(name) for name, column in features().items()]
     examples = measured.where(~_fails_fixed_rules()).select("doc_id", "bad", *columns)
-    table = sample_by_id(examples, sample_size).toArrow()
+    table = first_by_hash(examples, sample_size).toArrow()
     values = {name: table[name].to_numpy() for name in features()}
     return learn_rules(values, table["bad"].to_numpy().astype(bool))
 

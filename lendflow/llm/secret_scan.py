@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendflow.llm import crf
 from lendflow.llm.arrays import as_bytes, changes
 from lendflow.llm.batches import with_computed
-from lendflow.llm.corpus import sample_by_id, whole_text
+from lendflow.llm.corpus import first_by_hash, sample_by_id, whole_text
 from lendflow.llm.secret_examples import PLAIN_NAMES, harmless_snippet, secret_snippet
 from lendflow.llm.secret_features import (
     N_FEATURES,
@@ -62,7 +62,7 @@ def train_secret_tagger(
     texts = documents.join(chosen, "doc_id", "left_semi").select("doc_id", "text")
     windows_of = partial(_training_windows, windows_per_document)
     examples = with_computed(texts, whole_text(), windows_of, "windows binary")
-    table = sample_by_id(examples.select("doc_id", "windows"), sample_size).toArrow()
+    table = first_by_hash(examples.select("doc_id", "windows"), sample_size).toArrow()
     return _fitted(as_bytes(table["windows"].combine_chunks())[0])
 
 
