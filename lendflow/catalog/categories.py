@@ -26,6 +26,8 @@ from lendflow.sources.tables import Tables
 # Rules are configuration and become part of the query plan, so their number is checked.
 MAX_RULES_SETTING, DEFAULT_MAX_RULES = "spark.lendflow.maxRules", "1000"
 BITS_PER_WORD = 63
+# Each aggregate becomes a Java method, and the JVM only interprets one of over 8,000 bytes.
+TRAITS_PER_AGGREGATE = 12
 TESTED_FIELDS = fields.CALL_NUMBER | fields.SERIAL_MARKER | fields.PUBLICATION_DATE
 COMPILED_RULES = (
     "array<struct<category: string, list_kind: string, feed_days: int, "
@@ -190,9 +192,14 @@ class Classifier:
         Subfields are grouped apart from copies, so a snapshot's buckets spare them the shuffle.
         """
 
+        def of_any_row(terms: Sequence[str]) -> Column:
+            starts = range(0, len(terms), TRAITS_PER_AGGREGATE)
+            parts = (" | ".join(terms[start:][:TRAITS_PER_AGGREGATE]) for start in starts)
+            return F.expr(" | ".join(f"bit_or({part})" for part in parts))
+
         def shown(rows: str) -> list[Column]:
-            own = zip(self._words, self._bits(rows), strict=True)
-            return [F.bit_or(bits).alias(f"{rows}_{word}") for word, bits in own]
+            own = zip(self._words, self._terms(rows), strict=True)
+            return [of_any_row(terms).alias(f"{rows}_{word}") for word, terms in own]
 
         links = tables.join(records.primary_links(tables), records.items(tables), ITEM, "left")
         subfields = (TESTED_FIELDS | further).rows(tables).withColumnRenamed("record_id", BIB)
@@ -259,8 +266,12 @@ class Classifier:
 
     def _bits(self, shown_by: str) -> list[Column]:
         """The words of the bit set that one row of the given kind contributes."""
-        words = ["0L"] * len(self._words)
+        return [F.expr(" | ".join(terms)) for terms in self._terms(shown_by)]
+
+    def _terms(self, shown_by: str) -> list[list[str]]:
+        """For each of those words, the SQL of its single bits."""
+        words = [["0L"] for _ in self._words]
         for trait, (word, bit) in self._places.items():
             if trait.shown_by == shown_by:
-                words[word] += f" | if({trait.condition}, {1 << bit}L, 0L)"
-        return list(map(F.expr, words))
+                words[word].append(f"if({trait.condition}, {1 << bit}L, 0L)")
+        return words

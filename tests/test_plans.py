@@ -11,7 +11,7 @@ from lendflow.jobs import JOBS
 from lendflow.operators.joins import lookup
 from lendflow.operators.ranking import top_k
 from lendflow.plans.feeds.categories import classify_titles
-from lendflow.plans.feeds.new_titles import feed_candidates
+from lendflow.plans.feeds.new_titles import feed_candidates, feed_rows
 from lendflow.plans.notices.loans import loan_notice_rows, notice_days
 from lendflow.plans.provider.enrichment import with_best_summary, with_cover, with_summary_and_cover
 from lendflow.settings import DEFAULTS
@@ -76,6 +76,13 @@ def test_feeds_start_from_a_scan_of_recent_bibs(spark, sample, plan):
     assert re.search(r"/bib_record\.parquet.*GreaterThanOrEqual\(cataloging_date_gmt,2014", text)
 
 
+def test_the_feeds_generated_methods_are_short_enough_to_be_compiled(spark, sample, conf, capsys):
+    conf({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    feed_rows(Tables(spark, sample), DEFAULTS).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_each_needed_response_is_parsed_once(spark, library, monkeypatch):
     for isbn in "12":
         library.response("summary", "isbn", isbn, body="text")
