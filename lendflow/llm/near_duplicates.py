@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import changes, offsets_of, owners, ranges, window_hashes
-from lendflow.llm.packed import Columns, Table, add_up, ask, count_entries, with_answers
+from lendflow.llm.packed import Columns, Table, add_up, ask_in_turns, count_entries, with_answers
 from lendflow.llm.set_join import all_links, candidate_tiles, spanning_links, tiled
 from lendflow.llm.words import Block, word_blocks
 from lendflow.llm.workspace import Store, keep, workspace
@@ -113,7 +113,7 @@ def _profiles(
         blocks = briefly(word_blocks(documents, part_size))
         n_shards = count_entries(blocks) // part_size + 1
         repeated = add_up(blocks, lambda block: [*keys_of(block), None], 1, n_shards, repeated_only)
-        counts = ask(blocks, keys_of, Table(briefly(repeated), n_shards), 1).stored(briefly)
+        counts = ask_in_turns(blocks, keys_of, Table(briefly(repeated), n_shards), 1, briefly)
         profiles = with_answers(blocks, [counts], partial(_profile_block, width, percent), PROFILE)
         return store(profiles.withColumn("row", F.monotonically_increasing_id()))
 

@@ -165,6 +165,24 @@ def ask(
     return _round_trip(parts, keys_of, None, table.n_shards, answer)
 
 
+def ask_in_turns(
+    parts: DataFrame,
+    keys_of: Callable[[Columns], Columns],
+    table: Table,
+    n_values: int,
+    store: Store,
+) -> Answers:
+    """``ask``, with the answers put in ``store`` and less disk space in use at a time.
+
+    Every hop leaves a copy of the keys on disk until the answers are stored. So the parts ask in as
+    many turns as there are hops, and each turn's copies are freed before the next.
+    """
+    n_turns = len(_spans(table.n_shards))
+    turns = (parts.where(F.pmod(F.xxhash64("part"), n_turns) == n) for n in range(n_turns))
+    answers = [ask(some, keys_of, table, n_values).stored(store) for some in turns]
+    return answers[0]._replace(rows=reduce(DataFrame.union, (some.rows for some in answers)))
+
+
 def tally(
     parts: DataFrame,
     keys_of: Callable[[Columns], Columns],
