@@ -40,6 +40,7 @@ from lendflow.llm.packed import (
     first_columns,
     map_parts,
     tally,
+    turns,
     with_answers,
 )
 from lendflow.llm.words import Block, word_blocks, word_hashes
@@ -125,8 +126,12 @@ def train_and_score(
     with workspace(documents.sparkSession) as store:
         model, blocks, highest = _train(training.union(others), settings, store)
         # Every n-gram of a training text has been seen, so none of its tokens needs a weight.
-        seen = _score_batch(blocks, F.expr(_IS_TRAINING), model, highest, with_weights=False)
-        return model, seen.union(_score(blocks, ~F.expr(_IS_TRAINING), model, highest))
+        seen = [
+            _score_batch(blocks, F.expr(_IS_TRAINING) & turn, model, highest, with_weights=False)
+            for turn in turns(model.ngrams[max(settings.order - 1, 1)].n_shards)
+        ]
+        unseen = _score(blocks, ~F.expr(_IS_TRAINING), model, highest)
+        return model, reduce(DataFrame.union, [*seen, unseen])
 
 
 def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -305,8 +310,7 @@ def _with_weights(
     tables: dict[int, Table], n: int, suffixes: Answers, discounts: Discounts
 ) -> Table:
     """The table of order ``n`` with each n-gram's padding and backoff weight as a history."""
-    histories, longer = tables[n], tables[n + 1].parts
-    n_shards = histories.n_shards
+    (histories, n_shards), longer = tables[n], tables[n + 1].parts
 
     def masses(columns: Columns, found: Columns) -> Columns:
         # By history: the count that its followers free, and what they take one order lower.
@@ -325,7 +329,11 @@ def _with_weights(
         return as_part(number, [*columns[:n], counts, padding, np.log10(weight)])
 
     with workspace(longer.sparkSession) as store:
-        summed = store(add_up(longer, masses, n, n_shards, given=[suffixes], onto=histories.parts))
+        with workspace(longer.sparkSession) as briefly:
+            sums = add_up(
+                longer, masses, n, n_shards, given=[suffixes], onto=histories, stopover=briefly
+            )
+            summed = store(sums)
         if n == 1:
             return Table(keep(map_parts(summed, weigh, PART)), n_shards)
         totals = ask(first_columns(summed, n), lambda columns: columns[1:n], tables[n - 1], 2)

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.arrays import changes, row_hashes
@@ -118,11 +118,13 @@ def add_up(
     finish: Callable[[int, Columns], Columns] = lambda shard, columns: columns,
     given: Sequence[Answers] = (),
     onto: DataFrame | None = None,
+    stopover: Store = lambda parcels: parcels,
 ) -> DataFrame:
     """The shards of the sums by key, where ``entries_of`` gives a part's key and value columns.
 
     It also gets the part's ``given`` answers. A value column that is None counts as ones. The sums
     can be added ``onto`` the parts of a table with the same shards, whose missing values are zeros.
+    What relays send on is put in the ``stopover``, if any, which frees the shuffles before it.
     """
     spans = _spans(n_shards)
 
@@ -143,7 +145,8 @@ def add_up(
 
     parcels = with_answers(parts, given, send_off, _PARCEL)
     for span, narrower in pairwise(spans):
-        parcels = _per_part(_to_relays(parcels, span), partial(send_on, narrower), _PARCEL)
+        relayed = _per_part(_to_relays(parcels, span), partial(send_on, narrower), _PARCEL)
+        parcels = stopover(relayed)
     return _per_part(parcels if onto is None else parcels.union(_unsent(onto)), total, PART)
 
 
@@ -165,6 +168,16 @@ def ask(
     return _round_trip(parts, keys_of, None, table.n_shards, answer)
 
 
+def turns(n_shards: int) -> list[Column]:
+    """Conditions that divide parts, so that their lookups in so many shards need less disk space.
+
+    Every hop leaves a copy of the keys on disk until a result is stored. So the parts ask in as
+    many turns as there are hops, and each turn's copies are freed before the next.
+    """
+    n_turns = len(_spans(n_shards))
+    return [F.pmod(F.xxhash64("part"), n_turns) == turn for turn in range(n_turns)]
+
+
 def ask_in_turns(
     parts: DataFrame,
     keys_of: Callable[[Columns], Columns],
@@ -172,14 +185,9 @@ def ask_in_turns(
     n_values: int,
     store: Store,
 ) -> Answers:
-    """``ask``, with the answers put in ``store`` and less disk space in use at a time.
-
-    Every hop leaves a copy of the keys on disk until the answers are stored. So the parts ask in as
-    many turns as there are hops, and each turn's copies are freed before the next.
-    """
-    n_turns = len(_spans(table.n_shards))
-    turns = (parts.where(F.pmod(F.xxhash64("part"), n_turns) == n) for n in range(n_turns))
-    answers = [ask(some, keys_of, table, n_values).stored(store) for some in turns]
+    """``ask`` in ``turns``, with the answers put in ``store``."""
+    askers = map(parts.where, turns(table.n_shards))
+    answers = [ask(some, keys_of, table, n_values).stored(store) for some in askers]
     return answers[0]._replace(rows=reduce(DataFrame.union, (some.rows for some in answers)))
 
 
