@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.operators.bloom import BloomFilter
 from lendflow.operators.joins import lookup
 from lendflow.settings import Settings
 from lendflow.sources.tables import Tables
@@ -93,6 +94,20 @@ def primary_links(tables: Tables) -> DataFrame:
     return tables["bib_record_item_record_link"].where("bibs_display_order = 0").select(BIB, ITEM)
 
 
+def around_items(tables: Tables, wanted: DataFrame) -> tuple[Tables, Tables]:
+    """The tables cut down to about the rows of some items, and to about those of their bibs.
+
+    What a job then shuffles follows the number of those items, and not the size of the library.
+    """
+    of_items = BloomFilter(wanted.select(ITEM))
+    of_bibs = BloomFilter(of_items.sift(all_links(tables), ITEM).select(BIB))
+    of_both = {"record_metadata": "id", "hold_request": "record_id", "varfield": "record_id"}
+    return (
+        tables.sifted(of_items, item_record="id", bib_record_item_record_link=ITEM, **of_both),
+        tables.sifted(of_bibs, subfield="record_id", **of_both),
+    )
+
+
 def of_known_bibs(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows whose bib is in ``bib_record``."""
     return lookup(rows, bibs(tables).select(BIB), BIB, "left_semi")

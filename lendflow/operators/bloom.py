@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,20 @@ class BloomFilter:
     """
 
     def __init__(self, keys: DataFrame):
+        self._keys = keys
         self._n_words = int(keys.sparkSession.conf.get(WORDS_SETTING, DEFAULT_WORDS))
-        word, bits = self._place(*keys.columns)
-        by_word = keys.groupBy(F.expr(f"{word} AS _word"))
-        self._words = F.broadcast(by_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
 
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` may be in the filter. They stay in their partitions."""
         word, bits = self._place(key)
         return rows.join(self._words, F.expr(f"_word = {word} AND ~_bits & ({bits}) = 0"), "semi")
 
+    @cached_property
+    def _words(self) -> DataFrame:
+        word, bits = self._place(*self._keys.columns)
+        by_word = self._keys.groupBy(F.expr(f"{word} AS _word"))
+        return F.broadcast(by_word.agg(F.expr(f"bit_or({bits}) AS _bits")))
+
     def _place(self, key: str) -> tuple[str, str]:
         bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (46, 52, 58))
         return f"pmod(xxhash64({key}), {self._n_words})", " | ".join(bits)

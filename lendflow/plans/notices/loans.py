@@ -65,24 +65,26 @@ def _reported_holds(own: str, other: str, settings: Settings) -> Column:
 
 
 def loan_notice_rows(tables: Tables, days: Sequence[int], settings: Settings) -> DataFrame:
-    """The notices for loans whose ``days_overdue`` is one of ``days``, from a single scan.
+    """The notices for loans whose ``days_overdue`` is one of ``days``, in one pass for all.
 
-    A loan needs a numbered patron and item, a barcode and a link to some bib.
+    A loan needs a numbered patron and item, a barcode and a link to some bib. Large tables drop
+    the rows of all other items and bibs as they are scanned.
     """
+    due = _loans_overdue_by(tables, days, settings)
+    lent, titles = records.around_items(tables, due)
     loans = (
-        _loans_overdue_by(tables, days, settings)
-        .join(records.items(tables), ITEM, "left_semi")
-        .join(records.item_numbers(tables), ITEM)
-        .join(holds.item_hold_counts(tables), ITEM, "left")
+        due.join(records.items(lent), ITEM, "left_semi")
+        .join(records.item_numbers(lent), ITEM)
+        .join(holds.item_hold_counts(lent), ITEM, "left")
     )
     patrons = records.patrons(tables).join(records.patron_numbers(tables), PATRON)
     loans = lookup(loans, patrons, PATRON)
-    loans = lookup(loans, fields.BARCODE.values(tables, "barcode", ITEM), ITEM)
-    loans = lookup(loans, records.all_links(tables), ITEM)
-    bibs = records.bib_numbers(tables).join(holds.bib_hold_counts(tables), BIB, "full")
+    loans = lookup(loans, fields.BARCODE.values(lent, "barcode", ITEM), ITEM)
+    loans = lookup(loans, records.all_links(lent), ITEM)
+    bibs = records.bib_numbers(titles).join(holds.bib_hold_counts(titles), BIB, "full")
     loans = lookup(loans, bibs, BIB, "left")
     return (
-        fields.with_counted_notice_titles(loans, tables)
+        fields.with_counted_notice_titles(loans, titles)
         .groupBy(
             record_label("p", "patron_num").alias("patron_no"),
             without_spaces("barcode").alias("item_barcode"),

@@ -12,7 +12,6 @@ from lendflow.catalog.records import BIB, ITEM, ON_PICKUP_SHELF, PATRON
 from lendflow.functions.dates import format_day
 from lendflow.functions.identifiers import record_label
 from lendflow.functions.text import without_trailing_slashes
-from lendflow.operators.bloom import BloomFilter
 from lendflow.operators.joins import lookup
 from lendflow.plans.notices.kinds import PICKUP
 from lendflow.settings import DEFAULTS, Settings
@@ -28,21 +27,16 @@ def _on_pickup_shelf(tables: Tables) -> DataFrame:
 def pickup_rows(tables: Tables) -> DataFrame:
     """One notice per hold that names an item on the pickup shelf, primary bib and title.
 
-    The holds, numbers, links and titles of all other items are dropped as they are scanned.
+    Large tables drop the holds, numbers, links and titles of all other items as they are scanned.
     """
     shelf = _on_pickup_shelf(tables).select(ITEM)
-    waiting = tables.sifted(
-        BloomFilter(shelf),
-        hold_request="record_id",
-        record_metadata="id",
-        bib_record_item_record_link=ITEM,
-    )
+    waiting, titles = records.around_items(tables, shelf)
     shelved, links = shelf.join(records.item_numbers(waiting), ITEM), records.primary_links(waiting)
     patrons = records.patrons(tables).join(records.patron_numbers(tables), PATRON)
     ready = lookup(waiting["hold_request"].withColumnRenamed("record_id", ITEM), shelved, ITEM)
     linked = lookup(lookup(ready, patrons, PATRON), links, ITEM)
     linked = linked.select(BIB, "updated_gmt", "item_num", "patron_num", "pickup_location_code")
-    return fields.with_notice_titles(linked, fields.narrowed(tables, links)).select(
+    return fields.with_notice_titles(linked, titles).select(
         without_trailing_slashes("title").alias("title"),
         format_day("updated_gmt").alias("last_update"),
         record_label("i", "item_num").alias("item_no"),

@@ -23,6 +23,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def qualified(self, path: str) -> str:
         """A path in full, with its file system."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -14,10 +14,14 @@ from lendflow.errors import LendflowError
 from lendflow.operators.bloom import BloomFilter
 from lendflow.operators.joins import lookup
 from lendflow.scratch import materialize
+from lendflow.sinks.files import Files
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.buckets import BUCKET_KEYS, count_buckets, read_bucketed
 from lendflow.sources.schemas import DAILY_TABLES, SCHEMAS, check_schema
 
+# A table that is no larger than a full Bloom filter costs less to join whole than to sift.
+SIFT_SETTING, DEFAULT_SIFT_BYTES = "spark.lendflow.siftAboveBytes", "16000000"
+
 
 class Tables:
     """The input tables by name, such as ``tables["checkout"]``.
@@ -35,6 +39,7 @@ class Tables:
         self.folders = folders
         self._given = frames
         self._opened: dict[str, DataFrame] = dict(frames)
+        self._paths: dict[str, str] = {}
         self._buckets = dict.fromkeys(frames.keys() & BUCKET_KEYS, 0)
 
     @classmethod
@@ -51,12 +56,19 @@ class Tables:
         """The same bundle with some tables swapped, for example for a stream."""
         swapped = Tables(self.spark, *self.folders, **{**self._given, **frames})
         swapped._opened = {**self._opened, **frames}
+        swapped._paths = dict(self._paths)
         swapped._buckets = self._buckets | swapped._buckets
         return swapped
 
     def sifted(self, wanted: BloomFilter, **keys: str) -> Tables:
-        """The same bundle with some tables cut down to about the rows whose key is ``wanted``."""
-        sifted = self.replace(**{name: wanted.sift(self[name], key) for name, key in keys.items()})
+        """The same bundle with some tables cut down to about the rows whose key is ``wanted``.
+
+        As with Spark's own runtime filters, a table that is known to be small is left whole, and a
+        filter that no table uses is never built. The exact join that must follow gives equal rows.
+        """
+        opened = {name: self[name] for name in keys}
+        large = filter(self._is_worth_sifting, keys)
+        sifted = self.replace(**{name: wanted.sift(opened[name], keys[name]) for name in large})
         sifted._buckets = dict(self._buckets)
         return sifted
 
@@ -91,6 +103,12 @@ class Tables:
         stored = self.spark.read.parquet(self._path(name)) if given is None else given
         check_schema(name, stored.schema)
 
+    def _is_worth_sifting(self, name: str) -> bool:
+        if name in self._given:
+            return True
+        path, least = self._path(name), int(self.spark.conf.get(SIFT_SETTING, DEFAULT_SIFT_BYTES))
+        return Files(self.spark, path).size(path) > least
+
     @property
     def _n_buckets(self) -> int:
         """The number of buckets that all the catalogue tables in use have, or else 0."""
@@ -106,6 +124,11 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def _path(self, name: str) -> str:
+        if name not in self._paths:
+            self._paths[name] = self._find(name)
+        return self._paths[name]
+
+    def _find(self, name: str) -> str:
         for folder in self.folders:
             outputs, plain = OutputFolder(self.spark, folder), f"{folder}/{name}.parquet"
             path = plain if outputs.files.exists(plain) else outputs.current(name)

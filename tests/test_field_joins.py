@@ -4,26 +4,37 @@ from __future__ import annotations
 
 import re
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendflow.catalog import fields
+from lendflow.catalog import fields, records
 from lendflow.definitions import definition
+from lendflow.jobs import JOBS
 from lendflow.operators import combinations
 from lendflow.operators.bloom import WORDS_SETTING, BloomFilter
 from lendflow.plans.exports.collection import collection_rows
 from lendflow.plans.feeds.new_titles import feed_rows
 from lendflow.plans.loads.snapshot import snapshot_load
+from lendflow.plans.notices.loans import loan_notice_rows
 from lendflow.plans.notices.pickup import pickup_rows
 from lendflow.scratch import materialize_apart
 from lendflow.settings import DEFAULTS, Settings
 from lendflow.sinks.outputs import OutputFolder
 from lendflow.sources.buckets import LAYOUT
-from lendflow.sources.tables import Tables
+from lendflow.sources.tables import SIFT_SETTING, Tables
 from tests.comparing import assert_matches_sql, rows
 
 
+@pytest.fixture(autouse=True)
+def large_tables(spark):
+    """Has the small tables of these tests sifted as large ones are."""
+    spark.conf.set(SIFT_SETTING, 0)
+    yield
+    spark.conf.unset(SIFT_SETTING)
+
+
 @pytest.fixture
 def plans(conf, capsys, monkeypatch):
     """Runs a job with no joins broadcast by size, and gives the plans of each of its passes."""
@@ -103,6 +114,58 @@ def test_only_the_holds_numbers_and_links_of_waiting_items_are_joined(spark, lib
     assert sizes == [1] * 12
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "pickup_notices",
+        "overdue_notices",
+        "renewal_notices",
+        "daily_checkout_export",
+        "new_title_feed",
+    ],
+)
+def test_sifting_changes_no_result(spark, data, job):
+    assert assert_matches_sql(JOBS[job](spark, data), data, definition(job)) > 0
+
+
+def test_a_stored_table_is_sifted_only_above_the_bound(spark, sample):
+    size = Path(sample, "item_record.parquet").stat().st_size
+    tables, nothing = Tables(spark, sample), BloomFilter(spark.range(0))
+
+    def n_left(tables, bound):
+        spark.conf.set(SIFT_SETTING, bound)
+        return tables.sifted(nothing, item_record="id")["item_record"].count()
+
+    assert n_left(tables, size) == tables["item_record"].count() > 0
+    assert n_left(tables, size - 1) == 0
+    assert n_left(tables.replace(item_record=tables["item_record"]), size) == 0
+
+
+def test_titles_are_sifted_even_if_the_links_are_too_few_for_that(spark, library):
+    for bib in range(100, 150):
+        library.bib(bib, f"Title {bib}")
+        library.item(bib + 5000, bib)
+    spark.conf.unset(SIFT_SETTING)
+    stored, wanted = Tables(spark, library.save()), spark.range(5123, 5124).toDF(records.ITEM)
+    copies, titles = records.around_items(stored.replace(subfield=stored["subfield"]), wanted)
+    assert records.all_links(copies).count() == 50
+    assert rows(fields.TITLE.values(titles, "title")) == [(123, "Title 123")]
+
+
+def test_loan_notices_sift_every_table_of_items_and_bibs(spark, sample, monkeypatch):
+    sift, shares = BloomFilter.sift, []
+
+    def measured_sift(wanted, table, key):
+        left = sift(wanted, table, key)
+        shares.append(left.count() / table.count())
+        return left
+
+    monkeypatch.setattr(BloomFilter, "sift", measured_sift)
+    loan_notice_rows(Tables(spark, sample), [7], DEFAULTS)
+    assert len(shares) == 10
+    assert max(shares) < 0.25
+
+
 def test_attributes_take_one_scan_of_each_long_table(spark, sample, plans):
     text = "".join(plans(pickup_rows(Tables(spark, sample))))
     assert sorted(re.findall(r"FileScan.*/(\w+field)\.parquet", text)) == ["subfield", "varfield"]
