@@ -5,18 +5,20 @@ from __future__ import annotations
 import time
 from dataclasses import replace
 from itertools import pairwise
+from threading import Event
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
+from lendflow.concurrency import run_ahead
 from lendflow.definitions import expand
 from lendflow.jobs import JOBS
 from lendflow.plans.provider import responses
 from lendflow.plans.provider.enrichment import resolve_summaries
 from lendflow.plans.provider.fetching import FETCHES, fetch_missing, provider_request_queue
 from lendflow.settings import Settings
-from lendflow.sources.provider import Connection, FetchPolicy, HttpTransport
+from lendflow.sources.provider import Connection, FetchPolicy, HttpTransport, fetch_responses
 from lendflow.sources.tables import Tables
 from tests.by_hand import expected_summaries, parsed
 from tests.comparing import assert_matches_sql, connect, rows
@@ -96,6 +98,91 @@ def test_a_connection_keeps_to_its_share_of_the_rate():
     assert all(later - earlier > 0.045 for earlier, later in pairwise(calls))
 
 
+class LateClock:
+    """A made-up clock on which every sleep ends 0.2 ms late."""
+
+    def __init__(self):
+        self.now = 0.0
+
+    def monotonic(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds + 0.0002
+
+
+def request_times(monkeypatch, durations):
+    """When a connection of 1,000 requests a second asks, if the answers take so many seconds."""
+    clock, calls = LateClock(), []
+    monkeypatch.setattr("lendflow.sources.provider.time", clock)
+
+    def transport(_):
+        calls.append(clock.now)
+        clock.now += durations[len(calls) - 1]
+        return b""
+
+    connection = Connection(transport, replace(EAGER, connections=1))
+    for _ in durations:
+        connection.fetch(REQUEST)
+    return calls
+
+
+def test_late_wake_ups_do_not_lower_the_rate(monkeypatch):
+    calls = request_times(monkeypatch, [0] * 1001)
+    assert 1 <= calls[-1] - calls[0] < 1.001
+
+
+def test_a_slow_answer_is_not_followed_by_a_burst(monkeypatch):
+    calls = request_times(monkeypatch, [5] + [0] * 100)
+    assert all(later - earlier > 0.00099 for earlier, later in pairwise(calls))
+
+
+def queued(spark, n_requests):
+    positions = spark.range(1, n_requests + 1).toDF("position")
+    return positions.withColumns({name: F.lit(value) for name, value in REQUEST.items()})
+
+
+def test_connections_take_the_requests_in_turn(spark):
+    fetched = fetch_responses(queued(spark, 40), str.encode, replace(EAGER, connections=4))
+    taken = {}
+    for connection, position in fetched.select(F.spark_partition_id(), "position").collect():
+        taken.setdefault(connection, []).append(position)
+    assert sorted(taken.values()) == [list(range(first, 41, 4)) for first in (1, 2, 3, 4)]
+
+
+def test_the_rate_holds_from_one_load_to_the_next(spark):
+    policy = FetchPolicy(requests_per_second=0.5, connections=1)
+    load = fetch_responses(queued(spark, 1), str.encode, policy)
+    first, second = (load.select(F.unix_millis("fetched_gmt")).collect()[0][0] for _ in range(2))
+    assert second - first > 1900
+
+
+def test_only_the_next_load_is_planned_ahead(spark):
+    planned = [Event() for _ in range(3)]
+    plans = run_ahead(spark, (event.set for event in planned))
+    next(plans)
+    assert planned[1].wait(30)
+    assert not planned[2].is_set()
+    assert len(list(plans)) == 2
+
+
+def test_a_stopped_fetch_keeps_its_loads_and_resumes(spark, library, outputs):
+    for bib in (1, 2):
+        library.bib(bib, isbn=f"97{bib}")
+    tables, policy = Tables(spark, library.save()), replace(EAGER, seconds_per_load=0.003)
+
+    def breaking(url):
+        if "972" in url:
+            raise RuntimeError("made-up stop")
+        return b""
+
+    with pytest.raises(Exception, match="made-up stop"):
+        fetch_missing(tables, outputs, breaking, policy)
+    assert list(outputs.folder(FETCHES).listing()) == ["load000000"]
+    rest = fetch_missing(tables, outputs, str.encode, policy)
+    assert rows(rest, "id", "identifier") == [(4, "972"), (5, "972"), (6, "972")]
+
+
 @pytest.mark.parametrize("seconds_per_load", [600, 0.0005])
 def test_fetching_asks_only_what_is_missing(spark, library, outputs, tmp_path, seconds_per_load):
     library.bib(1, isbn="11 (pbk/2)")
